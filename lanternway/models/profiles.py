@@ -20,8 +20,8 @@ def risk_profiles(
     observed = diagnosis.where(f"time_slot = 'all' AND pedestrian_rows >= {min_rows}")
     markets = materialize(observed.select(*MARKET, *TRAITS))
     moments = (f"struct(round(avg({name}), 9), round(stddev_pop({name}), 9))" for name in TRAITS)
-    count, *moments = markets.selectExpr("count(*)", *moments).first()
-    if not any(deviation for _, deviation in moments):
+    count, *moments = markets.selectExpr(f"count(DISTINCT {', '.join(TRAITS)})", *moments).first()
+    if count < 2:
         return derive(markets, profile_no="0")
 
     scores = (
@@ -33,7 +33,7 @@ def risk_profiles(
     points = laid_out.sortWithinPartitions(*MARKET).withColumn(
         "features", array_to_vector(F.array(*scores))
     )
-    model = KMeans(k=profiles, seed=seed, maxIter=100, tol=1e-3).fit(points)
+    model = KMeans(k=min(profiles, count), seed=seed, maxIter=100, tol=1e-3).fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     by_danger = sorted(range(len(centres)), key=centres.__getitem__)
     profile_no = recode("prediction", {cluster: no for no, cluster in enumerate(by_danger)})

@@ -59,7 +59,8 @@ class _PageParser(HTMLParser):
 def parse_page(html: str) -> Element:
     """The page as an element tree, with lower-case names, decoded entities and no comments."""
     parser = _PageParser()
-    parser.feed(html)
+    # Browsers take marked sections for comments; Python's parser fails on those it doesn't know.
+    parser.feed(html.replace("<![", "<!"))
     return parser.finish()
 
 
