@@ -28,19 +28,24 @@ def contains_any(text: str, words: Iterable[str]) -> str:
 
 
 def matches(text: str, pattern: str) -> str:
-    """Whether the whole text matches a regular expression."""
-    whole = "^(?:" + pattern + r")\z"
+    """Whether the whole text matches a regular expression, in which `\\s` is any white space."""
+    whole = "(?U)^(?:" + pattern + r")\z"
     return f"({text} RLIKE {literal(whole)})"
 
 
 def padded(pattern: str) -> str:
     """A regular expression that also accepts white space around `pattern`."""
-    return rf"(?U:\s*+)(?:{pattern})(?U:\s*+)"
+    return rf"\s*+{pattern}\s*+"
+
+
+def number(text: str, kind: str = "INT") -> str:
+    """The number in a possibly padded text, or null. A cast skips ASCII white space by itself."""
+    return f"try_cast(IF(octet_length({text}) = length({text}), {text}, {strip(text)}) AS {kind})"
 
 
 def integer(text: str, pattern: str) -> str:
     """The integer in a possibly padded text, null unless it is written like `pattern`."""
-    return f"IF({matches(text, padded(pattern))}, try_cast({strip(text)} AS INT), NULL)"
+    return f"IF({matches(text, padded(pattern))}, {number(text)}, NULL)"
 
 
 def digest(*parts: str, length: int) -> str:
@@ -49,12 +54,9 @@ def digest(*parts: str, length: int) -> str:
 
 
 def content_id(*attributes: str) -> str:
-    """A 60-bit id that depends on the attributes alone, so reloads never renumber anything.
-
-    Each value is preceded by its length, which keeps nulls and separators unambiguous.
-    """
-    parts = (f"coalesce(concat(length({name}), ':', {name}), '')" for name in attributes)
-    return f"CAST(conv({digest(*parts, length=15)}, 16, 10) AS BIGINT)"
+    """A 60-bit id that depends on the attributes alone, so reloads never renumber anything."""
+    listed = f"to_json(array({', '.join(attributes)}))"
+    return f"CAST(conv({digest(listed, length=15)}, 16, 10) AS BIGINT)"
 
 
 def parse_json(text: str, schema: str) -> str:

@@ -1,9 +1,10 @@
 """Loading the calendar, the dimensions and the accident, environment and party facts."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,7 @@ from lanternway.sources import downloads
 from lanternway.sources.accident_rows import rejected_rows
 from lanternway.storage import schema
 from lanternway.storage.schema import TableSpec
+from lanternway.storage.table import Draft, publish_in_order
 from lanternway.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -26,6 +28,7 @@ log = logging.getLogger(__name__)
 FILES_PER_BATCH = 5000
 DIMENSIONS = (schema.ACCIDENT_TYPES, schema.ROAD_DESIGNS, schema.LANE_DESIGNS)
 
+_ATTRIBUTES = tuple(name for dimension in DIMENSIONS for name in dimension.key)
 _ACCIDENT_RECORD = (
     *columns.ACCIDENT_IDENTITY,
     "day_id",
@@ -49,15 +52,17 @@ def load_calendar(
 
 
 def load_dimension(warehouse: Warehouse, dimension: TableSpec, landed: DataFrame) -> None:
-    """Add the combinations found in valid rows to one dimension."""
-    warehouse.upsert(dimension, _members(dimension, LandedFacts(landed).rows(*dimension.key)))
+    """Add the combinations found in valid rows to one dimension. Existing ids never change."""
+    members = _with_ids(LandedFacts(landed).combinations(*dimension.key), dimension)
+    warehouse.upsert(dimension, members)
 
 
 def load_accidents(warehouse: Warehouse, landed: DataFrame) -> None:
     """Load just the accident facts and their types, which is all that the weather jobs need."""
-    with cached(_accident_records(LandedFacts(landed), [schema.ACCIDENT_TYPES])) as accidents:
-        types = _members(schema.ACCIDENT_TYPES, accidents)
-        _upsert_in_order(warehouse, [(schema.ACCIDENT_TYPES, types), (schema.ACCIDENTS, accidents)])
+    types = schema.ACCIDENT_TYPES
+    records = materialize(_with_ids(_accident_records(LandedFacts(landed)), types))
+    members = records.selectExpr(*types.key, types.identifier).distinct()
+    publish_in_order(warehouse.draft_upserts((types, members), (schema.ACCIDENTS, records)))
 
 
 def load_rows(
@@ -66,22 +71,31 @@ def load_rows(
     """Merge a batch of landed rows into the star schema, and quarantine the invalid ones.
 
     Stored records remember which rows they came from, so batches may come in any order and again.
+    All tables are written at once but published in order, so no reader meets a dangling key.
     """
     facts = LandedFacts(landed, landing_order)
-    attributes = [name for dimension in DIMENSIONS for name in dimension.key]
-    records = _accident_records(facts, DIMENSIONS, *columns.ENVIRONMENT, *columns.FIRST_REPORT)
-    with cached(facts.rows(*attributes).distinct()) as combinations, cached(records) as accidents:
-        _upsert_in_order(
-            warehouse,
-            [
-                (schema.REJECTED_ROWS, rejected_rows(landed, landing_order)),
-                *((dimension, _members(dimension, combinations)) for dimension in DIMENSIONS),
-                (schema.ACCIDENTS, accidents),
-                (schema.ENVIRONMENTS, accidents),
-                (schema.PARTIES, facts.parties(*columns.ACCIDENT_IDENTITY, *PARTY_RECORD)),
-            ],
+
+    def quarantine() -> list[Draft]:
+        return warehouse.draft_upserts((schema.REJECTED_ROWS, rejected_rows(landed, landing_order)))
+
+    def dimensions() -> list[Draft]:
+        found = materialize(facts.combinations(*_ATTRIBUTES))
+        return warehouse.draft_upserts(
+            *((spec, _with_ids(found.selectExpr(*spec.key).distinct(), spec)) for spec in DIMENSIONS)
         )
 
+    def accidents_and_environments() -> list[Draft]:
+        described = _accident_records(facts, *columns.ENVIRONMENT, *columns.FIRST_REPORT)
+        records = materialize(_with_ids(described, *DIMENSIONS).drop(*_ATTRIBUTES))
+        return warehouse.draft_upserts((schema.ACCIDENTS, records), (schema.ENVIRONMENTS, records))
+
+    def parties() -> list[Draft]:
+        records = facts.parties(*columns.ACCIDENT_IDENTITY, *PARTY_RECORD)
+        return warehouse.draft_upserts((schema.PARTIES, records))
+
+    steps = (quarantine, dimensions, accidents_and_environments, parties)
+    publish_in_order(chain.from_iterable(concurrently(warehouse.spark, *steps)))
+
 
 def backfill(
     warehouse: Warehouse,
@@ -149,21 +163,11 @@ def _delivery_time(warehouse: Warehouse, landed: DataFrame) -> datetime:
     return delivered_at
 
 
-def _accident_records(facts: LandedFacts, dimensions: Sequence[TableSpec], *more: str) -> DataFrame:
+def _accident_records(facts: LandedFacts, *more: str) -> DataFrame:
     accidents = facts.accidents(*_ACCIDENT_RECORD, *more)
-    return derive(accidents, weather_record_id=str(schema.NO_WEATHER), **_ids(dimensions))
-
-
-def _members(dimension: TableSpec, rows: DataFrame) -> DataFrame:
-    return derive(rows.selectExpr(*dimension.key).distinct(), **_ids([dimension]))
-
-
-def _ids(dimensions: Sequence[TableSpec]) -> Mapping[str, str]:
-    return {dimension.identifier: text.content_id(*dimension.key) for dimension in dimensions}
+    return derive(accidents, weather_record_id=str(schema.NO_WEATHER))
 
 
-def _upsert_in_order(warehouse: Warehouse, loads: Sequence[tuple[TableSpec, DataFrame]]) -> None:
-    """Write all tables at once but publish them in order, so no reader meets a dangling key."""
-    writes = (partial(warehouse.draft_upsert, spec, rows) for spec, rows in loads)
-    for draft in concurrently(warehouse.spark, *writes):
-        draft.publish()
+def _with_ids(rows: DataFrame, *dimensions: TableSpec) -> DataFrame:
+    """Ids follow from the attributes, so facts get their foreign keys without any join."""
+    return derive(rows, **{spec.identifier: text.content_id(*spec.key) for spec in dimensions})

@@ -16,7 +16,7 @@ from lanternway.session import concurrently
 from lanternway.sources import places
 from lanternway.sources.regions import CityRegions
 from lanternway.storage import schema
-from lanternway.storage.table import Table
+from lanternway.storage.table import Table, publish_in_order
 from lanternway.storage.warehouse import Warehouse
 
 
@@ -87,8 +87,7 @@ def precompute_risk(
             partial(tables.master.draft_replacement, master),
             partial(tables.statistics.draft_replacement, statistics),
         )
-    for draft in drafts:
-        draft.publish()
+    publish_in_order(drafts)
     return tables
 
 

@@ -14,6 +14,7 @@ from lanternway.plans.weather import CELL_HOUR
 from lanternway.session import concurrently
 from lanternway.storage import schema
 from lanternway.storage.stage import WeatherStage
+from lanternway.storage.table import publish_in_order
 from lanternway.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,14 +35,13 @@ def link_weather(warehouse: Warehouse, staged: DataFrame, year: int | None = Non
         "observation_datetime AS weather_hour", "cell_lat", "cell_lon", "weather_record_id"
     )
     set_reference = partial(update_by_key, key=["accident_id"], set_columns=["weather_record_id"])
-
-    def draft_links():
-        links = materialize(accidents.join(references, list(CELL_HOUR)))
-        return warehouse.table(schema.ACCIDENTS).draft_change(links, set_reference)
-
-    store_records = partial(warehouse.draft_upsert, schema.WEATHER, records)
-    for draft in concurrently(warehouse.spark, store_records, draft_links):
-        draft.publish()
+    links = accidents.join(references, list(CELL_HOUR))
+    drafts = concurrently(
+        warehouse.spark,
+        partial(warehouse.draft_upsert, schema.WEATHER, records),
+        partial(warehouse.table(schema.ACCIDENTS).draft_change, links, set_reference),
+    )
+    publish_in_order(drafts)
 
 
 def write_fetch_plan(warehouse: Warehouse, stage: WeatherStage, year: int, today: date) -> None:

@@ -50,7 +50,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 def collect_small(frame: DataFrame, what: str, limit: int = MAX_SMALL_ROWS) -> list[Row]:
     """Collect a lookup table or a summary, and fail rather than fetch more than `limit` rows."""
-    rows = frame.coalesce(1).take(limit + 1)
+    rows = frame.take(limit + 1)
     if len(rows) > limit:
         raise JobError(f"expected at most {limit} rows of {what}")
     return rows

@@ -75,8 +75,6 @@ PARTY_IDENTITY = (
 # A later report corrects these columns. All others keep what was first reported.
 CORRECTABLE = (*TYPE_ATTRIBUTES, *CASUALTIES, "weather_condition", "hit_and_run", *LAST_REPORT)
 
-_SEQUENCE = f"try_cast({text.strip('party_sequence')} AS INT)"
-
 # Columns that are more than the cleaned text of the like-named field.
 _TYPED = {
     "death_count": Formula(
@@ -88,12 +86,12 @@ _TYPED = {
     "speed_limit_primary_party": Formula(
         text.integer("speed_limit_primary_party", "[0-9]{1,4}"), ("speed_limit_primary_party",)
     ),
-    "party_sequence": Formula(_SEQUENCE, ("party_sequence",)),
+    "party_sequence": Formula(text.number("party_sequence"), ("party_sequence",)),
     "age": Formula(
-        f"IF({text.strip('gender')} IN ('男', '女'), {text.integer('age', '-?[0-9]{1,4}')}, -1)",
+        f"IF({text.clean('gender')} IN ('男', '女'), {text.integer('age', '-?[0-9]{1,4}')}, -1)",
         ("age", "gender"),
     ),
-    "hit_and_run": Formula(f"IF({text.strip('hit_and_run')} = '是', 1, 0)", ("hit_and_run",)),
+    "hit_and_run": Formula(f"IF({text.clean('hit_and_run')} = '是', 1, 0)", ("hit_and_run",)),
 } | {name: Formula(name, (name,)) for name in (*FIRST_REPORT, *LAST_REPORT)}
 
 _SITE = ("accident_at", "point_lon", "point_lat")
@@ -119,6 +117,11 @@ class LandedFacts(Facts):
         """Every valid row, typed, before repeats and corrections are resolved."""
         return select_columns(typed_rows(self._valid(), inputs_of(columns)), *columns)
 
+    def combinations(self, *fields: str) -> DataFrame:
+        """The distinct values of some text fields in all valid rows, superseded ones too."""
+        spellings = self._valid().selectExpr(*fields).distinct()
+        return spellings.selectExpr(*map(_typed, fields)).distinct()
+
     def _valid(self) -> DataFrame:
         valid = check_rows(self._landed).where(IS_VALID)
         return valid.selectExpr("*", "delivered_at AS first_delivered_at", "row_id AS first_row_id")

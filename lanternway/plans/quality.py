@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from lanternway.functions import text
 from lanternway.functions.sql import array_of, derive, first_match, named
-from lanternway.operators.joins import lookup_join
 from lanternway.operators.merge import first, one_per_key
 from lanternway.plans.columns import CASUALTIES, LAST_REPORT, select_columns
 from lanternway.plans.facts import PARTY_IDENTITY, LandedFacts, typed_rows
@@ -85,22 +84,13 @@ def load_quality(landed: DataFrame) -> DataFrame:
 
 
 def column_conformance(landed: DataFrame, csv_headers: DataFrame) -> DataFrame:
-    """Per field: missing values, padded values and text too long for the warehouse.
-
-    Most fields have few distinct values, so values are counted first and measured afterwards. A
-    row that landed n times adds 1/n to its values' counts, which spares shuffling whole rows.
-    """
-    repeats = landed.groupBy("row_id").agg(*named(copies="count(*)")).where("copies > 1")
-    cells = lookup_join(landed, repeats, ["row_id"], "left").selectExpr(
-        "coalesce(copies, 1) AS copies",
-        f"posexplode(array({', '.join(ACCIDENT_FIELDS)})) AS (position, value)",
-    )
-    counts = cells.groupBy("position", "value", "copies").count()
-    histogram = counts.selectExpr(
-        f"{array_of(ACCIDENT_FIELDS)}[position] AS field_name",
-        "count DIV copies AS occurrences",
-        f"length({text.clean('value')}) AS length",
-        "length(value) AS landed_length",
+    """Per field: missing values, padded values and text too long for the warehouse."""
+    rows = landed.selectExpr("row_id", f"array({', '.join(ACCIDENT_FIELDS)}) AS fields").distinct()
+    histogram = (
+        rows.selectExpr("posexplode(fields) AS (position, value)")
+        .groupBy("position", *named(length=f"length({text.strip('value')})", landed="length(value)"))
+        .agg(*named(occurrences="count(*)"))
+        .selectExpr("*", f"{array_of(ACCIDENT_FIELDS)}[position] AS field_name")
     )
     fields = csv_headers.select("field_name", "max_length").distinct()
     known = fields.where(f"array_contains({array_of(ACCIDENT_FIELDS)}, field_name)")
@@ -114,9 +104,9 @@ def column_conformance(landed: DataFrame, csv_headers: DataFrame) -> DataFrame:
         .agg(
             *named(
                 checked_rows=count_where("true"),
-                missing_values=count_where("length IS NULL"),
-                padded_values=count_where("length < landed_length"),
-                longest="max(length)",
+                missing_values=count_where("coalesce(length, 0) = 0"),
+                padded_values=count_where("length > 0 AND length < landed"),
+                longest="nullif(max(length), 0)",
                 overlong_values=count_where("length > max_length"),
             )
         )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lanternway.functions import text
-from lanternway.functions.clock import CALENDAR_YEARS
+from lanternway.functions.clock import FIRST_DAY, LAST_DAY
 from lanternway.functions.geo import COORDINATE
 from lanternway.functions.sql import first_match
 from lanternway.operators.reuse import evaluate_once
@@ -22,7 +22,9 @@ ROW_FORMATS = KEY_FORMATS | {
     "party_sequence": "[0-9]{1,4}",
 }
 
-IN_CALENDAR = f"year(accident_at) BETWEEN {CALENDAR_YEARS[0]} AND {CALENDAR_YEARS[-1]}"
+IN_CALENDAR = (
+    f"accident_at BETWEEN TIMESTAMP_NTZ'{FIRST_DAY}' AND TIMESTAMP_NTZ'{LAST_DAY} 23:59:59'"
+)
 IS_VALID = f"coalesce(is_well_formed AND {IN_CALENDAR}, false)"
 
 
@@ -32,16 +34,12 @@ def well_formed(formats: dict[str, str]) -> str:
     return text.matches(joined, r"\|".join(map(text.padded, formats.values())))
 
 
-def coordinate(field: str) -> str:
-    return f"try_cast({text.strip(field)} AS {COORDINATE})"
-
-
 def rough_accident_key() -> list[str]:
     """Values that all valid rows of an accident share, at a fraction of the cost of checking."""
     return [
-        text.strip("accident_date"),
-        f"lpad({text.strip('accident_time')}, 6, '0')",
-        coordinate("latitude"),
+        text.number("accident_date"),
+        text.number("accident_time"),
+        text.number("latitude", COORDINATE),
     ]
 
 
@@ -49,16 +47,16 @@ def check_rows(landed: DataFrame) -> DataFrame:
     """Add the typed `accident_at`, `point_lon` and `point_lat`, and what `IS_VALID` needs."""
     numbered = landed.selectExpr(
         "*",
-        f"try_cast({text.strip('accident_date')} AS INT) AS _date",
-        f"try_cast({text.strip('accident_time')} AS INT) AS _time",
+        f"{text.number('accident_date')} AS _date",
+        f"{text.number('accident_time')} AS _time",
     )
     parts = (f"{n} DIV 10000, {n} DIV 100 % 100, {n} % 100" for n in ("_date", "_time"))
     return evaluate_once(
         numbered,
         is_well_formed=well_formed(ROW_FORMATS),
         accident_at=f"try_make_timestamp_ntz({', '.join(parts)})",
-        point_lon=coordinate("longitude"),
-        point_lat=coordinate("latitude"),
+        point_lon=text.number("longitude", COORDINATE),
+        point_lat=text.number("latitude", COORDINATE),
     ).drop("_date", "_time")
 
 

@@ -10,7 +10,7 @@ from lanternway.operators.reuse import materialize, shared
 from lanternway.session import concurrently
 from lanternway.sources import weather
 from lanternway.sources.weather import CELL_MONTH, HAS_CELL, STAGE_COLUMNS, STAGE_MONTH
-from lanternway.storage.table import Draft, Table, partition_filter
+from lanternway.storage.table import Draft, Table, partition_filter, publish_in_order
 
 _HOURS_SCHEMA = """
     cell_lat DECIMAL(6,2), cell_lon DECIMAL(6,2), staged_file STRING, request_id BIGINT,
@@ -50,8 +50,7 @@ class WeatherStage:
             partial(self.quarantine.draft_merge, weather.response_problems(parsed), keep_first),
             partial(self._draft_hours, weather.usable_records(parsed).where(HAS_CELL), earlier_hours),
         )
-        for draft in drafts:
-            draft.publish()
+        publish_in_order(drafts)
 
     def _draft_hours(self, records: DataFrame, earlier_hours: DataFrame | None) -> Draft:
         fetches = records.selectExpr(*CELL_MONTH, *_FETCH, "false AS is_stored")
@@ -62,7 +61,7 @@ class WeatherStage:
         in_months = partition_filter(fetches, STAGE_MONTH) or "false"
         known = self.hours.read().where(in_months).select(*CELL_MONTH, *_FETCH).distinct()
         winners = _latest(fetches.unionByName(derive(known, is_stored="true")))
-        return self.hours.draft_change(materialize(winners), replace)
+        return self.hours.draft_change(winners, replace)
 
 
 def _latest(fetches: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ readers that still use them. There is one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from lanternway.errors import JobError
 from lanternway.functions.sql import literal
-from lanternway.operators.reuse import cached, collect_small
+from lanternway.operators.reuse import collect_small, materialize
 from lanternway.storage.folder import Folder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -125,12 +125,14 @@ class Table:
         incoming = _conform(incoming, version)
         if not version.writes:
             return self._draft(incoming, version)
-        with cached(incoming):
-            return self.draft_change(incoming, combine)
+        return self.draft_change(incoming, combine)
 
     def draft_change(self, changes: DataFrame, combine: Combine) -> Draft:
         """Like `draft_merge`, for changes of any shape that carry the partition columns."""
         version = self.current()
+        if not version.partition_by:
+            return self._draft(combine(self._read(version), changes), version)
+        changes = materialize(changes)
         touched = partition_filter(changes, version.partition_by)
         if touched is None:
             return Draft(self._folder, None)
@@ -171,10 +173,13 @@ class Table:
         return Draft(self._folder, Version(base.number + 1, base.columns, base.partition_by, current))
 
 
+def publish_in_order(drafts: Iterable[Draft]) -> None:
+    for draft in drafts:
+        draft.publish()
+
+
 def partition_filter(rows: DataFrame, partition_by: Sequence[str]) -> str | None:
     """A condition that selects the partitions in which `rows` fall, None if there are no rows."""
-    if not partition_by:
-        return "true"
     touched = collect_small(rows.select(*partition_by).distinct(), "partitions")
     tests = [" AND ".join(f"{name} = {literal(row[name])}" for name in partition_by) for row in touched]
     return " OR ".join(sorted(tests)) or None

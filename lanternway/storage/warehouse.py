@@ -10,6 +10,7 @@ from lanternway.functions.sql import literal, named, struct_of
 from lanternway.operators.merge import upsert
 from lanternway.plans import columns
 from lanternway.plans.facts import PARTY_RECORD, Facts
+from lanternway.session import concurrently
 from lanternway.storage import schema
 from lanternway.storage.folder import Folder
 from lanternway.storage.schema import TableSpec
@@ -52,6 +53,10 @@ class Warehouse:
         )
         return self.table(spec).draft_merge(rows, merge)
 
+    def draft_upserts(self, *loads: tuple[TableSpec, DataFrame]) -> list[Draft]:
+        """Write several tables side by side."""
+        return concurrently(self.spark, *(partial(self.draft_upsert, *load) for load in loads))
+
     def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
         self.draft_upsert(spec, rows).publish()
 
