@@ -14,7 +14,7 @@ from lanternway.jobs.checks import require_rows, verify_warehouse
 from lanternway.operators.reuse import cached, materialize
 from lanternway.plans import columns
 from lanternway.plans.calendar import calendar_days
-from lanternway.plans.facts import PARTY_RECORD, LandedFacts
+from lanternway.plans.facts import LandedFacts
 from lanternway.session import concurrently
 from lanternway.sources import downloads
 from lanternway.sources.accident_rows import rejected_rows
@@ -28,9 +28,10 @@ log = logging.getLogger(__name__)
 FILES_PER_BATCH = 5000
 DIMENSIONS = (schema.ACCIDENT_TYPES, schema.ROAD_DESIGNS, schema.LANE_DESIGNS)
 
-_ATTRIBUTES = tuple(name for dimension in DIMENSIONS for name in dimension.key)
 _ACCIDENT_RECORD = (
-    *columns.ACCIDENT_IDENTITY,
+    "accident_id",
+    *schema.ACCIDENTS.period,
+    *columns.OCCURRENCE,
     "day_id",
     *columns.TYPE_ATTRIBUTES,
     *columns.CASUALTIES,
@@ -60,9 +61,11 @@ def load_dimension(warehouse: Warehouse, dimension: TableSpec, landed: DataFrame
 def load_accidents(warehouse: Warehouse, landed: DataFrame) -> None:
     """Load just the accident facts and their types, which is all that the weather jobs need."""
     types = schema.ACCIDENT_TYPES
-    records = materialize(_with_ids(_accident_records(LandedFacts(landed)), types))
-    members = records.selectExpr(*types.key, types.identifier).distinct()
-    publish_in_order(warehouse.draft_upserts((types, members), (schema.ACCIDENTS, records)))
+    records = _accident_records(LandedFacts(landed))
+    drafts = warehouse.draft_upserts(
+        (types, _members(types, records)), (schema.ACCIDENTS, _with_ids(records, types))
+    )
+    publish_in_order(drafts)
 
 
 def load_rows(
@@ -79,18 +82,19 @@ def load_rows(
         return warehouse.draft_upserts((schema.REJECTED_ROWS, rejected_rows(landed, landing_order)))
 
     def dimensions() -> list[Draft]:
-        found = materialize(facts.combinations(*_ATTRIBUTES))
-        return warehouse.draft_upserts(
-            *((spec, _with_ids(found.selectExpr(*spec.key).distinct(), spec)) for spec in DIMENSIONS)
-        )
+        attributes = (name for dimension in DIMENSIONS for name in dimension.key)
+        found = materialize(facts.combinations(*attributes))
+        return warehouse.draft_upserts(*((spec, _members(spec, found)) for spec in DIMENSIONS))
 
     def accidents_and_environments() -> list[Draft]:
-        described = _accident_records(facts, *columns.ENVIRONMENT, *columns.FIRST_REPORT)
-        records = materialize(_with_ids(described, *DIMENSIONS).drop(*_ATTRIBUTES))
-        return warehouse.draft_upserts((schema.ACCIDENTS, records), (schema.ENVIRONMENTS, records))
+        records = _accident_records(facts, *columns.ENVIRONMENT, *columns.FIRST_REPORT)
+        return warehouse.draft_upserts(
+            (schema.ACCIDENTS, _with_ids(records, schema.ACCIDENT_TYPES)),
+            (schema.ENVIRONMENTS, _with_ids(records, schema.ROAD_DESIGNS, schema.LANE_DESIGNS)),
+        )
 
     def parties() -> list[Draft]:
-        records = facts.parties(*columns.ACCIDENT_IDENTITY, *PARTY_RECORD)
+        records = facts.parties("accident_id", *schema.PARTIES.period, *columns.PARTY_RECORD)
         return warehouse.draft_upserts((schema.PARTIES, records))
 
     steps = (quarantine, dimensions, accidents_and_environments, parties)
@@ -164,10 +168,14 @@ def _delivery_time(warehouse: Warehouse, landed: DataFrame) -> datetime:
 
 
 def _accident_records(facts: LandedFacts, *more: str) -> DataFrame:
-    accidents = facts.accidents(*_ACCIDENT_RECORD, *more)
+    accidents = materialize(facts.accidents(*_ACCIDENT_RECORD, *more))
     return derive(accidents, weather_record_id=str(schema.NO_WEATHER))
 
 
+def _members(dimension: TableSpec, rows: DataFrame) -> DataFrame:
+    return _with_ids(rows.selectExpr(*dimension.key).distinct(), dimension)
+
+
 def _with_ids(rows: DataFrame, *dimensions: TableSpec) -> DataFrame:
     """Ids follow from the attributes, so facts get their foreign keys without any join."""
     return derive(rows, **{spec.identifier: text.content_id(*spec.key) for spec in dimensions})

@@ -44,10 +44,34 @@ def link_weather(warehouse: Warehouse, staged: DataFrame, year: int | None = Non
     publish_in_order(drafts)
 
 
-def write_fetch_plan(warehouse: Warehouse, stage: WeatherStage, year: int, today: date) -> None:
-    """Publish the cell-months of a year that its accidents need and the stage lacks."""
-    gaps = weather.weather_gaps(warehouse.facts(), stage.hours.read(), today, [year])
-    stage.fetch_plan(year).replace(gaps)
+def write_fetch_plans(
+    warehouse: Warehouse, stage: WeatherStage, years: Sequence[int], today: date
+) -> None:
+    """Publish, for each year, the cell-months that its accidents need and the stage lacks."""
+    gaps = materialize(weather.weather_gaps(warehouse.facts(), stage.hours.read(), today, years))
+    for year in years:
+        stage.fetch_plan(year).replace(gaps.where(f"stage_year = {year}"))
+
+
+def link_years(warehouse: Warehouse, stage: WeatherStage, years: Sequence[int]) -> dict[int, bool]:
+    """Load and link one year after the other, and return whether each is loaded.
+
+    A year without files, or with too many unusable ones, is reported and skipped. A finished year
+    is redone only if the stage has changed or the year has gained accidents.
+    """
+    staged, stage_state = stage.hours.read(), stage.hours.current().mark()
+    checks = sorted(weather.file_check(staged, years).collect())
+    accidents = dict(warehouse.read(schema.ACCIDENTS).groupBy("accident_year").count().collect())
+    for year, files, unusable, _, passed in checks:
+        note = f"weather/{year}-{stage_state}-{accidents.get(year, 0)}.json"
+        if not passed:
+            log.warning("%d is not loaded: %d of its %d files are unusable", year, unusable, files)
+        elif warehouse.progress.read_note(note):
+            log.info("the weather of %d is up to date", year)
+        else:
+            link_weather(warehouse, staged, year)
+            warehouse.progress.write_note(note, {"files": files, "unusable_files": unusable})
+    return {check.stage_year: check.passed for check in checks}
 
 
 def load_weather(
@@ -58,31 +82,14 @@ def load_weather(
     today: date,
     earlier_hours: DataFrame | None = None,
 ) -> dict[int, bool]:
-    """Stage responses, then plan, load and link one year after the other.
+    """Stage responses, plan what is left to fetch and link the years; tell which are loaded.
 
-    Returns whether each year is loaded. A year without files, or with too many unusable ones, is
-    reported and skipped. A finished year is redone only if the stage or its accidents have changed.
+    For the current year alone this is the regular refresh, and for past years the backfill.
     """
     stage.add(responses, earlier_hours)
-    staged, stage_state = stage.hours.read(), stage.hours.current().mark()
-    checks, counts = concurrently(
+    _, loaded = concurrently(
         warehouse.spark,
-        weather.file_check(staged, years).collect,
-        warehouse.read(schema.ACCIDENTS).groupBy("accident_year").count().collect,
+        partial(write_fetch_plans, warehouse, stage, years, today),
+        partial(link_years, warehouse, stage, years),
     )
-    accidents_in = dict(counts)
-
-    def link_once(year: int) -> None:
-        note = f"weather/{year}-{stage_state}-{accidents_in.get(year, 0)}.json"
-        if not warehouse.progress.read_note(note):
-            link_weather(warehouse, staged, year)
-            warehouse.progress.write_note(note, {"linked_on": str(today)})
-
-    for year, files, unusable, _, passed in sorted(checks):
-        steps = [partial(write_fetch_plan, warehouse, stage, year, today)]
-        if passed:
-            steps.append(partial(link_once, year))
-        else:
-            log.warning("%d is not loaded: %d of its %d files are unusable", year, unusable, files)
-        concurrently(warehouse.spark, *steps)
-    return {check.stage_year: check.passed for check in sorted(checks)}
+    return loaded

@@ -52,7 +52,7 @@ def accident_features(facts: Facts) -> DataFrame:
     """One row per accident with its year, the label `is_fatal` and the `FEATURES` as text."""
     key = list(facts.accident_key)
     parties = facts.parties(*key, *_PARTY_INPUTS).groupBy(*key).agg(*named(**PARTY_FEATURES))
-    wanted = dict.fromkeys([*key, "accident_id", "accident_year", "death_count", *_ACCIDENT_INPUTS])
+    wanted = (*key, "accident_id", "accident_year", "death_count", *_ACCIDENT_INPUTS)
     accidents = facts.accidents(*wanted).join(parties.hint("merge"), key, "left")
     values = ACCIDENT_FEATURES | {name: name for name in PARTY_FEATURES}
     return accidents.selectExpr(

@@ -1,4 +1,4 @@
-"""Equi-joins of a large, skewed table to a smaller one that also grows with the data."""
+"""Joins of a large, skewed table to a smaller one that also grows with the data."""
 
 from collections.abc import Sequence
 
@@ -15,6 +15,16 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 SLICES = 4096
 
 
+def group_totals(rows: DataFrame, key: Sequence[str], **aggregates: str) -> DataFrame:
+    """Aggregates per key, meant to be joined back where a window would give one task a hot group.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. The
+    key is packed for grouping, so that the join doesn't run in the aggregate's own tasks.
+    """
+    groups = rows.groupBy(*named(_group=f"struct({', '.join(key)})"))
+    return groups.agg(*named(**aggregates)).selectExpr("_group.*", *aggregates)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanternway.functions.sql import derive
+from lanternway.operators.parallelism import shuffle_partitions
 from lanternway.operators.reuse import materialize
 
 
@@ -52,10 +53,9 @@ def sample_per_group(
     Each group is first drawn from in shards, one per shuffle partition, so the final draw sees at
     most `size` rows per shard however large the group is.
     """
-    shards = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
     drawn = derive(rows, _lot=_lot([*group, *key], seed))
     order = ", ".join(["_lot", *key])
-    for scope in ([*group, f"pmod(_lot, {shards})"], group):
+    for scope in ([*group, f"pmod(_lot, {shuffle_partitions(rows)})"], group):
         drawn = top_per_group(drawn, scope, order, size, "_draw").drop("_draw")
     return drawn.drop("_lot")
 

@@ -1,11 +1,11 @@
 """Every column that analyses can ask of an accident or a party, each defined once."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from lanternway.functions import categories, clock, geo, scoring
+from lanternway.functions import categories, clock, geo, scoring, text
 from lanternway.functions.sql import literal
 
 
@@ -17,15 +17,17 @@ class Formula:
     inputs: tuple[str, ...]
 
 
-# What identifies an accident and places it in time and space.
-ACCIDENT_IDENTITY = (
-    "accident_id",
-    "accident_at",
-    "longitude",
-    "latitude",
-    "accident_year",
-    "accident_month",
+# When and where, which is also what tells one accident from another.
+OCCURRENCE = ("accident_at", "longitude", "latitude")
+# What tells the parties of one accident apart.
+PARTY_IDENTITY = (
+    "party_sequence",
+    "age",
+    "gender",
+    "cause_analysis_minor_individual",
+    "impact_point_minor_other",
 )
+
 CASUALTIES = ("death_count", "injury_count")
 TYPE_ATTRIBUTES = (
     "accident_category",
@@ -86,18 +88,30 @@ PARTY = (
 # Which landed rows a record's fixed and its correctable columns came from.
 FIRST_REPORT = ("first_delivered_at", "first_row_id")
 LAST_REPORT = ("delivered_at", "row_id")
+PARTY_RECORD = ("row_hash", *PARTY, *FIRST_REPORT, *LAST_REPORT)
 
 _MOMENT = ("accident_at",)
 _HOUR = "hour(accident_at)"
+_PRINTED_OCCURRENCE = ("replace(CAST(accident_at AS STRING), ' ', '|')", "longitude", "latitude")
+_PRINTED_PARTY = [f"coalesce(CAST({name} AS STRING), 'nan')" for name in PARTY_IDENTITY]
+_DAY_ID = clock.day_id("accident_at")
+_ACCIDENT_ID = f"concat({_DAY_ID}, {text.digest(*_PRINTED_OCCURRENCE, length=16)})"
 
 DERIVED = {
+    "accident_id": Formula(_ACCIDENT_ID, OCCURRENCE),
+    "row_hash": Formula(
+        text.digest(_ACCIDENT_ID, *_PRINTED_PARTY, length=32), (*OCCURRENCE, *PARTY_IDENTITY)
+    ),
+    "is_primary_party_sequence": Formula("IF(party_sequence = 1, 1, 0)", ("party_sequence",)),
+    "accident_year": Formula("year(accident_at)", _MOMENT),
+    "accident_month": Formula("month(accident_at)", _MOMENT),
     "accident_date": Formula("CAST(accident_at AS DATE)", _MOMENT),
     "accident_time": Formula(clock.time_of_day("accident_at"), _MOMENT),
     "accident_quarter": Formula("quarter(accident_at)", _MOMENT),
     "accident_hour": Formula(_HOUR, _MOMENT),
     "accident_yearmonth": Formula(clock.year_month("accident_at"), _MOMENT),
     "accident_weekday": Formula(clock.weekday_name("accident_at"), _MOMENT),
-    "day_id": Formula(clock.day_id("accident_at"), _MOMENT),
+    "day_id": Formula(_DAY_ID, _MOMENT),
     "year_quarter": Formula("concat(year(accident_at), ' Q', quarter(accident_at))", _MOMENT),
     "weekday_no": Formula("weekday(accident_at) + 1", _MOMENT),
     "time_slot": Formula(clock.time_slot(_HOUR), _MOMENT),
@@ -127,15 +141,17 @@ PERSON_VEHICLE = Formula(
 )
 
 
-def inputs_of(names: Iterable[str]) -> list[str]:
+def inputs_of(names: Iterable[str], precomputed: Collection[str] = ()) -> list[str]:
     """The recorded columns that are needed to give the named ones."""
-    needed = (DERIVED[name].inputs if name in DERIVED else (name,) for name in names)
+    to_derive = DERIVED.keys() - precomputed
+    needed = (DERIVED[name].inputs if name in to_derive else (name,) for name in names)
     return list(dict.fromkeys(name for inputs in needed for name in inputs))
 
 
 def select_columns(frame: DataFrame, *names: str) -> DataFrame:
-    """Select the named columns, deriving those that the frame doesn't have."""
+    """Select each named column once, deriving those that the frame doesn't have."""
     present = set(frame.columns)
+    wanted = dict.fromkeys(names)
     return frame.selectExpr(
-        *(name if name in present else f"{DERIVED[name].sql} AS {name}" for name in names)
+        *(name if name in present else f"{DERIVED[name].sql} AS {name}" for name in wanted)
     )

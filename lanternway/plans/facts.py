@@ -5,24 +5,51 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from lanternway.functions import clock, text
+from lanternway.functions import text
 from lanternway.functions.sql import derive
 from lanternway.operators.merge import first, last, one_per_key
 from lanternway.operators.reuse import shared
 from lanternway.plans.columns import (
-    ACCIDENT_IDENTITY,
     CASUALTIES,
     FIRST_REPORT,
     LAST_REPORT,
-    PARTY,
+    OCCURRENCE,
+    PARTY_IDENTITY,
+    PARTY_RECORD,
     TYPE_ATTRIBUTES,
     Formula,
     inputs_of,
     select_columns,
 )
-from lanternway.sources.accident_rows import IS_VALID, ROW_FORMATS, check_rows, rough_accident_key
+from lanternway.sources.accident_rows import IS_VALID, ROUGH_KEY, ROW_FORMATS, check_rows
 
-PARTY_RECORD = ("row_hash", *PARTY, *FIRST_REPORT, *LAST_REPORT)
+# A later report corrects these columns. All others keep what was first reported.
+CORRECTABLE = (*TYPE_ATTRIBUTES, *CASUALTIES, "weather_condition", "hit_and_run", *LAST_REPORT)
+
+_SITE = ("accident_at", "point_lon", "point_lat")
+
+# How a checked row gives the columns that are more than the cleaned text of the like-named field.
+_READINGS = {
+    "accident_at": Formula("accident_at", ()),
+    "longitude": Formula("point_lon", ()),
+    "latitude": Formula("point_lat", ()),
+    **{name: Formula(name, (name,)) for name in (*FIRST_REPORT, *LAST_REPORT)},
+    "death_count": Formula(
+        "try_cast(regexp_extract(casualties_count, '死亡([0-9]+)') AS INT)", ("casualties_count",)
+    ),
+    "injury_count": Formula(
+        "try_cast(regexp_extract(casualties_count, '受傷([0-9]+)') AS INT)", ("casualties_count",)
+    ),
+    "speed_limit_primary_party": Formula(
+        text.integer("speed_limit_primary_party", "[0-9]{1,4}"), ("speed_limit_primary_party",)
+    ),
+    "party_sequence": Formula(text.number("party_sequence"), ("party_sequence",)),
+    "age": Formula(
+        f"IF({text.strip('gender')} IN ('男', '女'), {text.integer('age', '-?[0-9]{1,4}')}, -1)",
+        ("age", "gender"),
+    ),
+    "hit_and_run": Formula(f"IF({text.strip('hit_and_run')} = '是', 1, 0)", ("hit_and_run",)),
+}
 
 
 class Facts(ABC):
@@ -32,17 +59,19 @@ class Facts(ABC):
     (`LandedFacts`) and on the warehouse (`Warehouse.facts()`).
     """
 
-    # The columns that party records have, and those among them that lead to the accident.
-    party_columns: Sequence[str]
+    # The columns by which a party finds its accident, all the columns that party records have,
+    # and the derived columns that records have ready.
     accident_key: Sequence[str]
+    party_columns: Sequence[str]
+    precomputed: Sequence[str] = ()
 
     def accidents(self, *columns: str) -> DataFrame:
         """One row per accident."""
-        return select_columns(self._accidents(inputs_of(columns)), *columns)
+        return select_columns(self._accidents(inputs_of(columns, self.precomputed)), *columns)
 
     def parties(self, *columns: str, cohort: Formula | None = None) -> DataFrame:
         """One row per party, or per party in a cohort, with its own and its accident's columns."""
-        needed = inputs_of([*columns, *(cohort.inputs if cohort else ())])
+        needed = inputs_of([*columns, *(cohort.inputs if cohort else ())], self.precomputed)
         of_accident = [name for name in needed if name not in self.party_columns]
         facts = self._around(cohort, needed) if cohort else self
         parties = facts._parties([name for name in needed if name in self.party_columns])
@@ -64,40 +93,6 @@ class Facts(ABC):
         """Party records with the accident key and at least these recorded columns."""
 
 
-# Together with the accident, these tell one party from another.
-PARTY_IDENTITY = (
-    "party_sequence",
-    "age",
-    "gender",
-    "cause_analysis_minor_individual",
-    "impact_point_minor_other",
-)
-# A later report corrects these columns. All others keep what was first reported.
-CORRECTABLE = (*TYPE_ATTRIBUTES, *CASUALTIES, "weather_condition", "hit_and_run", *LAST_REPORT)
-
-# Columns that are more than the cleaned text of the like-named field.
-_TYPED = {
-    "death_count": Formula(
-        "try_cast(regexp_extract(casualties_count, '死亡([0-9]+)') AS INT)", ("casualties_count",)
-    ),
-    "injury_count": Formula(
-        "try_cast(regexp_extract(casualties_count, '受傷([0-9]+)') AS INT)", ("casualties_count",)
-    ),
-    "speed_limit_primary_party": Formula(
-        text.integer("speed_limit_primary_party", "[0-9]{1,4}"), ("speed_limit_primary_party",)
-    ),
-    "party_sequence": Formula(text.number("party_sequence"), ("party_sequence",)),
-    "age": Formula(
-        f"IF({text.clean('gender')} IN ('男', '女'), {text.integer('age', '-?[0-9]{1,4}')}, -1)",
-        ("age", "gender"),
-    ),
-    "hit_and_run": Formula(f"IF({text.clean('hit_and_run')} = '是', 1, 0)", ("hit_and_run",)),
-} | {name: Formula(name, (name,)) for name in (*FIRST_REPORT, *LAST_REPORT)}
-
-_SITE = ("accident_at", "point_lon", "point_lat")
-_COMPUTED = (*ACCIDENT_IDENTITY, "row_hash", "is_primary_party_sequence")
-
-
 class LandedFacts(Facts):
     """Facts reduced from landed accident rows. Invalid rows count nowhere.
 
@@ -105,8 +100,8 @@ class LandedFacts(Facts):
     by the typed date, time and place; text is cleaned and ids are hashed for the winners only.
     """
 
-    party_columns = (*ACCIDENT_IDENTITY, *PARTY_RECORD)
-    accident_key = ("accident_at", "longitude", "latitude")
+    accident_key = OCCURRENCE
+    party_columns = (*OCCURRENCE, *PARTY_RECORD)
 
     def __init__(self, landed: DataFrame, landing_order: Sequence[str] = ("row_id",)):
         self._landed = landed
@@ -122,81 +117,67 @@ class LandedFacts(Facts):
         spellings = self._valid().selectExpr(*fields).distinct()
         return spellings.selectExpr(*map(_typed, fields)).distinct()
 
+    def versions(self, *columns: str) -> DataFrame:
+        """One row per accident and `delivered_at`: that delivery's first row for the accident."""
+        head = first(_fields(columns), by=self._landing_order)
+        heads = one_per_key(self._valid(), [*_SITE, "delivered_at"], head)
+        return typed_rows(heads, ["delivered_at", *columns])
+
     def _valid(self) -> DataFrame:
-        valid = check_rows(self._landed).where(IS_VALID)
-        return valid.selectExpr("*", "delivered_at AS first_delivered_at", "row_id AS first_row_id")
+        return check_rows(self._landed).where(IS_VALID)
 
     def _accidents(self, columns: Sequence[str]) -> DataFrame:
         head_of_latest_delivery = ["delivered_at", *(f"~{name}" for name in self._landing_order)]
-        winners = one_per_key(
-            self._valid(),
-            _SITE,
-            first(_fields(name for name in columns if name not in CORRECTABLE), self._arrival),
-            last(_fields(name for name in columns if name in CORRECTABLE), head_of_latest_delivery),
-        )
-        return typed_rows(winners, columns)
+        return self._records(self._valid(), (), columns, head_of_latest_delivery)
 
     def _parties(self, columns: Sequence[str]) -> DataFrame:
+        identified = derive(self._valid(), **{name: _reading(name).sql for name in PARTY_IDENTITY})
         others = [name for name in columns if name not in PARTY_IDENTITY]
-        winners = one_per_key(
-            derive(self._valid(), **{name: _formula(name).sql for name in PARTY_IDENTITY}),
-            [*_SITE, *PARTY_IDENTITY],
-            first(_fields(name for name in others if name not in CORRECTABLE), self._arrival),
-            last(_fields(name for name in others if name in CORRECTABLE), self._arrival),
-        )
-        printed = (f"coalesce(CAST({name} AS STRING), 'nan')" for name in PARTY_IDENTITY)
-        return typed_rows(winners, others, keep=PARTY_IDENTITY).selectExpr(
-            "*",
-            f"{text.digest('accident_id', *printed, length=32)} AS row_hash",
-            "IF(party_sequence = 1, 1, 0) AS is_primary_party_sequence",
-        )
+        return self._records(identified, PARTY_IDENTITY, others, self._arrival)
+
+    def _records(
+        self, rows: DataFrame, identity: Sequence[str], columns: Sequence[str], latest: list[str]
+    ) -> DataFrame:
+        """One record per accident and identity, from its first row and from its `latest`."""
+        fixed = [name for name in columns if name not in CORRECTABLE]
+        corrected = [name for name in columns if name in CORRECTABLE]
+        if not set(fixed).isdisjoint(FIRST_REPORT):
+            rows = derive(rows, **dict(zip(FIRST_REPORT, LAST_REPORT, strict=True)))
+        picks = first(_fields(fixed), by=self._arrival), last(_fields(corrected), by=latest)
+        return typed_rows(one_per_key(rows, [*_SITE, *identity], *picks), columns, keep=identity)
 
     def _around(self, cohort: Formula, columns: Sequence[str]) -> Facts:
         """Keep just the accidents that have a row in the cohort, before any costly step.
 
         All their rows are needed: any of them may correct the accident or precede a party's row.
         """
-        rough_key = [f"{sql} AS _key{no}" for no, sql in enumerate(rough_accident_key())]
-        fingerprint = f"xxhash64({', '.join(f'_key{no}' for no in range(len(rough_key)))}) AS _key"
         wanted = (
-            self._landed.selectExpr(*rough_key, *map(_typed, cohort.inputs))
+            self._landed.selectExpr(f"{ROUGH_KEY} AS rough_key", *map(_typed, cohort.inputs))
             .where(cohort.sql)
-            .drop(*cohort.inputs)
+            .select("rough_key")
             .distinct()
-            .selectExpr(fingerprint)
+            .selectExpr("xxhash64(rough_key) AS _key")
         )
         fields = {*self._arrival, *ROW_FORMATS, *_fields([*PARTY_IDENTITY, *columns])}
         kept = [name for name in self._landed.columns if name in fields]
-        keyed = self._landed.selectExpr(*kept, *rough_key).selectExpr(*kept, fingerprint)
+        keyed = self._landed.selectExpr(*kept, f"xxhash64({ROUGH_KEY}) AS _key")
         narrowed = keyed.join(wanted, "_key", "left_semi").drop("_key")
         return LandedFacts(shared(narrowed), self._landing_order)
 
 
 def typed_rows(checked: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The accident's identity and the named columns, from the landed text of checked rows."""
-    moment = "replace(CAST(accident_at AS STRING), ' ', '|')"
-    digest = text.digest(moment, "point_lon", "point_lat", length=16)
-    return checked.selectExpr(
-        f"concat({clock.day_id('accident_at')}, {digest}) AS accident_id",
-        "accident_at",
-        "point_lon AS longitude",
-        "point_lat AS latitude",
-        "year(accident_at) AS accident_year",
-        "month(accident_at) AS accident_month",
-        *keep,
-        *(_typed(name) for name in columns if name not in _COMPUTED),
-    )
+    """When and where, and the named columns, from the landed text of checked rows."""
+    return checked.selectExpr(*map(_typed, dict.fromkeys([*OCCURRENCE, *columns])), *keep)
 
 
-def _formula(name: str) -> Formula:
-    return _TYPED.get(name) or Formula(text.clean(name), (name,))
+def _reading(name: str) -> Formula:
+    return _READINGS.get(name) or Formula(text.clean(name), (name,))
 
 
 def _typed(name: str) -> str:
-    return f"{_formula(name).sql} AS {name}"
+    return f"{_reading(name).sql} AS {name}"
 
 
 def _fields(columns: Iterable[str]) -> list[str]:
     """The landed fields that the columns are read from."""
-    needed = (_formula(name).inputs for name in columns if name not in _COMPUTED)
-    return list(dict.fromkeys(field for inputs in needed for field in inputs))
+    return list(dict.fromkeys(field for name in columns for field in _reading(name).inputs))

@@ -40,7 +40,7 @@ def island_or(region: str, *texts: str) -> str:
 
 def market_listings(places: DataFrame) -> DataFrame:
     """The places that count as markets: those with a centre and some opening hours."""
-    listed = places.where(f"{HAS_CENTRE} AND array_size(segments) > 0")
+    listed = places.where(f"{HAS_CENTRE} AND has_hours")
     return derive(listed, **dict(zip(FIRST_ANSWER, LAST_ANSWER, strict=True)))
 
 

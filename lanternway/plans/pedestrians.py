@@ -6,6 +6,7 @@ from lanternway.functions import geo
 from lanternway.functions.sql import derive, named
 from lanternway.plans.columns import (
     CASUALTIES,
+    OCCURRENCE,
     ON_FOOT,
     PEDESTRIAN,
     PERSON_VEHICLE,
@@ -14,9 +15,6 @@ from lanternway.plans.columns import (
 )
 from lanternway.plans.facts import Facts
 
-# When and where, which is also what tells one accident from another.
-OCCURRENCE = ("accident_at", "longitude", "latitude")
-
 INVOLVED_COLUMNS = (
     "row_hash",
     "accident_id",
@@ -48,8 +46,7 @@ INVOLVED_COLUMNS = (
 
 def pedestrians(facts: Facts, *columns: str) -> DataFrame:
     """One row per pedestrian, with when and where it happened and the named columns."""
-    wanted = dict.fromkeys([*OCCURRENCE, *columns])
-    return facts.parties(*wanted, cohort=ON_FOOT).where(geo.in_country())
+    return facts.parties(*OCCURRENCE, *columns, cohort=ON_FOOT).where(geo.in_country())
 
 
 def pedestrian_accidents(facts: Facts, *columns: str) -> DataFrame:
@@ -88,7 +85,7 @@ def flagged_accidents(facts: Facts, *columns: str, **cohorts: Formula) -> DataFr
         .groupBy(*key)
         .agg(*named(**{flag: f"any({cohort.sql})" for flag, cohort in cohorts.items()}))
     )
-    accidents = facts.accidents(*dict.fromkeys([*key, *columns]))
+    accidents = facts.accidents(*key, *columns)
     joined = accidents.join(flags.hint("merge"), key, "left")
     return derive(joined, **{flag: f"coalesce({flag}, false)" for flag in cohorts})
 

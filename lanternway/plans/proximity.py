@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame
 from lanternway.functions import clock, geo
 from lanternway.functions.sql import array_of, derive, literal, named, struct_of
 from lanternway.operators.components import connected_components
-from lanternway.operators.joins import lookup_join
+from lanternway.operators.joins import group_totals, lookup_join
 from lanternway.operators.merge import first, last, one_per_key
+from lanternway.operators.parallelism import full_width
 from lanternway.operators.reuse import materialize, shared
 from lanternway.operators.spatial import EDGES, POINT, boxes_around, overlap_links, points_in_boxes
-from lanternway.plans.columns import CASUALTIES, select_columns
+from lanternway.plans.columns import CASUALTIES, OCCURRENCE, select_columns
 from lanternway.plans.facts import Facts
 from lanternway.plans.markets import CENTRE, LAST_ANSWER, MARKET, island_or, market_sites
-from lanternway.plans.pedestrians import OCCURRENCE, pedestrian_accidents, pedestrians
+from lanternway.plans.pedestrians import pedestrian_accidents, pedestrians
+from lanternway.session import concurrently
 from lanternway.sources.regions import CityRegions
 
 RADII_M = (500, 1000, 1500, 2000, 2500, 3000)
@@ -48,7 +50,7 @@ NEARBY_COLUMNS = (
     "type_group",
     "cause_analysis_minor_individual",
 )
-MASTER_INPUTS = ("row_hash", "accident_id", "accident_year", "accident_month", *CASUALTIES)
+MASTER_INPUTS = ("row_hash", "accident_id", *CASUALTIES)
 
 
 def in_box(points: DataFrame, markets: DataFrame, reach_m: int = MAX_RADIUS_M) -> DataFrame:
@@ -73,7 +75,10 @@ def in_viewport(points: DataFrame, markets: DataFrame, *market_columns: str) ->
 
 
 def within_radius(points: DataFrame, markets: DataFrame, radius_m: float = 500) -> DataFrame:
-    """Points within a great-circle distance of a market's centre, with that `distance_m`."""
+    """Points within a great-circle distance of a market's centre, with that `distance_m`.
+
+    A centre at or beyond a pole, as swapped coordinates give, is an error and has no circle.
+    """
     if not RADII_M[0] <= radius_m <= MAX_RADIUS_M:
         raise ValueError(f"the radius must be {RADII_M[0]} to {MAX_RADIUS_M} m, not {radius_m}")
     on_globe = markets.where("abs(market_lat) < 89").select(*MARKET, "market_name")
@@ -149,13 +154,9 @@ def market_accidents(facts: Facts, markets: DataFrame, regions: CityRegions) ->
     """Each pedestrian accident in a viewport once, under the first of its markets by name."""
     by_city = f"coalesce({regions.lookup('city', 'compare_region')}, {literal(OTHER_REGION)})"
     place = ("market_name", "city", "region")
-    of_accident = ("accident_id", "accident_year", "accident_month", *CASUALTIES)
-    matches = in_viewport(
-        pedestrians(facts, *of_accident),
-        derive(markets, region=island_or(by_city, "area_road")),
-        *place,
-    )
-    owner = first([*MARKET, *place, *of_accident], by=["market_name", *MARKET])
+    markets = derive(markets, region=island_or(by_city, "area_road"))
+    matches = in_viewport(pedestrians(facts, *CASUALTIES), markets, *place)
+    owner = first([*MARKET, *place, *CASUALTIES], by=["market_name", *MARKET])
     return select_columns(
         one_per_key(matches, OCCURRENCE, owner),
         "accident_id",
@@ -193,8 +194,9 @@ def nearest_market(facts: Facts, markets: DataFrame) -> DataFrame:
 
     The search runs per distinct site, so a spot with countless accidents is measured only once.
     """
-    accidents = materialize(pedestrians(facts, "accident_id").distinct())
-    candidates = within_radius(accidents.select(*POINT).distinct(), markets, MAX_RADIUS_M)
+    accidents = materialize(pedestrian_accidents(facts, "accident_id"))
+    sites = full_width(accidents.select(*POINT).distinct(), *POINT)
+    candidates = within_radius(sites, markets, MAX_RADIUS_M)
     found = (*MARKET, "market_name", "distance_m")
     nearest = one_per_key(candidates, POINT, first(found, by=["distance_m", *MARKET]))
     bands = " ".join(f"WHEN distance_m <= {metres} THEN {metres}" for metres in RADII_M)
@@ -203,26 +205,34 @@ def nearest_market(facts: Facts, markets: DataFrame) -> DataFrame:
     )
 
 
-def market_zones(facts: Facts, markets: DataFrame) -> DataFrame:
-    """Merge markets whose viewports chain together into zones, and count accidents of both."""
+def with_zones(markets: DataFrame) -> DataFrame:
+    """Add each market's zone: the lowest centre that a chain of overlapping viewports reaches."""
     markets = materialize(markets)
-    zone = ("zone_lat", "zone_lon")
     roots = connected_components(overlap_links(markets, MARKET)).selectExpr("node.*", "root")
     zoned = derive(
         markets.join(roots, list(MARKET), "left"),
         zone_lat="coalesce(root.market_lat, market_lat)",
         zone_lon="coalesce(root.market_lon, market_lon)",
     )
-    matches = shared(in_viewport(pedestrian_accidents(facts), zoned, *zone))
+    return zoned.drop("root")
+
+
+def market_zones(facts: Facts, markets: DataFrame) -> DataFrame:
+    """Per market: its zone, its own accidents and the zone's, each accident counted once."""
+    zoned, accidents = concurrently(
+        markets.sparkSession,
+        lambda: with_zones(markets),
+        lambda: materialize(pedestrian_accidents(facts)),
+    )
+    zone = ("zone_lat", "zone_lon")
+    matches = shared(in_viewport(accidents, zoned, *zone))
     own = matches.groupBy(*MARKET).agg(*named(own_accidents="count(*)"))
-    zones = (
-        matches.select(*zone, *OCCURRENCE)
-        .distinct()
-        .unionByName(zoned.select(*zone), allowMissingColumns=True)
-        .groupBy(*zone)
-        .agg(
-            *named(zone_markets="count_if(accident_at IS NULL)", zone_accidents="count(accident_at)")
-        )
+    in_zones = matches.select(*zone, *OCCURRENCE).distinct()
+    zones = group_totals(
+        in_zones.unionByName(zoned.select(*zone, *MARKET), allowMissingColumns=True),
+        zone,
+        zone_markets="count(market_lat)",
+        zone_accidents="count(accident_at)",
     )
     return (
         zoned.join(own, list(MARKET), "left")

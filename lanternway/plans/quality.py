@@ -4,17 +4,14 @@ from pyspark.sql import DataFrame
 
 from lanternway.functions import text
 from lanternway.functions.sql import array_of, derive, first_match, named
-from lanternway.operators.merge import first, one_per_key
-from lanternway.plans.columns import CASUALTIES, LAST_REPORT, select_columns
-from lanternway.plans.facts import PARTY_IDENTITY, LandedFacts, typed_rows
+from lanternway.plans.columns import CASUALTIES, OCCURRENCE, PARTY_IDENTITY, select_columns
+from lanternway.plans.facts import LandedFacts, typed_rows
 from lanternway.sources import accident_rows
 from lanternway.sources.landing import ACCIDENT_FIELDS
 from lanternway.sources.places import lookup_outcomes
 
 MAX_MISS_RATE = 0.5
 
-_ACCIDENT = LandedFacts.accident_key
-
 
 def orphan_keys(landed: DataFrame) -> DataFrame:
     """Accidents that rows identify but that no valid row reports, so that they were not loaded."""
@@ -24,7 +21,7 @@ def orphan_keys(landed: DataFrame) -> DataFrame:
     marked = derive(keyed, bad_row_id=f"IF({accident_rows.IS_VALID}, NULL, row_id)")
     accidents = (
         typed_rows(marked, [], keep=["bad_row_id"])
-        .groupBy(*_ACCIDENT)
+        .groupBy(*OCCURRENCE)
         .agg(
             *named(
                 was_loaded="any(bad_row_id IS NULL)",
@@ -53,16 +50,16 @@ def load_quality(landed: DataFrame) -> DataFrame:
         .agg(*named(landed_rows="count(*)", distinct_rows="count(DISTINCT row_id)"))
         .selectExpr("*", "1L AS files")
     )
-    party = (*_ACCIDENT, "delivered_at", *PARTY_IDENTITY)
+    party = (*OCCURRENCE, "delivered_at", *PARTY_IDENTITY)
     versions = (
         LandedFacts(landed)
         .rows(*party, "row_id")
         .groupBy(*party)
         .agg(*named(valid_rows="count(DISTINCT row_id)"))
-        .groupBy(*_ACCIDENT, "delivered_at")
+        .groupBy(*OCCURRENCE, "delivered_at")
         .agg(*named(valid_rows="sum(valid_rows)", parties="count(*)"))
     )
-    earliest = f"min(delivered_at) OVER (PARTITION BY {', '.join(_ACCIDENT)})"
+    earliest = f"min(delivered_at) OVER (PARTITION BY {', '.join(OCCURRENCE)})"
     contents = derive(versions, is_new=f"delivered_at = {earliest}")
     valid_rows = "coalesce(sum(valid_rows), 0)"
     return (
@@ -116,14 +113,12 @@ def column_conformance(landed: DataFrame, csv_headers: DataFrame) -> DataFrame:
 def accident_revisions(landed: DataFrame) -> DataFrame:
     """Per accident delivered more than once: how its severity and casualties were revised."""
     outcome = ("accident_category", *CASUALTIES)
-    rows = LandedFacts(landed).rows(*_ACCIDENT, "accident_id", *LAST_REPORT, *outcome)
-    accident = (*_ACCIDENT, "accident_id")
-    versions = one_per_key(rows, [*accident, "delivered_at"], first(outcome, by=["row_id"]))
+    versions = LandedFacts(landed).versions(*outcome)
     current = f"struct({', '.join(outcome)})"
-    previous = f"lag({current}) OVER (PARTITION BY {', '.join(accident)} ORDER BY delivered_at)"
+    previous = f"lag({current}) OVER (PARTITION BY {', '.join(OCCURRENCE)} ORDER BY delivered_at)"
     history = (
         derive(versions, is_change=f"{previous} <> {current}")
-        .groupBy(*accident)
+        .groupBy(*OCCURRENCE)
         .agg(
             *named(
                 versions="count(*)",
@@ -137,7 +132,8 @@ def accident_revisions(landed: DataFrame) -> DataFrame:
             )
         )
     )
-    revised = history.where("versions > 1").drop(*_ACCIDENT)
+    figures = history.columns[len(OCCURRENCE) :]
+    revised = select_columns(history.where("versions > 1"), "accident_id", *figures)
     return derive(revised, became_fatal="first_death_count = 0 AND last_death_count > 0")
 
 

@@ -25,7 +25,9 @@ def market_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, geometry, rating and map link of every looked-up place that is a market."""
-    return inputs.market_places(spark, data_dir).drop("fetched_at", "address", "segments")
+    return inputs.market_places(spark, data_dir).select(
+        "response_id", "market_name", *markets.CENTRE, *places.VIEWPORT, "rating", "map_url"
+    )
 
 
 def market_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from lanternway.functions import text
 from lanternway.functions.clock import FIRST_DAY, LAST_DAY
 from lanternway.functions.geo import COORDINATE
-from lanternway.functions.sql import first_match
+from lanternway.functions.sql import first_match, struct_of
 from lanternway.operators.reuse import evaluate_once
 
 # How the fields that identify an accident must be written. Coordinates lie within ±180 and ±90.
@@ -27,6 +27,13 @@ IN_CALENDAR = (
 )
 IS_VALID = f"coalesce(is_well_formed AND {IN_CALENDAR}, false)"
 
+# Values that all valid rows of an accident share, at a fraction of the cost of checking the rows.
+ROUGH_KEY = struct_of(
+    day=text.number("accident_date"),
+    time=text.number("accident_time"),
+    latitude=text.number("latitude", COORDINATE),
+)
+
 
 def well_formed(formats: dict[str, str]) -> str:
     """Whether all fields follow their formats. One match over the joined fields is the cheapest."""
@@ -34,15 +41,6 @@ def well_formed(formats: dict[str, str]) -> str:
     return text.matches(joined, r"\|".join(map(text.padded, formats.values())))
 
 
-def rough_accident_key() -> list[str]:
-    """Values that all valid rows of an accident share, at a fraction of the cost of checking."""
-    return [
-        text.number("accident_date"),
-        text.number("accident_time"),
-        text.number("latitude", COORDINATE),
-    ]
-
-
 def check_rows(landed: DataFrame) -> DataFrame:
     """Add the typed `accident_at`, `point_lon` and `point_lat`, and what `IS_VALID` needs."""
     numbered = landed.selectExpr(

@@ -12,12 +12,14 @@ import zipfile
 import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lanternway.functions import text
 from lanternway.functions.sql import derive, literal
+from lanternway.operators.parallelism import spread_scan
 from lanternway.operators.reuse import collect_small
 from lanternway.sources.landing import ACCIDENT_FIELDS, ACCIDENT_TEXT_SCHEMA
 
@@ -107,7 +109,7 @@ def file_report(parsed: DataFrame) -> DataFrame:
 
 
 def _payloads(downloads: DataFrame) -> DataFrame:
-    return downloads.selectExpr(
+    return spread_scan(downloads).selectExpr(
         "download_id", "file_name", "lower(file_type) AS file_type", "payload"
     )
 
@@ -169,17 +171,17 @@ def _encoding_problem(content: bytes) -> str | None:
     return None
 
 
-def _aligned_records(content: bytes, field_of: dict[str, str]) -> Iterator[list[str | None]]:
+def _aligned_records(content: bytes, field_of: dict[str, str]) -> Iterator[tuple]:
     """The header and the data records in the order of the known fields, without the footer."""
     lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
     records = filter(None, csv.reader(lines))
     header = next(records, [])
     fields = [field_of.get(title) for title in header]
-    positions = [fields.index(name) if name in fields else -1 for name in ACCIDENT_FIELDS]
+    pick = itemgetter(*(fields.index(name) if name in fields else -1 for name in ACCIDENT_FIELDS))
 
-    def align(record: list[str]) -> list[str | None]:
-        width = len(record)
-        return [record[at] if 0 <= at < width else None for at in positions]
+    def align(record: list[str]) -> tuple[str | None, ...]:
+        """A short record is filled up with nulls, and absent fields read the null at its end."""
+        return pick(record + [None] * max(len(header) - len(record), 1))
 
     yield align(header)
     held_back = deque(itertools.islice(records, FOOTER_RECORDS))

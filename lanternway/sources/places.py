@@ -48,8 +48,6 @@ _ZIPCODE = r"(?U)(?<!N[oO]\.? ?)\d{3,6}(?! ?[號巷弄])"
 # Marks that end the name of a county, city, road, street, section, lane or floor.
 _BEFORE_DISTRICT = "縣市路街段巷樓"
 
-_DAY_START, _DAY_END = "'00:00:00'", "'23:59:59'"
-
 
 def names_a_market(name: str) -> str:
     return text.contains_any(name, MARKET_WORDS)
@@ -89,6 +87,7 @@ def market_places(responses: DataFrame) -> DataFrame:
         f"coalesce(url, {literal(NO_URL)}) AS map_url",
         f"replace(coalesce(formatted_address, {literal(NO_ADDRESS)}), '台', '臺') AS address",
         f"{_segments('opening_hours.periods')} AS segments",
+        f"exists(opening_hours.periods, p -> {_is_usable('p')}) AS has_hours",
     )
 
 
@@ -140,35 +139,42 @@ def _without_remark(name: str) -> str:
 
 
 def _segments(periods: str) -> str:
-    """Opening periods as segments that each lie within one weekday, Monday being 1.
+    """Opening periods as numbered segments that each lie within one weekday, Monday being 1."""
+    segment = struct_of(
+        period_no="i + 1",
+        segment_no="j + 1",
+        weekday_no="IF(piece.day = 0, 7, piece.day)",
+        opening_time="piece.opening_time",
+        closing_time="piece.closing_time",
+    )
+    numbered = f"transform(IF({_is_usable('p')}, {_pieces('p')}, array()), (piece, j) -> {segment})"
+    return f"flatten(transform({periods}, (p, i) -> {numbered}))"
+
+
+def _is_usable(period: str) -> str:
+    """A period needs a day and a time at both ends, unless it has no closing day at all."""
+    is_complete = " AND ".join(
+        f"{end}.day BETWEEN 0 AND 6 AND {text.matches(f'{end}.time', '[0-9]{4}')}"
+        for end in (f"{period}.open", f"{period}.close")
+    )
+    return f"({period} IS NOT NULL AND ({period}.close.day IS NULL OR {is_complete}))"
 
-    A period without a closing day means always open. One that runs past midnight is split there.
-    """
 
-    def clock(hhmm: str) -> str:
-        printed = f"concat(left({hhmm}, 2), ':', right({hhmm}, 2), ':00')"
-        return f"IF({text.matches(hhmm, '[0-9]{4}')}, {printed}, NULL)"
+def _pieces(period: str) -> str:
+    """A period that never closes fills the week. One that runs past midnight is split there."""
+    start, end = f"{period}.open", f"{period}.close"
+    opening, closing = (
+        f"left({moment}.time, 2) || ':' || right({moment}.time, 2) || ':00'"
+        for moment in (start, end)
+    )
 
-    def piece(day: str, opening: str, closing: str) -> str:
+    def piece(day: str, opening: str = "'00:00:00'", closing: str = "'23:59:59'") -> str:
         return struct_of(day=day, opening_time=opening, closing_time=closing)
 
-    opening, closing = clock("p.open.time"), clock("p.close.time")
-    evening = piece("p.open.day", opening, _DAY_END)
-    pieces = f"""CASE
-        WHEN p IS NULL THEN array()
-        WHEN p.close.day IS NULL
-            THEN transform(sequence(0, 6), d -> {piece("d", _DAY_START, _DAY_END)})
-        WHEN p.close.time = '0000' THEN array({evening})
-        WHEN p.close.day > p.open.day OR (p.close.day = 0 AND p.open.day <> 0)
-            THEN array({evening}, {piece("p.close.day", _DAY_START, closing)})
-        ELSE array({piece("p.open.day", opening, closing)}) END"""
-    is_complete = "s.day BETWEEN 0 AND 6 AND concat(s.opening_time, s.closing_time) IS NOT NULL"
-    segment = struct_of(
-        period_no="i + 1",
-        segment_no="j + 1",
-        weekday_no="IF(s.day = 0, 7, s.day)",
-        opening_time="s.opening_time",
-        closing_time="s.closing_time",
-    )
-    numbered = f"IF(forall(ps, s -> {is_complete}), transform(ps, (s, j) -> {segment}), array())"
-    return f"flatten(transform(transform({periods}, p -> {pieces}), (ps, i) -> {numbered}))"
+    evening, morning = piece(f"{start}.day", opening), piece(f"{end}.day", closing=closing)
+    return f"""CASE
+        WHEN {end}.day IS NULL THEN transform(sequence(0, 6), d -> {piece("d")})
+        WHEN {end}.time = '0000' THEN array({evening})
+        WHEN {end}.day > {start}.day OR ({end}.day = 0 AND {start}.day <> 0)
+            THEN array({evening}, {morning})
+        ELSE array({piece(f"{start}.day", opening, closing)}) END"""

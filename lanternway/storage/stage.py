@@ -10,7 +10,7 @@ from lanternway.operators.reuse import materialize, shared
 from lanternway.session import concurrently
 from lanternway.sources import weather
 from lanternway.sources.weather import CELL_MONTH, HAS_CELL, STAGE_COLUMNS, STAGE_MONTH
-from lanternway.storage.table import Draft, Table, partition_filter, publish_in_order
+from lanternway.storage.table import Draft, Table, publish_in_order
 
 _HOURS_SCHEMA = """
     cell_lat DECIMAL(6,2), cell_lon DECIMAL(6,2), staged_file STRING, request_id BIGINT,
@@ -34,8 +34,8 @@ class WeatherStage:
         self.hours = Table(spark, f"{self.location}/hours", _HOURS_SCHEMA, STAGE_MONTH)
         self.quarantine = Table(spark, f"{self.location}/quarantine", _QUARANTINE_SCHEMA)
 
-    def fetch_plan(self, period: int | str) -> Table:
-        return Table(self.spark, f"{self.location}/fetch_plan/{period}")
+    def fetch_plan(self, year: int) -> Table:
+        return Table(self.spark, f"{self.location}/fetch_plan/{year}")
 
     def add(self, responses: DataFrame, earlier_hours: DataFrame | None = None) -> None:
         """Stage the accepted responses and quarantine the others.
@@ -58,8 +58,7 @@ class WeatherStage:
         if earlier_hours is not None and not self.hours.current().writes:
             stored = weather.as_staged(earlier_hours).where(HAS_CELL)
             return self.hours.draft_replacement(replace(stored, _latest(fetches)))
-        in_months = partition_filter(fetches, STAGE_MONTH) or "false"
-        known = self.hours.read().where(in_months).select(*CELL_MONTH, *_FETCH).distinct()
+        known = self.hours.read_partitions_of(fetches).select(*CELL_MONTH, *_FETCH).distinct()
         winners = _latest(fetches.unionByName(derive(known, is_stored="true")))
         return self.hours.draft_change(winners, replace)
 

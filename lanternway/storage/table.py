@@ -9,14 +9,13 @@ readers that still use them. There is one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lanternway.errors import JobError
-from lanternway.functions.sql import literal
 from lanternway.operators.reuse import collect_small, materialize
 from lanternway.storage.folder import Folder
 
@@ -36,10 +35,6 @@ class Write:
             return [self.folder]
         return [f"{self.folder}/{partition}" for partition in self.partitions]
 
-    def without(self, replaced: Sequence[str]) -> "Write":
-        left = [partition for partition in self.partitions if partition not in replaced]
-        return Write(self.folder, left, self.is_whole and left == self.partitions)
-
 
 @dataclass(frozen=True)
 class Version:
@@ -54,6 +49,17 @@ class Version:
         """A name that no other state of this or any other table has, unless both are empty."""
         return self.writes[-1].folder.removeprefix("write=") if self.writes else "empty"
 
+    def partitions(self) -> set[str]:
+        return {partition for write in self.writes for partition in write.partitions}
+
+    def only(self, partitions: Collection[str]) -> "Version":
+        writes = [
+            Write(write.folder, kept, write.is_whole and kept == write.partitions)
+            for write in self.writes
+            if (kept := [partition for partition in write.partitions if partition in partitions])
+        ]
+        return replace(self, writes=writes)
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -67,10 +73,16 @@ class Draft:
             self.folder.write_note(f"_versions/{self.version.number:08}.json", asdict(self.version))
 
 
+def publish_in_order(drafts: Iterable[Draft]) -> None:
+    for draft in drafts:
+        draft.publish()
+
+
 class Table:
     """A table at a location. `schema` and `partition_by` apply until it first exists.
 
-    Rows are written grouped and sorted by `cluster_by`, so readers that filter on it skip most.
+    Partition columns are integers, such as year and month. Rows are written grouped and sorted by
+    `cluster_by`, so that readers who filter on it skip most of them.
     """
 
     def __init__(
@@ -100,52 +112,53 @@ class Table:
         """Create the table without rows, unless it exists."""
         version = self.current()
         if version.number == 0:
-            Draft(self._folder, Version(1, version.columns, version.partition_by)).publish()
+            Draft(self._folder, replace(version, number=1)).publish()
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later changes to the table don't affect the result."""
         return self._read(self.current())
 
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just those partitions that `rows` fall in."""
+        version = self.current()
+        return self._read(version.only(_partitions_of(rows, version)))
+
+    def replace(self, rows: DataFrame) -> None:
+        self.draft_replacement(rows).publish()
+
     def draft_replacement(self, rows: DataFrame) -> Draft:
         """Write `rows` to take the place of the whole table."""
         version = self.current()
         columns = version.columns if self._schema else _columns(rows.schema)
-        return self._draft(rows, Version(version.number, columns, version.partition_by))
+        return self._draft(rows, replace(version, columns=columns, writes=()))
 
     def draft_partitions(self, rows: DataFrame) -> Draft:
         """Write `rows` to take the place of the partitions that they fall in."""
         return self._draft(rows, self.current())
 
-    def draft_merge(self, incoming: DataFrame, combine: Combine) -> Draft:
-        """Write `combine(stored, incoming)` for just the partitions that `incoming` touches.
-
-        An empty table takes the incoming rows as they are, so these must be unique by key.
-        """
-        version = self.current()
-        incoming = _conform(incoming, version)
-        if not version.writes:
-            return self._draft(incoming, version)
-        return self.draft_change(incoming, combine)
-
     def draft_change(self, changes: DataFrame, combine: Combine) -> Draft:
-        """Like `draft_merge`, for changes of any shape that carry the partition columns."""
+        """Write `combine(stored, changes)` for just the partitions that `changes` fall in."""
         version = self.current()
         if not version.partition_by:
             return self._draft(combine(self._read(version), changes), version)
         changes = materialize(changes)
-        touched = partition_filter(changes, version.partition_by)
-        if touched is None:
+        touched = _partitions_of(changes, version)
+        if not touched:
             return Draft(self._folder, None)
-        return self._draft(combine(self._read(version).where(touched), changes), version)
+        return self._draft(combine(self._read(version.only(touched)), changes), version)
 
-    def replace(self, rows: DataFrame) -> None:
-        self.draft_replacement(rows).publish()
+    def draft_merge(self, incoming: DataFrame, combine: Combine) -> Draft:
+        """Like `draft_change`, for whole rows, unique by key, that an empty table takes as is."""
+        version = self.current()
+        if not version.writes:
+            return self._draft(incoming, version)
+        return self.draft_change(_conform(incoming, version), combine)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version doesn't use, for a retention policy to remove."""
         version = self.current()
         used = {f"{w.folder}/{part}".rstrip("/") for w in version.writes for part in w.partitions}
-        written = self._folder.find("/".join(["write=*", *_partition_globs(version)]))
+        written = self._find_partitions("write=*", version)
         return [f"{self.location}/{folder}" for folder in written if folder not in used]
 
     def _read(self, version: Version) -> DataFrame:
@@ -166,23 +179,22 @@ class Table:
             # Rebalancing makes files of a sensible size, splitting large partitions among tasks.
             rows = rows.hint("rebalance", *layout).sortWithinPartitions(*layout)
         rows.write.partitionBy(*base.partition_by).parquet(f"{self.location}/{folder}")
-        written = self._folder.find("/".join([folder, *_partition_globs(base)]))
-        partitions = [path.partition("/")[2] for path in written]
-        writes = [*(write.without(partitions) for write in base.writes), Write(folder, partitions)]
-        current = [write for write in writes if write.partitions]
-        return Draft(self._folder, Version(base.number + 1, base.columns, base.partition_by, current))
 
+        written = [path.partition("/")[2] for path in self._find_partitions(folder, base)]
+        writes = list(base.only(base.partitions().difference(written)).writes)
+        if written:
+            writes.append(Write(folder, written))
+        return Draft(self._folder, replace(base, number=base.number + 1, writes=writes))
 
-def publish_in_order(drafts: Iterable[Draft]) -> None:
-    for draft in drafts:
-        draft.publish()
+    def _find_partitions(self, folder: str, version: Version) -> list[str]:
+        levels = [f"{name}=*" for name in version.partition_by]
+        return self._folder.find("/".join([folder, *levels]))
 
 
-def partition_filter(rows: DataFrame, partition_by: Sequence[str]) -> str | None:
-    """A condition that selects the partitions in which `rows` fall, None if there are no rows."""
-    touched = collect_small(rows.select(*partition_by).distinct(), "partitions")
-    tests = [" AND ".join(f"{name} = {literal(row[name])}" for name in partition_by) for row in touched]
-    return " OR ".join(sorted(tests)) or None
+def _partitions_of(rows: DataFrame, version: Version) -> set[str]:
+    path = ", ".join(f"concat('{name}=', {name})" for name in version.partition_by)
+    touched = rows.select(*version.partition_by).distinct().selectExpr(f"concat_ws('/', {path})")
+    return {row[0] for row in collect_small(touched, "partitions")}
 
 
 def _columns(schema: StructType) -> dict[str, str]:
@@ -192,7 +204,3 @@ def _columns(schema: StructType) -> dict[str, str]:
 def _conform(rows: DataFrame, version: Version) -> DataFrame:
     casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in version.columns.items())
     return rows.selectExpr(*casts)
-
-
-def _partition_globs(version: Version) -> list[str]:
-    return [f"{name}=*" for name in version.partition_by]

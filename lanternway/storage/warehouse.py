@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanternway.functions.sql import literal, named, struct_of
 from lanternway.operators.merge import upsert
-from lanternway.plans import columns
-from lanternway.plans.facts import PARTY_RECORD, Facts
+from lanternway.plans.columns import ENVIRONMENT, FIRST_REPORT, LAST_REPORT, PARTY_RECORD
+from lanternway.plans.facts import Facts
 from lanternway.session import concurrently
 from lanternway.storage import schema
 from lanternway.storage.folder import Folder
@@ -107,24 +107,25 @@ class Warehouse:
 class StoredFacts(Facts):
     """Facts read from the warehouse, joining only the tables that the wanted columns are in."""
 
-    party_columns = ("accident_id", "accident_year", "accident_month", *PARTY_RECORD)
     accident_key = ("accident_id",)
+    party_columns = ("accident_id", *schema.PARTIES.period, *PARTY_RECORD)
+    precomputed = party_columns
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         self._tables: dict[str, DataFrame] = {}
 
-    def _accidents(self, wanted: Sequence[str]) -> DataFrame:
+    def _accidents(self, columns: Sequence[str]) -> DataFrame:
         accidents = self._read(schema.ACCIDENTS)
-        if not set(wanted).isdisjoint((*columns.ENVIRONMENT, *columns.FIRST_REPORT)):
-            environments = self._read(schema.ENVIRONMENTS).drop(*accidents.columns[1:])
-            accidents = accidents.join(environments.hint("merge"), "accident_id")
+        if not set(columns).isdisjoint((*ENVIRONMENT, *FIRST_REPORT)):
+            environments = self._read(schema.ENVIRONMENTS).drop(*LAST_REPORT).hint("merge")
+            accidents = accidents.join(environments, ["accident_id", *schema.ACCIDENTS.period])
         for dimension in (schema.ACCIDENT_TYPES, schema.ROAD_DESIGNS, schema.LANE_DESIGNS):
-            if not set(wanted).isdisjoint(dimension.key):
+            if not set(columns).isdisjoint(dimension.key):
                 accidents = accidents.join(self._read(dimension), dimension.identifier)
         return accidents
 
-    def _parties(self, wanted: Sequence[str]) -> DataFrame:
+    def _parties(self, columns: Sequence[str]) -> DataFrame:
         return self._read(schema.PARTIES)
 
     def _read(self, spec: TableSpec) -> DataFrame:

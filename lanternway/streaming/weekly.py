@@ -9,7 +9,7 @@ from lanternway.operators.spatial import EDGES, POINT, points_in_boxes
 from lanternway.plans.columns import ON_FOOT
 from lanternway.plans.facts import LandedFacts
 from lanternway.plans.markets import MARKET
-from lanternway.storage.table import Table, partition_filter
+from lanternway.storage.table import Table
 from lanternway.streaming.runner import run_stream
 
 _WEEK = (*MARKET, "week_start", "week_year")
@@ -57,11 +57,8 @@ class WeeklyCounts:
             first_reported_at="delivered_at",
         )
         hits = materialize(_one_per_accident(reports))
-        touched = partition_filter(hits, ["week_year"])
-        if touched is None:
-            return
         self.hits.draft_merge(hits, lambda old, new: _one_per_accident(old.union(new))).publish()
-        weeks = self.hits.read().where(touched).groupBy(*_WEEK)
+        weeks = self.hits.read_partitions_of(hits).groupBy(*_WEEK)
         counts = weeks.agg(
             *named(
                 accidents="count(*)",
