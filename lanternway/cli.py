@@ -20,6 +20,7 @@ from lanternway.plans.markets import market_sites
 from lanternway.queries import inputs
 from lanternway.queries.catalogue import all_queries
 from lanternway.session import build_session
+from lanternway.sources.downloads import downloads_in
 from lanternway.sources.landing import read_landed, stream_landed
 from lanternway.sources.weather import as_staged
 from lanternway.storage import schema
@@ -43,6 +44,7 @@ OPTIONS = {
     "--start": dict(type=date.fromisoformat, default=clock.FIRST_DAY, help="first day"),
     "--end": dict(type=date.fromisoformat, default=clock.LAST_DAY, help="last day"),
     "--language": dict(choices=clock.WEEKDAY_NAMES, default="zh_tw", help="of the weekday names"),
+    "--files": dict(help="folder of ZIP and CSV files to take in place of accident_downloads"),
     "--files-per-batch": dict(type=int, default=accidents.FILES_PER_BATCH),
     "--years": dict(type=int, nargs="+", help="years to load; by default the current one"),
     "--today": dict(type=date.fromisoformat, help="the date to plan from; by default the real one"),
@@ -71,7 +73,9 @@ def command(name: str, *options: str) -> Callable[[Command], Command]:
 def _calendar(spark: SparkSession, args: Namespace) -> None:
     """Create missing tables and load the day dimension."""
     activities = read_landed(spark, args.data, "national_activities")
-    accidents.load_calendar(_warehouse(spark, args), activities, args.start, args.end, args.language)
+    accidents.load_calendar(
+        _warehouse(spark, args), activities, args.start, args.end, args.language
+    )
 
 
 @command("backfill", *_LOAD, "--files-per-batch")
@@ -84,11 +88,14 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     return reconciliation.monthly_totals(warehouse).orderBy(*reconciliation.MONTH)
 
 
-@command("refresh", *_LOAD)
+@command("refresh", *_LOAD, "--files")
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge the newest accident downloads into the warehouse."""
     warehouse = _warehouse(spark, args)
-    landed = read_landed(spark, args.data, "accident_downloads")
+    if args.files:
+        landed = downloads_in(spark, args.files)
+    else:
+        landed = read_landed(spark, args.data, "accident_downloads")
     delivery = accidents.refresh(warehouse, landed, read_landed(spark, args.data, "csv_headers"))
     return reconciliation.delivery_outcome(warehouse, delivery).groupBy("load_action").count()
 

@@ -121,7 +121,7 @@ def backfill(
     with cached(landed.groupBy("source_file").agg(*named(fingerprint=fingerprint))) as files:
         while True:
             pending = files.join(warehouse.read(schema.LOADED_FILES), files.columns, "left_anti")
-            batch = [row.source_file for row in pending.orderBy("source_file").take(files_per_batch)]
+            batch = [name for name, _ in pending.orderBy("source_file").take(files_per_batch)]
             if batch:
                 in_batch = one_of("source_file", batch)
                 load_rows(warehouse, landed.where(in_batch))

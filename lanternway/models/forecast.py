@@ -1,4 +1,4 @@
-"""A forecast of monthly accidents: a linear trend over years, times the season, times the region."""
+"""A forecast of monthly accidents: each region's linear trend times the national season."""
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +12,7 @@ def monthly_forecast(
     """Each region's accidents in the first months after the training years, beside the actuals.
 
     A region's yearly total is a least-squares line through its training years. It is spread over
-    months as accidents were nationwide, since small regions are too noisy for a season of their own.
+    months as accidents were nationwide, since a small region's own season is mostly noise.
     """
     if first_year > last_year or not 1 <= months_ahead <= 12:
         raise ValueError("a forecast needs a training year and reaches 1 to 12 months ahead")

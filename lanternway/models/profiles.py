@@ -10,7 +10,8 @@ from lanternway.operators.reuse import materialize
 from lanternway.plans.markets import MARKET
 
 TRAITS = ("mean_pdi", "rain_pct", "dark_pct", "wet_pct")
-MARKETS_PER_TASK = 500_000
+MIN_TASKS = 4
+MARKETS_PER_TASK = 100_000
 
 
 def risk_profiles(
@@ -29,11 +30,11 @@ def risk_profiles(
         for name, (mean, deviation) in zip(TRAITS, moments, strict=True)
     )
     # The starting centres depend on the layout, so that is made to depend on the markets alone.
-    laid_out = markets.repartition(count // MARKETS_PER_TASK + 1, *MARKET)
+    laid_out = markets.repartition(max(count // MARKETS_PER_TASK, MIN_TASKS), *MARKET)
     points = laid_out.sortWithinPartitions(*MARKET).withColumn(
         "features", array_to_vector(F.array(*scores))
     )
-    model = KMeans(k=min(profiles, count), seed=seed, maxIter=100, tol=1e-3).fit(points)
+    model = KMeans(k=min(profiles, count), seed=seed, maxIter=100, tol=0.01).fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     by_danger = sorted(range(len(centres)), key=centres.__getitem__)
     profile_no = recode("prediction", {cluster: no for no, cluster in enumerate(by_danger)})

@@ -66,6 +66,8 @@ def salted_join(
     salts = "coalesce(_salts, 1)"
     content = f"xxhash64({', '.join(rows.columns)})"
     spread = derive(rows.join(hot_keys, key, "left"), _salt=f"pmod({content}, {salts})")
-    repeated = derive(lookup.join(hot_keys, key, "left"), _salt=f"explode(sequence(0, {salts} - 1))")
+    repeated = derive(
+        lookup.join(hot_keys, key, "left"), _salt=f"explode(sequence(0, {salts} - 1))"
+    )
     joined = spread.drop("_salts").join(repeated.drop("_salts").hint("merge"), [*key, "_salt"], how)
     return joined.drop("_salt")

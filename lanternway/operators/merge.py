@@ -21,7 +21,8 @@ class Pick:
     order: Sequence[str]
 
     def sql(self) -> str:
-        return f"{self.aggregate}(struct({', '.join(self.columns)}), struct({', '.join(self.order)}))"
+        columns, order = ", ".join(self.columns), ", ".join(self.order)
+        return f"{self.aggregate}(struct({columns}), struct({order}))"
 
 
 def first(columns: Sequence[str], by: Sequence[str]) -> Pick:

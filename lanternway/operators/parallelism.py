@@ -13,6 +13,6 @@ def full_width(frame: DataFrame, *unique_key: str) -> DataFrame:
 
 
 def spread_scan(scan: DataFrame) -> DataFrame:
-    """Rebalance a scan that has fewer splits than there are cores, and leave any other alone."""
+    """Rebalance a scan of fewer files than there are cores, and leave any other alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.hint("rebalance") if scan.rdd.getNumPartitions() < cores else scan
+    return scan.hint("rebalance") if len(scan.inputFiles()) < cores else scan

@@ -6,27 +6,39 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanternway.functions.sql import derive
+from lanternway.operators.joins import group_totals
 from lanternway.operators.parallelism import shuffle_partitions
-from lanternway.operators.reuse import materialize
+from lanternway.operators.reuse import materialize, shared
 
 
 def number_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
-    """Rank each group's rows from 1. Ties share a rank and leave a gap after it.
+    """Number each group's rows from 1 by an `order` that has no ties.
 
-    With a unique `order` that is a row number. Rows are range-partitioned, so a large group spans
-    many slices. Each slice ranks its own rows and adds the sizes of the slices before it.
+    Rows are range-partitioned, so a large group spans many slices, and checkpointed, so they keep
+    their slice. Each slice numbers its own rows and adds the sizes of the slices before it.
     """
-    in_slice = f"struct({', '.join(group)}, spark_partition_id() AS slice_no)"
+    in_slice = f"struct({', '.join([*group, 'spark_partition_id() AS slice_no'])})"
     sliced = materialize(derive(rows.repartitionByRange(*group, *order), _slice=in_slice))
-    groups = ", ".join(f"_slice.{column}" for column in group)
-    before = f"sum(count) OVER (PARTITION BY {groups} ORDER BY _slice.slice_no) - count"
-    offsets = sliced.groupBy("_slice").count().selectExpr("_slice", f"{before} AS _before")
-    ranked = sliced.withColumn("_rank", F.rank().over(Window.partitionBy("_slice").orderBy(*order)))
-    return ranked.join(offsets, "_slice").selectExpr(
-        *rows.columns, f"CAST(_before + _rank AS INT) AS {name}"
+    slices = Window.partitionBy(*(f"_slice.{column}" for column in group)).orderBy("_slice")
+    sizes = sliced.groupBy("_slice").count()
+    offsets = sizes.select(
+        "_slice", (F.sum("count").over(slices) - sizes["count"]).alias("_before")
     )
+    within = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
+    numbered = sliced.withColumn("_within", within).join(offsets, "_slice")
+    return numbered.selectExpr(*rows.columns, f"CAST(_before + _within AS INT) AS {name}")
+
+
+def rank_rows(rows: DataFrame, group: Sequence[str], value: str, key: str, name: str) -> DataFrame:
+    """Rank each group's rows from the highest `value` down. Ties share a rank and leave a gap.
+
+    `key` is unique within a group; it lets a huge tie spread over many tasks. Nothing may be null.
+    """
+    numbered = shared(number_rows(rows, group, [F.desc(value), key], "_number"))
+    ranks = group_totals(numbered, [*group, value], **{name: "min(_number)"})
+    return numbered.join(ranks, [*group, value]).selectExpr(*rows.columns, name)
 
 
 def top_per_group(

@@ -1,6 +1,6 @@
 """Ways to compute something once and use it several times."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -22,14 +22,15 @@ def evaluate_once(frame: DataFrame, **expressions: str) -> DataFrame:
     return frame.selectExpr("*", f"inline(array({struct_of(**expressions)}))")
 
 
-def shared(frame: DataFrame) -> DataFrame:
+def shared(frame: DataFrame, together_by: Sequence[str] = ()) -> DataFrame:
     """Let several branches of one query read `frame` from a single, evenly spread shuffle.
 
     Spark reuses a shuffle only if every branch wants the same columns and rows from it. Packing
-    each row for the trip keeps the branches' own filters and projections on the far side.
+    each row for the trip keeps the branches' own filters and projections on the far side. Rows
+    equal in `together_by` go to the same task, unless they are too many for one.
     """
-    packed = frame.selectExpr("array(struct(*)) AS packed")
-    return packed.hint("rebalance").selectExpr("inline(packed)")
+    packed = frame.selectExpr(*together_by, "array(struct(*)) AS packed")
+    return packed.hint("rebalance", *together_by).selectExpr("inline(packed)")
 
 
 def materialize(frame: DataFrame) -> DataFrame:

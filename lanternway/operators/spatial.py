@@ -20,10 +20,13 @@ POINT = ("latitude", "longitude")
 # Cells of level n are FINEST_CELL * 4^n degrees wide.
 FINEST_CELL = 0.008
 _CELL = ("_level", "_row", "_column")
+_IS_INSIDE = "latitude BETWEEN south_lat AND north_lat AND longitude BETWEEN west_lon AND east_lon"
 _HOLDS_POINTS = "south_lat <= north_lat AND west_lon <= east_lon"
 
 
-def points_in_boxes(points: DataFrame, boxes: DataFrame, box_size: float | None = None) -> DataFrame:
+def points_in_boxes(
+    points: DataFrame, boxes: DataFrame, box_size: float | None = None
+) -> DataFrame:
     """Pair every point with each box that holds it.
 
     A point is in one cell of a grid, so no pair repeats. If the boxes are known to be about
@@ -41,11 +44,7 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, box_size: float | None
         _row=_cell("latitude"),
         _column=_cell("longitude"),
     )
-    return (
-        lookup_join(located, _per_cell(boxes), _CELL)
-        .where("latitude BETWEEN south_lat AND north_lat AND longitude BETWEEN west_lon AND east_lon")
-        .drop(*_CELL)
-    )
+    return lookup_join(located, _per_cell(boxes), _CELL).where(_IS_INSIDE).drop(*_CELL)
 
 
 def boxes_around(

@@ -158,11 +158,21 @@ class LandedFacts(Facts):
             .distinct()
             .selectExpr("xxhash64(rough_key) AS _key")
         )
-        fields = {*self._arrival, *ROW_FORMATS, *_fields([*PARTY_IDENTITY, *columns])}
-        kept = [name for name in self._landed.columns if name in fields]
+        read = _fields([*self._arrival, *PARTY_IDENTITY, *columns])
+        fields = [name for name in self._landed.columns if name in read]
+        kept = dict.fromkeys([*ROW_FORMATS, *fields])
         keyed = self._landed.selectExpr(*kept, f"xxhash64({ROUGH_KEY}) AS _key")
-        narrowed = keyed.join(wanted, "_key", "left_semi").drop("_key")
-        return LandedFacts(shared(narrowed), self._landing_order)
+        valid = check_rows(keyed.join(wanted, "_key", "left_semi")).where(IS_VALID)
+        if not set(columns).issubset(self.party_columns):
+            valid = shared(valid.selectExpr(*_SITE, *fields), together_by=_SITE)
+        return _CheckedFacts(valid, self._landing_order)
+
+
+class _CheckedFacts(LandedFacts):
+    """Facts from rows that have already passed the checks."""
+
+    def _valid(self) -> DataFrame:
+        return self._landed
 
 
 def typed_rows(checked: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -105,7 +105,7 @@ def nearby_set_sizes(banded: DataFrame, radii_m: Sequence[int] = RADII_M) -> Dat
     rings = banded.groupBy(*MARKET, "min_radius_m", "accident_year").agg(
         *named(pedestrian_rows="count(*)", accidents="count(DISTINCT accident_id)")
     )
-    boxes = derive(rings, radius_m=f"explode({array_of(radii_m)})").where("radius_m >= min_radius_m")
+    boxes = derive(rings, radius_m=f"explode(filter({array_of(radii_m)}, m -> m >= min_radius_m))")
     targets = f"explode(array(CAST(accident_year AS STRING), {literal(ALL_YEARS)}))"
     return (
         derive(boxes, year_target=targets)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from lanternway.functions import text
-from lanternway.functions.sql import array_of, derive, first_match, named
+from lanternway.functions.sql import array_of, derive, first_match, named, one_of
 from lanternway.plans.columns import CASUALTIES, OCCURRENCE, PARTY_IDENTITY, select_columns
 from lanternway.plans.facts import LandedFacts, typed_rows
 from lanternway.sources import accident_rows
@@ -85,12 +85,14 @@ def column_conformance(landed: DataFrame, csv_headers: DataFrame) -> DataFrame:
     rows = landed.selectExpr("row_id", f"array({', '.join(ACCIDENT_FIELDS)}) AS fields").distinct()
     histogram = (
         rows.selectExpr("posexplode(fields) AS (position, value)")
-        .groupBy("position", *named(length=f"length({text.strip('value')})", landed="length(value)"))
+        .groupBy(
+            "position", *named(length=f"length({text.strip('value')})", landed="length(value)")
+        )
         .agg(*named(occurrences="count(*)"))
         .selectExpr("*", f"{array_of(ACCIDENT_FIELDS)}[position] AS field_name")
     )
     fields = csv_headers.select("field_name", "max_length").distinct()
-    known = fields.where(f"array_contains({array_of(ACCIDENT_FIELDS)}, field_name)")
+    known = fields.where(one_of("field_name", ACCIDENT_FIELDS))
 
     def count_where(condition: str) -> str:
         return f"coalesce(sum(occurrences) FILTER (WHERE {condition}), 0)"

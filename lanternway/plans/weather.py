@@ -1,13 +1,12 @@
 """Weather at the time and place of accidents. `staged` rows are those of `sources.weather`."""
 
-from calendar import monthrange
 from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from lanternway.functions import categories, clock, geo, text
-from lanternway.functions.sql import array_of, derive, first_match, named, struct_of
+from lanternway.functions.sql import array_of, derive, first_match, named, one_of
 from lanternway.operators.merge import last, one_per_key
 from lanternway.operators.ranking import number_rows
 from lanternway.operators.reuse import evaluate_once
@@ -114,7 +113,7 @@ def stage_scan(staged: DataFrame, years: Sequence[int] = clock.CALENDAR_YEARS) -
 def file_check(staged: DataFrame, years: Sequence[int]) -> DataFrame:
     """A year passes if it has files and few enough of them are without any time."""
     files = (
-        staged.where(f"array_contains({array_of(years)}, stage_year)")
+        staged.where(one_of("stage_year", years))
         .groupBy("stage_year", "staged_file")
         .agg(*named(file_rows="count(*)", timed_rows="count(datetime_iso8601)"))
     )
@@ -162,12 +161,16 @@ def stage_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def due_months(years: Sequence[int], today: date) -> list[tuple[date, date, bool]]:
-    """First day, last available day and completeness of each month the archive has begun."""
-    available = today - ARCHIVE_DELAY
-    starts = (date(year, month, 1) for year in years for month in range(1, 13))
-    spans = ((day, day.replace(day=monthrange(day.year, day.month)[1])) for day in starts)
-    return [(start, min(end, available), end <= available) for start, end in spans if start <= available]
+def with_due_months(years: DataFrame, today: date) -> DataFrame:
+    """One row per month of `stage_year` that the weather archive, which lags, has begun."""
+    available = f"DATE'{today - ARCHIVE_DELAY}'"
+    start = "make_date(stage_year, stage_month, 1)"
+    return derive(
+        derive(years, stage_month="explode(sequence(1, 12))"),
+        is_complete=f"last_day({start}) <= {available}",
+        start_date=start,
+        end_date=f"least(last_day({start}), {available})",
+    ).where(f"start_date <= {available}")
 
 
 def weather_gaps(
@@ -178,24 +181,11 @@ def weather_gaps(
     batch_size: int = 50,
 ) -> DataFrame:
     """The cell-months still to fetch, in request batches. An incomplete month is always due."""
-    months = "array({})".format(
-        ", ".join(
-            struct_of(is_complete=str(complete), start_date=f"DATE'{start}'", end_date=f"DATE'{end}'")
-            for start, end, complete in due_months(years, today)
-        )
-    )
-    typed = "ARRAY<STRUCT<is_complete: BOOLEAN, start_date: DATE, end_date: DATE>>"
-    of_year = f"filter(CAST({months} AS {typed}), m -> year(m.start_date) = accident_year)"
-    accidents = facts.accidents("accident_year", *CELL)
-    cells = accidents.where(f"array_contains({array_of(years)}, accident_year)").distinct()
-    due = cells.selectExpr("accident_year AS stage_year", *CELL, f"inline({of_year})")
-    covered = derive(
-        staged.where(f"array_contains({array_of(years)}, stage_year)").select(*CELL_MONTH).distinct(),
-        is_complete="true",
-    )
-    gaps = derive(due, stage_month="month(start_date)").join(
-        covered, [*CELL_MONTH, "is_complete"], "left_anti"
-    )
+    in_years = one_of("stage_year", years)
+    cells = facts.accidents("accident_year", *CELL).withColumnRenamed("accident_year", "stage_year")
+    due = with_due_months(cells.where(in_years).distinct(), today)
+    covered = derive(staged.where(in_years).select(*CELL_MONTH).distinct(), is_complete="true")
+    gaps = due.join(covered, [*CELL_MONTH, "is_complete"], "left_anti")
     numbered = number_rows(gaps, STAGE_MONTH, CELL, "cell_no")
     return derive(numbered, batch_no=f"CAST((cell_no - 1) DIV {batch_size} AS INT)").drop("cell_no")
 

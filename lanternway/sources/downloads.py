@@ -15,11 +15,12 @@ from collections.abc import Iterable, Iterator, Sequence
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lanternway.functions import text
 from lanternway.functions.sql import derive, literal
 from lanternway.operators.parallelism import spread_scan
+from lanternway.operators.ranking import number_rows
 from lanternway.operators.reuse import collect_small
 from lanternway.sources.landing import ACCIDENT_FIELDS, ACCIDENT_TEXT_SCHEMA
 
@@ -53,6 +54,20 @@ _ARCHIVE_ERRORS = (
 Member = tuple[int, str, bytes | None, str | None]
 
 
+def downloads_in(spark: SparkSession, location: str) -> DataFrame:
+    """The files in a folder as a table of downloads, numbered in the order they were written."""
+    files = spark.read.format("binaryFile").load(location)
+    listing = files.select("modificationTime", "path")
+    numbered = number_rows(listing, [], listing.columns, "file_no").drop("modificationTime")
+    return files.join(numbered, "path").selectExpr(
+        "CAST(file_no AS BIGINT) AS download_id",
+        "CAST(modificationTime AS TIMESTAMP_NTZ) AS landed_at",
+        "substring_index(path, '/', -1) AS file_name",
+        "substring_index(path, '.', -1) AS file_type",
+        "content AS payload",
+    )
+
+
 def unpack_archives(downloads: DataFrame) -> DataFrame:
     """One row per accident file in a ZIP download, with its content, size and SHA-256.
 
@@ -158,7 +173,8 @@ def _member_name(entry: zipfile.ZipInfo) -> str:
 def _parsed(download: dict, field_of: dict[str, str]) -> Iterator[tuple]:
     for member_no, name, content, problem in _accident_files(download):
         problem = problem or _encoding_problem(content)
-        records = [[None] * len(ACCIDENT_FIELDS)] if problem else _aligned_records(content, field_of)
+        no_header = [None] * len(ACCIDENT_FIELDS)
+        records = [no_header] if problem else _aligned_records(content, field_of)
         for record_no, values in enumerate(records):
             yield download["download_id"], member_no, name, problem, record_no, *values
 

@@ -83,7 +83,9 @@ def _titled_links(page: Element) -> Iterator[dict]:
 
 def _table_entries(page: Element) -> Iterator[dict]:
     cities = map(text_of, page.iter("h3"))
-    tables = [table for table in page.iter("table") if "wikitable" in table.get("class", "").split()]
+    tables = [
+        table for table in page.iter("table") if "wikitable" in table.get("class", "").split()
+    ]
     for table_no, table in enumerate(tables, start=1):
         place = {"table_no": table_no, "city": next(cities, None)}
         for row_no, row in enumerate(table.iter("tr")):

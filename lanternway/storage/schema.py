@@ -148,8 +148,8 @@ REJECTED_ROWS = TableSpec(
 FLAWED_FILES = TableSpec(
     "quarantine/accident_files",
     "download_id BIGINT, member_no INT, source_file STRING, problem STRING, missing_columns STRING",
-    key=["download_id", "member_no"],
-    updated=["source_file", "problem", "missing_columns"],
+    key=["download_id", "member_no", "source_file"],
+    updated=["problem", "missing_columns"],
 )
 UNUSABLE_PLACES = TableSpec(
     "quarantine/place_responses",

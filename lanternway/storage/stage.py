@@ -45,10 +45,11 @@ class WeatherStage:
         """
         parsed = materialize(weather.parse_responses(responses))
         keep_first = partial(upsert, key=["request_id"], update_columns=[])
+        records = weather.usable_records(parsed).where(f"{HAS_CELL} AND size(hourly.time) > 0")
         drafts = concurrently(
             self.spark,
             partial(self.quarantine.draft_merge, weather.response_problems(parsed), keep_first),
-            partial(self._draft_hours, weather.usable_records(parsed).where(HAS_CELL), earlier_hours),
+            partial(self._draft_hours, records, earlier_hours),
         )
         publish_in_order(drafts)
 

@@ -94,7 +94,9 @@ class Warehouse:
     def _mentions(self, spec: TableSpec) -> DataFrame:
         def mention(table: str, column: str, is_incomplete: str) -> str:
             return struct_of(
-                table_name=literal(table), id=f"CAST({column} AS STRING)", is_incomplete=is_incomplete
+                table_name=literal(
+                    table
+                ), id=f"CAST({column} AS STRING)", is_incomplete=is_incomplete
             )
 
         required = (spec.identifier, *spec.required, *spec.references)

@@ -99,11 +99,15 @@ def zip_file(members: Mapping[bytes, bytes]) -> bytes:
     return payload
 
 
-def download(download_id: int, file_type: str, payload: bytes, landed_at: datetime = APRIL) -> tuple:
+def download(
+    download_id: int, file_type: str, payload: bytes, landed_at: datetime = APRIL
+) -> tuple:
     return download_id, landed_at, f"file{download_id}", file_type, payload
 
 
-def period(open_day: int, opens: str, close_day: int | None = None, closes: str | None = None) -> dict:
+def period(
+    open_day: int, opens: str, close_day: int | None = None, closes: str | None = None
+) -> dict:
     closing = {} if close_day is None else {"close": {"day": close_day, "time": closes}}
     return {"open": {"day": open_day, "time": opens}} | closing
 

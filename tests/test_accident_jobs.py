@@ -33,7 +33,9 @@ from tests.test_downloads import plainly_read
 
 # File names sort against the order of delivery, so batches meet corrections before originals.
 ROWS = [
-    party(1, FEBRUARY, source_file="c", light_condition="日", hit_and_run="是", road_form_major="路口"),
+    party(
+        1, FEBRUARY, source_file="c", light_condition="日", hit_and_run="是", road_form_major="路口"
+    ),
     party(2, FEBRUARY, source_file="c", accident_date="20230505"),
     party(3, MARCH, source_file="b", weather_condition="雨", casualties_count="死亡1;受傷1"),
     party(4, MARCH, source_file="a", party_sequence="2", casualties_count="死亡9;受傷9"),
@@ -60,7 +62,9 @@ def test_reloading_the_calendar_renews_only_weekday_names(spark, warehouse):
         (20240106, "Saturday", 1, "無特殊活動"),
     ]
     assert all(warehouse.table(spec).current().number for spec in schema.STAR)
-    holidays = warehouse.sql("SELECT day_id FROM {dim_day} WHERE national_activity = :name", {"name": "燈節"})
+    holidays = warehouse.sql(
+        "SELECT day_id FROM {dim_day} WHERE national_activity = :name", {"name": "燈節"}
+    )
     assert tuples(holidays) == [(20240105,)]
 
 
@@ -80,14 +84,18 @@ def test_a_backfill_stopped_between_two_tables_resumes(spark, tmp_path, monkeypa
 
     assert accidents.backfill(warehouse, *inputs, files_per_batch=1) == 1
     assert_holds(warehouse, ROWS)
-    assert tuples(warehouse.read(schema.REJECTED_ROWS), "position", "reason") == [("5", "bad_latitude")]
+    assert tuples(
+        warehouse.read(schema.REJECTED_ROWS), "position", "reason"
+    ) == [("5", "bad_latitude")]
     assert warehouse.read(schema.ROAD_DESIGNS).count() == 2
     assert accidents.backfill(warehouse, *inputs) == 0
 
 
 def test_an_empty_backfill_is_refused(spark, warehouse):
     with pytest.raises(EmptyInputError):
-        accidents.backfill(warehouse, landed(spark, "accident_rows"), landed(spark, "national_activities"))
+        accidents.backfill(
+            warehouse, landed(spark, "accident_rows"), landed(spark, "national_activities")
+        )
 
 
 def test_a_refresh_is_the_latest_delivery_and_can_be_repeated(spark, warehouse):
@@ -98,12 +106,18 @@ def test_a_refresh_is_the_latest_delivery_and_can_be_repeated(spark, warehouse):
     archive = zip_file({b"A1_head.csv": csv_file([head]), b"A2_tail.csv": csv_file([tail])})
     new = csv_file([party(0, accident_date="20250101"), party(0, accident_time="late")])
     # These landed before the stored delivery of March, and must still count as later.
-    downloads = [download(1, "zip", archive, FEBRUARY), download(2, "csv", new, FEBRUARY), download(3, "zip", b"", FEBRUARY)]
+    downloads = [
+        download(1, "zip", archive, FEBRUARY),
+        download(2, "csv", new, FEBRUARY),
+        download(3, "zip", b"", FEBRUARY),
+    ]
     inputs = landed(spark, "accident_downloads", downloads), landed(spark, "csv_headers", HEADERS)
 
     delivered_at = accidents.refresh(warehouse, *inputs)
     outcome = reconciliation.delivery_outcome(warehouse, delivered_at)
-    shown = ("year(accident_date)", "load_action", "death_count", "weather_condition", "light_condition")
+    shown = (
+        "year(accident_date)", "load_action", "death_count", "weather_condition", "light_condition"
+    )
     assert tuples(outcome, *shown, "parties", "hit_and_run_parties") == [
         (2023, "kept", 0, None, None, 1, 0),
         (2024, "updated", 2, None, "日", 2, 1),

@@ -18,7 +18,9 @@ MARKET_ACCIDENTS = """market_name STRING, city STRING, region STRING, accident_y
 @pytest.fixture
 def accidents(spark):
     """City a skips 2022, and nobody ever dies."""
-    rows = [("a", 2021, 2.0), ("a", 2023, 2.0), ("b", 2021, 4.0), ("b", 2022, 4.0), ("b", 2022, 4.0)]
+    rows = [
+        ("a", 2021, 2.0), ("a", 2023, 2.0), ("b", 2021, 4.0), ("b", 2022, 4.0), ("b", 2022, 4.0)
+    ]
     return frame(
         spark,
         MARKET_ACCIDENTS,
@@ -32,7 +34,16 @@ def evaluate(spark, expression, kind, values):
 
 
 def test_age_bands_start_at_the_nearest_ten(spark):
-    bands = {-1: "未知", 0: "未知", 17: "< 18歲", 19: "18 & 19歲", 24: "20 - 29歲", 25: "30 - 39歲", 85: "90 - 99歲", 90: "未知"}
+    bands = {
+        -1: "未知",
+        0: "未知",
+        17: "< 18歲",
+        19: "18 & 19歲",
+        24: "20 - 29歲",
+        25: "30 - 39歲",
+        85: "90 - 99歲",
+        90: "未知",
+    }
     assert evaluate(spark, categories.age_band("x"), "INT", bands) == list(bands.values())
 
 
@@ -42,7 +53,15 @@ def test_market_hours_weigh_half_as_much_again(spark):
 
 
 def test_risk_levels_at_their_limits(spark):
-    levels = {None: "無資料", 0.31: "極危險", 0.3: "危險", 0.15: "注意", 0.05: "基準水準", -0.05: "基準水準", -0.06: "安全"}
+    levels = {
+        None: "無資料",
+        0.31: "極危險",
+        0.3: "危險",
+        0.15: "注意",
+        0.05: "基準水準",
+        -0.05: "基準水準",
+        -0.06: "安全",
+    }
     assert evaluate(spark, scoring.risk_level("x"), "DOUBLE", levels) == list(levels.values())
 
 
@@ -65,7 +84,9 @@ def test_tied_causes_share_the_last_rank(spark):
         for no, cause in enumerate([*causes, *[None] * 20])
     ]
     ranked = marts.top_causes(LandedFacts(landed(spark, "accident_rows", rows)))
-    assert tuples(ranked, "cause_rank", "parties") == [(1, 9), (2, 8), (3, 7), (4, 6), (5, 5), (5, 5)]
+    assert tuples(ranked, "cause_rank", "parties") == [
+        (1, 9), (2, 8), (3, 7), (4, 6), (5, 5), (5, 5)
+    ]
 
 
 @pytest.mark.parametrize("start", [None, "", "2024-02-30", "2024-01-01' OR true"])
@@ -77,7 +98,9 @@ def test_a_date_range_needs_real_dates(start):
 def test_missing_years_are_not_bridged(accidents):
     growth = areas.yoy_by_entity(accidents).where("area_level = 'city' AND metric = 'accidents'")
     assert tuples(growth, "entity", "accident_year", "change_pct") == [("b", 2022, 100)]
-    trend = areas.area_yearly_trend(accidents).where("area = 'a' AND metric IN ('accidents', 'deaths')")
+    trend = areas.area_yearly_trend(accidents).where(
+        "area = 'a' AND metric IN ('accidents', 'deaths')"
+    )
     assert [row[-1] for row in tuples(trend, "metric", "accident_year", "trend")] == [
         *("無前年資料", "進步", "無前年資料"),
         *("無前年資料", None, "無前年資料"),
@@ -100,18 +123,24 @@ def test_the_league_has_a_column_per_city_from_worst_to_best(accidents):
 
 def test_slices_filter_before_an_analysis(accidents):
     mondays = areas.city_scorecard(Slice(weekday_no=1, city="b").apply(accidents))
-    assert tuples(mondays, "period_label", "city", "accidents") == [("2021", "b", 1), ("all", "b", 1)]
+    assert tuples(mondays, "period_label", "city", "accidents") == [
+        ("2021", "b", 1), ("all", "b", 1)
+    ]
     assert areas.city_extremes(Slice(city="it's nowhere").apply(accidents)).isEmpty()
     with pytest.raises(ValueError, match="weekday_no"):
         Slice(weekday_no=0)
 
 
 def test_a_map_keeps_every_fatal_point_and_samples_the_rest(spark):
-    others = (f"0 AS {name}" for name in diagnosis.MAP_INPUTS if name not in ("row_hash", "death_count"))
+    others = (
+        f"0 AS {name}" for name in diagnosis.MAP_INPUTS if name not in ("row_hash", "death_count")
+    )
     rows = spark.range(6000).selectExpr(
         "1 AS market_lat", "1 AS market_lon", "id AS row_hash", "int(id < 1600) AS death_count", *others
     )
-    assert tuples(diagnosis.map_sample(rows).groupBy("death_count").count()) == [(0, 1500), (1, 1600)]
+    assert tuples(
+        diagnosis.map_sample(rows).groupBy("death_count").count()
+    ) == [(0, 1500), (1, 1600)]
 
 
 def test_map_points_are_rows_within_the_radius(spark, data_dir):
@@ -133,7 +162,9 @@ def test_estimates_are_close_to_exact_distinct_counts(spark, data_dir):
         for department in (row["police_department"] or "unknown", "all"):
             for period in (str(row["accident_date"].year), "all"):
                 accidents.setdefault((department, period), set()).add(row["accident_id"])
-                sites.setdefault((department, period), set()).add((row["latitude"], row["longitude"]))
+                sites.setdefault((department, period), set()).add(
+                    (row["latitude"], row["longitude"])
+                )
     estimates = tuples(study_queries.distinct_sites_estimate(spark, data_dir))
     assert [row[:2] for row in estimates] == sorted(accidents)
     for row in estimates:

@@ -23,7 +23,9 @@ def loaded(spark, small, tmp_path_factory):
     return options
 
 
-def test_published_marts_are_right_and_outlast_a_failed_rebuild(spark, small, loaded, tmp_path, monkeypatch):
+def test_published_marts_are_right_and_outlast_a_failed_rebuild(
+    spark, small, loaded, tmp_path, monkeypatch
+):
     rebuild = ["marts", *loaded, "--output", str(tmp_path)]
     assert main(rebuild) == 0
 
@@ -66,7 +68,9 @@ def test_sql_takes_bound_parameters(loaded, capsys):
 
 def test_a_query_result_can_be_saved(spark, small, tmp_path):
     assert main(["query", "hotspots", "--data", small, "--save", str(tmp_path)]) == 0
-    assert_same_table(Table(spark, str(tmp_path)).read().toArrow(), expected_table("hotspots", small))
+    assert_same_table(
+        Table(spark, str(tmp_path)).read().toArrow(), expected_table("hotspots", small)
+    )
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

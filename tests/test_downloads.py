@@ -3,6 +3,7 @@
 import csv
 import hashlib
 import io
+import os
 import zipfile
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ import pytest
 from lanternway.errors import EmptyInputError
 from lanternway.jobs import extracts
 from lanternway.queries import accidents
+from lanternway.sources.downloads import downloads_in
 from lanternway.sources.landing import ACCIDENT_FIELDS
 from lanternway.storage.table import Table
 from tests.builders import HEADERS, csv_file, download, landed, tuples, zip_file
@@ -43,7 +45,9 @@ def plainly_read(data_dir):
         if content.decode(errors="ignore").encode() == content:
             records = list(csv.DictReader(io.StringIO(content.decode("utf-8-sig"), newline="")))
             for no, record in enumerate(records[:-2], start=1):
-                values = ((record.get(title[name]) or "").strip() or None for name in ACCIDENT_FIELDS)
+                values = (
+                    (record.get(title[name]) or "").strip() or None for name in ACCIDENT_FIELDS
+                )
                 yield download_id, member_no, no, *values
 
 
@@ -51,9 +55,15 @@ def test_members_are_chosen_by_their_repaired_names(spark, tmp_path):
     names = ["說明.csv".encode(), "A1事故.csv".encode("cp950"), "年/A2事故.csv".encode()]
     names += [b"A1\xff\xff.csv", b"a1_lower.csv", b"A2_UPPER.CSV"]
     good = zip_file({name: b"content" for name in names})
-    damaged = zip_file({b"A1_fine.csv": b"fine", b"other.txt": b"intact"}).replace(b"intact", b"broken")
-    downloads = [download(1, "Zip", good), download(2, "ZIP", good[:-30]), download(3, "zip", damaged)]
-    members = extracts.extract_archives(landed(spark, "accident_downloads", downloads), str(tmp_path))
+    damaged = zip_file(
+        {b"A1_fine.csv": b"fine", b"other.txt": b"intact"}
+    ).replace(b"intact", b"broken")
+    downloads = [
+        download(1, "Zip", good), download(2, "ZIP", good[:-30]), download(3, "zip", damaged)
+    ]
+    members = extracts.extract_archives(
+        landed(spark, "accident_downloads", downloads), str(tmp_path)
+    )
     assert tuples(members, "download_id", "member_no", "member_name", "string(content)") == [
         (1, 2, "A1事故.csv", "content"),
         (1, 3, "年/A2事故.csv", "content"),
@@ -67,7 +77,9 @@ def test_fields_are_matched_by_header_and_survive_quoting(spark, tmp_path):
     rows = [{"accident_location": awkward, "age": "　NA ", "extra": "x"}, {"age": " "}]
     content = b"\xef\xbb\xbf" + csv_file(rows, ["age", "extra", "accident_location"]) + b"\n\n"
     ragged = b"GENDER,AGE\n\nshort\nlong,1,2,3\nfooter,\nfooter,"
-    records, report = read_files(spark, tmp_path, download(1, "CSV", content), download(2, "csv", ragged))
+    records, report = read_files(
+        spark, tmp_path, download(1, "CSV", content), download(2, "csv", ragged)
+    )
     assert tuples(records, "download_id", "record_no", "gender", "age", "accident_location") == [
         (1, 1, None, "NA", awkward),
         (1, 2, None, None, None),
@@ -98,6 +110,18 @@ def test_unreadable_files_are_reported_and_give_no_rows(spark, tmp_path):
     ]
 
 
+def test_a_folder_of_files_reads_as_downloads_in_written_order(spark, tmp_path):
+    for written, name in enumerate(["b.ZIP", "a.csv"], start=1):
+        (tmp_path / name).write_text(name)
+        os.utime(tmp_path / name, (written, written))
+    found = downloads_in(spark, str(tmp_path))
+    assert found.dtypes == landed(spark, "accident_downloads").dtypes
+    assert tuples(found, "download_id", "file_name", "file_type", "string(payload)") == [
+        (1, "b.ZIP", "ZIP", "b.ZIP"),
+        (2, "a.csv", "csv", "a.csv"),
+    ]
+
+
 def test_no_downloads_is_a_failure(spark, tmp_path):
     with pytest.raises(EmptyInputError):
         read_files(spark, tmp_path)

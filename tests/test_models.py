@@ -42,8 +42,12 @@ def test_a_saved_model_scores_alike_and_copes_with_unseen_values(spark, tmp_path
     assert 0 < day < unseen < dark < 1
 
 
-@pytest.mark.parametrize("count, is_fatal, expected", [(0, "true", 0), (5, "false", 0), (5, "true", 1)])
-def test_training_on_one_outcome_or_none_gives_a_constant(spark, tmp_path, count, is_fatal, expected):
+@pytest.mark.parametrize(
+    "count, is_fatal, expected", [(0, "true", 0), (5, "false", 0), (5, "true", 1)]
+)
+def test_training_on_one_outcome_or_none_gives_a_constant(
+    spark, tmp_path, count, is_fatal, expected
+):
     FatalityModel.fit(features(spark, count, is_fatal)).save(spark, str(tmp_path))
     scored = FatalityModel.load(spark, str(tmp_path)).score(features(spark, 1, "true"))
     assert tuples(scored, "fatal_probability") == [(expected,)]
@@ -62,8 +66,13 @@ def test_the_forecast_continues_a_trend_and_ignores_the_year_ahead(spark):
         for year, count in counts.items()
         for no in range(count)
     ]
-    rows += [party(1, accident_date="20210301", latitude="22.5"), party(2, accident_date="20260301", latitude="24")]
-    march = monthly_forecast(LandedFacts(landed(spark, "accident_rows", rows))).where("accident_month = 3")
+    rows += [
+        party(1, accident_date="20210301", latitude="22.5"),
+        party(2, accident_date="20260301", latitude="24"),
+    ]
+    march = monthly_forecast(
+        LandedFacts(landed(spark, "accident_rows", rows))
+    ).where("accident_month = 3")
     assert tuples(march) == [("北部", 3, 50, 4, 5), ("南部", 3, 0, 0, 0)]
 
 
@@ -80,9 +89,13 @@ def test_profiles_are_compact_and_markets_lie_nearest_their_own(spark, data_dir)
     assert distances.min(axis=1).sum() < 0.7 * (points.to_numpy() ** 2).sum()
 
 
-@pytest.mark.parametrize("scores, expected", [([], []), ([0.1] * 3, [0] * 3), ([9.0, 1.0, 9.0], [1, 0, 1])])
+@pytest.mark.parametrize(
+    "scores, expected", [([], []), ([0.1] * 3, [0] * 3), ([9.0, 1.0, 9.0], [1, 0, 1])]
+)
 def test_profiles_of_few_or_equal_markets(spark, scores, expected):
     markets = frame(spark, "market_lat INT, mean_pdi DOUBLE", enumerate(scores)).selectExpr(
-        "*", "0 AS market_lon", "'all' AS time_slot", "10 AS pedestrian_rows", *(f"5D AS {name}" for name in TRAITS[1:])
+        "*", "0 AS market_lon", "'all' AS time_slot", "10 AS pedestrian_rows", *(
+            f"5D AS {name}" for name in TRAITS[1:]
+        )
     )
     assert [no for _, no in tuples(risk_profiles(markets), "market_lat", "profile_no")] == expected

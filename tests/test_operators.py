@@ -8,7 +8,7 @@ from lanternway.errors import JobError
 from lanternway.operators.components import connected_components
 from lanternway.operators.joins import salted_join
 from lanternway.operators.merge import first, last, one_per_key, update_by_key, upsert
-from lanternway.operators.ranking import number_rows, sample_per_group, sample_rows
+from lanternway.operators.ranking import number_rows, rank_rows, sample_per_group, sample_rows
 from lanternway.operators.reuse import collect_small
 from tests.builders import frame, tuples
 from tests.comparing import lowest_connected, settings
@@ -61,17 +61,25 @@ def test_salted_join_equals_a_plain_join_and_spreads_the_hot_key(spark, how):
     rows = spark.range(6000).selectExpr("id", "IF(id % 2 = 0, 0, nullif(id % 701, 7)) AS k")
     lookup = spark.range(900).selectExpr("id % 600 AS k", "id AS match")
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = tuples(salted_join(rows, lookup, ["k"], how, slices=200), "*", "spark_partition_id()")
+        joined = tuples(
+            salted_join(rows, lookup, ["k"], how, slices=200), "*", "spark_partition_id()"
+        )
     assert [row[:-1] for row in joined] == tuples(rows.join(lookup, "k", how))
     hot_tasks = Counter(row[-1] for row in joined if row[0] == 0)
     assert max(hot_tasks.values()) < hot_tasks.total() / 3
 
 
-def test_ranks_across_slices_equal_those_of_one_window(spark):
-    rows = spark.range(2000).selectExpr(
-        "id", "IF(id % 3 > 0, 0, nullif(id % 5, 4)) AS g", "pmod(hash(id), 300) AS v"
-    )
-    ranked = number_rows(rows, ["g"], [F.desc("v")], "n")
+@pytest.mark.parametrize("group", [["g"], []])
+def test_numbers_across_slices_equal_those_of_one_window(spark, group):
+    rows = spark.range(2000).selectExpr("id", "IF(id % 3 > 0, 0, nullif(id % 5, 4)) AS g")
+    window = f"PARTITION BY {'g' if group else 'true'} ORDER BY id DESC"
+    numbered = number_rows(rows, group, [F.desc("id")], "n")
+    assert tuples(numbered) == tuples(rows, "*", f"row_number() OVER ({window})")
+
+
+def test_a_tie_that_spans_slices_shares_one_rank(spark):
+    rows = spark.range(2000).selectExpr("id", "id % 2 AS g", "greatest(hash(id) % 50, 0) AS v")
+    ranked = rank_rows(rows, ["g"], "v", "id", "n")
     assert tuples(ranked) == tuples(rows, "*", "rank() OVER (PARTITION BY g ORDER BY v DESC)")
 
 

@@ -60,7 +60,10 @@ def test_periods_become_weekday_segments(parsed):
         (1, 2, 2, "星期日", "00:00:00", "01:00:00"),
         (1, 3, 1, "星期六", "16:00:00", "23:59:59"),
         (1, 4, 1, "星期三", "22:00:00", "03:00:00"),
-        *((2, 1, no, f"星期{day}", "00:00:00", "23:59:59") for no, day in enumerate("日一二三四五六", 1)),
+        *(
+            (2, 1, no, f"星期{day}", "00:00:00", "23:59:59")
+            for no, day in enumerate("日一二三四五六", 1)
+        ),
     ]
 
 
@@ -77,15 +80,24 @@ def test_only_bodies_that_are_json_throughout_count(spark, parsed):
 
 
 def test_a_crawl_passes_with_up_to_half_misses(spark):
-    statuses = [(FEBRUARY, "OK"), (FEBRUARY, "NOT_FOUND"), (MARCH, "ZERO_RESULTS"), (APRIL, "REQUEST_DENIED")]
-    rows = [(no, day, "x", f'{{"status": "{status}"}}') for no, (day, status) in enumerate(statuses)]
+    statuses = [
+        (FEBRUARY, "OK"),
+        (FEBRUARY, "NOT_FOUND"),
+        (MARCH, "ZERO_RESULTS"),
+        (APRIL, "REQUEST_DENIED"),
+    ]
+    rows = [
+        (no, day, "x", f'{{"status": "{status}"}}') for no, (day, status) in enumerate(statuses)
+    ]
     crawls = quality.lookup_quality(landed(spark, "place_responses", rows))
     assert tuples(crawls, "month(crawl_date)", "passed") == [(2, True), (3, False), (4, False)]
 
 
 def test_boxes_complete_the_viewport_and_move_islands_east(spark, parsed):
     geometry = {"location": {"lat": 22, "lng": 120}, "viewport": {"northeast": {"lat": 21}}}
-    rows = [place(1, "無營業夜市", (22, 120), periods=[]), place(2, "小琉球夜市", geometry=geometry)]
+    rows = [
+        place(1, "無營業夜市", (22, 120), periods=[]), place(2, "小琉球夜市", geometry=geometry)
+    ]
     listings = places.with_address_parts(markets.market_listings(parsed(rows)), regions(spark))
     (box,) = markets.market_boxes(listings).collect()
     assert (box.market_name, box.region, box.rating) == ("小琉球夜市", "東部與東部離島", 0)

@@ -20,7 +20,9 @@ def plan_of(spark, data_root, capsys):
     return lambda name: final_plan(all_queries()[name](spark, str(data_root / "sf0.001")), capsys)
 
 
-@pytest.mark.parametrize("name", ["nearby_box", "within_radius", "area_benchmark", "road_design_risk"])
+@pytest.mark.parametrize(
+    "name", ["nearby_box", "within_radius", "area_benchmark", "road_design_risk"]
+)
 def test_no_pairwise_joins_and_no_python(plan_of, name):
     assert not re.search("NestedLoop|Cartesian|Python|MapInArrow", plan_of(name))
 

@@ -48,7 +48,9 @@ def components(nodes, links):
 def test_points_in_boxes_of_any_size(spark, broadcast_bytes):
     chance = random.Random(1)
     boxes = list(random_boxes(chance, 80, [-1000, 0, 3000, 16_000, 90_000, 80_000_000]))
-    points = [tuple(degrees(chance.randrange(-60, 60) * 1000) for _ in range(2)) for _ in range(400)]
+    points = [
+        tuple(degrees(chance.randrange(-60, 60) * 1000) for _ in range(2)) for _ in range(400)
+    ]
     points += [points[0]] * 200
     expected = sorted(
         (box, lat, lon)
@@ -64,7 +66,9 @@ def test_points_in_boxes_of_any_size(spark, broadcast_bytes):
 
 def test_the_box_includes_its_last_millionth_of_a_degree(spark):
     markets = frame(spark, MARKETS, [(Decimal(25), Decimal(121), "甲")])
-    points = [(degrees(25_000_000 + step), Decimal(121)) for step in (-27_028, -27_027, 27_027, 27_028)]
+    points = [
+        (degrees(25_000_000 + step), Decimal(121)) for step in (-27_028, -27_027, 27_027, 27_028)
+    ]
     inside = proximity.in_box(frame(spark, POINTS, points), markets)
     assert tuples(inside, "latitude", "longitude") == points[1:3]
 
@@ -72,9 +76,16 @@ def test_the_box_includes_its_last_millionth_of_a_degree(spark):
 def test_the_circle_is_not_clipped_to_the_east_or_west(spark):
     chance = random.Random(2)
     centre = (Decimal(25), Decimal("121.5"))
-    points = {tuple(axis + degrees(chance.randrange(-32_000, 32_000)) for axis in centre) for _ in range(3000)}
+    points = {
+        tuple(axis + degrees(chance.randrange(-32_000, 32_000)) for axis in centre)
+        for _ in range(3000)
+    }
     markets = frame(spark, MARKETS, [(*centre, "甲"), (Decimal("121.5"), Decimal(25), "swapped")])
-    inside = tuples(proximity.within_radius(frame(spark, POINTS, points), markets, 3000), "latitude", "longitude")
+    inside = tuples(
+        proximity.within_radius(frame(spark, POINTS, points), markets, 3000),
+        "latitude",
+        "longitude",
+    )
     assert inside == sorted(point for point in points if metres_between(point, centre) <= 3000)
     assert max(lon for _, lon in inside) - centre[1] > Decimal(3) / 111
 
@@ -111,7 +122,10 @@ def test_a_pile_of_boxes_gives_few_links(spark):
 def test_proximity_links_connect_what_short_steps_connect(spark):
     chance = random.Random(5)
     points = {
-        (degrees(25_900_000 + chance.randrange(span)), degrees(121_000_000 + chance.randrange(span)))
+        (
+            degrees(25_900_000 + chance.randrange(span)),
+            degrees(121_000_000 + chance.randrange(span)),
+        )
         for span in [7000] * 250 + [30] * 250
     }
     close = [pair for pair in combinations(points, 2) if metres_between(*pair) <= 50]

@@ -10,7 +10,9 @@ from lanternway.sources.weather import as_staged
 from lanternway.storage import schema
 from lanternway.streaming import loads
 from lanternway.streaming.weekly import WeeklyCounts
-from tests.builders import APRIL, FEBRUARY, MARCH, WALKER, land_file, landed, party, place, reading, tuples
+from tests.builders import (
+    APRIL, FEBRUARY, MARCH, WALKER, land_file, landed, party, place, reading, tuples
+)
 from tests.test_accident_jobs import ROWS, assert_holds
 
 
@@ -54,7 +56,9 @@ def test_weather_stream(spark, warehouse, tmp_path):
     forget_last_commit(tmp_path)
     land_file(tmp_path, "weather_hours", [reading(1, nine), reading(2, "2024-01-01T10:00")])
     run()
-    assert tuples(warehouse.read(schema.WEATHER), "reading_id", "rain_within_hour_mm") == [(9, None)]
+    assert tuples(
+        warehouse.read(schema.WEATHER), "reading_id", "rain_within_hour_mm"
+    ) == [(9, None)]
     skipped = warehouse.read(loads.SKIPPED_READINGS)
     assert tuples(skipped, "reason", "skipped_rows") == [("unreadable_time", 1)]
 
@@ -69,11 +73,15 @@ def test_weekly_stream(spark, tmp_path):
         return tuples(weekly.counts.read().drop("market_lon", "week_year"))
 
     monday = date(2024, 1, 1)
-    land_file(tmp_path, "accident_rows", [party(5, APRIL, **WALKER), party(6, APRIL, accident_time="1")])
+    land_file(
+        tmp_path, "accident_rows", [party(5, APRIL, **WALKER), party(6, APRIL, accident_time="1")]
+    )
     assert run() == [(lat, monday, 1, 0, APRIL) for lat in (24, 25)]
 
     forget_last_commit(tmp_path)
     fatal = party(1, FEBRUARY, casualties_count="死亡1;受傷0", **WALKER)
-    land_file(tmp_path, "accident_rows", [fatal, party(2, MARCH, accident_date="20240107", **WALKER)])
+    land_file(
+        tmp_path, "accident_rows", [fatal, party(2, MARCH, accident_date="20240107", **WALKER)]
+    )
     land_file(tmp_path, "accident_rows", [party(3)])
     assert run() == [(lat, monday, 2, 1, FEBRUARY) for lat in (24, 25)]
