@@ -78,13 +78,13 @@ def _calendar(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@command("backfill", *_LOAD, "--files-per-batch")
+@command("backfill", *_LOAD, "--files-per-batch", "--language")
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load all landed accident rows in restartable batches."""
     warehouse = _warehouse(spark, args)
     landed = read_landed(spark, args.data, "accident_rows")
     activities = read_landed(spark, args.data, "national_activities")
-    accidents.backfill(warehouse, landed, activities, args.files_per_batch)
+    accidents.backfill(warehouse, landed, activities, args.files_per_batch, args.language)
     return reconciliation.monthly_totals(warehouse).orderBy(*reconciliation.MONTH)
 
 

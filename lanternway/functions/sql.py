@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 Value = str | int | float | None
 
+_ESCAPES = str.maketrans({mark: "\\" + mark for mark in "\\'{"})
+
 
 def literal(value: Value) -> str:
-    """A SQL literal, with quotes and backslashes in text escaped."""
+    """A SQL literal. Text is escaped, also against Spark's substitution of `${variables}`."""
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     return repr(value)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from lanternway.functions import clock, text
 from lanternway.functions.sql import derive, named, one_of
 from lanternway.jobs.checks import require_rows, verify_warehouse
-from lanternway.operators.reuse import cached, materialize
+from lanternway.operators.reuse import materialize
 from lanternway.plans import columns
 from lanternway.plans.calendar import calendar_days
 from lanternway.plans.facts import LandedFacts
@@ -106,6 +106,7 @@ def backfill(
     landed: DataFrame,
     activities: DataFrame,
     files_per_batch: int = FILES_PER_BATCH,
+    language: str = "zh_tw",
 ) -> int:
     """Load years of landed rows a batch of files at a time; return the number of batches loaded.
 
@@ -115,21 +116,19 @@ def backfill(
     if files_per_batch < 1:
         raise ValueError("files_per_batch must be at least 1")
     require_rows(landed, "accident rows")
-    load_calendar(warehouse, activities)
     fingerprint = "xxhash64(count(*), min(row_id), max(row_id), max(delivered_at))"
+    files, _ = concurrently(
+        warehouse.spark,
+        partial(materialize, landed.groupBy("source_file").agg(*named(fingerprint=fingerprint))),
+        partial(load_calendar, warehouse, activities, language=language),
+    )
     batches = 0
-    with cached(landed.groupBy("source_file").agg(*named(fingerprint=fingerprint))) as files:
-        while True:
-            pending = files.join(warehouse.read(schema.LOADED_FILES), files.columns, "left_anti")
-            batch = [name for name, _ in pending.orderBy("source_file").take(files_per_batch)]
-            if batch:
-                in_batch = one_of("source_file", batch)
-                load_rows(warehouse, landed.where(in_batch))
-                warehouse.upsert(schema.LOADED_FILES, files.where(in_batch))
-                batches += 1
-                log.info("loaded %d files, up to %s", len(batch), batch[-1])
-            if len(batch) < files_per_batch:
-                break
+    while batch := _next_batch(warehouse, files, files_per_batch):
+        in_batch = one_of("source_file", batch)
+        load_rows(warehouse, landed.where(in_batch))
+        warehouse.upsert(schema.LOADED_FILES, files.where(in_batch))
+        batches += 1
+        log.info("loaded %d files, up to %s", len(batch), batch[-1])
     verify_warehouse(warehouse)
     return batches
 
@@ -144,20 +143,25 @@ def refresh(warehouse: Warehouse, landed: DataFrame, csv_headers: DataFrame) ->
         row_id="download_id",
         delivered_at=f"TIMESTAMP_NTZ'{delivered_at}'",
     )
-    concurrently(
+    years, *_ = concurrently(
         warehouse.spark,
+        LandedFacts(rows).rows("accident_year").distinct().collect,
         partial(warehouse.upsert, schema.FLAWED_FILES, flawed),
         partial(load_rows, warehouse, rows, ("row_id", "member_no", "record_no")),
     )
-    verify_warehouse(warehouse)
+    verify_warehouse(warehouse, [year for (year,) in years])
     return delivered_at
 
 
+def _next_batch(warehouse: Warehouse, files: DataFrame, size: int) -> list[str]:
+    pending = files.join(warehouse.read(schema.LOADED_FILES), files.columns, "left_anti")
+    return [name for name, _ in pending.orderBy("source_file").take(size)]
+
+
 def _delivery_time(warehouse: Warehouse, landed: DataFrame) -> datetime:
     """When the downloads landed, but after every stored delivery. A rerun gets the same time."""
-    delivery = landed.selectExpr(
-        "max(landed_at) AS landed_at", "bit_xor(xxhash64(download_id, landed_at, file_name)) AS mark"
-    ).first()
+    mark = "bit_xor(xxhash64(download_id, landed_at, file_name))"
+    delivery = landed.selectExpr("max(landed_at) AS landed_at", f"{mark} AS mark").first()
     note = f"deliveries/{delivery.mark}.json"
     if known := warehouse.progress.read_note(note):
         return datetime.fromisoformat(known)

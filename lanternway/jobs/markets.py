@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanternway.functions.sql import derive
 from lanternway.jobs.checks import require_rows
 from lanternway.jobs.extracts import publish
-from lanternway.operators.reuse import cached, materialize
+from lanternway.operators.reuse import materialize
 from lanternway.plans import areas, markets, proximity
 from lanternway.plans.pedestrians import pedestrians
 from lanternway.session import concurrently
@@ -72,21 +72,22 @@ def precompute_risk(
     An empty master means that markets or accidents are missing; then nothing is replaced.
     """
     tables = RiskTables(warehouse.spark, location)
-    sites = materialize(markets.market_boxes(warehouse.read(schema.MARKETS)))
     wanted = (*proximity.NEARBY_COLUMNS, *proximity.MASTER_INPUTS)
-    with (
-        cached(pedestrians(warehouse.facts(), *wanted)) as walkers,
-        cached(proximity.national_master(walkers, sites)) as master,
-    ):
-        require_rows(master, "pedestrian accidents in any market's viewport")
-        nearby = proximity.with_smallest_box(proximity.nearby_box(walkers, sites))
-        statistics = derive(proximity.audit_statistics(master), updated_at=_timestamp(updated_at))
-        drafts = concurrently(
-            warehouse.spark,
-            partial(tables.nearby.draft_replacement, nearby),
-            partial(tables.master.draft_replacement, master),
-            partial(tables.statistics.draft_replacement, statistics),
-        )
+    sites, walkers = concurrently(
+        warehouse.spark,
+        lambda: materialize(markets.market_boxes(warehouse.read(schema.MARKETS))),
+        lambda: materialize(pedestrians(warehouse.facts(), *wanted)),
+    )
+    master = materialize(proximity.national_master(walkers, sites))
+    require_rows(master, "pedestrian accidents in any market's viewport")
+    nearby = proximity.with_smallest_box(proximity.nearby_box(walkers, sites))
+    statistics = derive(proximity.audit_statistics(master), updated_at=_timestamp(updated_at))
+    drafts = concurrently(
+        warehouse.spark,
+        partial(tables.nearby.draft_replacement, nearby),
+        partial(tables.master.draft_replacement, master),
+        partial(tables.statistics.draft_replacement, statistics),
+    )
     publish_in_order(drafts)
     return tables
 

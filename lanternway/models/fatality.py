@@ -91,8 +91,7 @@ class FatalityModel:
             weightCol="count",
             regParam=PRIOR_ACCIDENTS / total,
             standardization=False,
-            maxIter=50,
-            tol=1e-5,
+            maxIter=25,
         )
         labelled = derive(_hashed(cases), label="CAST(is_fatal AS DOUBLE)")
         return cls(fatal / total, learner.fit(labelled))

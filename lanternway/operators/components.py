@@ -7,7 +7,7 @@ adds edges, and a chain of n nodes needs about log n passes.
 from pyspark.sql import DataFrame
 
 from lanternway.functions.sql import named
-from lanternway.operators.joins import group_totals
+from lanternway.operators.joins import splittable_join
 from lanternway.operators.reuse import materialize, shared
 
 
@@ -30,8 +30,8 @@ def _downward(links: DataFrame) -> DataFrame:
 
 def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
     """Add the lowest node that each edge's `end` points down to, if there is one."""
-    lowest = group_totals(edges, ["a"], lowest="min(b)").withColumnRenamed("a", end)
-    return edges.join(lowest, end, "left")
+    lowest = edges.groupBy("a").agg(*named(lowest="min(b)")).withColumnRenamed("a", end)
+    return splittable_join(edges, lowest, [end], "left")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -13,16 +13,33 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # A key is cut into slices of about 1/SLICES of all rows, so fewer than SLICES keys can be hot.
 SLICES = 4096
+# 134 million bits, in 16 MiB.
+BITMAP_WORDS = 2**21
 
 
-def group_totals(rows: DataFrame, key: Sequence[str], **aggregates: str) -> DataFrame:
-    """Aggregates per key, meant to be joined back where a window would give one task a hot group.
+def splittable_join(
+    rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate by their key in a way that lets Spark split a hot key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Joining
+    on the key's hash as well keeps the join out of the aggregate's tasks, and is quicker to sort.
+    """
+    left, right = (derive(side, _hash=f"xxhash64({', '.join(key)})") for side in (rows, per_key))
+    return left.join(right, ["_hash", *key], how).drop("_hash")
+
+
+def possible_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` expression occurs in `wanted`, and by chance a few others.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. The
-    key is packed for grouping, so that the join doesn't run in the aggregate's own tasks.
+    This is a Bloom filter: the wanted keys become a bitmap of fixed size, which can always be
+    broadcast, so `rows` aren't shuffled. More keys let more rows slip through, but none is lost.
     """
-    groups = rows.groupBy(*named(_group=f"struct({', '.join(key)})"))
-    return groups.agg(*named(**aggregates)).selectExpr("_group.*", *aggregates)
+    position = f"pmod(xxhash64({key}), {BITMAP_WORDS * 64}) AS _position"
+    word, bit = "_position DIV 64 AS _word", "shiftleft(1L, CAST(_position % 64 AS INT))"
+    bitmap = wanted.selectExpr(position).groupBy(F.expr(word)).agg(*named(_bits=f"bit_or({bit})"))
+    probed = rows.selectExpr("*", position).selectExpr("*", word).join(F.broadcast(bitmap), "_word")
+    return probed.where(f"(_bits & {bit}) <> 0").selectExpr(*rows.columns)
 
 
 def lookup_join(

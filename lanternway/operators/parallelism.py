@@ -1,6 +1,7 @@
 """Keeping all cores busy when rows are small but the work on each of them is large."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
@@ -9,10 +10,4 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 def full_width(frame: DataFrame, *unique_key: str) -> DataFrame:
     """Spread rows over all shuffle partitions. Spark would merge these by their size in bytes."""
-    return frame.repartition(shuffle_partitions(frame), *unique_key)
-
-
-def spread_scan(scan: DataFrame) -> DataFrame:
-    """Rebalance a scan of fewer files than there are cores, and leave any other alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.hint("rebalance") if len(scan.inputFiles()) < cores else scan
+    return frame.repartition(shuffle_partitions(frame), F.xxhash64(*unique_key))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanternway.functions.sql import derive
-from lanternway.operators.joins import group_totals
+from lanternway.operators.joins import splittable_join
 from lanternway.operators.parallelism import shuffle_partitions
 from lanternway.operators.reuse import materialize, shared
 
@@ -22,10 +22,8 @@ def number_rows(
     in_slice = f"struct({', '.join([*group, 'spark_partition_id() AS slice_no'])})"
     sliced = materialize(derive(rows.repartitionByRange(*group, *order), _slice=in_slice))
     slices = Window.partitionBy(*(f"_slice.{column}" for column in group)).orderBy("_slice")
-    sizes = sliced.groupBy("_slice").count()
-    offsets = sizes.select(
-        "_slice", (F.sum("count").over(slices) - sizes["count"]).alias("_before")
-    )
+    before = F.sum("count").over(slices) - F.col("count")
+    offsets = sliced.groupBy("_slice").count().select("_slice", before.alias("_before"))
     within = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
     numbered = sliced.withColumn("_within", within).join(offsets, "_slice")
     return numbered.selectExpr(*rows.columns, f"CAST(_before + _within AS INT) AS {name}")
@@ -37,8 +35,8 @@ def rank_rows(rows: DataFrame, group: Sequence[str], value: str, key: str, name:
     `key` is unique within a group; it lets a huge tie spread over many tasks. Nothing may be null.
     """
     numbered = shared(number_rows(rows, group, [F.desc(value), key], "_number"))
-    ranks = group_totals(numbered, [*group, value], **{name: "min(_number)"})
-    return numbered.join(ranks, [*group, value]).selectExpr(*rows.columns, name)
+    ranks = numbered.groupBy(*group, value).agg(F.min("_number").alias(name))
+    return splittable_join(numbered, ranks, [*group, value]).selectExpr(*rows.columns, name)
 
 
 def top_per_group(

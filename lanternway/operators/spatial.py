@@ -10,15 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lanternway.functions import geo
-from lanternway.functions.sql import array_of, derive, struct_of
-from lanternway.operators.joins import group_totals, lookup_join
+from lanternway.functions.sql import array_of, derive, named, struct_of
+from lanternway.operators.joins import lookup_join, splittable_join
 from lanternway.operators.reuse import collect_small, materialize, shared
 
 EDGES = ("south_lat", "north_lat", "west_lon", "east_lon")
 POINT = ("latitude", "longitude")
 
 # Cells of level n are FINEST_CELL * 4^n degrees wide.
-FINEST_CELL = 0.008
+FINEST_CELL = 0.000125
 _CELL = ("_level", "_row", "_column")
 _IS_INSIDE = "latitude BETWEEN south_lat AND north_lat AND longitude BETWEEN west_lon AND east_lon"
 _HOLDS_POINTS = "south_lat <= north_lat AND west_lon <= east_lon"
@@ -72,8 +72,8 @@ def overlap_links(boxes: DataFrame, key: Sequence[str]) -> DataFrame:
         f"concat_ws(':', {_anchor(*EDGES[:2])}, {_anchor(*EDGES[2:])}) AS _pile",
     )
     anchored, levels = _with_own_level(anchored)
-    heads = group_totals(anchored, ["_pile"], b="min(a)")
-    within_piles = anchored.join(heads, "_pile").select("a", "b")
+    heads = anchored.groupBy("_pile").agg(*named(b="min(a)"))
+    within_piles = splittable_join(anchored, heads, ["_pile"]).select("a", "b")
 
     outline = shared(_outline(_outline(anchored, "_pile, pmod(hash(a), 1024)"), "_pile"))
     residents = _per_cell(outline).selectExpr(*_CELL, "struct(*) AS other")

@@ -74,12 +74,13 @@ def market_advice(rows: DataFrame) -> DataFrame:
     by_condition = ", ".join(
         f"IF({test}, {literal(advice)}, NULL)" for advice, test in CONDITION_ADVICE.items()
     )
+    measures = f"concat_ws('；', {by_condition})"
     spot = "concat_ws(',', risky_lat, risky_lon)"
     values = [
         "market_name, pedestrian_rows, deaths, injuries, mean_pdi, coalesce(top_cause, '未知')",
         first_match(by_cause, DEFAULT_CAUSE_ADVICE),
         "rain_pct, dark_pct, wet_pct",
-        f"coalesce(nullif(concat_ws('；', {by_condition}), ''), {literal(DEFAULT_CONDITION_ADVICE)})",
+        f"coalesce(nullif({measures}, ''), {literal(DEFAULT_CONDITION_ADVICE)})",
         "peak_hour",
         first_match(HOUR_ADVICE, DEFAULT_HOUR_ADVICE),
         f"IF(has_fatal, '死亡事故地點', '事故最多的地點'), {spot}, {spot}, risky_rows",

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 
 from lanternway.functions import text
 from lanternway.functions.sql import derive
+from lanternway.operators.joins import possible_matches, splittable_join
 from lanternway.operators.merge import first, last, one_per_key
 from lanternway.operators.reuse import shared
 from lanternway.plans.columns import (
     CASUALTIES,
+    DERIVED,
     FIRST_REPORT,
     LAST_REPORT,
     OCCURRENCE,
@@ -21,7 +23,13 @@ from lanternway.plans.columns import (
     inputs_of,
     select_columns,
 )
-from lanternway.sources.accident_rows import IS_VALID, ROUGH_KEY, ROW_FORMATS, check_rows
+from lanternway.sources.accident_rows import (
+    IS_VALID,
+    KEY_FORMATS,
+    ROUGH_KEY,
+    ROW_FORMATS,
+    check_rows,
+)
 
 # A later report corrects these columns. All others keep what was first reported.
 CORRECTABLE = (*TYPE_ATTRIBUTES, *CASUALTIES, "weather_condition", "hit_and_run", *LAST_REPORT)
@@ -77,7 +85,7 @@ class Facts(ABC):
         parties = facts._parties([name for name in needed if name in self.party_columns])
         if of_accident:
             accidents = facts._accidents(of_accident).selectExpr(*self.accident_key, *of_accident)
-            parties = parties.join(accidents.hint("merge"), list(self.accident_key))
+            parties = splittable_join(parties, accidents.hint("merge"), self.accident_key)
         return select_columns(parties.where(cohort.sql) if cohort else parties, *columns)
 
     def _around(self, cohort: Formula, columns: Sequence[str]) -> "Facts":
@@ -147,26 +155,27 @@ class LandedFacts(Facts):
         return typed_rows(one_per_key(rows, [*_SITE, *identity], *picks), columns, keep=identity)
 
     def _around(self, cohort: Formula, columns: Sequence[str]) -> Facts:
-        """Keep just the accidents that have a row in the cohort, before any costly step.
+        """Drop most accidents that have no row in the cohort, before any costly step.
 
-        All their rows are needed: any of them may correct the accident or precede a party's row.
+        The others keep all their rows: any one may correct the accident or precede a party's row.
         """
-        wanted = (
-            self._landed.selectExpr(f"{ROUGH_KEY} AS rough_key", *map(_typed, cohort.inputs))
-            .where(cohort.sql)
-            .select("rough_key")
-            .distinct()
-            .selectExpr("xxhash64(rough_key) AS _key")
-        )
+        if not self._shows_in_one_row(cohort):
+            return self
         read = _fields([*self._arrival, *PARTY_IDENTITY, *columns])
         fields = [name for name in self._landed.columns if name in read]
-        kept = dict.fromkeys([*ROW_FORMATS, *fields])
-        keyed = self._landed.selectExpr(*kept, f"xxhash64({ROUGH_KEY}) AS _key")
-        valid = check_rows(keyed.join(wanted, "_key", "left_semi")).where(IS_VALID)
+        landed = self._landed.selectExpr(*dict.fromkeys([*ROW_FORMATS, *fields]))
+        members = landed.selectExpr(*KEY_FORMATS, *map(_typed, cohort.inputs)).where(cohort.sql)
+        valid = check_rows(possible_matches(landed, members, ROUGH_KEY)).where(IS_VALID)
         if not set(columns).issubset(self.party_columns):
-            valid = shared(valid.selectExpr(*_SITE, *fields), together_by=_SITE)
+            valid = shared(valid.selectExpr(*_SITE, *fields))
         return _CheckedFacts(valid, self._landing_order)
 
+    def _shows_in_one_row(self, cohort: Formula) -> bool:
+        """Whether a cohort tests only descriptive fields that a record takes from the same row."""
+        origins = {(name in self.party_columns, name in CORRECTABLE) for name in cohort.inputs}
+        descriptive = set(self._landed.columns) - KEY_FORMATS.keys() - DERIVED.keys()
+        return len(origins) == 1 and descriptive.issuperset(cohort.inputs)
+
 
 class _CheckedFacts(LandedFacts):
     """Facts from rows that have already passed the checks."""

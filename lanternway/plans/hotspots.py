@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lanternway.functions import geo
 from lanternway.functions.sql import derive, named
 from lanternway.operators.components import connected_components
-from lanternway.operators.joins import group_totals
+from lanternway.operators.joins import splittable_join
 from lanternway.operators.ranking import sample_rows
 from lanternway.operators.reuse import materialize, shared
 from lanternway.operators.spatial import POINT, proximity_links
@@ -35,10 +35,10 @@ def blackspot_clusters(spots: DataFrame, link_m: float = 50) -> DataFrame:
         cluster_lat="coalesce(root.latitude, latitude)",
         cluster_lon="coalesce(root.longitude, longitude)",
     )
-    totals = group_totals(
-        members, cluster, cluster_hotspots="count(*)", cluster_accidents="sum(accidents)"
+    totals = members.groupBy(*cluster).agg(
+        *named(cluster_hotspots="count(*)", cluster_accidents="sum(accidents)")
     )
-    return members.join(totals, cluster).selectExpr(*spots.columns, *totals.columns)
+    return splittable_join(members, totals, cluster).selectExpr(*spots.columns, *totals.columns)
 
 
 def frequent_locations(facts: LandedFacts, one_in: int = 1000) -> DataFrame:

@@ -8,19 +8,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from lanternway.functions import clock, geo
-from lanternway.functions.sql import array_of, derive, literal, named, struct_of
-from lanternway.operators.components import connected_components
-from lanternway.operators.joins import group_totals, lookup_join
-from lanternway.operators.merge import first, last, one_per_key
+from lanternway.functions import geo
+from lanternway.functions.sql import array_of, derive, literal, named
+from lanternway.operators.joins import lookup_join
+from lanternway.operators.merge import first, one_per_key
 from lanternway.operators.parallelism import full_width
 from lanternway.operators.reuse import materialize, shared
-from lanternway.operators.spatial import EDGES, POINT, boxes_around, overlap_links, points_in_boxes
+from lanternway.operators.spatial import EDGES, POINT, boxes_around, points_in_boxes
 from lanternway.plans.columns import CASUALTIES, OCCURRENCE, select_columns
 from lanternway.plans.facts import Facts
-from lanternway.plans.markets import CENTRE, LAST_ANSWER, MARKET, island_or, market_sites
+from lanternway.plans.markets import MARKET, island_or
 from lanternway.plans.pedestrians import pedestrian_accidents, pedestrians
-from lanternway.session import concurrently
 from lanternway.sources.regions import CityRegions
 
 RADII_M = (500, 1000, 1500, 2000, 2500, 3000)
@@ -203,93 +201,3 @@ def nearest_market(facts: Facts, markets: DataFrame) -> DataFrame:
     return lookup_join(accidents, nearest, POINT, "left").selectExpr(
         "accident_id", *found, f"CASE {bands} END AS band_m"
     )
-
-
-def with_zones(markets: DataFrame) -> DataFrame:
-    """Add each market's zone: the lowest centre that a chain of overlapping viewports reaches."""
-    markets = materialize(markets)
-    roots = connected_components(overlap_links(markets, MARKET)).selectExpr("node.*", "root")
-    zoned = derive(
-        markets.join(roots, list(MARKET), "left"),
-        zone_lat="coalesce(root.market_lat, market_lat)",
-        zone_lon="coalesce(root.market_lon, market_lon)",
-    )
-    return zoned.drop("root")
-
-
-def market_zones(facts: Facts, markets: DataFrame) -> DataFrame:
-    """Per market: its zone, its own accidents and the zone's, each accident counted once."""
-    zoned, accidents = concurrently(
-        markets.sparkSession,
-        lambda: with_zones(markets),
-        lambda: materialize(pedestrian_accidents(facts)),
-    )
-    zone = ("zone_lat", "zone_lon")
-    matches = shared(in_viewport(accidents, zoned, *zone))
-    own = matches.groupBy(*MARKET).agg(*named(own_accidents="count(*)"))
-    in_zones = matches.select(*zone, *OCCURRENCE).distinct()
-    zones = group_totals(
-        in_zones.unionByName(zoned.select(*zone, *MARKET), allowMissingColumns=True),
-        zone,
-        zone_markets="count(market_lat)",
-        zone_accidents="count(accident_at)",
-    )
-    return (
-        zoned.join(own, list(MARKET), "left")
-        .join(zones, list(zone))
-        .selectExpr(
-            *MARKET,
-            "market_name",
-            *zone,
-            "zone_markets",
-            "coalesce(own_accidents, 0) AS own_accidents",
-            "zone_accidents",
-        )
-    )
-
-
-def open_hours_risk(facts: Facts, listings: DataFrame) -> DataFrame:
-    """Per market: accidents while open and while closed by its latest hours, and their rates."""
-    markets = materialize(market_sites(listings).join(_weekly_schedules(listings), list(MARKET)))
-    moment = (
-        f"weekday(accident_at) * {clock.SECONDS_PER_DAY}"
-        " + hour(accident_at) * 3600 + minute(accident_at) * 60 + second(accident_at)"
-    )
-    accidents = derive(pedestrian_accidents(facts), moment=moment)
-    is_open = "exists(spans, span -> span.start <= moment AND moment < span.stop)"
-    counts = (
-        derive(in_viewport(accidents, markets, "spans"), is_open=is_open)
-        .groupBy(*MARKET)
-        .agg(*named(while_open="count_if(is_open)", while_closed="count_if(NOT is_open)"))
-    )
-    open_rate = "try_divide(while_open, open_seconds)"
-    closed_rate = f"try_divide(while_closed, {clock.SECONDS_PER_WEEK} - open_seconds)"
-    return markets.join(counts, list(MARKET), "left").selectExpr(
-        *MARKET,
-        "market_name",
-        "open_seconds",
-        "coalesce(while_open, 0) AS open_accidents",
-        "coalesce(while_closed, 0) AS closed_accidents",
-        f"try_divide({open_rate}, {closed_rate}) AS rate_ratio",
-    )
-
-
-def _weekly_schedules(listings: DataFrame) -> DataFrame:
-    """Each market's latest hours as half-open `spans` of the week's seconds, and their total."""
-    latest = one_per_key(listings, CENTRE, last(["segments"], by=LAST_ANSWER))
-    midnight = f"(s.weekday_no - 1) * {clock.SECONDS_PER_DAY}"
-    closed_from = f"least({clock.second_of_day('s.closing_time')} + 1, {clock.SECONDS_PER_DAY})"
-    span = struct_of(
-        start=f"{midnight} + {clock.second_of_day('s.opening_time')}",
-        stop=f"{midnight} + {closed_from}",
-    )
-    spans = f"sort_array(filter(transform(segments, s -> {span}), s -> s.start < s.stop))"
-    swept = struct_of(
-        total="so_far.total + greatest(s.stop - greatest(s.start, so_far.reached), 0)",
-        reached="greatest(so_far.reached, s.stop)",
-    )
-    covered = f"aggregate(spans, {struct_of(total='0', reached='0')}, (so_far, s) -> {swept}).total"
-    schedules = latest.selectExpr(
-        "latitude AS market_lat", "longitude AS market_lon", f"{spans} AS spans"
-    )
-    return derive(schedules, open_seconds=covered)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanternway.jobs.markets import RiskTables, load_markets, precompute_risk
 from lanternway.models.profiles import risk_profiles
-from lanternway.plans import advice, diagnosis, markets, proximity
+from lanternway.plans import advice, diagnosis, markets, open_hours, proximity, zones
 from lanternway.plans.pedestrians import pedestrians
 from lanternway.queries import inputs
 from lanternway.session import scratch_location
@@ -78,13 +78,13 @@ def nearest_market(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones of markets with overlapping viewports, each accident counted once per zone."""
     facts = inputs.facts(spark, data_dir)
-    return proximity.market_zones(facts, inputs.market_sites(spark, data_dir))
+    return zones.market_zones(facts, inputs.market_sites(spark, data_dir))
 
 
 def market_open_hours_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether pedestrians are hit more often at each market while it is open."""
     facts = inputs.facts(spark, data_dir)
-    return proximity.open_hours_risk(facts, inputs.listings(spark, data_dir))
+    return open_hours.open_hours_risk(facts, inputs.listings(spark, data_dir))
 
 
 def market_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,11 @@ from lanternway.functions.geo import COORDINATE
 from lanternway.functions.sql import first_match, struct_of
 from lanternway.operators.reuse import evaluate_once
 
-# How the fields that identify an accident must be written. Coordinates lie within ±180 and ±90.
+# How the fields that identify an accident must be written: yyyyMMdd, a real HHmmss that may have
+# lost its leading zeros, and plain decimals within ±180 and ±90.
 KEY_FORMATS = {
     "accident_date": "[0-9]{8}",
-    "accident_time": "[0-9]{1,6}(?<!60)",
+    "accident_time": "(?:(?:(?:(?:[01]?[0-9]|2[0-3])?[0-5])?[0-9])?[0-5])?[0-9]",
     "longitude": r"-?0*(?:(?:1[0-7][0-9]|[0-9]{1,2})(?:\.[0-9]+)?|180(?:\.0+)?)",
     "latitude": r"-?0*(?:[0-8]?[0-9](?:\.[0-9]+)?|90(?:\.0+)?)",
 }
@@ -64,7 +65,7 @@ def rejected_rows(landed: DataFrame, landing_order: Sequence[str] = ("row_id",))
         f"bad_{field}": f"NOT coalesce({text.matches(field, text.padded(pattern))}, false)"
         for field, pattern in ROW_FORMATS.items()
     }
-    reason = first_match(failures | {"no_such_moment": "accident_at IS NULL"}, "outside_calendar")
+    reason = first_match(failures | {"no_such_date": "accident_at IS NULL"}, "outside_calendar")
     return (
         check_rows(landed)
         .where(f"NOT {IS_VALID}")

@@ -1,7 +1,7 @@
 """Accident files as downloaded: CSV files, and ZIP archives that hold some among other files.
 
-Spark reads neither ZIP archives nor CSV text held in a column, so each download is unpacked by the
-task that scans it and handed back in bounded Arrow batches.
+Spark reads neither ZIP archives nor CSV text held in a column, so each download is unpacked within
+a task and handed back in bounded Arrow batches.
 """
 
 import csv
@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanternway.functions import text
 from lanternway.functions.sql import derive, literal
-from lanternway.operators.parallelism import spread_scan
 from lanternway.operators.ranking import number_rows
 from lanternway.operators.reuse import collect_small
 from lanternway.sources.landing import ACCIDENT_FIELDS, ACCIDENT_TEXT_SCHEMA
@@ -124,7 +123,8 @@ def file_report(parsed: DataFrame) -> DataFrame:
 
 
 def _payloads(downloads: DataFrame) -> DataFrame:
-    return spread_scan(downloads).selectExpr(
+    """Downloads spread evenly by size, since parsing a payload costs far more than moving it."""
+    return downloads.hint("rebalance").selectExpr(
         "download_id", "file_name", "lower(file_type) AS file_type", "payload"
     )
 

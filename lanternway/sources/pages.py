@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 from lanternway.functions import text
 from lanternway.functions.sql import derive, literal
 from lanternway.operators.merge import last, one_per_key
-from lanternway.operators.parallelism import spread_scan
 from lanternway.sources.html import parse_page, text_of
 from lanternway.sources.places import names_a_market
 from lanternway.sources.regions import CityRegions
@@ -69,7 +68,8 @@ def _extract(
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     readable = pages.where("html IS NOT NULL").select("page_id", "fetched_at", "html")
-    return spread_scan(readable).mapInArrow(extract, schema)
+    # Parsing a page costs far more than moving it, so pages are first spread evenly by size.
+    return readable.hint("rebalance").mapInArrow(extract, schema)
 
 
 def _titled_links(page: Element) -> Iterator[dict]:

@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanternway.functions.sql import literal, named, struct_of
+from lanternway.functions.sql import literal, named, one_of, struct_of
 from lanternway.operators.merge import upsert
 from lanternway.plans.columns import ENVIRONMENT, FIRST_REPORT, LAST_REPORT, PARTY_RECORD
 from lanternway.plans.facts import Facts
@@ -69,12 +69,14 @@ class Warehouse:
         tables = {spec.name: self.read(spec) for spec in specs if f"{{{spec.name}}}" in statement}
         return self.spark.sql(statement, dict(args or {}), **tables)
 
-    def integrity_report(self, specs: Sequence[TableSpec] = schema.STAR) -> DataFrame:
+    def integrity_report(self, years: Sequence[int] = ()) -> DataFrame:
         """Per table: rows, rows lacking a required value, repeated ids and references to no row.
 
-        Ids and the references to them meet in one aggregate, so all rules cost a single shuffle.
+        With `years`, only their facts are checked. Ids and the references to them meet in one
+        aggregate, so all rules together cost a single shuffle.
         """
-        mentions = reduce(DataFrame.unionByName, (self._mentions(spec) for spec in specs))
+        per_table = (self._mentions(spec, years) for spec in schema.STAR)
+        mentions = reduce(DataFrame.unionByName, per_table)
         ids = mentions.groupBy("table_name", "id").agg(
             *named(
                 owners="count(is_incomplete)",
@@ -91,19 +93,19 @@ class Warehouse:
             )
         )
 
-    def _mentions(self, spec: TableSpec) -> DataFrame:
+    def _mentions(self, spec: TableSpec, years: Sequence[int]) -> DataFrame:
+        """Each row's own id, with whether the row is incomplete, and the ids that it refers to."""
+
         def mention(table: str, column: str, is_incomplete: str) -> str:
-            return struct_of(
-                table_name=literal(
-                    table
-                ), id=f"CAST({column} AS STRING)", is_incomplete=is_incomplete
-            )
+            as_text = f"CAST({column} AS STRING)"
+            return struct_of(table_name=literal(table), id=as_text, is_incomplete=is_incomplete)
 
         required = (spec.identifier, *spec.required, *spec.references)
         lacks_value = " OR ".join(f"{name} IS NULL" for name in required)
         mentions = [mention(spec.name, spec.identifier, lacks_value)]
         mentions += [mention(table, column, "NULL") for column, table in spec.references.items()]
-        return self.read(spec).selectExpr(f"inline(array({', '.join(mentions)}))")
+        in_scope = one_of(spec.period[0], years) if years and spec.period else "true"
+        return self.read(spec).where(in_scope).selectExpr(f"inline(array({', '.join(mentions)}))")
 
 
 class StoredFacts(Facts):
@@ -133,5 +135,5 @@ class StoredFacts(Facts):
     def _read(self, spec: TableSpec) -> DataFrame:
         """A table as it was when these facts first used it."""
         if spec.name not in self._tables:
-            self._tables[spec.name] = self._warehouse.read(spec)
+            self._tables.setdefault(spec.name, self._warehouse.read(spec))
         return self._tables[spec.name]

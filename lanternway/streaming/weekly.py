@@ -40,24 +40,23 @@ class WeeklyCounts:
         viewports = materialize(markets.select(*MARKET, *EDGES))
         reported = ("accident_id", "accident_date", *POINT, "death_count", "delivered_at")
         on_foot = LandedFacts(landed).rows(*reported, *ON_FOOT.inputs).where(ON_FOOT.sql)
+        reports = on_foot.selectExpr(
+            "accident_id",
+            *POINT,
+            "date_sub(accident_date, weekday(accident_date)) AS week_start",
+            "death_count > 0 AS is_fatal",
+            "delivered_at AS first_reported_at",
+        )
         run_stream(
-            on_foot.select(*reported),
-            lambda batch, _batch_id: self._merge(points_in_boxes(batch, viewports)),
+            derive(reports, week_year="year(week_start)"),
+            lambda batch, _batch_id: self._merge(batch, viewports),
             f"{self.location}/progress",
             every,
         )
 
-    def _merge(self, matches: DataFrame) -> None:
-        monday = "date_sub(accident_date, weekday(accident_date))"
-        reports = derive(
-            matches,
-            week_start=monday,
-            week_year=f"year({monday})",
-            is_fatal="death_count > 0",
-            first_reported_at="delivered_at",
-        )
-        hits = materialize(_one_per_accident(reports))
-        self.hits.draft_merge(hits, lambda old, new: _one_per_accident(old.union(new))).publish()
+    def _merge(self, reports: DataFrame, viewports: DataFrame) -> None:
+        hits = materialize(points_in_boxes(_pooled(reports), viewports))
+        self.hits.draft_merge(hits, lambda stored, new: _pooled(stored.union(new))).publish()
         weeks = self.hits.read_partitions_of(hits).groupBy(*_WEEK)
         counts = weeks.agg(
             *named(
@@ -69,7 +68,8 @@ class WeeklyCounts:
         self.counts.draft_partitions(counts).publish()
 
 
-def _one_per_accident(hits: DataFrame) -> DataFrame:
-    return hits.groupBy(*_WEEK, "accident_id").agg(
-        *named(is_fatal="any(is_fatal)", first_reported_at="min(first_reported_at)")
-    )
+def _pooled(reports: DataFrame) -> DataFrame:
+    """Pool the reports of an accident: fatal if any says so, and as early as the earliest."""
+    pooled = {"is_fatal": "any(is_fatal)", "first_reported_at": "min(first_reported_at)"}
+    key = [name for name in reports.columns if name not in pooled]
+    return reports.groupBy(*key).agg(*named(**pooled))

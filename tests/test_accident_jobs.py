@@ -84,9 +84,8 @@ def test_a_backfill_stopped_between_two_tables_resumes(spark, tmp_path, monkeypa
 
     assert accidents.backfill(warehouse, *inputs, files_per_batch=1) == 1
     assert_holds(warehouse, ROWS)
-    assert tuples(
-        warehouse.read(schema.REJECTED_ROWS), "position", "reason"
-    ) == [("5", "bad_latitude")]
+    rejected = warehouse.read(schema.REJECTED_ROWS)
+    assert tuples(rejected, "position", "reason") == [("5", "bad_latitude")]
     assert warehouse.read(schema.ROAD_DESIGNS).count() == 2
     assert accidents.backfill(warehouse, *inputs) == 0
 

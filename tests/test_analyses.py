@@ -136,11 +136,14 @@ def test_a_map_keeps_every_fatal_point_and_samples_the_rest(spark):
         f"0 AS {name}" for name in diagnosis.MAP_INPUTS if name not in ("row_hash", "death_count")
     )
     rows = spark.range(6000).selectExpr(
-        "1 AS market_lat", "1 AS market_lon", "id AS row_hash", "int(id < 1600) AS death_count", *others
+        "1 AS market_lat",
+        "1 AS market_lon",
+        "id AS row_hash",
+        "int(id < 1600) AS death_count",
+        *others,
     )
-    assert tuples(
-        diagnosis.map_sample(rows).groupBy("death_count").count()
-    ) == [(0, 1500), (1, 1600)]
+    sample = diagnosis.map_sample(rows)
+    assert tuples(sample.groupBy("death_count").count()) == [(0, 1500), (1, 1600)]
 
 
 def test_map_points_are_rows_within_the_radius(spark, data_dir):

@@ -30,8 +30,8 @@ def test_published_marts_are_right_and_outlast_a_failed_rebuild(
     assert main(rebuild) == 0
 
     failing = spark.range(1).selectExpr("int(raise_error('stopped')) AS parties")
-    monkeypatch.setattr(marts.marts, "quarterly_deaths", lambda facts: spark.range(1))
-    monkeypatch.setattr(marts.marts, "top_causes", lambda facts: failing)
+    monkeypatch.setitem(marts.SUMMARIES, "quarterly_deaths", lambda facts: spark.range(1))
+    monkeypatch.setitem(marts.SUMMARIES, "top_causes", lambda facts: failing)
     with pytest.raises(Exception, match="stopped"):
         main(rebuild)
 

@@ -55,9 +55,8 @@ def test_members_are_chosen_by_their_repaired_names(spark, tmp_path):
     names = ["說明.csv".encode(), "A1事故.csv".encode("cp950"), "年/A2事故.csv".encode()]
     names += [b"A1\xff\xff.csv", b"a1_lower.csv", b"A2_UPPER.CSV"]
     good = zip_file({name: b"content" for name in names})
-    damaged = zip_file(
-        {b"A1_fine.csv": b"fine", b"other.txt": b"intact"}
-    ).replace(b"intact", b"broken")
+    intact = zip_file({b"A1_fine.csv": b"fine", b"other.txt": b"intact"})
+    damaged = intact.replace(b"intact", b"broken")
     downloads = [
         download(1, "Zip", good), download(2, "ZIP", good[:-30]), download(3, "zip", damaged)
     ]
@@ -74,7 +73,7 @@ def test_members_are_chosen_by_their_repaired_names(spark, tmp_path):
 
 def test_fields_are_matched_by_header_and_survive_quoting(spark, tmp_path):
     awkward = 'a,"b"\r\n\r\n' + "長" * 200_000
-    rows = [{"accident_location": awkward, "age": "　NA ", "extra": "x"}, {"age": " "}]
+    rows = [{"accident_location": awkward, "age": "\u3000NA ", "extra": "x"}, {"age": " "}]
     content = b"\xef\xbb\xbf" + csv_file(rows, ["age", "extra", "accident_location"]) + b"\n\n"
     ragged = b"GENDER,AGE\n\nshort\nlong,1,2,3\nfooter,\nfooter,"
     records, report = read_files(

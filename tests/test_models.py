@@ -70,9 +70,8 @@ def test_the_forecast_continues_a_trend_and_ignores_the_year_ahead(spark):
         party(1, accident_date="20210301", latitude="22.5"),
         party(2, accident_date="20260301", latitude="24"),
     ]
-    march = monthly_forecast(
-        LandedFacts(landed(spark, "accident_rows", rows))
-    ).where("accident_month = 3")
+    facts = LandedFacts(landed(spark, "accident_rows", rows))
+    march = monthly_forecast(facts).where("accident_month = 3")
     assert tuples(march) == [("北部", 3, 50, 4, 5), ("南部", 3, 0, 0, 0)]
 
 
@@ -93,9 +92,8 @@ def test_profiles_are_compact_and_markets_lie_nearest_their_own(spark, data_dir)
     "scores, expected", [([], []), ([0.1] * 3, [0] * 3), ([9.0, 1.0, 9.0], [1, 0, 1])]
 )
 def test_profiles_of_few_or_equal_markets(spark, scores, expected):
+    constant = (f"5D AS {name}" for name in TRAITS[1:])
     markets = frame(spark, "market_lat INT, mean_pdi DOUBLE", enumerate(scores)).selectExpr(
-        "*", "0 AS market_lon", "'all' AS time_slot", "10 AS pedestrian_rows", *(
-            f"5D AS {name}" for name in TRAITS[1:]
-        )
+        "*", "0 AS market_lon", "'all' AS time_slot", "10 AS pedestrian_rows", *constant
     )
     assert [no for _, no in tuples(risk_profiles(markets), "market_lat", "profile_no")] == expected

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanternway.errors import JobError
+from lanternway.functions.sql import literal
 from lanternway.operators.components import connected_components
-from lanternway.operators.joins import salted_join
+from lanternway.operators.joins import possible_matches, salted_join
 from lanternway.operators.merge import first, last, one_per_key, update_by_key, upsert
 from lanternway.operators.ranking import number_rows, rank_rows, sample_per_group, sample_rows
 from lanternway.operators.reuse import collect_small
@@ -14,6 +15,11 @@ from tests.builders import frame, tuples
 from tests.comparing import lowest_connected, settings
 
 
+def test_any_text_survives_as_a_literal(spark):
+    text = "it's \\n ${spark.master} 100% \\u0041 夜市\n"
+    assert spark.range(1).selectExpr(literal(text)).first()[0] == text
+
+
 def test_picks_take_whole_rows_with_their_nulls(spark):
     rows = frame(
         spark,
@@ -69,6 +75,15 @@ def test_salted_join_equals_a_plain_join_and_spreads_the_hot_key(spark, how):
     assert max(hot_tasks.values()) < hot_tasks.total() / 3
 
 
+@pytest.mark.parametrize("words, most", [(2**21, 1010), (4, 20_000)], ids=["roomy", "full"])
+def test_the_bloom_filter_never_loses_a_match(spark, monkeypatch, words, most):
+    monkeypatch.setattr("lanternway.operators.joins.BITMAP_WORDS", words)
+    rows = spark.range(20_000)
+    kept = tuples(possible_matches(rows, rows.where("id % 20 = 0"), "-id"))
+    assert {(value,) for value in range(0, 20_000, 20)} <= set(kept)
+    assert len(set(kept)) == len(kept) <= most
+
+
 @pytest.mark.parametrize("group", [["g"], []])
 def test_numbers_across_slices_equal_those_of_one_window(spark, group):
     rows = spark.range(2000).selectExpr("id", "IF(id % 3 > 0, 0, nullif(id % 5, 4)) AS g")

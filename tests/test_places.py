@@ -14,7 +14,7 @@ NAMES = {
     " 甲夜市 (東口)": "甲夜市",
     "甲夜市(舊址)（停車場）": "甲夜市(舊址)",
     "公園（乙商圈）": "公園（乙商圈）",
-    "丙夜市　": "丙夜市",
+    "丙夜市\u3000": "丙夜市",
 }
 ADDRESSES = {
     "200台灣台甲市仁愛區玉田里仁三路": ("北部", "臺甲市", "仁愛區", "200"),

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from lanternway.operators.joins import splittable_join
 from lanternway.plans.facts import LandedFacts
 from lanternway.queries.catalogue import all_queries
 from tests.builders import landed, party
+from tests.comparing import settings
 
 
 def final_plan(rows, capsys):
@@ -44,3 +46,15 @@ def test_copies_are_reduced_before_the_shuffle(spark, capsys):
     plan = final_plan(facts.accidents("accident_id", "death_count"), capsys)
     assert "Window" not in plan
     assert plan.index("Exchange") < plan.index("partial_max")
+
+
+def test_spark_can_split_the_hot_key_of_a_join_to_an_aggregate(spark, capsys):
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("hash(id) AS v", "IF(id % 3 > 0, 0, id) AS k")
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }
+    with settings(spark, as_if_large):
+        plan = final_plan(splittable_join(rows, rows.groupBy("k").count(), ["k"]), capsys)
+    assert "skew=true" in plan

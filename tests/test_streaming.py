@@ -11,7 +11,16 @@ from lanternway.storage import schema
 from lanternway.streaming import loads
 from lanternway.streaming.weekly import WeeklyCounts
 from tests.builders import (
-    APRIL, FEBRUARY, MARCH, WALKER, land_file, landed, party, place, reading, tuples
+    APRIL,
+    FEBRUARY,
+    MARCH,
+    WALKER,
+    land_file,
+    landed,
+    party,
+    place,
+    reading,
+    tuples,
 )
 from tests.test_accident_jobs import ROWS, assert_holds
 
@@ -56,9 +65,8 @@ def test_weather_stream(spark, warehouse, tmp_path):
     forget_last_commit(tmp_path)
     land_file(tmp_path, "weather_hours", [reading(1, nine), reading(2, "2024-01-01T10:00")])
     run()
-    assert tuples(
-        warehouse.read(schema.WEATHER), "reading_id", "rain_within_hour_mm"
-    ) == [(9, None)]
+    records = warehouse.read(schema.WEATHER)
+    assert tuples(records, "reading_id", "rain_within_hour_mm") == [(9, None)]
     skipped = warehouse.read(loads.SKIPPED_READINGS)
     assert tuples(skipped, "reason", "skipped_rows") == [("unreadable_time", 1)]
 
