@@ -79,7 +79,12 @@ def load_rows(
     facts = LandedFacts(landed, landing_order)
 
     def quarantine() -> list[Draft]:
-        return warehouse.draft_upserts((schema.REJECTED_ROWS, rejected_rows(landed, landing_order)))
+        rejected = derive(
+            rejected_rows(landed, landing_order),
+            delivery_year="year(delivered_at)",
+            delivery_month="month(delivered_at)",
+        )
+        return warehouse.draft_upserts((schema.REJECTED_ROWS, rejected))
 
     def dimensions() -> list[Draft]:
         attributes = (name for dimension in DIMENSIONS for name in dimension.key)

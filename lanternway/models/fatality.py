@@ -8,6 +8,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
+from lanternway.errors import JobError
 from lanternway.functions.sql import derive, named
 from lanternway.operators.reuse import materialize
 from lanternway.plans.columns import ON_FOOT
@@ -100,7 +101,7 @@ class FatalityModel:
     def load(cls, spark: SparkSession, location: str) -> "FatalityModel":
         card = Folder(spark, location).read_note("model.json")
         if card is None:
-            raise FileNotFoundError(f"there is no complete model at {location}")
+            raise JobError(f"there is no complete model at {location}")
         if not card["has_regression"]:
             return cls(card["fatal_share"])
         return cls(card["fatal_share"], LogisticRegressionModel.load(f"{location}/regression"))

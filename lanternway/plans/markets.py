@@ -93,6 +93,7 @@ def market_hierarchy(days: DataFrame) -> DataFrame:
     )
     markets = materialize(number_rows(entries, levels, ["market_name"], "market_no"))
     districts = markets.where("market_no = 1").select(*levels)
+    # Cities come from a short fixed list, so one task can number them.
     cities = derive(
         districts.select("region", "city").distinct(),
         region_no="dense_rank() OVER (ORDER BY region)",

@@ -1,6 +1,6 @@
 """The warehouse's tables: columns, keys, and what a reload may overwrite."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from lanternway.functions.geo import CELL_COORDINATE, COORDINATE
@@ -33,7 +33,7 @@ class TableSpec:
     references: Mapping[str, str] = field(default_factory=dict)
 
 
-def _typed(names: Sequence[str], kind: str = "STRING") -> str:
+def _typed(names: Iterable[str], kind: str = "STRING") -> str:
     return ", ".join(f"{name} {kind}" for name in names)
 
 
@@ -142,8 +142,10 @@ LOADED_FILES = TableSpec(
 )
 REJECTED_ROWS = TableSpec(
     "quarantine/accident_rows",
-    f"delivered_at TIMESTAMP_NTZ, {_typed(['source_file', 'position', 'reason', *ROW_FORMATS])}",
+    f"""delivered_at TIMESTAMP_NTZ, source_file STRING, position STRING, reason STRING,
+    {_typed(ROW_FORMATS)}, delivery_year INT, delivery_month INT""",
     key=["delivered_at", "source_file", "position"],
+    period=("delivery_year", "delivery_month"),
 )
 FLAWED_FILES = TableSpec(
     "quarantine/accident_files",
@@ -156,3 +158,9 @@ UNUSABLE_PLACES = TableSpec(
     "response_id BIGINT, fetched_at TIMESTAMP_NTZ, query_name STRING, body STRING, reason STRING",
     key=["response_id"],
 )
+SKIPPED_READINGS = TableSpec(
+    "quarantine/weather_readings",
+    "batch_id BIGINT, staged_file STRING, reason STRING, skipped_rows BIGINT",
+    key=["batch_id", "staged_file", "reason"],
+    updated=["skipped_rows"],
+)

@@ -1,12 +1,8 @@
 """Reading downloads. The files are made up, and some are corrupted on purpose."""
 
-import csv
 import hashlib
-import io
 import os
-import zipfile
 
-import pyarrow.parquet as pq
 import pytest
 
 from lanternway.errors import EmptyInputError
@@ -16,6 +12,7 @@ from lanternway.sources.downloads import downloads_in
 from lanternway.sources.landing import ACCIDENT_FIELDS
 from lanternway.storage.table import Table
 from tests.builders import HEADERS, csv_file, download, landed, tuples, zip_file
+from tests.plain_reading import plainly_read, plainly_unpacked
 
 
 def read_files(spark, output, *downloads):
@@ -24,33 +21,6 @@ def read_files(spark, output, *downloads):
     return records, Table(spark, f"{output}/file_report").read()
 
 
-def plainly_unpacked(data_dir):
-    """(download_id, member_no, content) of every accident file, with the standard library alone."""
-    for row in pq.read_table(f"{data_dir}/accident_downloads.parquet").to_pylist():
-        payload = io.BytesIO(row["payload"])
-        if row["file_type"].lower() == "csv":
-            yield row["download_id"], 0, row["payload"]
-        elif row["file_type"].lower() == "zip" and zipfile.is_zipfile(payload):
-            archive = zipfile.ZipFile(payload)
-            for no, name in enumerate(archive.namelist(), start=1):
-                if name.endswith(".csv") and ("A1" in name or "A2" in name):
-                    yield row["download_id"], no, archive.read(name)
-
-
-def plainly_read(data_dir):
-    """The records of every accident file in landing order, with the standard library alone."""
-    headers = pq.read_table(f"{data_dir}/csv_headers.parquet").to_pylist()
-    title = {row["field_name"]: row["header_text"] for row in headers}
-    for download_id, member_no, content in sorted(plainly_unpacked(data_dir)):
-        if content.decode(errors="ignore").encode() == content:
-            records = list(csv.DictReader(io.StringIO(content.decode("utf-8-sig"), newline="")))
-            for no, record in enumerate(records[:-2], start=1):
-                values = (
-                    (record.get(title[name]) or "").strip() or None for name in ACCIDENT_FIELDS
-                )
-                yield download_id, member_no, no, *values
-
-
 def test_members_are_chosen_by_their_repaired_names(spark, tmp_path):
     names = ["說明.csv".encode(), "A1事故.csv".encode("cp950"), "年/A2事故.csv".encode()]
     names += [b"A1\xff\xff.csv", b"a1_lower.csv", b"A2_UPPER.CSV"]

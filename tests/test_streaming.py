@@ -22,7 +22,7 @@ from tests.builders import (
     reading,
     tuples,
 )
-from tests.test_accident_jobs import ROWS, assert_holds
+from tests.deliveries import ROWS, assert_holds
 
 
 def forget_last_commit(root):
@@ -67,7 +67,7 @@ def test_weather_stream(spark, warehouse, tmp_path):
     run()
     records = warehouse.read(schema.WEATHER)
     assert tuples(records, "reading_id", "rain_within_hour_mm") == [(9, None)]
-    skipped = warehouse.read(loads.SKIPPED_READINGS)
+    skipped = warehouse.read(schema.SKIPPED_READINGS)
     assert tuples(skipped, "reason", "skipped_rows") == [("unreadable_time", 1)]
 
 
