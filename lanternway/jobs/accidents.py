@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from lanternway.functions import clock, text
 from lanternway.functions.sql import derive, named, one_of
 from lanternway.jobs.checks import require_rows, verify_warehouse
+from lanternway.operators.fetch import collect_small, summarize
 from lanternway.operators.reuse import materialize
 from lanternway.plans import columns
 from lanternway.plans.calendar import calendar_days
@@ -150,7 +151,7 @@ def refresh(warehouse: Warehouse, landed: DataFrame, csv_headers: DataFrame) ->
     )
     years, *_ = concurrently(
         warehouse.spark,
-        LandedFacts(rows).rows("accident_year").distinct().collect,
+        partial(collect_small, LandedFacts(rows).rows("accident_year").distinct(), "years"),
         partial(warehouse.upsert, schema.FLAWED_FILES, flawed),
         partial(load_rows, warehouse, rows, ("row_id", "member_no", "record_no")),
     )
@@ -160,18 +161,20 @@ def refresh(warehouse: Warehouse, landed: DataFrame, csv_headers: DataFrame) ->
 
 def _next_batch(warehouse: Warehouse, files: DataFrame, size: int) -> list[str]:
     pending = files.join(warehouse.read(schema.LOADED_FILES), files.columns, "left_anti")
-    return [name for name, _ in pending.orderBy("source_file").take(size)]
+    batch = pending.orderBy("source_file").limit(size)
+    return [file.source_file for file in collect_small(batch, "files", limit=size)]
 
 
 def _delivery_time(warehouse: Warehouse, landed: DataFrame) -> datetime:
     """When the downloads landed, but after every stored delivery. A rerun gets the same time."""
-    mark = "bit_xor(xxhash64(download_id, landed_at, file_name))"
-    delivery = landed.selectExpr("max(landed_at) AS landed_at", f"{mark} AS mark").first()
-    note = f"deliveries/{delivery.mark}.json"
+    landed_at, mark = summarize(
+        landed, "max(landed_at)", "bit_xor(xxhash64(download_id, landed_at, file_name))"
+    )
+    note = f"deliveries/{mark}.json"
     if known := warehouse.progress.read_note(note):
         return datetime.fromisoformat(known)
-    latest = warehouse.read(schema.ACCIDENTS).selectExpr("max(delivered_at)").first()[0]
-    delivered_at = max(delivery.landed_at, (latest or datetime.min) + timedelta(seconds=1))
+    (latest,) = summarize(warehouse.read(schema.ACCIDENTS), "max(delivered_at)")
+    delivered_at = max(landed_at, (latest or datetime.min) + timedelta(seconds=1))
     warehouse.progress.write_note(note, delivered_at.isoformat())
     return delivered_at
 

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from lanternway.operators.fetch import collect_small
 from lanternway.operators.merge import update_by_key
 from lanternway.operators.reuse import materialize
 from lanternway.plans import weather
@@ -60,8 +61,9 @@ def link_years(warehouse: Warehouse, stage: WeatherStage, years: Sequence[int])
     is redone only if the stage has changed or the year has gained accidents.
     """
     staged, stage_state = stage.hours.read(), stage.hours.current().mark()
-    checks = sorted(weather.file_check(staged, years).collect())
-    accidents = dict(warehouse.read(schema.ACCIDENTS).groupBy("accident_year").count().collect())
+    checks = sorted(collect_small(weather.file_check(staged, years), "years"))
+    per_year = warehouse.read(schema.ACCIDENTS).groupBy("accident_year").count()
+    accidents = dict(collect_small(per_year, "years"))
     for year, files, unusable, _, passed in checks:
         note = f"weather/{year}-{stage_state}-{accidents.get(year, 0)}.json"
         if not passed:

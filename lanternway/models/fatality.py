@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanternway.errors import JobError
 from lanternway.functions.sql import derive, named
+from lanternway.operators.fetch import summarize
 from lanternway.operators.reuse import materialize
 from lanternway.plans.columns import ON_FOOT
 from lanternway.plans.facts import Facts
@@ -85,7 +86,7 @@ class FatalityModel:
     def fit(cls, features: DataFrame) -> "FatalityModel":
         """Fit to equal accidents merged into weighted rows, whose number stops growing early."""
         cases = materialize(features.groupBy(*FEATURES, "is_fatal").count())
-        total, fatal = cases.selectExpr("sum(count)", "sum(IF(is_fatal, count, 0))").first()
+        total, fatal = summarize(cases, "sum(count)", "sum(IF(is_fatal, count, 0))")
         if not total or fatal in (0, total):
             return cls(fatal / total if total else 0.0)
         learner = LogisticRegression(
@@ -132,13 +133,14 @@ def quality_of(scored: DataFrame) -> Quality:
             expected="sum(fatal_probability)",
         )
     )
-    summary = derive(bins, outranked="sum(other) OVER (ORDER BY bin) - other / 2").selectExpr(
+    summary = summarize(
+        derive(bins, outranked="sum(other) OVER (ORDER BY bin) - other / 2"),
         "CAST(coalesce(sum(fatal + other), 0) AS BIGINT)",
         "sum(fatal) / sum(fatal + other)",
         "sum(expected) / sum(fatal + other)",
         "try_divide(sum(fatal * outranked), sum(fatal) * sum(other))",
     )
-    return Quality(*summary.first())
+    return Quality(*summary)
 
 
 def train_and_score(facts: Facts, location: str, last_training_year: int = 2024) -> DataFrame:

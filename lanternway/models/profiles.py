@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanternway.functions.sql import derive, recode
+from lanternway.operators.fetch import summarize
 from lanternway.operators.reuse import materialize
 from lanternway.plans.markets import MARKET
 
@@ -20,8 +21,8 @@ def risk_profiles(
     """Cluster well-observed markets by k-means on standardized traits; 0 is the least dangerous."""
     observed = diagnosis.where(f"time_slot = 'all' AND pedestrian_rows >= {min_rows}")
     markets = materialize(observed.select(*MARKET, *TRAITS))
-    moments = (f"struct(round(avg({name}), 9), round(stddev_pop({name}), 9))" for name in TRAITS)
-    count, *moments = markets.selectExpr(f"count(DISTINCT {', '.join(TRAITS)})", *moments).first()
+    moments = (f"array(round(avg({name}), 9), round(stddev_pop({name}), 9))" for name in TRAITS)
+    count, *moments = summarize(markets, f"count(DISTINCT {', '.join(TRAITS)})", *moments)
     if count < 2:
         return derive(markets, profile_no="0")
 

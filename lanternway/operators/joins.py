@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanternway.functions.sql import derive, named
+from lanternway.operators.fetch import summarize
 from lanternway.operators.reuse import materialize
 
 BROADCAST_BYTES_SETTING = "spark.lanternway.broadcastBytes"
@@ -52,7 +53,7 @@ def lookup_join(
     """
     lookup = materialize(lookup)
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    (size,) = summarize(lookup, "coalesce(sum(octet_length(to_json(struct(*)))), 0)")
     if size <= limit:
         return rows.join(F.broadcast(lookup), list(key), how)
     return salted_join(rows, lookup, key, how)

@@ -6,13 +6,15 @@ Points have `latitude` and `longitude`. Boxes have `south_lat`, `north_lat`, `we
 
 import math
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
 from lanternway.functions import geo
 from lanternway.functions.sql import array_of, derive, named, struct_of
+from lanternway.operators.fetch import collect_small
 from lanternway.operators.joins import lookup_join, splittable_join
-from lanternway.operators.reuse import collect_small, materialize, shared
+from lanternway.operators.reuse import materialize, shared
 
 EDGES = ("south_lat", "north_lat", "west_lon", "east_lon")
 POINT = ("latitude", "longitude")
@@ -48,7 +50,7 @@ def points_in_boxes(
 
 
 def boxes_around(
-    centres: DataFrame, lat: str, lon: str, lat_reach: object, lon_reach: object
+    centres: DataFrame, lat: str, lon: str, lat_reach: Decimal | str, lon_reach: Decimal | str
 ) -> DataFrame:
     """Give each row the box that reaches so many degrees from a centre."""
     return derive(
@@ -75,7 +77,9 @@ def overlap_links(boxes: DataFrame, key: Sequence[str]) -> DataFrame:
     heads = anchored.groupBy("_pile").agg(*named(b="min(a)"))
     within_piles = splittable_join(anchored, heads, ["_pile"]).select("a", "b")
 
-    outline = shared(_outline(_outline(anchored, "_pile, pmod(hash(a), 1024)"), "_pile"))
+    # Outlines are first taken of slices of each pile, so that no task sorts a whole pile.
+    thinned = _outline(anchored, "_pile, pmod(hash(a), 1024)")
+    outline = shared(_outline(thinned, "_pile"))
     residents = _per_cell(outline).selectExpr(*_CELL, "struct(*) AS other")
     at_coarser_levels = f"explode(filter({array_of(levels)}, level -> level >= _level))"
     visitors = _per_cell(derive(outline, _level=at_coarser_levels))
@@ -96,6 +100,7 @@ def proximity_links(points: DataFrame, metres: float, max_latitude: float) -> Da
     which bounds the size of a cell and of its rim. No point may lie beyond `max_latitude`.
     """
     reach = metres / geo.METRES_PER_DEGREE
+    # A little over the square root of two keeps a cell's diagonal within reach.
     side = reach / 1.42
     rows_away = math.ceil(reach / side)
     columns_away = math.ceil(reach / math.cos(math.radians(max_latitude + reach)) / side)

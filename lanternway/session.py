@@ -17,7 +17,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One load generates more classes than the default cache holds, and each batch needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without this, a long stream would fill the shared folder with checkpoints.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }

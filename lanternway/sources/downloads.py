@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanternway.functions import text
 from lanternway.functions.sql import derive, literal
+from lanternway.operators.fetch import collect_small
 from lanternway.operators.ranking import number_rows
-from lanternway.operators.reuse import collect_small
 from lanternway.sources.landing import ACCIDENT_FIELDS, ACCIDENT_TEXT_SCHEMA
 
 # Marks in the names of the files of fatal and of injury accidents.

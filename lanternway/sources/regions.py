@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 
 from lanternway.functions.sql import literal, recode
-from lanternway.operators.reuse import collect_small
+from lanternway.operators.fetch import collect_small
 
 
 @dataclass(frozen=True)

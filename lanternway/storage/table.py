@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lanternway.errors import JobError
-from lanternway.operators.reuse import collect_small, materialize
+from lanternway.operators.fetch import collect_small
+from lanternway.operators.reuse import materialize
 from lanternway.storage.folder import Folder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]

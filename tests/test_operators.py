@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from lanternway.errors import JobError
 from lanternway.functions.sql import literal
 from lanternway.operators.components import connected_components
+from lanternway.operators.fetch import collect_small
 from lanternway.operators.joins import possible_matches, salted_join
 from lanternway.operators.merge import first, last, one_per_key, update_by_key, upsert
 from lanternway.operators.ranking import number_rows, rank_rows, sample_per_group, sample_rows
-from lanternway.operators.reuse import collect_small
 from tests.builders import frame, tuples
 from tests.comparing import lowest_connected, settings
 

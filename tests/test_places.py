@@ -17,7 +17,7 @@ NAMES = {
     "丙夜市\u3000": "丙夜市",
 }
 ADDRESSES = {
-    "200台灣台甲市仁愛區玉田里仁三路": ("北部", "臺甲市", "仁愛區", "200"),
+    "987台甲市月湖區丁里三路": ("北部", "臺甲市", "月湖區", "987"),
     "丙港市柳市區乙山縣路1234號": ("南部", "丙港市", "柳市區", "123"),
     "乙山縣某鄉一路三段工業區旁 173 號": ("東部", "乙山縣", "工業區", places.NO_ZIPCODE),
     "No. 123, 1234567": (places.NO_REGION, places.NO_CITY, places.NO_DISTRICT, "123456"),
