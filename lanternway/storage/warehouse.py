@@ -64,7 +64,10 @@ class Warehouse:
         return StoredFacts(self)
 
     def sql(self, statement: str, args: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run a SELECT with bound `:name` parameters. Tables are written like `{fact_accident}`."""
+        """Run a SELECT with bound `:name` parameters.
+
+        Tables are written like `{fact_accident}`, so any other braces must be doubled.
+        """
         specs = (*schema.STAR, schema.WEATHER, schema.MARKETS)
         tables = {spec.name: self.read(spec) for spec in specs if f"{{{spec.name}}}" in statement}
         return self.spark.sql(statement, dict(args or {}), **tables)

@@ -43,11 +43,12 @@ def landed(spark: SparkSession, table: str, rows: Iterable[Mapping | Sequence] =
 
 
 def land_file(data_dir: Path, table: str, rows: Iterable[Mapping | Sequence]) -> None:
-    """Add one file to a landed table."""
+    """Add one file to a landed table. It is renamed into place, so no stream sees half of it."""
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(folder.iterdir())):03}.parquet"
-    pq.write_table(arrow_table(SCHEMAS[table], rows), folder / name)
+    pq.write_table(arrow_table(SCHEMAS[table], rows), data_dir / name)
+    (data_dir / name).rename(folder / name)
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:

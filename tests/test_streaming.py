@@ -1,6 +1,8 @@
 """Streams give the batch results whatever the order of files, across restarts and replays."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from queue import Queue
 
 from lanternway.plans import markets, weather
 from lanternway.plans.facts import LandedFacts
@@ -9,6 +11,7 @@ from lanternway.sources.places import market_places
 from lanternway.sources.weather import as_staged
 from lanternway.storage import schema
 from lanternway.streaming import loads
+from lanternway.streaming.runner import run_stream
 from lanternway.streaming.weekly import WeeklyCounts
 from tests.builders import (
     APRIL,
@@ -93,3 +96,22 @@ def test_weekly_stream(spark, tmp_path):
     )
     land_file(tmp_path, "accident_rows", [party(3)])
     assert run() == [(lat, monday, 2, 1, FEBRUARY) for lat in (24, 25)]
+
+
+def test_a_stream_with_an_interval_keeps_watching_until_stopped(spark, tmp_path):
+    land_file(tmp_path, "weather_hours", [reading(1, None)])
+    stream, batches = stream_landed(spark, str(tmp_path), "weather_hours"), Queue()
+
+    def note_batch(batch, _batch_id):
+        batches.put(tuples(batch, "reading_id"))
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(run_stream, stream, note_batch, f"{tmp_path}/progress", "1 second")
+        try:
+            assert batches.get(timeout=120) == [(1,)]
+            land_file(tmp_path, "weather_hours", [reading(2, None)])
+            assert batches.get(timeout=120) == [(2,)]
+            assert not running.done()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
