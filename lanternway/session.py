@@ -1,6 +1,5 @@
 """The Spark session, the shared scratch space and concurrent actions."""
 
-import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -9,8 +8,6 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from lanternway.errors import JobError
-
 T = TypeVar("T")
 
 SETTINGS = {
@@ -33,15 +30,15 @@ def build_session(app_name: str = "lanternway") -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session may do without the setting; it then gets a temporary folder.
+    Where that is unset, a folder in the session's SQL warehouse, which is shared too, stands in.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
-    root = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if not root:
-        if not context.master.startswith("local"):
-            raise JobError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="lanternway-")
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or in_use
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/lanternway-checkpoints"
+    )
     if not in_use:
         context.setCheckpointDir(root)
     return root.rstrip("/")
