@@ -63,6 +63,10 @@ def parse_json(text: str, schema: str) -> str:
     """Parse one JSON document with a declared schema, null unless it is valid from end to end.
 
     `from_json` alone ignores whatever follows the first value, and may keep part of a broken one.
+    So the text is first read as the value of an object's one key before a closing key. That key is
+    the text's own hash, which the text can't supply itself.
     """
-    is_one_value = f"json_array_length(concat('[', {text}, ']')) = 1"
+    closing = f"string(xxhash64({text}))"
+    wrapped = f"""concat('{{"text":', {text}, ',"', {closing}, '":0}}')"""
+    is_one_value = f"json_object_keys({wrapped}) = array('text', {closing})"
     return f"from_json(IF({is_one_value}, {text}, NULL), {literal(schema)}, {_STRICT_JSON})"
