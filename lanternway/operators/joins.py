@@ -43,20 +43,30 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return probed.where(f"(_bits & {bit}) <> 0").selectExpr(*rows.columns)
 
 
+class Lookup:
+    """A side that can be joined without overloading a task, whatever share of rows one key holds.
+
+    It is computed and measured once. If it is small enough it is broadcast and the rows joined to
+    it aren't shuffled at all; otherwise their hot keys are salted.
+    """
+
+    def __init__(self, table: DataFrame):
+        self._table = materialize(table)
+        limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        (size,) = summarize(self._table, "coalesce(sum(octet_length(to_json(struct(*)))), 0)")
+        self._is_small = size <= int(limit)
+
+    def join(self, rows: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+        if self._is_small:
+            return rows.join(F.broadcast(self._table), list(key), how)
+        return salted_join(rows, self._table, key, how)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join without overloading a task, whatever share of `rows` one key holds.
-
-    The lookup is computed and measured first. If it is small enough it is broadcast and `rows`
-    aren't shuffled at all; otherwise the hot keys are salted.
-    """
-    lookup = materialize(lookup)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    (size,) = summarize(lookup, "coalesce(sum(octet_length(to_json(struct(*)))), 0)")
-    if size <= limit:
-        return rows.join(F.broadcast(lookup), list(key), how)
-    return salted_join(rows, lookup, key, how)
+    """Join to a `Lookup` that is needed only once."""
+    return Lookup(lookup).join(rows, key, how)
 
 
 def salted_join(

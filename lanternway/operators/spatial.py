@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from lanternway.functions import geo
 from lanternway.functions.sql import array_of, derive, named, struct_of
 from lanternway.operators.fetch import collect_small
-from lanternway.operators.joins import lookup_join, splittable_join
-from lanternway.operators.reuse import materialize, shared
+from lanternway.operators.joins import Lookup
+from lanternway.operators.reuse import evaluate_once, materialize, shared
 
 EDGES = ("south_lat", "north_lat", "west_lon", "east_lon")
 POINT = ("latitude", "longitude")
@@ -26,27 +26,38 @@ _IS_INSIDE = "latitude BETWEEN south_lat AND north_lat AND longitude BETWEEN wes
 _HOLDS_POINTS = "south_lat <= north_lat AND west_lon <= east_lon"
 
 
+class BoxGrid:
+    """Boxes laid on grid cells, ready to be paired with any number of tables of points.
+
+    If the boxes are known to be about `box_size` degrees wide or less, one grid serves them all.
+    Otherwise every box goes on a grid to suit its size, and an oversized one costs no more cells
+    than any other.
+    """
+
+    def __init__(self, boxes: DataFrame, box_size: float | None = None):
+        boxes = boxes.where(_HOLDS_POINTS)
+        if box_size is None:
+            boxes, self._levels = _with_own_level(boxes)
+        else:
+            self._levels = [max(math.ceil(math.log(box_size / (2 * FINEST_CELL), 4)), 0)]
+            boxes = derive(boxes, _level=f"explode({array_of(self._levels)})")
+        self._cells = Lookup(_per_cell(boxes))
+
+    def pair(self, points: DataFrame) -> DataFrame:
+        """Every point with each box that holds it. A point is in one cell, so no pair repeats."""
+        located = derive(
+            derive(points, _level=f"explode({array_of(self._levels)})"),
+            _row=_cell("latitude"),
+            _column=_cell("longitude"),
+        )
+        return self._cells.join(located, _CELL).where(_IS_INSIDE).drop(*_CELL)
+
+
 def points_in_boxes(
     points: DataFrame, boxes: DataFrame, box_size: float | None = None
 ) -> DataFrame:
-    """Pair every point with each box that holds it.
-
-    A point is in one cell of a grid, so no pair repeats. If the boxes are known to be about
-    `box_size` degrees wide or less, one grid serves them all. Otherwise every box goes on a grid
-    to suit its size, and an oversized one costs no more cells than any other.
-    """
-    boxes = boxes.where(_HOLDS_POINTS)
-    if box_size is None:
-        boxes, levels = _with_own_level(boxes)
-    else:
-        levels = [max(math.ceil(math.log(box_size / (2 * FINEST_CELL), 4)), 0)]
-        boxes = derive(boxes, _level=f"explode({array_of(levels)})")
-    located = derive(
-        derive(points, _level=f"explode({array_of(levels)})"),
-        _row=_cell("latitude"),
-        _column=_cell("longitude"),
-    )
-    return lookup_join(located, _per_cell(boxes), _CELL).where(_IS_INSIDE).drop(*_CELL)
+    """Pair points with a `BoxGrid` that is needed only once."""
+    return BoxGrid(boxes, box_size).pair(points)
 
 
 def boxes_around(
@@ -65,30 +76,76 @@ def boxes_around(
 def overlap_links(boxes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Links `(a, b)` between box keys that connect exactly what chains of overlaps connect.
 
-    A pile of n boxes gives about n links, not n². Boxes that hold the same anchor point form a
-    pile and are linked to its lowest member; only a pile's outline is compared with other boxes.
+    Boxes of like size that hold the same anchor point form a pile, and are linked to its lowest
+    member. No box is compared with another: two piles whose bounds meet are decided as wholes, and
+    give one link at most. Unless boxes are very slender, a pile has few neighbours of its size.
     """
-    anchored = boxes.where(_HOLDS_POINTS).selectExpr(
-        f"struct({', '.join(key)}) AS a",
-        *EDGES,
-        f"concat_ws(':', {_anchor(*EDGES[:2])}, {_anchor(*EDGES[2:])}) AS _pile",
+    anchored = materialize(
+        boxes.where(_HOLDS_POINTS).selectExpr(
+            f"struct({', '.join(key)}) AS a",
+            *EDGES,
+            struct_of(lat=_anchor(*EDGES[:2]), lon=_anchor(*EDGES[2:])) + " AS _pile",
+        )
     )
-    anchored, levels = _with_own_level(anchored)
-    heads = anchored.groupBy("_pile").agg(*named(b="min(a)"))
-    within_piles = splittable_join(anchored, heads, ["_pile"]).select("a", "b")
+    outward = dict(zip(EDGES, ("min", "max", "min", "max"), strict=True))
+    inward = dict(zip(EDGES, ("max", "min", "max", "min"), strict=True))
+    piles, levels = _with_own_level(
+        anchored.groupBy("_pile").agg(
+            *named(head="min(a)", **{edge: f"{end}({edge})" for edge, end in outward.items()}),
+            *named(common=struct_of(**{edge: f"{end}({edge})" for edge, end in inward.items()})),
+        )
+    )
+    within_piles = anchored.join(piles.selectExpr("_pile", "head AS b"), "_pile").select("a", "b")
 
+    neighbours = shared(_neighbouring_piles(piles, levels))
+    surely_overlap = _overlap("one.common", "other.common")
+    settled = neighbours.where(surely_overlap).selectExpr("one.head AS a", "other.head AS b")
     # Outlines are first taken of slices of each pile, so that no task sorts a whole pile.
-    thinned = _outline(anchored, "_pile, pmod(hash(a), 1024)")
-    outline = shared(_outline(thinned, "_pile"))
-    residents = _per_cell(outline).selectExpr(*_CELL, "struct(*) AS other")
+    outlines = _outline(_outline(anchored, "_pile, pmod(hash(a), 1024)"), "_pile")
+    swept = _overlapping_piles(neighbours.where(f"NOT ({surely_overlap})"), outlines)
+    return within_piles.unionByName(settled).unionByName(swept)
+
+
+def _overlap(one: str, other: str) -> str:
+    sides = ((one, other), (other, one))
+    spans = (EDGES[:2], EDGES[2:])
+    return " AND ".join(f"{a}.{low} <= {b}.{high}" for a, b in sides for low, high in spans)
+
+
+def _neighbouring_piles(piles: DataFrame, levels: Sequence[int]) -> DataFrame:
+    """Each pair `(one, other)` of piles whose bounds meet, from the first cell where they do."""
+    residents = _per_cell(derive(piles, other="struct(*)")).select(*_CELL, "other")
     at_coarser_levels = f"explode(filter({array_of(levels)}, level -> level >= _level))"
-    visitors = _per_cell(derive(outline, _level=at_coarser_levels))
-    between_piles = visitors.join(residents, list(_CELL)).where(
-        "_pile <> other._pile"
-        " AND south_lat <= other.north_lat AND other.south_lat <= north_lat"
-        " AND west_lon <= other.east_lon AND other.west_lon <= east_lon"
+    visitors = _per_cell(derive(derive(piles, one="struct(*)"), _level=at_coarser_levels))
+    pairs = visitors.select(*_CELL, "one").join(residents, list(_CELL))
+    return pairs.where(
+        f"""(one._level < other._level OR one._pile < other._pile) AND {_overlap("one", "other")}
+        AND _row = {_cell("greatest(one.south_lat, other.south_lat)")}
+        AND _column = {_cell("greatest(one.west_lon, other.west_lon)")}"""
+    ).select("one", "other")
+
+
+def _overlapping_piles(neighbours: DataFrame, outlines: DataFrame) -> DataFrame:
+    """A link between the heads of those neighbouring piles in which some two boxes overlap.
+
+    Measured from one anchor towards the other, two boxes overlap if the first one's far corner
+    passes the second one's near corner on both axes. A sweep along x keeps the farthest y so far.
+    """
+    sides = neighbours.selectExpr(
+        "one.head AS a",
+        "other.head AS b",
+        "one._pile.lon <= other._pile.lon AS eastward",
+        "one._pile.lat <= other._pile.lat AS northward",
+        "stack(2, true, one._pile, false, other._pile) AS (is_first, _pile)",
+    )
+    corners = derive(
+        sides.join(outlines.drop("a"), "_pile"),
+        x="IF(is_first = eastward, east_lon, west_lon) * IF(eastward, 1, -1)",
+        y="IF(is_first = northward, north_lat, south_lat) * IF(northward, 1, -1)",
     )
-    return within_piles.unionByName(between_piles.selectExpr("a", "other.a AS b"))
+    farthest = "max(IF(is_first, y, NULL)) OVER (PARTITION BY a, b ORDER BY x DESC)"
+    swept = derive(corners, is_passed=f"NOT is_first AND {farthest} >= y")
+    return swept.groupBy("a", "b").agg(*named(meet="any(is_passed)")).where("meet").drop("meet")
 
 
 def proximity_links(points: DataFrame, metres: float, max_latitude: float) -> DataFrame:
@@ -96,14 +153,16 @@ def proximity_links(points: DataFrame, metres: float, max_latitude: float) -> Da
 
     Cells are so small that their points are all in reach of each other; each is linked to the
     cell's lowest. Across cells the closest pair always lies at the ends of a cell's lines of equal
-    latitude or longitude, so only those rim points are compared. Coordinates have six decimals,
-    which bounds the size of a cell and of its rim. No point may lie beyond `max_latitude`.
+    latitude or longitude, so two cells get one link as soon as two such rim points are in reach.
+    Coordinates have six decimals, which bounds the size of a cell and of its rim. No point may lie
+    beyond `max_latitude`.
     """
     reach = metres / geo.METRES_PER_DEGREE
     # A little over the square root of two keeps a cell's diagonal within reach.
     side = reach / 1.42
     rows_away = math.ceil(reach / side)
-    columns_away = math.ceil(reach / math.cos(math.radians(max_latitude + reach)) / side)
+    narrowing = math.cos(math.radians(max_latitude + reach))
+    columns_away = math.ceil(reach / narrowing / side)
 
     cells = points.selectExpr(
         "struct(latitude, longitude) AS a",
@@ -121,17 +180,33 @@ def proximity_links(points: DataFrame, metres: float, max_latitude: float) -> Da
             ),
         )
     )
-    rim = marked.where("_on_rim")
+    bounds = {f"{end}_{axis}": f"{end}(a.{axis})" for axis in POINT for end in ("min", "max")}
+    by_cell = marked.where("_on_rim").groupBy("_row", "_column")
+    rims = by_cell.agg(*named(cell=struct_of(head="min(b)", rim="collect_list(a)", **bounds)))
     cells_ahead = ", ".join(
         struct_of(_row=f"_row + {up}", _column=f"_column + {across}")
         for up in range(rows_away + 1)
         for across in range(-columns_away, columns_away + 1)
         if (up, across) > (0, 0)
     )
-    visitors = rim.selectExpr("a AS visitor", "b AS home", f"inline(array({cells_ahead}))")
-    distance = geo.haversine_m("a.latitude", "a.longitude", "visitor.latitude", "visitor.longitude")
-    between_cells = visitors.join(rim, ["_row", "_column"]).where(f"{distance} <= {metres}")
-    return marked.select("a", "b").unionByName(between_cells.selectExpr("home AS a", "b"))
+
+    def facing(cell: str, other: str) -> str:
+        """The rim points of one cell that are within reach of the other's bounds."""
+        up, across = (
+            f"double(greatest({other}.min_{axis} - p.{axis}, p.{axis} - {other}.max_{axis}, 0))"
+            for axis in POINT
+        )
+        return f"filter({cell}.rim, p -> hypot({up}, {across} * {narrowing}D) <= {1.001 * reach}D)"
+
+    visitors = rims.selectExpr("cell AS visitor", f"inline(array({cells_ahead}))")
+    pairs = evaluate_once(
+        visitors.join(rims, ["_row", "_column"]),
+        near=facing("visitor", "cell"),
+        far=facing("cell", "visitor"),
+    )
+    distance = geo.haversine_m("p.latitude", "p.longitude", "q.latitude", "q.longitude")
+    linked = pairs.where(f"exists(near, p -> exists(far, q -> {distance} <= {metres}))")
+    return marked.select("a", "b").union(linked.selectExpr("visitor.head", "cell.head"))
 
 
 def _cell(degrees: str) -> str:
