@@ -1,43 +1,41 @@
 """Accident files as downloaded: CSV files, and ZIP archives that hold some among other files.
 
-Spark reads neither ZIP archives nor CSV text held in a column, so each download is unpacked within
-a task and handed back in bounded Arrow batches.
+Spark reads neither ZIP archives nor CSV text held in a column, so downloads are spread over the
+tasks and opened there. Members are streamed, once to check them and once to hand them on in blocks.
 """
 
-import csv
+import codecs
+import hashlib
 import io
-import itertools
 import lzma
 import zipfile
 import zlib
-from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
-from operator import itemgetter
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import chain
+from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lanternway.functions import text
-from lanternway.functions.sql import derive, literal
+from lanternway.functions.sql import literal
 from lanternway.operators.fetch import collect_small
+from lanternway.operators.parallelism import full_width
 from lanternway.operators.ranking import number_rows
+from lanternway.sources.csv_blocks import BLOCK_BYTES, columns_of, fields_of, record_blocks
 from lanternway.sources.landing import ACCIDENT_FIELDS, ACCIDENT_TEXT_SCHEMA
 
 # Marks in the names of the files of fatal and of injury accidents.
 SEVERITY_MARKS = ("A1", "A2")
 FOOTER_RECORDS = 2
-RECORDS_PER_BATCH = 8192
+HEADER_BLOCK_BYTES = 8192
 
-MEMBER_SCHEMA = (
-    "download_id BIGINT, member_no INT, member_name STRING, content BINARY, problem STRING"
-)
-RECORD_SCHEMA = (
-    "download_id BIGINT, member_no INT, source_file STRING, problem STRING, record_no BIGINT, "
-    + ACCIDENT_TEXT_SCHEMA
-)
-_MEMBER_TYPES = [pa.int64(), pa.int32(), pa.string(), pa.binary(), pa.string()]
-_RECORD_TYPES = [pa.int64(), pa.int32(), pa.string(), pa.string(), pa.int64()]
-_RECORD_TYPES += [pa.string()] * len(ACCIDENT_FIELDS)
+_FILE_SCHEMA = "download_id BIGINT, member_no INT, source_file STRING, problem STRING"
+_FILE_TYPES = (pa.int64(), pa.int32(), pa.string(), pa.string())
+_PART_SCHEMA = "size_bytes BIGINT, content_sha256 STRING, part_no BIGINT, content BINARY"
 
 _UTF8_NAME_FLAG = 0x800
 _ARCHIVE_ERRORS = (
@@ -50,7 +48,21 @@ _ARCHIVE_ERRORS = (
     ValueError,
 )
 
-Member = tuple[int, str, bytes | None, str | None]
+
+@dataclass(frozen=True)
+class _File:
+    """An accident file, or with a `problem` a download that yields none."""
+
+    download_id: int
+    member_no: int
+    name: str
+    problem: str | None = None
+    open: Callable[[], BinaryIO] = io.BytesIO
+
+    def batch(self, columns: Sequence[pa.Array], problem: str | None = None) -> pa.RecordBatch:
+        values = self.download_id, self.member_no, self.name, problem or self.problem
+        own = (pa.repeat(pa.scalar(*typed), len(columns[0])) for typed in zip(values, _FILE_TYPES))
+        return pa.record_batch({f"_{no}": column for no, column in enumerate([*own, *columns])})
 
 
 def downloads_in(spark: SparkSession, location: str) -> DataFrame:
@@ -68,39 +80,26 @@ def downloads_in(spark: SparkSession, location: str) -> DataFrame:
 
 
 def unpack_archives(downloads: DataFrame) -> DataFrame:
-    """One row per accident file in a ZIP download, with its content, size and SHA-256.
+    """The accident files in ZIP downloads with size and SHA-256, a row per part of their `content`.
 
-    An archive that can't be read in full gives a single row that names the `problem` instead.
+    Parts are numbered from 0 and have a bounded size. An archive that can't be read in full gives
+    a single row that names the `problem` instead.
     """
+    parts = _map_files(downloads.where("lower(file_type) = 'zip'"), _parts, _PART_SCHEMA)
+    return parts.withColumnRenamed("source_file", "member_name")
 
-    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for download in _each_row(batches):
-            for member in _accident_files(download):
-                yield _to_batch([(download["download_id"], *member)], _MEMBER_TYPES)
 
-    archives = _payloads(downloads).where("file_type = 'zip'")
-    members = archives.mapInArrow(unpack, MEMBER_SCHEMA)
-    return derive(
-        members, size_bytes="CAST(length(content) AS BIGINT)", content_sha256="sha2(content, 256)"
-    )
-
-
-def parse_downloads(downloads: DataFrame, csv_headers: DataFrame) -> DataFrame:
+def parse_downloads(
+    downloads: DataFrame, csv_headers: DataFrame, headers_only: bool = False
+) -> DataFrame:
     """Parse every accident file, matching fields by header text because their positions drift.
 
     Each file gives a row with `record_no` 0, which holds its header or its `problem`, and then one
     row per data record. `data_records` and `file_report` take the two kinds apart.
     """
     lookup = collect_small(csv_headers.select("header_text", "field_name"), "CSV headers")
-    field_of = dict(lookup)
-
-    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(2**31 - 1)
-        rows = (row for download in _each_row(batches) for row in _parsed(download, field_of))
-        while chunk := list(itertools.islice(rows, RECORDS_PER_BATCH)):
-            yield _to_batch(chunk, _RECORD_TYPES)
-
-    return _payloads(downloads).mapInArrow(parse, RECORD_SCHEMA)
+    parse = partial(_parsed, field_of=dict(lookup), headers_only=headers_only)
+    return _map_files(downloads, parse, f"record_no BIGINT, {ACCIDENT_TEXT_SCHEMA}")
 
 
 def data_records(parsed: DataFrame) -> DataFrame:
@@ -122,41 +121,49 @@ def file_report(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _payloads(downloads: DataFrame) -> DataFrame:
-    """Downloads spread evenly by size, since parsing a payload costs far more than moving it."""
-    return downloads.hint("rebalance").selectExpr(
-        "download_id", "file_name", "lower(file_type) AS file_type", "payload"
-    )
-
+def _map_files(
+    downloads: DataFrame, read: Callable[[_File], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Read every accident file. Opening a payload costs far more than moving it to an idle core."""
 
-def _each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
+    def read_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for download in zip(*batch.columns):
+                for file in _accident_files(*(value.as_py() for value in download)):
+                    yield from read(file)
 
+    payloads = downloads.selectExpr("download_id", "file_name", "lower(file_type)", "payload")
+    return full_width(payloads, "download_id").mapInArrow(read_all, f"{_FILE_SCHEMA}, {schema}")
 
-def _to_batch(rows: Sequence[tuple], types: Sequence[pa.DataType]) -> pa.RecordBatch:
-    arrays = [pa.array(values, kind) for values, kind in zip(zip(*rows), types, strict=True)]
-    return pa.RecordBatch.from_arrays(arrays, names=[f"_{no}" for no in range(len(types))])
 
-
-def _accident_files(download: dict) -> list[Member]:
-    """Number, name, content and problem of each accident file that a download is or holds."""
-    name, payload = download["file_name"], download["payload"]
-    if download["file_type"] == "csv":
-        return [(0, name, payload, None)]
-    if download["file_type"] != "zip":
-        return [(0, name, None, "unsupported_file_type")]
+def _accident_files(download_id: int, name: str, file_type: str, payload: bytes) -> list[_File]:
+    if file_type == "csv":
+        return [_File(download_id, 0, name, open=partial(io.BytesIO, payload))]
+    if file_type != "zip":
+        return [_File(download_id, 0, name, "unsupported_file_type")]
     try:
-        return list(_archive_members(payload))
+        archive = zipfile.ZipFile(io.BytesIO(payload))
+        for entry in archive.infolist():
+            # Reading a member to its end verifies its checksum.
+            sum(map(len, _blocks(archive.open(entry))))
     except _ARCHIVE_ERRORS:
-        return [(0, name, None, "unreadable_archive")]
+        return [_File(download_id, 0, name, "unreadable_archive")]
+    members = (
+        _File(download_id, member_no, _member_name(entry), open=partial(archive.open, entry))
+        for member_no, entry in enumerate(archive.infolist(), start=1)
+    )
+    return [
+        member
+        for member in members
+        if member.name.endswith(".csv") and any(mark in member.name for mark in SEVERITY_MARKS)
+    ]
 
 
-def _archive_members(payload: bytes) -> Iterator[Member]:
-    with zipfile.ZipFile(io.BytesIO(payload)) as archive:
-        for member_no, entry in enumerate(archive.infolist(), start=1):
-            name, content = _member_name(entry), archive.read(entry)
-            if name.endswith(".csv") and any(mark in name for mark in SEVERITY_MARKS):
-                yield member_no, name, content, None
+def _blocks(stream: BinaryIO) -> Iterator[bytes]:
+    """A stream's content in blocks, of which even an empty stream has one."""
+    with stream:
+        yield stream.read(BLOCK_BYTES)
+        yield from iter(partial(stream.read, BLOCK_BYTES), b"")
 
 
 def _member_name(entry: zipfile.ZipInfo) -> str:
@@ -170,37 +177,45 @@ def _member_name(entry: zipfile.ZipInfo) -> str:
     return entry.orig_filename
 
 
-def _parsed(download: dict, field_of: dict[str, str]) -> Iterator[tuple]:
-    for member_no, name, content, problem in _accident_files(download):
-        problem = problem or _encoding_problem(content)
-        no_header = [None] * len(ACCIDENT_FIELDS)
-        records = [no_header] if problem else _aligned_records(content, field_of)
-        for record_no, values in enumerate(records):
-            yield download["download_id"], member_no, name, problem, record_no, *values
-
-
-def _encoding_problem(content: bytes) -> str | None:
+def _parts(file: _File) -> Iterator[pa.RecordBatch]:
+    digest, size = hashlib.sha256(), 0
+    for block in _blocks(file.open()):
+        digest.update(block)
+        size += len(block)
+    for part in enumerate(_blocks(file.open())):
+        yield file.batch([pa.array([value]) for value in (size, digest.hexdigest(), *part)])
+
+
+def _parsed(file: _File, field_of: dict[str, str], headers_only: bool) -> Iterator[pa.RecordBatch]:
+    if problem := file.problem or _encoding_problem(file):
+        yield file.batch(_aligned([], [], range(1)), problem)
+        return
+    with file.open() as stream:
+        first = next(chain.from_iterable(record_blocks(stream, size=HEADER_BLOCK_BYTES)), b"")
+    titles = fields_of(first)
+    fields = [field_of.get(title) for title in titles]
+    yield file.batch(_aligned([pa.array([title]) for title in titles], fields, range(1)))
+    if headers_only:
+        return
+    with file.open() as stream:
+        done = 0
+        for records in record_blocks(stream, FOOTER_RECORDS):
+            numbers = range(done, done + len(records))
+            block = file.batch(_aligned(columns_of(records, len(fields)), fields, numbers))
+            yield block if done else block.slice(1)
+            done = numbers.stop
+
+
+def _encoding_problem(file: _File) -> str | None:
     try:
-        content.decode("utf-8")
+        sum(map(len, codecs.iterdecode(_blocks(file.open()), "utf-8")))
     except UnicodeDecodeError:
         return "not_utf8"
     return None
 
 
-def _aligned_records(content: bytes, field_of: dict[str, str]) -> Iterator[tuple]:
-    """The header and the data records in the order of the known fields, without the footer."""
-    lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-    records = filter(None, csv.reader(lines))
-    header = next(records, [])
-    fields = [field_of.get(title) for title in header]
-    pick = itemgetter(*(fields.index(name) if name in fields else -1 for name in ACCIDENT_FIELDS))
-
-    def align(record: list[str]) -> tuple[str | None, ...]:
-        """A short record is filled up with nulls, and absent fields read the null at its end."""
-        return pick(record + [None] * max(len(header) - len(record), 1))
-
-    yield align(header)
-    held_back = deque(itertools.islice(records, FOOTER_RECORDS))
-    for record in records:
-        held_back.append(record)
-        yield align(held_back.popleft())
+def _aligned(columns: list[pa.Array], fields: list[str | None], numbers: range) -> list[pa.Array]:
+    """The record numbers, and the columns in the order of the known fields, null if absent."""
+    absent = pa.nulls(len(numbers), pa.string())
+    known = (columns[fields.index(name)] if name in fields else absent for name in ACCIDENT_FIELDS)
+    return [pa.array(np.arange(numbers.start, numbers.stop)), *known]

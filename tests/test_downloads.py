@@ -1,14 +1,20 @@
 """Reading downloads. The files are made up, and some are corrupted on purpose."""
 
+import csv
 import hashlib
+import io
 import os
+import random
+import tracemalloc
+import zipfile
 
 import pytest
 
 from lanternway.errors import EmptyInputError
 from lanternway.jobs import extracts
 from lanternway.queries import accidents
-from lanternway.sources.downloads import downloads_in
+from lanternway.sources.csv_blocks import BLOCK_BYTES, columns_of, record_blocks
+from lanternway.sources.downloads import downloads_in, parse_downloads, unpack_archives
 from lanternway.sources.landing import ACCIDENT_FIELDS
 from lanternway.storage.table import Table
 from tests.builders import HEADERS, csv_file, download, landed, tuples, zip_file
@@ -91,6 +97,49 @@ def test_a_folder_of_files_reads_as_downloads_in_written_order(spark, tmp_path):
     ]
 
 
+def test_blocks_of_any_size_read_like_the_standard_library():
+    chance = random.Random(1)
+    for _ in range(1500):
+        text = "".join(chance.choices(['"', '""', ",", ",", "\n", "\r\n", "a", "事", " "], k=30))
+        rows = list(filter(None, csv.reader(io.StringIO(text, newline=""))))[:-2]
+        blocks = record_blocks(io.BytesIO(text.encode()), footers=2, size=chance.randint(1, 40))
+        read = [
+            list(row)
+            for records in blocks
+            for row in zip(*(column.to_pylist() for column in columns_of(records, 2)))
+        ]
+        assert read == [[*row, ""][:2] for row in rows], text
+
+
+def test_memory_does_not_follow_the_inflated_size():
+    packed, megabyte = io.BytesIO(), (b"x" * 1023 + b"\n") * 1024
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("A1.csv", megabyte * 100)
+    tracemalloc.start()
+    records = sum(map(len, record_blocks(zipfile.ZipFile(packed).open("A1.csv"))))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert records == 102_400 and peak < 10 * BLOCK_BYTES
+
+
+def test_a_member_of_several_blocks_comes_through_whole(spark):
+    content = csv_file([{"age": no, "gender": "事" * 999} for no in range(3000)], ["age", "gender"])
+    rows = landed(spark, "accident_downloads", [download(1, "zip", zip_file({b"A1.csv": content}))])
+    parts = tuples(unpack_archives(rows), "part_no", "content")
+    assert len(parts) == 3 and b"".join(part for _, part in parts) == content
+    headers = landed(spark, "csv_headers", HEADERS)
+    records = parse_downloads(rows, headers).where("record_no > 0")
+    assert tuples(records, "record_no", "int(age)") == [(no + 1, no) for no in range(3000)]
+    assert parse_downloads(rows, headers, headers_only=True).count() == 1
+
+
+def test_small_downloads_are_spread_over_tasks(spark):
+    files = [download(no, "csv", csv_file([])) for no in range(40)]
+    rows = landed(spark, "accident_downloads", files).coalesce(1)
+    parsed = parse_downloads(rows, landed(spark, "csv_headers", HEADERS))
+    assert len(set(tuples(parsed, "spark_partition_id()"))) > 4
+
+
 def test_no_downloads_is_a_failure(spark, tmp_path):
     with pytest.raises(EmptyInputError):
         read_files(spark, tmp_path)
