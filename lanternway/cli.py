@@ -5,18 +5,22 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanternway.errors import JobError
 from lanternway.functions import clock
-from lanternway.jobs import accidents, checks, extracts, markets, marts, reconciliation
+from lanternway.jobs import accidents, checks, extracts, markets, marts, pages, reconciliation
+from lanternway.jobs.publication import run_cycle
 from lanternway.jobs.weather import load_weather
 from lanternway.models import fatality
 from lanternway.operators.reuse import materialize
 from lanternway.plans import weather
 from lanternway.plans.markets import market_sites
+from lanternway.plans.slices import Slice
 from lanternway.queries import inputs
 from lanternway.queries.catalogue import all_queries
 from lanternway.session import build_session
@@ -37,9 +41,11 @@ ROWS_SHOWN = 100
 OPTIONS = {
     "--data": dict(required=True, help="folder with the landed <table>.parquet inputs"),
     "--warehouse": dict(required=True, help="location of the star schema"),
-    "--by-month": dict(action="store_true", help="partition new fact tables by month, not by year"),
+    "--by-year": dict(action="store_true", help="partition new fact tables by year, not by month"),
     "--stage": dict(required=True, help="location of the weather stage"),
     "--output": dict(required=True, help="location to publish to"),
+    "--marts": dict(required=True, help="location of the marts"),
+    "--risk": dict(required=True, help="location of the precomputed dashboard data"),
     "--model": dict(required=True, help="location of the fatality model"),
     "--start": dict(type=date.fromisoformat, default=clock.FIRST_DAY, help="first day"),
     "--end": dict(type=date.fromisoformat, default=clock.LAST_DAY, help="last day"),
@@ -53,15 +59,30 @@ OPTIONS = {
     "--last-training-year": dict(type=int, required=True),
     "--param": dict(nargs=2, action="append", default=[], metavar=("NAME", "VALUE")),
     "--save": dict(help="location to publish the result to"),
+    "--radius": dict(type=float, default=500, help="metres around each market, from 500 to 3000"),
+    "--year": dict(type=int, dest="accident_year"),
+    "--quarter": dict(type=int, dest="accident_quarter"),
+    "--month": dict(type=int, dest="accident_month"),
+    "--weekday": dict(type=int, dest="weekday_no", help="Monday is 1"),
+    "--slot": dict(choices=("Day", "Night"), dest="time_slot"),
+    "--region": dict(),
+    "--city": dict(),
+    "--first-day": dict(type=date.fromisoformat),
+    "--last-day": dict(type=date.fromisoformat),
     "name": dict(choices=all_queries(), metavar="name", help="see the `list` command"),
-    "statement": dict(help="e.g. 'SELECT * FROM {fact_accident} WHERE day_id = :day'"),
+    "statement": dict(help="e.g. 'SELECT * FROM fact_accident WHERE day_id = :day'"),
 }
-_LOAD = ("--data", "--warehouse", "--by-month")
+_LOAD = ("--data", "--warehouse", "--by-year")
+_TIMES = ("--year", "--quarter", "--month", "--weekday", "--slot")
+_AREA = ("--region", "--city")
+_SCOPE = ("[--warehouse]", "--radius", *_TIMES, *_AREA, "--first-day", "--last-day")
 
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
 def command(name: str, *options: str) -> Callable[[Command], Command]:
+    """Register a command. An option in brackets is optional here, though required elsewhere."""
+
     def register(function: Command) -> Command:
         COMMANDS[name] = function, options
         return function
@@ -78,6 +99,15 @@ def _calendar(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@command("extend-calendar", *_LOAD, "--start", "--end", "--language")
+def _extend_calendar(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add days to the calendar, and load the quarantined accidents that happened on them."""
+    warehouse = _warehouse(spark, args)
+    activities = read_landed(spark, args.data, "national_activities")
+    accidents.extend_calendar(warehouse, activities, args.start, args.end, args.language)
+    return reconciliation.calendar_totals(warehouse).orderBy(*reconciliation.MONTH)
+
+
 @command("backfill", *_LOAD, "--files-per-batch", "--language")
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load all landed accident rows in restartable batches."""
@@ -92,11 +122,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge the newest accident downloads into the warehouse."""
     warehouse = _warehouse(spark, args)
-    if args.files:
-        landed = downloads_in(spark, args.files)
-    else:
-        landed = read_landed(spark, args.data, "accident_downloads")
-    delivery = accidents.refresh(warehouse, landed, read_landed(spark, args.data, "csv_headers"))
+    delivery = accidents.refresh(warehouse, *_downloads(spark, args))
     return reconciliation.delivery_outcome(warehouse, delivery).groupBy("load_action").count()
 
 
@@ -137,6 +163,28 @@ def _precompute(spark: SparkSession, args: Namespace) -> None:
     markets.precompute_risk(_warehouse(spark, args), args.output)
 
 
+@command("cycle", *_LOAD, "--files", "--marts", "--risk", "--save")
+def _cycle(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Refresh the warehouse, republish marts and dashboard data, and show what moved."""
+    changes = run_cycle(_warehouse(spark, args), *_downloads(spark, args), args.marts, args.risk)
+    return changes.orderBy(F.expr("new_accidents + corrected_accidents").desc())
+
+
+@command("market-page", "--warehouse", "--output", "--radius", *_TIMES)
+def _market_page(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish every market's summary, hours, causes and map points for a radius and a time."""
+    page = pages.market_page(_warehouse(spark, args), args.radius, _selection(args))
+    return _publish_page(page, args.output)["summary"]
+
+
+@command("area-page", "--data", "--warehouse", "--risk", "--output", *_TIMES, *_AREA)
+def _area_page(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the ranking, the risk quadrants and the yearly trend of an area and a time."""
+    published, regions = markets.RiskTables(spark, args.risk), inputs.regions(spark, args.data)
+    page = pages.AreaPages(_warehouse(spark, args), published, regions).page(_selection(args))
+    return _publish_page(page, args.output)["ranking"]
+
+
 @command("stream-accidents", *_LOAD, "--files-per-batch", "--every")
 def _stream_accidents(spark: SparkSession, args: Namespace) -> None:
     """Keep the star schema current as files of accident rows arrive."""
@@ -176,25 +224,49 @@ def _score(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @command("verify", "--warehouse")
 def _verify(spark: SparkSession, args: Namespace) -> None:
-    """Check the required columns, unique keys and foreign keys of the star schema."""
+    """Check the required columns, unique keys and foreign keys of all dimensions and facts."""
     for table in checks.verify_warehouse(_warehouse(spark, args)):
         log.info("%s is consistent, with %d rows", table.table_name, table.stored_rows)
 
 
-@command("sql", "statement", "--warehouse", "--param", "--save")
+@command("sql", "statement", "--warehouse", "[--marts]", "--param", "--save")
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a SELECT with bound parameters on the warehouse."""
-    return _warehouse(spark, args).sql(args.statement, dict(args.param))
+    """Run a query with bound parameters on the warehouse and the marts."""
+    more = marts.mart_tables(spark, args.marts) if args.marts else None
+    return _warehouse(spark, args).sql(args.statement, dict(args.param), more)
 
 
-@command("query", "name", "--data", "--save")
+@command("query", "name", "--data", "--save", *_SCOPE)
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a ready-made query on the landed tables."""
-    return all_queries()[args.name](spark, args.data)
+    """Run a ready-made query. An analysis can be narrowed, and can read from a warehouse."""
+    query = all_queries()[args.name]
+    warehouse = _warehouse(spark, args) if args.warehouse else None
+    scope = inputs.Scope(warehouse, _selection(args), args.radius)
+    if scope == inputs.ALL:
+        return query(spark, args.data)
+    if "scope" not in inspect.signature(query).parameters:
+        raise JobError(f"{args.name} always covers the whole of the landed tables")
+    return query(spark, args.data, scope=scope)
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, getattr(args, "by_month", False))
+    return Warehouse(spark, args.warehouse, by_month=not getattr(args, "by_year", False))
+
+
+def _downloads(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    """The downloads to load, and the known CSV headers."""
+    headers = read_landed(spark, args.data, "csv_headers")
+    if args.files:
+        return downloads_in(spark, args.files), headers
+    return read_landed(spark, args.data, "accident_downloads"), headers
+
+
+def _selection(args: Namespace) -> Slice:
+    return Slice(**{field.name: getattr(args, field.name, None) for field in fields(Slice)})
+
+
+def _publish_page(page: pages.MarketPage | pages.AreaPage, output: str) -> dict[str, DataFrame]:
+    return {name: extracts.publish(rows, f"{output}/{name}") for name, rows in vars(page).items()}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -205,7 +277,9 @@ def build_parser() -> argparse.ArgumentParser:
         purpose = inspect.getdoc(function)
         subparser = commands.add_parser(name, help=purpose, description=purpose)
         for option in options:
-            subparser.add_argument(option, **OPTIONS[option])
+            flag = option.strip("[]")
+            relaxed = {} if flag == option else {"required": False}
+            subparser.add_argument(flag, **OPTIONS[flag] | relaxed)
     return parser
 
 
@@ -223,7 +297,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(f"lanternway {args.command}")
     try:
         result = run(spark, args)
-    except JobError as error:
+    except (JobError, ValueError) as error:
         log.error("%s failed: %s", args.command, error)
         return 1
     if getattr(args, "save", None):

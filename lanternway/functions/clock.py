@@ -1,10 +1,12 @@
 """Wall-clock time. Timestamps have no zone, and nothing here depends on the session's."""
 
-from datetime import date
+from collections.abc import Iterable
+from dataclasses import dataclass
+from datetime import date, timedelta
 
 from lanternway.functions.sql import array_of
 
-# The years that the warehouse calendar covers. Accidents outside them are rejected.
+# The years that a calendar covers until it is extended.
 CALENDAR_YEARS = range(2021, 2027)
 FIRST_DAY = date(CALENDAR_YEARS[0], 1, 1)
 LAST_DAY = date(CALENDAR_YEARS[-1], 12, 31)
@@ -19,6 +21,28 @@ SECONDS_PER_DAY = 86_400
 SECONDS_PER_WEEK = 7 * SECONDS_PER_DAY
 
 
+@dataclass(frozen=True)
+class Calendar:
+    """The dates on which accidents are accepted, as spans that include both ends."""
+
+    spans: tuple[tuple[date, date], ...] = ((FIRST_DAY, LAST_DAY),)
+
+    @classmethod
+    def of_days(cls, days: Iterable[date]) -> "Calendar":
+        """The calendar of just these days; the usual one if there are none."""
+        days, step = set(days), timedelta(days=1)
+        starts = sorted(day for day in days if day == date.min or day - step not in days)
+        ends = sorted(day for day in days if day == date.max or day + step not in days)
+        return cls(tuple(zip(starts, ends, strict=True))) if days else cls()
+
+    def covers(self, moment: str) -> str:
+        tests = (
+            f"{moment} BETWEEN TIMESTAMP_NTZ'{start}' AND TIMESTAMP_NTZ'{end} 23:59:59'"
+            for start, end in self.spans
+        )
+        return f"({' OR '.join(tests)})"
+
+
 def as_date(value: date | str | None, name: str) -> date:
     """Check a date argument, given as a date or as yyyy-MM-dd text."""
     try:

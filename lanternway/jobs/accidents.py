@@ -1,24 +1,28 @@
 """Loading the calendar, the dimensions and the accident, environment and party facts."""
 
 import logging
+import uuid
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lanternway.functions import clock, text
-from lanternway.functions.sql import derive, named, one_of
+from lanternway.functions.sql import derive, literal, named
 from lanternway.jobs.checks import require_rows, verify_warehouse
 from lanternway.operators.fetch import collect_small, summarize
+from lanternway.operators.joins import lookup_join
 from lanternway.operators.reuse import materialize
 from lanternway.plans import columns
 from lanternway.plans.calendar import calendar_days
-from lanternway.plans.facts import LandedFacts
+from lanternway.plans.facts import LandedFacts, ValidFacts
 from lanternway.session import concurrently
 from lanternway.sources import downloads
-from lanternway.sources.accident_rows import rejected_rows
+from lanternway.sources.accident_rows import IS_VALID, OUTSIDE_CALENDAR, check_rows, invalid_rows
+from lanternway.sources.landing import ACCIDENT_FIELDS
 from lanternway.storage import schema
 from lanternway.storage.schema import TableSpec
 from lanternway.storage.table import Draft, publish_in_order
@@ -29,6 +33,8 @@ log = logging.getLogger(__name__)
 FILES_PER_BATCH = 5000
 DIMENSIONS = (schema.ACCIDENT_TYPES, schema.ROAD_DESIGNS, schema.LANE_DESIGNS)
 
+_DATED_BY_DELIVERY = (schema.ACCIDENTS, schema.REJECTED_ROWS, schema.DOWNLOADS)
+_DOWNLOAD_ORDER = ("row_id", "member_no", "record_no")
 _ACCIDENT_RECORD = (
     "accident_id",
     *schema.ACCIDENTS.period,
@@ -55,14 +61,14 @@ def load_calendar(
 
 def load_dimension(warehouse: Warehouse, dimension: TableSpec, landed: DataFrame) -> None:
     """Add the combinations found in valid rows to one dimension. Existing ids never change."""
-    members = _with_ids(LandedFacts(landed).combinations(*dimension.key), dimension)
-    warehouse.upsert(dimension, members)
+    facts = LandedFacts(landed, calendar=warehouse.calendar())
+    warehouse.upsert(dimension, _with_ids(facts.combinations(*dimension.key), dimension))
 
 
 def load_accidents(warehouse: Warehouse, landed: DataFrame) -> None:
     """Load just the accident facts and their types, which is all that the weather jobs need."""
     types = schema.ACCIDENT_TYPES
-    records = _accident_records(LandedFacts(landed))
+    records = _accident_records(LandedFacts(landed, calendar=warehouse.calendar()))
     drafts = warehouse.draft_upserts(
         (types, _members(types, records)), (schema.ACCIDENTS, _with_ids(records, types))
     )
@@ -77,11 +83,17 @@ def load_rows(
     Stored records remember which rows they came from, so batches may come in any order and again.
     All tables are written at once but published in order, so no reader meets a dangling key.
     """
-    facts = LandedFacts(landed, landing_order)
+    checked = materialize(check_rows(landed, warehouse.calendar()))
+    _load_checked(warehouse, checked, landing_order)
+
+
+def _load_checked(warehouse: Warehouse, checked: DataFrame, landing_order: Sequence[str]) -> None:
+    facts = ValidFacts(checked.where(IS_VALID), landing_order)
 
     def quarantine() -> list[Draft]:
+        invalid = invalid_rows(checked, landing_order)
         rejected = derive(
-            rejected_rows(landed, landing_order),
+            invalid.select(*schema.REJECTED_ROWS.key, "reason", *ACCIDENT_FIELDS).distinct(),
             delivery_year="year(delivered_at)",
             delivery_month="month(delivered_at)",
         )
@@ -114,10 +126,11 @@ def backfill(
     files_per_batch: int = FILES_PER_BATCH,
     language: str = "zh_tw",
 ) -> int:
-    """Load years of landed rows a batch of files at a time; return the number of batches loaded.
+    """Load years of landed rows a batch of files at a time; return the number of batches taken.
 
-    A file is noted as loaded once its batch is published, so a new run goes on where the last one
-    stopped. A file whose rows have changed since is loaded again.
+    Each batch is validated once and staged, and then all are merged together, so the tables are
+    written once however many batches there are. A new run goes on where the last one stopped. A
+    file whose rows have changed since is taken again.
     """
     if files_per_batch < 1:
         raise ValueError("files_per_batch must be at least 1")
@@ -128,55 +141,137 @@ def backfill(
         partial(materialize, landed.groupBy("source_file").agg(*named(fingerprint=fingerprint))),
         partial(load_calendar, warehouse, activities, language=language),
     )
-    batches = 0
-    while batch := _next_batch(warehouse, files, files_per_batch):
-        in_batch = one_of("source_file", batch)
-        load_rows(warehouse, landed.where(in_batch))
-        warehouse.upsert(schema.LOADED_FILES, files.where(in_batch))
+    calendar, batches = warehouse.calendar(), 0
+    while _stage_next_batch(warehouse, landed, files, files_per_batch, calendar):
         batches += 1
-        log.info("loaded %d files, up to %s", len(batch), batch[-1])
+    _merge_staged_batches(warehouse)
     verify_warehouse(warehouse)
     return batches
 
 
+def _stage_next_batch(
+    warehouse: Warehouse, landed: DataFrame, files: DataFrame, size: int, calendar: clock.Calendar
+) -> bool:
+    pending = files.join(warehouse.read(schema.LOADED_FILES), files.columns, "left_anti")
+    batch = materialize(pending.orderBy("source_file").limit(size))
+    count, first, last = summarize(batch, "count(*)", "min(source_file)", "max(source_file)")
+    if not count:
+        return False
+    # The range reaches the scan; the join with at most `size` names makes the choice exact.
+    in_range = landed.where(F.col("source_file").between(first, last))
+    rows = in_range.join(F.broadcast(batch), "source_file", "left_semi")
+    name = f"batches/{uuid.uuid4().hex}"
+    check_rows(rows, calendar).write.parquet(f"{warehouse.progress.location}/{name}")
+    warehouse.progress.write_note(f"{name}.staged", {"files": count, "last_file": last})
+    warehouse.upsert(schema.LOADED_FILES, batch)
+    log.info("staged %d files, up to %s", count, last)
+    return True
+
+
+def _merge_staged_batches(warehouse: Warehouse) -> None:
+    progress = warehouse.progress
+    staged = (note.removesuffix(".staged") for note in progress.find("batches/*.staged"))
+    if pending := [name for name in staged if not progress.has(f"{name}.merged")]:
+        checked = warehouse.spark.read.parquet(*(f"{progress.location}/{name}" for name in pending))
+        # The calendar may have grown since an earlier run staged its batches.
+        checked = derive(checked, in_calendar=warehouse.calendar().covers("accident_at"))
+        _load_checked(warehouse, checked, ("row_id",))
+    for name in pending:
+        progress.write_note(f"{name}.merged", True)
+
+
+def extend_calendar(
+    warehouse: Warehouse,
+    activities: DataFrame,
+    start: date | str,
+    end: date | str,
+    language: str = "zh_tw",
+) -> None:
+    """Add the missing days of a range, and load the rows that were rejected for lying outside.
+
+    Those rows are loaded first, then noted as released, and only then taken out of the quarantine,
+    so a stopped run can be repeated.
+    """
+    days = calendar_days(activities, start, end, language)
+    missing = materialize(days.join(warehouse.read(schema.DAYS), "accident_date", "left_anti"))
+    if not missing.isEmpty():
+        warehouse.upsert(schema.DAYS, missing)
+
+    quarantine = warehouse.table(schema.REJECTED_ROWS)
+    waiting = quarantine.read().where(f"reason = {literal(OUTSIDE_CALENDAR)}")
+    order = {
+        name: f"coalesce(try_cast(split_part(position, ':', {no}) AS BIGINT), 0)"
+        for no, name in enumerate(_DOWNLOAD_ORDER, start=1)
+    }
+    freed = materialize(check_rows(derive(waiting, **order), warehouse.calendar()).where(IS_VALID))
+    if freed.isEmpty():
+        return
+
+    def without(stored: DataFrame, gone: DataFrame) -> DataFrame:
+        return stored.join(gone, schema.REJECTED_ROWS.key, "left_anti")
+
+    _load_checked(warehouse, freed, _DOWNLOAD_ORDER)
+    verify_warehouse(warehouse, _years_of(freed))
+    warehouse.upsert(schema.RELEASED_ROWS, freed)
+    quarantine.draft_change(freed, without).publish()
+
+
 def refresh(warehouse: Warehouse, landed: DataFrame, csv_headers: DataFrame) -> datetime:
-    """Merge downloads into the warehouse as one new delivery; return its `delivered_at`."""
-    delivered_at = _delivery_time(warehouse, require_rows(landed, "downloads"))
-    parsed = materialize(downloads.parse_downloads(landed, csv_headers))
-    flawed = downloads.file_report(parsed).where("coalesce(problem, missing_columns) IS NOT NULL")
-    rows = derive(
-        parsed.where("record_no > 0"),
+    """Merge downloads into the warehouse; return the `delivered_at` of the newest of them.
+
+    Those that no earlier run has seen form one new delivery, so downloads may pile up and a later
+    one still corrects an earlier one. A delivery whose load was stopped is finished first.
+    """
+    key = list(schema.DOWNLOADS.key)
+    landed = derive(require_rows(landed, "downloads"), checksum="xxhash64(payload)")
+    given = materialize(landed.select(*key).distinct())
+    _open_delivery(warehouse, given.join(warehouse.read(schema.DOWNLOADS), key, "left_anti"))
+
+    assigned = warehouse.read(schema.DOWNLOADS).join(given, key, "left_semi")
+    deliveries = sorted(collect_small(assigned.select("delivered_at").distinct(), "deliveries"))
+    for (delivered_at,) in deliveries:
+        note = f"deliveries/{delivered_at:%Y%m%dT%H%M%S.%f}.merged"
+        if not warehouse.progress.has(note):
+            members = assigned.where(f"delivered_at = TIMESTAMP_NTZ'{delivered_at}'")
+            _load_delivery(warehouse, lookup_join(landed, members, key), csv_headers, delivered_at)
+            warehouse.progress.write_note(note, True)
+    return deliveries[-1].delivered_at
+
+
+def _open_delivery(warehouse: Warehouse, unseen: DataFrame) -> None:
+    """Date new downloads by when they landed, but after every delivery that there is already."""
+    (landed_at,) = summarize(unseen, "max(landed_at)")
+    if landed_at is None:
+        return
+    times = (warehouse.read(spec).select("delivered_at") for spec in _DATED_BY_DELIVERY)
+    (latest,) = summarize(reduce(DataFrame.union, times), "max(delivered_at)")
+    moment = max(landed_at, (latest or datetime.min) + timedelta(seconds=1))
+    warehouse.upsert(schema.DOWNLOADS, derive(unseen, delivered_at=f"TIMESTAMP_NTZ'{moment}'"))
+
+
+def _load_delivery(
+    warehouse: Warehouse, landed: DataFrame, csv_headers: DataFrame, delivered_at: datetime
+) -> None:
+    parsed = derive(
+        downloads.parse_downloads(landed, csv_headers),
         row_id="download_id",
         delivered_at=f"TIMESTAMP_NTZ'{delivered_at}'",
     )
+    checked = materialize(check_rows(parsed, warehouse.calendar()))
+    flawed = downloads.file_report(checked).where("coalesce(problem, missing_columns) IS NOT NULL")
+    rows = checked.where("record_no > 0")
     years, *_ = concurrently(
         warehouse.spark,
-        partial(collect_small, LandedFacts(rows).rows("accident_year").distinct(), "years"),
+        partial(_years_of, rows),
         partial(warehouse.upsert, schema.FLAWED_FILES, flawed),
-        partial(load_rows, warehouse, rows, ("row_id", "member_no", "record_no")),
+        partial(_load_checked, warehouse, rows, _DOWNLOAD_ORDER),
     )
-    verify_warehouse(warehouse, [year for (year,) in years])
-    return delivered_at
-
+    verify_warehouse(warehouse, years)
 
-def _next_batch(warehouse: Warehouse, files: DataFrame, size: int) -> list[str]:
-    pending = files.join(warehouse.read(schema.LOADED_FILES), files.columns, "left_anti")
-    batch = pending.orderBy("source_file").limit(size)
-    return [file.source_file for file in collect_small(batch, "files", limit=size)]
 
-
-def _delivery_time(warehouse: Warehouse, landed: DataFrame) -> datetime:
-    """When the downloads landed, but after every stored delivery. A rerun gets the same time."""
-    landed_at, mark = summarize(
-        landed, "max(landed_at)", "bit_xor(xxhash64(download_id, landed_at, file_name))"
-    )
-    note = f"deliveries/{mark}.json"
-    if known := warehouse.progress.read_note(note):
-        return datetime.fromisoformat(known)
-    (latest,) = summarize(warehouse.read(schema.ACCIDENTS), "max(delivered_at)")
-    delivered_at = max(landed_at, (latest or datetime.min) + timedelta(seconds=1))
-    warehouse.progress.write_note(note, delivered_at.isoformat())
-    return delivered_at
+def _years_of(checked: DataFrame) -> list[int]:
+    years = checked.where(IS_VALID).selectExpr("year(accident_at)").distinct()
+    return [year for (year,) in collect_small(years, "years")]
 
 
 def _accident_records(facts: LandedFacts, *more: str) -> DataFrame:

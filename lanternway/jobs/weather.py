@@ -6,41 +6,42 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lanternway.functions.sql import derive, one_of
 from lanternway.operators.fetch import collect_small
 from lanternway.operators.merge import update_by_key
 from lanternway.operators.reuse import materialize
 from lanternway.plans import weather
 from lanternway.plans.weather import CELL_HOUR
 from lanternway.session import concurrently
+from lanternway.sources.weather import STAGE_MONTH
 from lanternway.storage import schema
 from lanternway.storage.stage import WeatherStage
-from lanternway.storage.table import publish_in_order
+from lanternway.storage.table import partition_path, publish_in_order
 from lanternway.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_RECORD = "weather_record_id"
 
-def link_weather(warehouse: Warehouse, staged: DataFrame, year: int | None = None) -> None:
-    """Store the weather of the accidents of one or all years, and refer each match to its record.
+
+def link_weather(warehouse: Warehouse, staged: DataFrame) -> None:
+    """Store the weather that `staged` has for any accident, and refer each match to its record.
 
     Only the weather reference of matched accidents changes; without a match nothing is rewritten.
     """
-    accidents = warehouse.facts().accidents("accident_id", *schema.ACCIDENTS.period, *CELL_HOUR)
-    if year is not None:
-        accidents = accidents.where(f"accident_year = {year}")
-        # The last half hour of a year belongs to the next year's first hour.
-        staged = staged.where(f"datetime_iso8601 BETWEEN '{year}' AND '{year + 1}-01-01T00:00'")
+    accidents = _located_accidents(warehouse)
     records = materialize(weather.weather_records(staged, weather.accident_hours(accidents)))
-    references = records.selectExpr(
-        "observation_datetime AS weather_hour", "cell_lat", "cell_lon", "weather_record_id"
-    )
-    set_reference = partial(update_by_key, key=["accident_id"], set_columns=["weather_record_id"])
-    links = accidents.join(references, list(CELL_HOUR))
+    store_links(warehouse, records, _links(accidents, records))
+
+
+def store_links(warehouse: Warehouse, records: DataFrame, links: DataFrame) -> None:
+    """Upsert weather records, and then give the linked accidents their `weather_record_id`."""
     drafts = concurrently(
         warehouse.spark,
         partial(warehouse.draft_upsert, schema.WEATHER, records),
-        partial(warehouse.table(schema.ACCIDENTS).draft_change, links, set_reference),
+        partial(warehouse.table(schema.ACCIDENTS).draft_change, links, _set_reference),
     )
     publish_in_order(drafts)
 
@@ -55,25 +56,78 @@ def write_fetch_plans(
 
 
 def link_years(warehouse: Warehouse, stage: WeatherStage, years: Sequence[int]) -> dict[int, bool]:
-    """Load and link one year after the other, and return whether each is loaded.
+    """Bring the weather of some years in line with the stage, and return whether each is loaded.
 
     A year without files, or with too many unusable ones, is reported and skipped. A finished year
-    is redone only if the stage has changed or the year has gained accidents.
+    is redone only if it has gained accidents or the stage months that serve it have changed. All
+    due years are matched in one pass, and then stored one after the other.
     """
-    staged, stage_state = stage.hours.read(), stage.hours.current().mark()
-    checks = sorted(collect_small(weather.file_check(staged, years), "years"))
+    staged, version = stage.hours.read(), stage.hours.current()
+    serving = weather.years_served(staged).where(one_of("accident_year", years))
     per_year = warehouse.read(schema.ACCIDENTS).groupBy("accident_year").count()
-    accidents = dict(collect_small(per_year, "years"))
-    for year, files, unusable, _, passed in checks:
-        note = f"weather/{year}-{stage_state}-{accidents.get(year, 0)}.json"
+    checks, months, accidents = concurrently(
+        warehouse.spark,
+        partial(collect_small, weather.file_check(staged, years), "years"),
+        partial(collect_small, derive(serving, path=partition_path(STAGE_MONTH)), "stage months"),
+        partial(collect_small, per_year, "years"),
+    )
+    due, needed = {}, set()
+    for year, files, unusable, _, passed in sorted(checks):
+        paths = {month.path for month in months if month.accident_year == year}
+        note = f"weather/{year}-{version.only(paths).mark()}-{dict(accidents).get(year, 0)}.json"
         if not passed:
             log.warning("%d is not loaded: %d of its %d files are unusable", year, unusable, files)
-        elif warehouse.progress.read_note(note):
+        elif paths and warehouse.progress.has(note):
             log.info("the weather of %d is up to date", year)
         else:
-            link_weather(warehouse, staged, year)
-            warehouse.progress.write_note(note, {"files": files, "unusable_files": unusable})
-    return {check.stage_year: check.passed for check in checks}
+            due[year] = note
+            needed |= paths
+    if due:
+        _reload(warehouse, staged.where(F.expr(partition_path(STAGE_MONTH)).isin(needed)), due)
+    return {check.stage_year: check.passed for check in sorted(checks)}
+
+
+def _reload(warehouse: Warehouse, staged: DataFrame, notes: dict[int, str]) -> None:
+    """Make the weather of the noted years just what `staged` has for them."""
+    accidents = materialize(_located_accidents(warehouse).where(one_of("accident_year", notes)))
+    records = materialize(weather.weather_records(staged, weather.accident_hours(accidents)))
+    _forget_unstaged(warehouse, accidents.join(records, _RECORD, "left_anti"), list(notes))
+    links = materialize(_links(accidents, records))
+    for year, note in notes.items():
+        start, end = (f"TIMESTAMP_NTZ'{first:04}-01-01'" for first in (year, year + 1))
+        of_year = records.where(f"observation_datetime BETWEEN {start} AND {end}")
+        store_links(warehouse, of_year, links.where(f"accident_year = {year}"))
+        if not warehouse.progress.has(note):
+            warehouse.progress.write_note(note, True)
+
+
+def _forget_unstaged(warehouse: Warehouse, unmatched: DataFrame, years: list[int]) -> None:
+    """Unlink and then drop the stored records of accidents whose hour has left the stage."""
+    table = warehouse.table(schema.WEATHER)
+    around = sorted({year + step for year in years for step in (-1, 0, 1)})
+    stored = table.read().where(one_of("observation_year", around))
+    lost = materialize(stored.join(unmatched, _RECORD, "left_semi"))
+    if lost.isEmpty():
+        return
+    accidents = warehouse.read(schema.ACCIDENTS).where(one_of("accident_year", around))
+    linked = accidents.where(f"{_RECORD} <> {schema.NO_WEATHER}")
+    unlinked = linked.join(lost, _RECORD, "left_semi").withColumn(_RECORD, F.lit(schema.NO_WEATHER))
+    warehouse.table(schema.ACCIDENTS).draft_change(unlinked, _set_reference).publish()
+    table.draft_change(lost, lambda kept, gone: kept.join(gone, _RECORD, "left_anti")).publish()
+
+
+def _located_accidents(warehouse: Warehouse) -> DataFrame:
+    """The accidents with their cell and hour, and the id that a record of those would have."""
+    accidents = warehouse.facts().accidents("accident_id", *schema.ACCIDENTS.period, *CELL_HOUR)
+    return derive(accidents, weather_record_id=weather.record_id())
+
+
+def _links(accidents: DataFrame, records: DataFrame) -> DataFrame:
+    return accidents.drop(*CELL_HOUR).join(records, _RECORD, "left_semi")
+
+
+def _set_reference(stored: DataFrame, links: DataFrame) -> DataFrame:
+    return update_by_key(stored, links, key=["accident_id"], set_columns=[_RECORD])
 
 
 def load_weather(

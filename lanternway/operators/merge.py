@@ -52,21 +52,25 @@ def upsert(
     *,
     first_by: Sequence[str] = (),
     last_by: Sequence[str] = (),
+    stamps: Sequence[Pick] = (),
 ) -> DataFrame:
     """Insert new keys and, for known ones, overwrite `update_columns` only, even with null.
 
     Without an order, stored rows count as earlier than incoming ones. With one, the earliest row
     by `first_by` supplies the other columns and the latest by `last_by` the updated ones, so the
-    outcome doesn't depend on how rows were cut into batches or how often they came.
+    outcome doesn't depend on how rows were cut into batches or how often they came. `stamps` are
+    columns, such as a creation time, that are picked by an order of their own.
     """
     _require_columns(stored, [*key, *update_columns])
-    kept = [name for name in stored.columns if name not in (*key, *update_columns)]
+    stamped = [name for pick in stamps for name in pick.columns]
+    kept = [name for name in stored.columns if name not in (*key, *update_columns, *stamped)]
     both = derive(stored, _is_new="false").unionByName(derive(incoming, _is_new="true"))
     merged = one_per_key(
         both,
         key,
         first(kept, by=[*first_by, "_is_new"]),
         last(update_columns, by=[*last_by, "_is_new"]),
+        *stamps,
     )
     return merged.selectExpr(*stored.columns)
 

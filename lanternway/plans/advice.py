@@ -8,12 +8,6 @@ from pyspark.sql import DataFrame
 
 from lanternway.functions.sql import derive, first_match, literal
 from lanternway.functions.text import contains_any
-from lanternway.operators.reuse import shared
-from lanternway.operators.spatial import POINT
-from lanternway.plans import diagnosis
-from lanternway.plans.markets import MARKET
-
-ADVICE_INPUTS = tuple(dict.fromkeys([*diagnosis.DIAGNOSIS_INPUTS, *diagnosis.HIGHLIGHT_INPUTS]))
 
 # Countermeasures and the words in a leading cause that call for them. The first match applies.
 CAUSE_ADVICE = {
@@ -62,14 +56,21 @@ _REPORT = "\n\n".join(
         "- **安全標語**：%s。",
     ]
 )
+_QUIET_REPORT = "\n\n".join(
+    [
+        "### %s 行人安全報告",
+        "周邊沒有行人事故紀錄。",
+        "- **肇因與預防**：沒有可歸納的肇因，請定期巡查人車交會處。",
+        "- **環境風險**：沒有事故可供評估，維持照明與排水的例行養護。",
+        "- **時段特徵**：沒有事故尖峰，營業時段仍應留意人潮。",
+        "- **熱點改善**：沒有需要優先改善的地點。",
+        f"- **安全標語**：{DEFAULT_SLOGAN}。",
+    ]
+)
 
 
-def market_advice(rows: DataFrame) -> DataFrame:
-    """One row per market with its figures, a `priority` and the `report`."""
-    rows = shared(rows.selectExpr(*MARKET, "market_name", *POINT, *ADVICE_INPUTS))
-    figures = diagnosis.market_diagnosis(rows).where("time_slot = 'all'").drop("time_slot")
-    markets = figures.join(diagnosis.market_highlights(rows), [*MARKET, "market_name"])
-
+def market_advice(markets: DataFrame) -> DataFrame:
+    """Add a `priority` and the `report` to each row of `diagnosis.market_summary`."""
     by_cause = {advice: contains_any("top_cause", words) for advice, words in CAUSE_ADVICE.items()}
     by_condition = ", ".join(
         f"IF({test}, {literal(advice)}, NULL)" for advice, test in CONDITION_ADVICE.items()
@@ -86,7 +87,9 @@ def market_advice(rows: DataFrame) -> DataFrame:
         f"IF(has_fatal, '死亡事故地點', '事故最多的地點'), {spot}, {spot}, risky_rows",
         first_match(SLOGANS, DEFAULT_SLOGAN),
     ]
+    report = f"format_string({literal(_REPORT)}, {', '.join(values)})"
+    quiet_report = f"format_string({literal(_QUIET_REPORT)}, market_name)"
     return derive(
         derive(markets, priority=first_match(PRIORITIES, "low")),
-        report=f"format_string({literal(_REPORT)}, {', '.join(values)})",
+        report=f"IF(pedestrian_rows > 0, {report}, {quiet_report})",
     )

@@ -2,10 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
+from copy import copy
+from typing import Self
 
 from pyspark.sql import DataFrame
 
 from lanternway.functions import text
+from lanternway.functions.clock import Calendar
 from lanternway.functions.sql import derive
 from lanternway.operators.joins import possible_matches, splittable_join
 from lanternway.operators.merge import first, last, one_per_key
@@ -23,6 +26,7 @@ from lanternway.plans.columns import (
     inputs_of,
     select_columns,
 )
+from lanternway.plans.slices import Slice
 from lanternway.sources.accident_rows import (
     IS_VALID,
     KEY_FORMATS,
@@ -72,21 +76,36 @@ class Facts(ABC):
     accident_key: Sequence[str]
     party_columns: Sequence[str]
     precomputed: Sequence[str] = ()
+    _times = Slice()
+
+    def during(self, selection: Slice) -> Self:
+        """The facts of just the accidents that meet a selection's time filters."""
+        narrowed = copy(self)
+        narrowed._times = selection.times()
+        return narrowed
 
     def accidents(self, *columns: str) -> DataFrame:
         """One row per accident."""
-        return select_columns(self._accidents(inputs_of(columns, self.precomputed)), *columns)
+        return self._selected(self._accidents(self._inputs_of(columns)), columns)
 
     def parties(self, *columns: str, cohort: Formula | None = None) -> DataFrame:
         """One row per party, or per party in a cohort, with its own and its accident's columns."""
-        needed = inputs_of([*columns, *(cohort.inputs if cohort else ())], self.precomputed)
+        needed = self._inputs_of([*columns, *(cohort.inputs if cohort else ())])
         of_accident = [name for name in needed if name not in self.party_columns]
         facts = self._around(cohort, needed) if cohort else self
         parties = facts._parties([name for name in needed if name in self.party_columns])
         if of_accident:
             accidents = facts._accidents(of_accident).selectExpr(*self.accident_key, *of_accident)
             parties = splittable_join(parties, accidents.hint("merge"), self.accident_key)
-        return select_columns(parties.where(cohort.sql) if cohort else parties, *columns)
+        return self._selected(parties.where(cohort.sql) if cohort else parties, columns)
+
+    def _inputs_of(self, columns: Sequence[str]) -> list[str]:
+        return inputs_of([*columns, *self._times.columns()], self.precomputed)
+
+    def _selected(self, records: DataFrame, columns: Sequence[str]) -> DataFrame:
+        if tested := self._times.columns():
+            records = self._times.apply(select_columns(records, *columns, *tested))
+        return select_columns(records, *columns)
 
     def _around(self, cohort: Formula, columns: Sequence[str]) -> "Facts":
         """Facts that hold at least the cohort's accidents, with at least these columns."""
@@ -111,14 +130,20 @@ class LandedFacts(Facts):
     accident_key = OCCURRENCE
     party_columns = (*OCCURRENCE, *PARTY_RECORD)
 
-    def __init__(self, landed: DataFrame, landing_order: Sequence[str] = ("row_id",)):
+    def __init__(
+        self,
+        landed: DataFrame,
+        landing_order: Sequence[str] = ("row_id",),
+        calendar: Calendar = Calendar(),
+    ):
         self._landed = landed
+        self._calendar = calendar
         self._landing_order = landing_order
         self._arrival = ["delivered_at", *landing_order]
 
     def rows(self, *columns: str) -> DataFrame:
         """Every valid row, typed, before repeats and corrections are resolved."""
-        return select_columns(typed_rows(self._valid(), inputs_of(columns)), *columns)
+        return self._selected(typed_rows(self._valid(), inputs_of(columns)), columns)
 
     def combinations(self, *fields: str) -> DataFrame:
         """The distinct values of some text fields in all valid rows, superseded ones too."""
@@ -132,7 +157,7 @@ class LandedFacts(Facts):
         return typed_rows(heads, ["delivered_at", *columns])
 
     def _valid(self) -> DataFrame:
-        return check_rows(self._landed).where(IS_VALID)
+        return check_rows(self._landed, self._calendar).where(IS_VALID)
 
     def _accidents(self, columns: Sequence[str]) -> DataFrame:
         head_of_latest_delivery = ["delivered_at", *(f"~{name}" for name in self._landing_order)]
@@ -165,10 +190,11 @@ class LandedFacts(Facts):
         fields = [name for name in self._landed.columns if name in read]
         landed = self._landed.selectExpr(*dict.fromkeys([*ROW_FORMATS, *fields]))
         members = landed.selectExpr(*KEY_FORMATS, *map(_typed, cohort.inputs)).where(cohort.sql)
-        valid = check_rows(possible_matches(landed, members, ROUGH_KEY)).where(IS_VALID)
+        around = possible_matches(landed, members, ROUGH_KEY)
+        valid = check_rows(around, self._calendar).where(IS_VALID)
         if not set(columns).issubset(self.party_columns):
             valid = shared(valid.selectExpr(*_SITE, *fields))
-        return _CheckedFacts(valid, self._landing_order)
+        return ValidFacts(valid, self._landing_order)
 
     def _shows_in_one_row(self, cohort: Formula) -> bool:
         """Whether a cohort tests only descriptive fields that a record takes from the same row."""
@@ -177,12 +203,15 @@ class LandedFacts(Facts):
         return len(origins) == 1 and descriptive.issuperset(cohort.inputs)
 
 
-class _CheckedFacts(LandedFacts):
-    """Facts from rows that have already passed the checks."""
+class ValidFacts(LandedFacts):
+    """Facts from rows that have already passed `check_rows`."""
 
     def _valid(self) -> DataFrame:
         return self._landed
 
+    def _around(self, cohort: Formula, columns: Sequence[str]) -> Facts:
+        return self
+
 
 def typed_rows(checked: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """When and where, and the named columns, from the landed text of checked rows."""

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lanternway.functions import geo
-from lanternway.functions.sql import array_of, derive, literal, named
+from lanternway.functions.sql import array_of, derive, literal, named, struct_of
 from lanternway.operators.joins import lookup_join
 from lanternway.operators.merge import first, one_per_key
 from lanternway.operators.parallelism import full_width
@@ -27,6 +27,9 @@ ALL_YEARS = "all_sample"
 OTHER_REGION = "其他"
 # Viewports are rarely wider than this many degrees.
 _USUAL_VIEWPORT = 0.01
+_PLACE = ("market_name", "city", "region")
+# An accident in several viewports goes to the first market in this order.
+_OWNER = ("market_name", *MARKET)
 
 NEARBY_COLUMNS = (
     "row_hash",
@@ -75,14 +78,14 @@ def in_viewport(points: DataFrame, markets: DataFrame, *market_columns: str) ->
 def within_radius(points: DataFrame, markets: DataFrame, radius_m: float = 500) -> DataFrame:
     """Points within a great-circle distance of a market's centre, with that `distance_m`.
 
-    A centre at or beyond a pole, as swapped coordinates give, is an error and has no circle.
+    A latitude beyond a pole, as swapped coordinates give, is nowhere and has no circle.
     """
     if not RADII_M[0] <= radius_m <= MAX_RADIUS_M:
         raise ValueError(f"the radius must be {RADII_M[0]} to {MAX_RADIUS_M} m, not {radius_m}")
-    on_globe = markets.where("abs(market_lat) < 89").select(*MARKET, "market_name")
+    on_globe = markets.where("abs(market_lat) <= 90").select(*MARKET, "market_name")
     boxes = boxes_around(on_globe, *MARKET, *geo.circle_reach(radius_m, "market_lat"))
-    candidates = points_in_boxes(points, boxes, box_size=2 * radius_m / geo.METRES_PER_DEGREE)
-    measured = derive(candidates.drop(*EDGES), distance_m=geo.haversine_m(*MARKET, *POINT))
+    candidates = points_in_boxes(points, boxes).drop(*EDGES)
+    measured = derive(candidates, distance_m=geo.haversine_m(*MARKET, *POINT))
     return measured.where(f"distance_m <= {radius_m}")
 
 
@@ -150,16 +153,50 @@ def audit_statistics(master: DataFrame) -> DataFrame:
 
 def market_accidents(facts: Facts, markets: DataFrame, regions: CityRegions) -> DataFrame:
     """Each pedestrian accident in a viewport once, under the first of its markets by name."""
+    walkers = pedestrians(facts, *CASUALTIES)
+    return _once_each(in_viewport(walkers, _with_compared_region(markets, regions), *_PLACE))
+
+
+def master_accidents(master: DataFrame, markets: DataFrame, regions: CityRegions) -> DataFrame:
+    """The rows of `market_accidents`, from a national master that has been made already."""
+    market_regions = _with_compared_region(markets, regions).select(*MARKET, "region")
+    matches = master.select(*MARKET, "market_name", "city", *OCCURRENCE, *CASUALTIES)
+    return _once_each(lookup_join(matches, market_regions, MARKET))
+
+
+def master_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How each city's monthly figures moved between two masters, each accident counted once."""
+    month = ("city", "accident_year", "accident_month")
+    harm = {"deaths": "death_count", "injuries": "injury_count", "pdi": "pdi_score"}
+
+    def side(master: DataFrame, name: str) -> DataFrame:
+        owned = one_per_key(master, ["accident_id"], first([*month, *harm.values()], by=_OWNER))
+        return owned.selectExpr("accident_id", *month, f"{struct_of(**harm)} AS {name}")
+
+    sides = ("before", "after")
+    both = side(before, "before").join(side(after, "after"), ["accident_id", *month], "full")
+    corrected = "before.deaths <> after.deaths OR before.injuries <> after.injuries"
+    figures = named(
+        **{f"accidents_{name}": f"count({name})" for name in sides},
+        new_accidents="count_if(before IS NULL)",
+        corrected_accidents=f"count_if({corrected})",
+        **{f"{sum_}_{name}": f"coalesce(sum({name}.{sum_}), 0)" for sum_ in harm for name in sides},
+    )
+    return both.groupBy(*month).agg(*figures).where("accidents_after > 0")
+
+
+def _with_compared_region(markets: DataFrame, regions: CityRegions) -> DataFrame:
     by_city = f"coalesce({regions.lookup('city', 'compare_region')}, {literal(OTHER_REGION)})"
-    place = ("market_name", "city", "region")
-    markets = derive(markets, region=island_or(by_city, "area_road"))
-    matches = in_viewport(pedestrians(facts, *CASUALTIES), markets, *place)
-    owner = first([*MARKET, *place, *CASUALTIES], by=["market_name", *MARKET])
+    return derive(markets, region=island_or(by_city, "area_road"))
+
+
+def _once_each(matches: DataFrame) -> DataFrame:
+    owner = first([*MARKET, *_PLACE, *CASUALTIES], by=_OWNER)
     return select_columns(
         one_per_key(matches, OCCURRENCE, owner),
         "accident_id",
         *MARKET,
-        *place,
+        *_PLACE,
         "accident_year",
         "accident_quarter",
         "accident_month",

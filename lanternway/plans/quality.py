@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from lanternway.functions import text
+from lanternway.functions.clock import Calendar
 from lanternway.functions.sql import array_of, derive, first_match, named, one_of
 from lanternway.plans.columns import CASUALTIES, OCCURRENCE, PARTY_IDENTITY, select_columns
 from lanternway.plans.facts import LandedFacts, typed_rows
@@ -30,7 +31,7 @@ def orphan_keys(landed: DataFrame) -> DataFrame:
             )
         )
     )
-    reason = f"IF({accident_rows.IN_CALENDAR}, 'no_valid_row', 'outside_calendar')"
+    reason = f"IF({Calendar().covers('accident_at')}, 'no_valid_row', 'outside_calendar')"
     return select_columns(
         derive(accidents.where("NOT was_loaded"), reason=reason),
         "accident_date",

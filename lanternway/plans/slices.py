@@ -1,9 +1,11 @@
 """The dashboard's time and area filters."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 
+from lanternway.functions.clock import as_date
 from lanternway.functions.sql import literal
 
 _ALLOWED = {
@@ -12,13 +14,14 @@ _ALLOWED = {
     "weekday_no": range(1, 8),
     "time_slot": ("Day", "Night"),
 }
+_BOUNDS = {"first_day": ">=", "last_day": "<="}
 
 
 @dataclass(frozen=True)
 class Slice:
     """Filters that must all hold; None leaves one unset. Monday is weekday 1.
 
-    Apply one to market accidents or to rows near markets before any area or market analysis.
+    `Facts.during` narrows any analysis to a slice's times. Its area applies to market accidents.
     """
 
     accident_year: int | None = None
@@ -28,19 +31,37 @@ class Slice:
     time_slot: str | None = None
     region: str | None = None
     city: str | None = None
+    first_day: date | str | None = None
+    last_day: date | str | None = None
 
     def __post_init__(self) -> None:
-        for name, value in self.filters().items():
-            if name in _ALLOWED and value not in _ALLOWED[name]:
+        for name, value in asdict(self).items():
+            if name in _ALLOWED and value not in (None, *_ALLOWED[name]):
                 raise ValueError(f"{name} must be one of {list(_ALLOWED[name])}, not {value!r}")
 
-    def filters(self) -> dict[str, int | str]:
-        return {name: value for name, value in asdict(self).items() if value is not None}
+    def times(self) -> "Slice":
+        return replace(self, region=None, city=None)
+
+    def area(self) -> "Slice":
+        return Slice(region=self.region, city=self.city)
+
+    def columns(self) -> list[str]:
+        """The columns that `apply` needs."""
+        return [column for column, _ in self._tests()]
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        tests = [f"{name} = {literal(value)}" for name, value in self.filters().items()]
+        tests = [f"{column} {test}" for column, test in self._tests()]
         return rows.where(" AND ".join(tests)) if tests else rows
 
+    def _tests(self) -> list[tuple[str, str]]:
+        return [
+            ("accident_date", f"{_BOUNDS[name]} DATE'{as_date(value, name)}'")
+            if name in _BOUNDS
+            else (name, f"= {literal(value)}")
+            for name, value in asdict(self).items()
+            if value is not None
+        ]
+
 
 def all_slices(accidents: DataFrame) -> DataFrame:
     """The figures of market accidents for every slice that has any; unset shows as 0 or 'all'.

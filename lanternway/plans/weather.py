@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 
 from lanternway.functions import categories, clock, geo, text
 from lanternway.functions.sql import array_of, derive, first_match, named, one_of
+from lanternway.operators.joins import possible_matches
 from lanternway.operators.merge import last, one_per_key
 from lanternway.operators.ranking import number_rows
-from lanternway.operators.reuse import evaluate_once
+from lanternway.operators.reuse import evaluate_once, materialize
 from lanternway.plans.columns import CASUALTIES
 from lanternway.plans.facts import Facts
 from lanternway.sources.weather import (
@@ -37,6 +38,8 @@ STORED_MEASURES = {
 RECORD_COLUMNS = ("hash_value", "observation_datetime", *CELL, *STORED_MEASURES)
 
 IS_OBSERVATION = f"weather_hour IS NOT NULL AND {HAS_CELL}"
+CELL_HOUR_KEY = ", ".join(CELL_HOUR)
+_PLACE_HOUR = (*CELL_HOUR, "far_cell")
 _TIME_FORMAT = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}"
 
 
@@ -48,9 +51,16 @@ def with_weather_hour(staged: DataFrame) -> DataFrame:
 
 
 def observations(staged: DataFrame, *columns: str) -> DataFrame:
-    """One row per cell and time, with the named columns of its latest reading."""
-    readings = with_weather_hour(staged).where(IS_OBSERVATION)
-    return one_per_key(readings, CELL_HOUR, last(columns, by=READING_ORDER))
+    """One row per place and time, with the named columns of its latest reading."""
+    return one_per_key(_placed_readings(staged), _PLACE_HOUR, last(columns, by=READING_ORDER))
+
+
+def _placed_readings(staged: DataFrame) -> DataFrame:
+    """The readings that have a time and coordinates, however far from any cell those are."""
+    if "far_cell" not in staged.columns:
+        staged = derive(staged, far_cell="string(NULL)")
+    is_placed = f"({HAS_CELL} OR far_cell IS NOT NULL)"
+    return with_weather_hour(staged).where(f"weather_hour IS NOT NULL AND {is_placed}")
 
 
 def accident_hours(accidents: DataFrame) -> DataFrame:
@@ -59,8 +69,14 @@ def accident_hours(accidents: DataFrame) -> DataFrame:
 
 
 def weather_records(staged: DataFrame, hours: DataFrame) -> DataFrame:
-    """The weather table's rows: the observation for each of the `accident_hours` that has one."""
-    winners = observations(staged, *STORED_MEASURES.values(), *READING_ORDER)
+    """The weather table's rows: the observation for each of the `accident_hours` that has one.
+
+    Few readings had an accident, so nearly all the others are dropped before the shuffle.
+    """
+    hours = materialize(hours.select(*CELL_HOUR))
+    readings = with_weather_hour(staged).where(IS_OBSERVATION)
+    latest = last([*STORED_MEASURES.values(), *READING_ORDER], by=READING_ORDER)
+    winners = one_per_key(possible_matches(readings, hours, CELL_HOUR_KEY), CELL_HOUR, latest)
     measures = [
         f"try_cast({source} AS {'INT' if name == 'weather_code' else 'DECIMAL(6,2)'}) AS {name}"
         for name, source in STORED_MEASURES.items()
@@ -71,26 +87,33 @@ def weather_records(staged: DataFrame, hours: DataFrame) -> DataFrame:
         "weather_hour AS observation_datetime",
         *CELL,
         *measures,
-        f"{_record_id()} AS weather_record_id",
+        f"{record_id()} AS weather_record_id",
         *READING_ORDER,
         "year(weather_hour) AS observation_year",
         "month(weather_hour) AS observation_month",
     )
 
 
-def _record_id() -> str:
+def record_id() -> str:
     """The hour and both grid lines side by side in one number, so ids can't collide."""
     hour = "timestampdiff(HOUR, TIMESTAMP_NTZ'1970-01-01 00:00:00', weather_hour)"
     row, column = (f"CAST({axis} / {geo.WEATHER_GRID_STEP} + 5000 AS BIGINT)" for axis in CELL)
     return f"({hour} * 10000 + {row}) * 10000 + {column}"
 
 
+def years_served(staged: DataFrame) -> DataFrame:
+    """Each stage month with every `accident_year` that its readings may be the weather of."""
+    # The last half hour of a year belongs to the next year's first hour.
+    years = "array(year(weather_hour), year(weather_hour - INTERVAL 1 MINUTE))"
+    readings = with_weather_hour(staged).where("weather_hour IS NOT NULL")
+    return readings.selectExpr(*STAGE_MONTH, f"explode({years}) AS accident_year").distinct()
+
+
 def stage_scan(staged: DataFrame, years: Sequence[int] = clock.CALENDAR_YEARS) -> DataFrame:
     """Per stage year: its files and observations, and whether it is fit to be loaded."""
     repeats = (
-        with_weather_hour(staged)
-        .where(IS_OBSERVATION)
-        .groupBy("stage_year", *CELL_HOUR)
+        _placed_readings(staged)
+        .groupBy("stage_year", *_PLACE_HOUR)
         .count()
         .groupBy("stage_year")
         .agg(*named(readable="sum(count)", repeated="sum(count - 1)"))

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lanternway.jobs import accidents, checks, extracts, reconciliation
+from lanternway.jobs.weather import link_weather
 from lanternway.plans import columns, quality
 from lanternway.queries import inputs
 from lanternway.session import scratch_location
 from lanternway.sources import accident_rows, downloads, pages
 from lanternway.sources.landing import read_landed, stream_landed
 from lanternway.storage import schema
+from lanternway.storage.integrity import integrity_report
 from lanternway.streaming.loads import stream_accidents
 
 
@@ -20,7 +22,8 @@ def download_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the accident files from ZIP downloads, and list them with size and checksum."""
     landed = read_landed(spark, data_dir, "accident_downloads")
-    return extracts.extract_archives(landed, scratch_location(spark, "archives")).drop("content")
+    parts = extracts.extract_archives(landed, scratch_location(spark, "archives"))
+    return parts.where("part_no = 0").drop("part_no", "content")
 
 
 def accident_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +39,7 @@ def accident_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per downloaded file: why it is unreadable, or which columns it lacks."""
     landed = read_landed(spark, data_dir, "accident_downloads")
     headers = read_landed(spark, data_dir, "csv_headers")
-    return downloads.file_report(downloads.parse_downloads(landed, headers))
+    return downloads.file_report(downloads.parse_downloads(landed, headers, headers_only=True))
 
 
 def clean_accident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +60,14 @@ def calendar_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(schema.DAYS)
 
 
+def calendar_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open 2020 and 2027 in a loaded warehouse, take in their accidents and reconcile by month."""
+    warehouse = inputs.loaded_warehouse(spark, data_dir)
+    activities = read_landed(spark, data_dir, "national_activities")
+    accidents.extend_calendar(warehouse, activities, "2020-01-01", "2027-12-31")
+    return reconciliation.calendar_totals(warehouse)
+
+
 def accident_type_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dimension of severities, positions and kinds of accident."""
     return _dimension(spark, data_dir, schema.ACCIDENT_TYPES)
@@ -126,7 +137,9 @@ def accident_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a warehouse and count each table's missing values, repeated ids and dangling keys."""
-    return inputs.loaded_warehouse(spark, data_dir).integrity_report()
+    warehouse = inputs.loaded_warehouse(spark, data_dir, with_markets=True)
+    link_weather(warehouse, inputs.staged_weather(spark, data_dir))
+    return integrity_report(warehouse)
 
 
 def orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanternway.queries import accidents, areas, market_risk, markets, marts, studies, weather
+from lanternway.queries import (
+    accidents,
+    areas,
+    market_risk,
+    markets,
+    marts,
+    serving,
+    studies,
+    weather,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -13,7 +22,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 def all_queries() -> dict[str, Query]:
     return {
         name: function
-        for module in (accidents, marts, markets, market_risk, areas, weather, studies)
+        for module in (accidents, marts, markets, market_risk, areas, serving, weather, studies)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if not name.startswith("_")

@@ -1,13 +1,16 @@
 """The inputs that many queries share."""
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lanternway.jobs.accidents import load_rows
+from lanternway.jobs.markets import load_markets
 from lanternway.plans import markets
 from lanternway.plans.calendar import calendar_days
-from lanternway.plans.facts import LandedFacts
+from lanternway.plans.facts import Facts, LandedFacts
+from lanternway.plans.slices import Slice
 from lanternway.session import concurrently, scratch_location
 from lanternway.sources import places
 from lanternway.sources.landing import read_landed
@@ -17,11 +20,35 @@ from lanternway.storage import schema
 from lanternway.storage.warehouse import Warehouse
 
 
-def facts(spark: SparkSession, data_dir: str) -> LandedFacts:
+@dataclass(frozen=True)
+class Scope:
+    """What an analysis covers. With a `warehouse` it reads stored facts and markets.
+
+    `radius_m` matters only to the analyses of what lies within a distance of each market.
+    """
+
+    warehouse: Warehouse | None = None
+    selection: Slice = Slice()
+    radius_m: float = 500
+
+
+ALL = Scope()
+
+
+def facts(spark: SparkSession, data_dir: str, scope: Scope = ALL) -> Facts:
+    if scope.selection != scope.selection.times():
+        raise ValueError("only comparisons of areas can be narrowed to a region or a city")
+    source = scope.warehouse.facts() if scope.warehouse else landed_facts(spark, data_dir)
+    return source.during(scope.selection)
+
+
+def landed_facts(spark: SparkSession, data_dir: str) -> LandedFacts:
     return LandedFacts(read_landed(spark, data_dir, "accident_rows"))
 
 
-def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar(spark: SparkSession, data_dir: str, scope: Scope = ALL) -> DataFrame:
+    if scope.warehouse:
+        return scope.warehouse.read(schema.DAYS)
     return calendar_days(read_landed(spark, data_dir, "national_activities"))
 
 
@@ -39,10 +66,20 @@ def listings(spark: SparkSession, data_dir: str, cities: CityRegions | None = No
     return places.with_address_parts(listed, cities) if cities else listed
 
 
-def market_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_sites(spark: SparkSession, data_dir: str, scope: Scope = ALL) -> DataFrame:
+    if scope.warehouse:
+        return markets.market_sites(scope.warehouse.read(schema.MARKETS))
     return markets.market_sites(listings(spark, data_dir))
 
 
+def market_boxes(
+    spark: SparkSession, data_dir: str, cities: CityRegions, scope: Scope = ALL
+) -> DataFrame:
+    if scope.warehouse:
+        return markets.market_boxes(scope.warehouse.read(schema.MARKETS))
+    return markets.market_boxes(listings(spark, data_dir, cities))
+
+
 def staged_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_staged(read_landed(spark, data_dir, "weather_hours"))
 
@@ -51,12 +88,15 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_location(spark, "warehouse"))
 
 
-def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse with the calendar and all landed accident rows in it."""
+def loaded_warehouse(spark: SparkSession, data_dir: str, with_markets: bool = False) -> Warehouse:
+    """A new warehouse with the calendar, all landed accident rows and perhaps the markets in it."""
     warehouse = new_warehouse(spark)
-    concurrently(
-        spark,
+    loads = [
         partial(warehouse.upsert, schema.DAYS, calendar(spark, data_dir)),
         partial(load_rows, warehouse, read_landed(spark, data_dir, "accident_rows")),
-    )
+    ]
+    if with_markets:
+        responses = read_landed(spark, data_dir, "place_responses")
+        loads.append(partial(load_markets, warehouse, responses, regions(spark, data_dir)))
+    concurrently(spark, *loads)
     return warehouse

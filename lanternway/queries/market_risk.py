@@ -2,46 +2,46 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanternway.jobs.markets import RiskTables, load_markets, precompute_risk
+from lanternway.jobs.markets import RiskTables, precompute_risk
 from lanternway.models.profiles import risk_profiles
+from lanternway.operators.reuse import materialize
 from lanternway.plans import advice, diagnosis, markets, open_hours, proximity, zones
 from lanternway.plans.pedestrians import pedestrians
 from lanternway.queries import inputs
+from lanternway.queries.inputs import ALL, Scope
 from lanternway.session import scratch_location
-from lanternway.sources.landing import read_landed, stream_landed
-from lanternway.streaming.weekly import WeeklyCounts
+from lanternway.sources.landing import stream_landed
+from lanternway.streaming.weekly import WEEK_MONTH, WeeklyCounts
 
 
 def market_risk_precompute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a warehouse, publish what dashboards read and return the audit statistics."""
-    warehouse = inputs.loaded_warehouse(spark, data_dir)
-    responses = read_landed(spark, data_dir, "place_responses")
-    load_markets(warehouse, responses, inputs.regions(spark, data_dir))
+    warehouse = inputs.loaded_warehouse(spark, data_dir, with_markets=True)
     published = precompute_risk(warehouse, scratch_location(spark, "market-risk"))
     return published.statistics.read().drop("updated_at")
 
 
-def nearby_box(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearby_box(spark: SparkSession, data_dir: str, scope: Scope = ALL) -> DataFrame:
     """Every market's pedestrians within a box that reaches 3 km from its centre."""
-    walkers = pedestrians(inputs.facts(spark, data_dir), *proximity.NEARBY_COLUMNS)
-    return proximity.nearby_box(walkers, inputs.market_sites(spark, data_dir))
+    walkers = pedestrians(inputs.facts(spark, data_dir, scope), *proximity.NEARBY_COLUMNS)
+    return proximity.nearby_box(walkers, inputs.market_sites(spark, data_dir, scope))
 
 
-def nearby_radius_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearby_radius_year(spark: SparkSession, data_dir: str, scope: Scope = ALL) -> DataFrame:
     """Publish the nearby rows, and size each market's set for every radius and year."""
     nearby = RiskTables(spark, scratch_location(spark, "market-risk")).nearby
-    nearby.replace(proximity.with_smallest_box(nearby_box(spark, data_dir)))
+    nearby.replace(proximity.with_smallest_box(nearby_box(spark, data_dir, scope)))
     return proximity.nearby_set_sizes(nearby.read())
 
 
-def national_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def national_master(spark: SparkSession, data_dir: str, scope: Scope = ALL) -> DataFrame:
     """Pedestrians in market viewports, each match with its danger score and time features."""
-    walkers = pedestrians(inputs.facts(spark, data_dir), *proximity.MASTER_INPUTS)
-    listings = inputs.listings(spark, data_dir, inputs.regions(spark, data_dir))
-    return proximity.national_master(walkers, markets.market_boxes(listings))
+    walkers = pedestrians(inputs.facts(spark, data_dir, scope), *proximity.MASTER_INPUTS)
+    boxes = inputs.market_boxes(spark, data_dir, inputs.regions(spark, data_dir), scope)
+    return proximity.national_master(walkers, boxes)
 
 
-def within_radius(spark: SparkSession, data_dir: str, radius_m: float = 500) -> DataFrame:
+def within_radius(spark: SparkSession, data_dir: str, scope: Scope = ALL) -> DataFrame:
     """Every market's pedestrians within a true distance of its centre."""
     described = (
         "latitude",
@@ -57,28 +57,28 @@ def within_radius(spark: SparkSession, data_dir: str, radius_m: float = 500) ->
         "light_condition",
         "road_surface_condition",
     )
-    rows = _near_markets(spark, data_dir, "row_hash", "accident_id", *described, radius_m=radius_m)
+    rows = _near_markets(spark, data_dir, scope, "row_hash", "accident_id", *described)
     return rows.selectExpr(
         *markets.MARKET, "row_hash", "market_name", "accident_id", "distance_m", *described
     )
 
 
-def pedestrian_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def pedestrian_trend(spark: SparkSession, data_dir: str, scope: Scope = ALL) -> DataFrame:
     """Monthly pedestrian accidents nationwide and around every market."""
-    facts = inputs.facts(spark, data_dir)
-    return proximity.pedestrian_trend(facts, inputs.market_sites(spark, data_dir))
+    facts = inputs.facts(spark, data_dir, scope)
+    return proximity.pedestrian_trend(facts, inputs.market_sites(spark, data_dir, scope))
 
 
-def nearest_market(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_market(spark: SparkSession, data_dir: str, scope: Scope = ALL) -> DataFrame:
     """Each pedestrian accident's nearest market and distance band."""
-    facts = inputs.facts(spark, data_dir)
-    return proximity.nearest_market(facts, inputs.market_sites(spark, data_dir))
+    facts = inputs.facts(spark, data_dir, scope)
+    return proximity.nearest_market(facts, inputs.market_sites(spark, data_dir, scope))
 
 
-def market_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_zones(spark: SparkSession, data_dir: str, scope: Scope = ALL) -> DataFrame:
     """Zones of markets with overlapping viewports, each accident counted once per zone."""
-    facts = inputs.facts(spark, data_dir)
-    return zones.market_zones(facts, inputs.market_sites(spark, data_dir))
+    facts = inputs.facts(spark, data_dir, scope)
+    return zones.market_zones(facts, inputs.market_sites(spark, data_dir, scope))
 
 
 def market_open_hours_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,39 +87,47 @@ def market_open_hours_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_hours.open_hours_risk(facts, inputs.listings(spark, data_dir))
 
 
-def market_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_diagnosis(spark: SparkSession, data_dir: str, scope: Scope = ALL) -> DataFrame:
     """Each market's casualties, danger score and shares of rain, darkness and wet roads."""
-    return diagnosis.market_diagnosis(_near_markets(spark, data_dir, *diagnosis.DIAGNOSIS_INPUTS))
+    rows = _near_markets(spark, data_dir, scope, *diagnosis.DIAGNOSIS_INPUTS)
+    return diagnosis.market_diagnosis(rows)
 
 
-def market_hour_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_hour_histogram(spark: SparkSession, data_dir: str, scope: Scope = ALL) -> DataFrame:
     """At which hours pedestrians get hurt around each market."""
-    return diagnosis.hour_histogram(_near_markets(spark, data_dir, "accident_hour"))
+    rows = _near_markets(spark, data_dir, scope, "accident_hour")
+    return diagnosis.hour_histogram(rows)
 
 
-def market_cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_cause_breakdown(spark: SparkSession, data_dir: str, scope: Scope = ALL) -> DataFrame:
     """Each market's five main causes and the rest."""
-    return diagnosis.cause_breakdown(_near_markets(spark, data_dir, diagnosis.CAUSE))
+    rows = _near_markets(spark, data_dir, scope, diagnosis.CAUSE)
+    return diagnosis.cause_breakdown(rows)
 
 
-def market_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_highlights(spark: SparkSession, data_dir: str, scope: Scope = ALL) -> DataFrame:
     """Each market's leading cause, peak hour and riskiest spot."""
-    return diagnosis.market_highlights(_near_markets(spark, data_dir, *diagnosis.HIGHLIGHT_INPUTS))
+    rows = _near_markets(spark, data_dir, scope, *diagnosis.HIGHLIGHT_INPUTS)
+    return diagnosis.market_highlights(rows)
 
 
-def market_map_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_map_sample(spark: SparkSession, data_dir: str, scope: Scope = ALL) -> DataFrame:
     """Each market's map points: all fatal ones and up to 1500 others."""
-    return diagnosis.map_sample(_near_markets(spark, data_dir, *diagnosis.MAP_INPUTS))
+    rows = _near_markets(spark, data_dir, scope, *diagnosis.MAP_INPUTS)
+    return diagnosis.map_sample(rows)
 
 
-def market_advice_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_advice_report(spark: SparkSession, data_dir: str, scope: Scope = ALL) -> DataFrame:
     """A safety report with protective advice for every market."""
-    return advice.market_advice(_near_markets(spark, data_dir, *advice.ADVICE_INPUTS))
+    sites = materialize(inputs.market_sites(spark, data_dir, scope))
+    walkers = pedestrians(inputs.facts(spark, data_dir, scope), *diagnosis.SUMMARY_INPUTS)
+    rows = proximity.within_radius(walkers, sites, scope.radius_m)
+    return advice.market_advice(diagnosis.market_summary(rows, sites))
 
 
-def market_risk_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_risk_profiles(spark: SparkSession, data_dir: str, scope: Scope = ALL) -> DataFrame:
     """Four groups of markets whose patterns call for the same measures."""
-    return risk_profiles(market_diagnosis(spark, data_dir))
+    return risk_profiles(market_diagnosis(spark, data_dir, scope))
 
 
 def market_weekly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,11 +135,10 @@ def market_weekly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     weekly = WeeklyCounts(spark, scratch_location(spark, "weekly-counts"))
     landed = stream_landed(spark, data_dir, "accident_rows")
     weekly.follow(landed, inputs.market_sites(spark, data_dir))
-    return weekly.counts.read().drop("week_year")
+    return weekly.counts.read().drop(*WEEK_MONTH)
 
 
-def _near_markets(
-    spark: SparkSession, data_dir: str, *columns: str, radius_m: float = 500
-) -> DataFrame:
-    walkers = pedestrians(inputs.facts(spark, data_dir), *columns)
-    return proximity.within_radius(walkers, inputs.market_sites(spark, data_dir), radius_m)
+def _near_markets(spark: SparkSession, data_dir: str, scope: Scope, *columns: str) -> DataFrame:
+    walkers = pedestrians(inputs.facts(spark, data_dir, scope), *columns)
+    sites = inputs.market_sites(spark, data_dir, scope)
+    return proximity.within_radius(walkers, sites, scope.radius_m)

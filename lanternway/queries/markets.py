@@ -70,7 +70,7 @@ def market_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per market, with a complete viewport and its reporting region."""
-    return markets.market_boxes(inputs.listings(spark, data_dir, inputs.regions(spark, data_dir)))
+    return inputs.market_boxes(spark, data_dir, inputs.regions(spark, data_dir))
 
 
 def market_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lanternway.functions import text
-from lanternway.functions.clock import FIRST_DAY, LAST_DAY
+from lanternway.functions.clock import Calendar
 from lanternway.functions.geo import COORDINATE
-from lanternway.functions.sql import first_match, struct_of
+from lanternway.functions.sql import derive, first_match, struct_of
 from lanternway.operators.reuse import evaluate_once
 
 # How the fields that identify an accident must be written: yyyyMMdd, a real HHmmss that may have
@@ -23,10 +23,8 @@ ROW_FORMATS = KEY_FORMATS | {
     "party_sequence": "[0-9]{1,4}",
 }
 
-IN_CALENDAR = (
-    f"accident_at BETWEEN TIMESTAMP_NTZ'{FIRST_DAY}' AND TIMESTAMP_NTZ'{LAST_DAY} 23:59:59'"
-)
-IS_VALID = f"coalesce(is_well_formed AND {IN_CALENDAR}, false)"
+IS_VALID = "coalesce(is_well_formed AND in_calendar, false)"
+OUTSIDE_CALENDAR = "outside_calendar"
 
 # Values that all valid rows of an accident share, at a fraction of the cost of checking the rows.
 ROUGH_KEY = struct_of(
@@ -42,7 +40,14 @@ def well_formed(formats: dict[str, str]) -> str:
     return text.matches(joined, r"\|".join(map(text.padded, formats.values())))
 
 
-def check_rows(landed: DataFrame) -> DataFrame:
+def reported_date() -> str:
+    """A row's date, whatever else is wrong with the row; null unless it is a real one."""
+    number = text.integer("accident_date", KEY_FORMATS["accident_date"])
+    parts = f"{number} DIV 10000, {number} DIV 100 % 100, {number} % 100"
+    return f"date(try_make_timestamp_ntz({parts}, 0, 0, 0))"
+
+
+def check_rows(landed: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
     """Add the typed `accident_at`, `point_lon` and `point_lat`, and what `IS_VALID` needs."""
     numbered = landed.selectExpr(
         "*",
@@ -50,31 +55,31 @@ def check_rows(landed: DataFrame) -> DataFrame:
         f"{text.number('accident_time')} AS _time",
     )
     parts = (f"{n} DIV 10000, {n} DIV 100 % 100, {n} % 100" for n in ("_date", "_time"))
-    return evaluate_once(
+    typed = evaluate_once(
         numbered,
         is_well_formed=well_formed(ROW_FORMATS),
         accident_at=f"try_make_timestamp_ntz({', '.join(parts)})",
         point_lon=text.number("longitude", COORDINATE),
         point_lat=text.number("latitude", COORDINATE),
-    ).drop("_date", "_time")
+    )
+    return derive(typed, in_calendar=calendar.covers("accident_at")).drop("_date", "_time")
 
 
-def rejected_rows(landed: DataFrame, landing_order: Sequence[str] = ("row_id",)) -> DataFrame:
-    """Each invalid row once: where it came from, the first test it fails and the tested fields."""
+def invalid_rows(checked: DataFrame, landing_order: Sequence[str]) -> DataFrame:
+    """The checked rows that are invalid, with their `position` and the first test they fail."""
     failures = {
         f"bad_{field}": f"NOT coalesce({text.matches(field, text.padded(pattern))}, false)"
         for field, pattern in ROW_FORMATS.items()
     }
-    reason = first_match(failures | {"no_such_date": "accident_at IS NULL"}, "outside_calendar")
-    return (
-        check_rows(landed)
-        .where(f"NOT {IS_VALID}")
-        .selectExpr(
-            "delivered_at",
-            "source_file",
-            f"concat_ws(':', {', '.join(landing_order)}) AS position",
-            f"{reason} AS reason",
-            *ROW_FORMATS,
-        )
-        .distinct()
+    return derive(
+        checked.where(f"NOT {IS_VALID}"),
+        position=f"concat_ws(':', {', '.join(landing_order)})",
+        reason=first_match(failures | {"no_such_date": "accident_at IS NULL"}, OUTSIDE_CALENDAR),
     )
+
+
+def rejected_rows(landed: DataFrame) -> DataFrame:
+    """Each invalid row once: where it came from, the first test it fails and the tested fields."""
+    invalid = invalid_rows(check_rows(landed), ["row_id"])
+    origin = ("delivered_at", "source_file", "position")
+    return invalid.select(*origin, "reason", *ROW_FORMATS).distinct()

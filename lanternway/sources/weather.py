@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from lanternway.functions import text
-from lanternway.functions.geo import snap_to_grid
+from lanternway.functions.geo import grid_index, snap_to_grid
 from lanternway.functions.sql import derive, first_match
 from lanternway.operators.reuse import evaluate_once
 
@@ -32,14 +32,21 @@ BODY_SCHEMA = f"ARRAY<STRUCT<hourly: STRUCT<time: ARRAY<STRING>, {_ARRAYS}>>>"
 
 
 def as_staged(weather_hours: DataFrame) -> DataFrame:
-    """Readings of earlier fetches in the stage's columns, their coordinates snapped to the grid."""
-    return derive(
+    """Readings of earlier fetches in the stage's columns, their coordinates snapped to the grid.
+
+    A point too far out for any cell has its grid lines in `far_cell`, which the stage doesn't keep.
+    """
+    snapped = derive(
         weather_hours,
         cell_lat=snap_to_grid("latitude_round"),
         cell_lon=snap_to_grid("longitude_round"),
         request_id="CAST(NULL AS BIGINT)",
         point_no="CAST(NULL AS INT)",
-    ).selectExpr(*STAGE_COLUMNS)
+    )
+    lat, lon = map(grid_index, ("latitude_round", "longitude_round"))
+    # Adding zero turns a negative zero into the plain one.
+    lines = f"concat(nanvl({lat}, NULL) + 0, ' ', nanvl({lon}, NULL) + 0)"
+    return snapped.selectExpr(*STAGE_COLUMNS, f"IF({HAS_CELL}, NULL, {lines}) AS far_cell")
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:

@@ -23,6 +23,9 @@ class Folder:
         found = self._files.globStatus(self._path(pattern)) or ()
         return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._path(name))
+
     def read_note(self, name: str) -> Any:
         """The content of a note, None if there is none."""
         path = self._path(name)

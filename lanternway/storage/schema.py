@@ -1,12 +1,13 @@
 """The warehouse's tables: columns, keys, and what a reload may overwrite."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from lanternway.functions.geo import CELL_COORDINATE, COORDINATE
+from lanternway.operators.merge import Pick, first, last
 from lanternway.plans import columns, markets
 from lanternway.plans.weather import STORED_MEASURES
-from lanternway.sources.accident_rows import ROW_FORMATS
+from lanternway.sources.landing import ACCIDENT_TEXT_SCHEMA
 from lanternway.sources.places import VIEWPORT
 from lanternway.sources.weather import CELL, READING_ORDER
 
@@ -17,8 +18,9 @@ NO_WEATHER = -1
 class TableSpec:
     """A table and the arguments of `operators.merge.upsert` that it is loaded with.
 
-    `period` names the year and month columns it may be partitioned by. `identifier` is the column
-    that other tables refer to, and `references` maps foreign key columns to those tables.
+    `period` names the year and month columns it is partitioned by. `identifier` is the column that
+    other tables refer to, and `references` maps foreign key columns to those tables. Besides the
+    identifier, the `natural_key` must be unique; where none is given, the `key` must.
     """
 
     name: str
@@ -27,8 +29,10 @@ class TableSpec:
     updated: Sequence[str] = ()
     first_by: Sequence[str] = ()
     last_by: Sequence[str] = ()
+    stamps: Sequence[Pick] = ()
     period: Sequence[str] = ()
     identifier: str | None = None
+    natural_key: Sequence[str] = ()
     required: Sequence[str] = ()
     references: Mapping[str, str] = field(default_factory=dict)
 
@@ -70,8 +74,13 @@ ACCIDENTS = TableSpec(
     last_by=_HEAD_OF_LATEST_DELIVERY,
     period=_ACCIDENT_MONTH,
     identifier="accident_id",
-    required=["weather_record_id", "accident_at", "longitude", "latitude", *columns.CASUALTIES],
-    references={"accident_type_id": ACCIDENT_TYPES.name, "day_id": DAYS.name},
+    natural_key=columns.OCCURRENCE,
+    required=[*columns.OCCURRENCE, *columns.CASUALTIES],
+    references={
+        "accident_type_id": ACCIDENT_TYPES.name,
+        "day_id": DAYS.name,
+        "weather_record_id": "fact_hourly_weather",
+    },
 )
 ENVIRONMENTS = TableSpec(
     "fact_environment",
@@ -119,6 +128,7 @@ WEATHER = TableSpec(
     last_by=READING_ORDER,
     period=("observation_year", "observation_month"),
     identifier="weather_record_id",
+    natural_key=["observation_datetime", *CELL],
     required=["hash_value", "observation_datetime", *CELL],
 )
 MARKETS = TableSpec(
@@ -129,10 +139,13 @@ MARKETS = TableSpec(
     created_on TIMESTAMP_NTZ, updated_on TIMESTAMP_NTZ, first_fetched_at TIMESTAMP_NTZ,
     first_response_id BIGINT, fetched_at TIMESTAMP_NTZ, response_id BIGINT""",
     key=[*markets.CENTRE, "business_weekday"],
-    updated=[*markets.HOURS, "updated_on", *markets.LAST_ANSWER],
+    updated=[*markets.HOURS, *markets.LAST_ANSWER],
     first_by=markets.FIRST_ANSWER,
     last_by=markets.LAST_ANSWER,
+    stamps=[first(["created_on"], by=["created_on"]), last(["updated_on"], by=["updated_on"])],
+    required=[*markets.CENTRE, "business_weekday", "market_name", "created_on", "updated_on"],
 )
+DIMENSIONS_AND_FACTS = (*STAR, WEATHER, MARKETS)
 
 LOADED_FILES = TableSpec(
     "progress/loaded_files",
@@ -140,13 +153,20 @@ LOADED_FILES = TableSpec(
     key=["source_file"],
     updated=["fingerprint"],
 )
+DOWNLOADS = TableSpec(
+    "progress/downloads",
+    "file_name STRING, landed_at TIMESTAMP_NTZ, checksum BIGINT, delivered_at TIMESTAMP_NTZ",
+    key=["file_name", "landed_at", "checksum"],
+)
+# Rejected rows are kept whole, so that they can be loaded once the calendar has their date.
 REJECTED_ROWS = TableSpec(
     "quarantine/accident_rows",
     f"""delivered_at TIMESTAMP_NTZ, source_file STRING, position STRING, reason STRING,
-    {_typed(ROW_FORMATS)}, delivery_year INT, delivery_month INT""",
+    {ACCIDENT_TEXT_SCHEMA}, delivery_year INT, delivery_month INT""",
     key=["delivered_at", "source_file", "position"],
     period=("delivery_year", "delivery_month"),
 )
+RELEASED_ROWS = replace(REJECTED_ROWS, name="quarantine/released_rows")
 FLAWED_FILES = TableSpec(
     "quarantine/accident_files",
     "download_id BIGINT, member_no INT, source_file STRING, problem STRING, missing_columns STRING",
@@ -164,3 +184,5 @@ SKIPPED_READINGS = TableSpec(
     key=["batch_id", "staged_file", "reason"],
     updated=["skipped_rows"],
 )
+QUARANTINES = (REJECTED_ROWS, RELEASED_ROWS, FLAWED_FILES, UNUSABLE_PLACES, SKIPPED_READINGS)
+ALL_TABLES = (*DIMENSIONS_AND_FACTS, *QUARANTINES, LOADED_FILES, DOWNLOADS)

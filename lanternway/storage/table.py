@@ -8,7 +8,9 @@ see half a table. Here a write is invisible until its version note exists, and o
 readers that still use them. There is one writer at a time.
 """
 
+import hashlib
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -47,8 +49,9 @@ class Version:
     writes: Sequence[Write] = ()
 
     def mark(self) -> str:
-        """A name that no other state of this or any other table has, unless both are empty."""
-        return self.writes[-1].folder.removeprefix("write=") if self.writes else "empty"
+        """A name that changes whenever a partition is written, added or dropped."""
+        folders = sorted(f"{w.folder}/{part}" for w in self.writes for part in w.partitions)
+        return hashlib.sha256(" ".join(folders).encode()).hexdigest()[:32]
 
     def partitions(self) -> set[str]:
         return {partition for write in self.writes for partition in write.partitions}
@@ -71,7 +74,7 @@ class Draft:
 
     def publish(self) -> None:
         if self.version is not None:
-            self.folder.write_note(f"_versions/{self.version.number:08}.json", asdict(self.version))
+            self.folder.write_note(_note(self.version.number), asdict(self.version))
 
 
 def publish_in_order(drafts: Iterable[Draft]) -> None:
@@ -102,11 +105,11 @@ class Table:
         self._cluster_by = list(cluster_by)
 
     def current(self) -> Version:
-        notes = self._folder.find("_versions/*.json")
-        if not notes:
+        number = self._latest_number()
+        if not number:
             columns = _columns(StructType.fromDDL(self._schema)) if self._schema else {}
             return Version(0, columns, self._partition_by)
-        note = self._folder.read_note(notes[-1])
+        note = self._folder.read_note(_note(number))
         return Version(**note | {"writes": [Write(**write) for write in note["writes"]]})
 
     def create(self) -> None:
@@ -146,7 +149,8 @@ class Table:
         touched = _partitions_of(changes, version)
         if not touched:
             return Draft(self._folder, None)
-        return self._draft(combine(self._read(version.only(touched)), changes), version)
+        untouched = version.only(version.partitions() - touched)
+        return self._draft(combine(self._read(version.only(touched)), changes), untouched)
 
     def draft_merge(self, incoming: DataFrame, combine: Combine) -> Draft:
         """Like `draft_change`, for whole rows, unique by key, that an empty table takes as is."""
@@ -162,6 +166,14 @@ class Table:
         written = self._find_partitions("write=*", version)
         return [f"{self.location}/{folder}" for folder in written if folder not in used]
 
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last of any number."""
+        beyond = 1
+        while self._folder.has(_note(beyond)):
+            beyond *= 2
+        numbers = range(1, beyond)
+        return bisect_left(numbers, True, beyond // 2, key=lambda n: not self._folder.has(_note(n)))
+
     def _read(self, version: Version) -> DataFrame:
         if not version.columns:
             raise JobError(f"there is no table at {self.location}")
@@ -192,9 +204,19 @@ class Table:
         return self._folder.find("/".join([folder, *levels]))
 
 
+def partition_path(partition_by: Sequence[str]) -> str:
+    """SQL for the name of a row's partition."""
+    levels = ", ".join(f"concat('{name}=', {name})" for name in partition_by)
+    return f"concat_ws('/', {levels})"
+
+
+def _note(number: int) -> str:
+    return f"_versions/{number:08}.json"
+
+
 def _partitions_of(rows: DataFrame, version: Version) -> set[str]:
-    path = ", ".join(f"concat('{name}=', {name})" for name in version.partition_by)
-    touched = rows.select(*version.partition_by).distinct().selectExpr(f"concat_ws('/', {path})")
+    columns = version.partition_by
+    touched = rows.select(*columns).distinct().selectExpr(partition_path(columns))
     return {row[0] for row in collect_small(touched, "partitions")}
 
 

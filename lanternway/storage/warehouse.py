@@ -1,12 +1,16 @@
 """The star schema at one location."""
 
+import re
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from lanternway.functions.sql import literal, named, one_of, struct_of
+from lanternway.errors import JobError
+from lanternway.functions.clock import Calendar
+from lanternway.operators.fetch import collect_small
 from lanternway.operators.merge import upsert
 from lanternway.plans.columns import ENVIRONMENT, FIRST_REPORT, LAST_REPORT, PARTY_RECORD
 from lanternway.plans.facts import Facts
@@ -16,15 +20,17 @@ from lanternway.storage.folder import Folder
 from lanternway.storage.schema import TableSpec
 from lanternway.storage.table import Draft, Table
 
+MAX_CALENDAR_DAYS = 200_000
+
 
 class Warehouse:
     """The tables of `storage.schema` under `location`.
 
-    A load rewrites only the partitions it touches. New fact tables are partitioned by year, or
-    with `by_month` by year and month, which is the better choice once a month fills many files.
+    A load rewrites only the partitions it touches. New fact tables are partitioned by month, or
+    without `by_month` by year, which suits a warehouse whose years each fill just a few files.
     """
 
-    def __init__(self, spark: SparkSession, location: str, by_month: bool = False):
+    def __init__(self, spark: SparkSession, location: str, by_month: bool = True):
         self.spark = spark
         self.location = location.rstrip("/")
         self.progress = Folder(spark, f"{self.location}/progress")
@@ -37,9 +43,16 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
+    def calendar(self) -> Calendar:
+        """The dates that loads accept: those of the day dimension, once it has any."""
+        if not self.table(schema.DAYS).current().writes:
+            return Calendar()
+        days = self.read(schema.DAYS).select("accident_date")
+        return Calendar.of_days(day for (day,) in collect_small(days, "days", MAX_CALENDAR_DAYS))
+
     def create_tables(self) -> None:
         """Create the dimensions and facts that are missing, and leave the others alone."""
-        for spec in (*schema.STAR, schema.WEATHER, schema.MARKETS):
+        for spec in schema.DIMENSIONS_AND_FACTS:
             self.table(spec).create()
 
     def draft_upsert(self, spec: TableSpec, rows: DataFrame) -> Draft:
@@ -50,6 +63,7 @@ class Warehouse:
             update_columns=spec.updated,
             first_by=spec.first_by,
             last_by=spec.last_by,
+            stamps=spec.stamps,
         )
         return self.table(spec).draft_merge(rows, merge)
 
@@ -63,59 +77,36 @@ class Warehouse:
     def facts(self) -> "StoredFacts":
         return StoredFacts(self)
 
-    def sql(self, statement: str, args: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run a SELECT with bound `:name` parameters.
-
-        Tables are written like `{fact_accident}`, so any other braces must be doubled.
-        """
-        specs = (*schema.STAR, schema.WEATHER, schema.MARKETS)
-        tables = {spec.name: self.read(spec) for spec in specs if f"{{{spec.name}}}" in statement}
-        return self.spark.sql(statement, dict(args or {}), **tables)
-
-    def integrity_report(self, years: Sequence[int] = ()) -> DataFrame:
-        """Per table: rows, rows lacking a required value, repeated ids and references to no row.
+    def sql(
+        self,
+        query: str,
+        args: Mapping[str, Any] | None = None,
+        more_tables: Mapping[str, Table] | None = None,
+    ) -> DataFrame:
+        """Answer a query over the stored tables and `more_tables`, binding its `:name` parameters.
 
-        With `years`, only their facts are checked. Ids and the references to them meet in one
-        aggregate, so all rules together cost a single shuffle.
+        A table in a subfolder goes by a name like `quarantine_accident_rows`. A statement that is
+        no query, or a parameter without a value, is refused.
         """
-        per_table = (self._mentions(spec, years) for spec in schema.STAR)
-        mentions = reduce(DataFrame.unionByName, per_table)
-        ids = mentions.groupBy("table_name", "id").agg(
-            *named(
-                owners="count(is_incomplete)",
-                incomplete="count_if(is_incomplete)",
-                referrers="count_if(is_incomplete IS NULL)",
-            )
-        )
-        return ids.groupBy("table_name").agg(
-            *named(
-                stored_rows="sum(owners)",
-                incomplete_rows="sum(incomplete)",
-                repeated_keys="sum(greatest(owners - 1, 0))",
-                dangling_references="sum(IF(owners = 0, referrers, 0))",
-            )
-        )
-
-    def _mentions(self, spec: TableSpec, years: Sequence[int]) -> DataFrame:
-        """Each row's own id, with whether the row is incomplete, and the ids that it refers to."""
-
-        def mention(table: str, column: str, is_incomplete: str) -> str:
-            as_text = f"CAST({column} AS STRING)"
-            return struct_of(table_name=literal(table), id=as_text, is_incomplete=is_incomplete)
-
-        required = (spec.identifier, *spec.required, *spec.references)
-        lacks_value = " OR ".join(f"{name} IS NULL" for name in required)
-        mentions = [mention(spec.name, spec.identifier, lacks_value)]
-        mentions += [mention(table, column, "NULL") for column, table in spec.references.items()]
-        in_scope = one_of(spec.period[0], years) if years and spec.period else "true"
-        return self.read(spec).where(in_scope).selectExpr(f"inline(array({', '.join(mentions)}))")
+        tables = {spec.name.replace("/", "_"): self.table(spec) for spec in schema.ALL_TABLES}
+        tables |= more_tables or {}
+        words = {schema.DAYS.name, *re.findall(r"\w+", query.lower())}
+        used = {name: table.read() for name, table in tables.items() if name in words}
+        definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in used)
+        # Only a query can stand in parentheses, so nothing can be changed from there.
+        body = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+        try:
+            return self.spark.sql(f"WITH {definitions} (\n{body}\n)", dict(args or {}), **used)
+        except AnalysisException as error:
+            raise JobError(f"the query was refused: {error.getMessage()}") from error
 
 
 class StoredFacts(Facts):
     """Facts read from the warehouse, joining only the tables that the wanted columns are in."""
 
-    accident_key = ("accident_id",)
-    party_columns = ("accident_id", *schema.PARTIES.period, *PARTY_RECORD)
+    # With the month in the key, a filter on it prunes the partitions of both sides of a join.
+    accident_key = ("accident_id", *schema.ACCIDENTS.period)
+    party_columns = (*accident_key, *PARTY_RECORD)
     precomputed = party_columns
 
     def __init__(self, warehouse: Warehouse):
@@ -126,7 +117,7 @@ class StoredFacts(Facts):
         accidents = self._read(schema.ACCIDENTS)
         if not set(columns).isdisjoint((*ENVIRONMENT, *FIRST_REPORT)):
             environments = self._read(schema.ENVIRONMENTS).drop(*LAST_REPORT).hint("merge")
-            accidents = accidents.join(environments, ["accident_id", *schema.ACCIDENTS.period])
+            accidents = accidents.join(environments, list(self.accident_key))
         for dimension in (schema.ACCIDENT_TYPES, schema.ROAD_DESIGNS, schema.LANE_DESIGNS):
             if not set(columns).isdisjoint(dimension.key):
                 accidents = accidents.join(self._read(dimension), dimension.identifier)

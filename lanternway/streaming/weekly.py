@@ -5,16 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from lanternway.functions.geo import COORDINATE
 from lanternway.functions.sql import derive, named
 from lanternway.operators.reuse import materialize
-from lanternway.operators.spatial import EDGES, POINT, points_in_boxes
+from lanternway.operators.spatial import EDGES, POINT, BoxGrid
 from lanternway.plans.columns import ON_FOOT
 from lanternway.plans.facts import LandedFacts
 from lanternway.plans.markets import MARKET
 from lanternway.storage.table import Table
 from lanternway.streaming.runner import run_stream
 
-_WEEK = (*MARKET, "week_start", "week_year")
+WEEK_MONTH = ("week_year", "week_month")
+_WEEK = (*MARKET, "week_start", *WEEK_MONTH)
 _WEEK_SCHEMA = f"market_lat {COORDINATE}, market_lon {COORDINATE}, week_start DATE"
-_REPORTED_SCHEMA = "first_reported_at TIMESTAMP_NTZ, week_year INT"
+_REPORTED_SCHEMA = "first_reported_at TIMESTAMP_NTZ, week_year INT, week_month INT"
 
 
 class WeeklyCounts:
@@ -26,18 +27,18 @@ class WeeklyCounts:
             spark,
             f"{self.location}/hits",
             f"{_WEEK_SCHEMA}, accident_id STRING, is_fatal BOOLEAN, {_REPORTED_SCHEMA}",
-            partition_by=["week_year"],
+            partition_by=WEEK_MONTH,
         )
         self.counts = Table(
             spark,
             f"{self.location}/counts",
             f"{_WEEK_SCHEMA}, accidents BIGINT, fatal_accidents BIGINT, {_REPORTED_SCHEMA}",
-            partition_by=["week_year"],
+            partition_by=WEEK_MONTH,
         )
 
     def follow(self, landed: DataFrame, markets: DataFrame, every: str | None = None) -> None:
         """Count a stream of accident rows against a fixed set of markets."""
-        viewports = materialize(markets.select(*MARKET, *EDGES))
+        viewports = BoxGrid(markets.select(*MARKET, *EDGES))
         reported = ("accident_id", "accident_date", *POINT, "death_count", "delivered_at")
         on_foot = LandedFacts(landed).rows(*reported, *ON_FOOT.inputs).where(ON_FOOT.sql)
         reports = on_foot.selectExpr(
@@ -48,14 +49,14 @@ class WeeklyCounts:
             "delivered_at AS first_reported_at",
         )
         run_stream(
-            derive(reports, week_year="year(week_start)"),
+            derive(reports, week_year="year(week_start)", week_month="month(week_start)"),
             lambda batch, _batch_id: self._merge(batch, viewports),
             f"{self.location}/progress",
             every,
         )
 
-    def _merge(self, reports: DataFrame, viewports: DataFrame) -> None:
-        hits = materialize(points_in_boxes(_pooled(reports), viewports))
+    def _merge(self, reports: DataFrame, viewports: BoxGrid) -> None:
+        hits = materialize(viewports.pair(_pooled(reports)))
         self.hits.draft_merge(hits, lambda stored, new: _pooled(stored.union(new))).publish()
         weeks = self.hits.read_partitions_of(hits).groupBy(*_WEEK)
         counts = weeks.agg(

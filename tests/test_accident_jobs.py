@@ -1,27 +1,37 @@
 """Loading the star schema: batches, stops, reruns and the checks afterwards."""
 
+from contextlib import contextmanager
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from lanternway.errors import EmptyInputError, IntegrityError
+from lanternway.errors import EmptyInputError, IntegrityError, JobError
 from lanternway.jobs import accidents, checks, reconciliation
+from lanternway.jobs.markets import load_markets
+from lanternway.jobs.weather import link_weather
 from lanternway.queries.accidents import accident_refresh
 from lanternway.sources.landing import SCHEMAS
+from lanternway.sources.weather import as_staged
 from lanternway.storage import schema
+from lanternway.storage.integrity import integrity_report
 from lanternway.storage.table import Draft
-from lanternway.storage.warehouse import Warehouse
 from tests.builders import (
     APRIL,
     FEBRUARY,
     HEADERS,
+    MARCH,
     arrow_table,
     csv_file,
     download,
     landed,
     party,
+    place,
+    reading,
+    regions,
     tuples,
     zip_file,
 )
@@ -29,6 +39,32 @@ from tests.comparing import assert_same_table, expected_table
 from tests.deliveries import ROWS, assert_holds
 from tests.plain_reading import plainly_read
 
+NINE = "2024-01-01T09:00"
+
+
+@pytest.fixture
+def stopped_before(monkeypatch):
+    """Run a block that is interrupted just before a table publishes a version, or its next one."""
+    publish = Draft.publish
+
+    @contextmanager
+    def block(spec, version=None):
+        def publish_or_stop(draft):
+            if draft.folder.location.endswith(spec.name) and draft.version:
+                if version in (None, draft.version.number):
+                    raise InterruptedError
+            publish(draft)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Draft, "publish", publish_or_stop)
+            yield
+
+    return block
+
+
+def versions(warehouse):
+    return [warehouse.table(spec).current() for spec in schema.ALL_TABLES]
+
 
 def test_reloading_the_calendar_renews_only_weekday_names(spark, warehouse):
     festival = landed(spark, "national_activities", [(date(2024, 1, 5), "燈節")])
@@ -41,31 +77,111 @@ def test_reloading_the_calendar_renews_only_weekday_names(spark, warehouse):
     ]
     assert all(warehouse.table(spec).current().number for spec in schema.STAR)
     holidays = warehouse.sql(
-        "SELECT day_id FROM {dim_day} WHERE national_activity = :name", {"name": "燈節"}
+        "SELECT day_id FROM dim_day WHERE national_activity = :name", {"name": "燈節"}
     )
     assert tuples(holidays) == [(20240105,)]
 
 
-def test_a_backfill_stopped_between_two_tables_resumes(spark, tmp_path, monkeypatch):
-    warehouse = Warehouse(spark, str(tmp_path), by_month=True)
-    inputs = landed(spark, "accident_rows", ROWS), landed(spark, "national_activities")
-    publish = Draft.publish
+def test_sql_takes_values_as_data_and_only_answers_queries(spark, warehouse):
+    accidents.load_calendar(warehouse, landed(spark, "national_activities"))
+    # Made up to look like an injection.
+    value = "x' OR '1'='1'; DROP TABLE dim_day; -- ${spark.master} {dim_day} :other \\"
+    query = "WITH one AS (SELECT min(day_id) AS day FROM DIM_DAY) SELECT day, '{a}', :v FROM one;"
+    assert tuples(warehouse.sql(query, {"v": value})) == [(20210101, "{a}", value)]
+    assert warehouse.sql("SELECT * FROM quarantine_accident_rows -- none yet").isEmpty()
+    for refused in ("SELECT :missing", "DROP TABLE dim_day", "INSERT INTO dim_day TABLE dim_day"):
+        with pytest.raises(JobError, match="refused"):
+            warehouse.sql(refused)
 
-    def stop_before_the_second_batch_of_parties(draft):
-        if draft.folder.location.endswith(schema.PARTIES.name) and draft.version.number == 3:
-            raise InterruptedError
-        publish(draft)
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Draft, "publish", stop_before_the_second_batch_of_parties)
+def test_a_backfill_stopped_while_staging_or_merging_resumes(spark, warehouse, stopped_before):
+    inputs = landed(spark, "accident_rows", ROWS), landed(spark, "national_activities")
+    with stopped_before(schema.LOADED_FILES, version=2):
         accidents.backfill(warehouse, *inputs, files_per_batch=2)
+    with stopped_before(schema.PARTIES):
+        accidents.backfill(warehouse, *inputs, files_per_batch=1)
 
-    assert accidents.backfill(warehouse, *inputs, files_per_batch=1) == 1
+    assert accidents.backfill(warehouse, *inputs) == 0
     assert_holds(warehouse, ROWS)
     rejected = warehouse.read(schema.REJECTED_ROWS)
     assert tuples(rejected, "position", "reason") == [("5", "bad_latitude")]
     assert warehouse.read(schema.ROAD_DESIGNS).count() == 2
-    assert accidents.backfill(warehouse, *inputs) == 0
+
+    more = [*ROWS, party(6, APRIL, source_file="b", party_sequence="3")]
+    assert accidents.backfill(warehouse, landed(spark, "accident_rows", more), inputs[1]) == 1
+    assert_holds(warehouse, more)
+
+
+def test_many_batches_are_validated_once_and_merged_once(spark, warehouse, monkeypatch):
+    rows = [party(no, source_file=f"{no % 20:02}", accident_time=str(no)) for no in range(40)]
+    check_rows, checked = accidents.check_rows, []
+    monkeypatch.setattr(accidents, "check_rows", lambda *a: checked.append(1) or check_rows(*a))
+    inputs = landed(spark, "accident_rows", rows), landed(spark, "national_activities")
+    assert accidents.backfill(warehouse, *inputs, files_per_batch=1) == len(checked) == 20
+
+    def rows_written(folder):
+        files = Path(warehouse.location, folder).rglob("*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    assert rows_written(schema.PARTIES.name) == rows_written("progress/batches") == 40
+
+
+def test_extending_the_calendar_releases_rows_and_admits_later_ones(
+    spark, warehouse, stopped_before
+):
+    rows = [
+        party(1),
+        party(2, accident_date="20270103"),
+        party(3, MARCH, accident_date="20270103", casualties_count="死亡1;受傷0"),
+        party(4, accident_date="20270104", accident_time="late"),
+        party(5, accident_date="20280101"),
+    ]
+    no_activities = landed(spark, "national_activities")
+    accidents.backfill(warehouse, landed(spark, "accident_rows", rows), no_activities)
+    extension = warehouse, no_activities, "2026-12-01", "2027-01-31"
+    with stopped_before(schema.REJECTED_ROWS):
+        accidents.extend_calendar(*extension)
+    accidents.extend_calendar(*extension)
+
+    totals = reconciliation.calendar_totals(warehouse)
+    assert tuples(totals.where("accidents > 0")) == [
+        (2024, 1, 31, 8, 1, 1, 1, 0, 2, 0, 0),
+        (2027, 1, 31, 10, 1, 1, 1, 1, 0, 2, 1),
+    ]
+    rejected = tuples(warehouse.read(schema.REJECTED_ROWS), "position", "reason")
+    assert rejected == [("4", "bad_accident_time"), ("5", "outside_calendar")]
+    before = versions(warehouse)
+    accidents.extend_calendar(*extension)
+    assert versions(warehouse) == before
+
+    later = [party(6, accident_date="20270131"), party(7, accident_date="20270201")]
+    accidents.load_rows(warehouse, landed(spark, "accident_rows", later))
+    days = tuples(warehouse.read(schema.ACCIDENTS), "day_id")
+    assert days == [(20240101,), (20270103,), (20270131,)]
+
+
+def test_a_calendar_with_a_gap_accepts_only_its_own_days(spark, warehouse):
+    for start, end in (("2020-01-01", "2020-01-02"), ("2030-05-05", "2030-05-05")):
+        accidents.load_calendar(warehouse, landed(spark, "national_activities"), start, end)
+    spans = (date(2020, 1, 1), date(2020, 1, 2)), (date(2030, 5, 5), date(2030, 5, 5))
+    assert warehouse.calendar().spans == spans
+
+
+def test_a_later_download_corrects_one_that_is_still_there(spark, warehouse, stopped_before):
+    first = download(1, "csv", csv_file([party(0), party(0, latitude="north")]))
+    second = download(2, "csv", csv_file([party(0, casualties_count="死亡1;受傷1")]))
+
+    def refresh(*files):
+        headers = landed(spark, "csv_headers", HEADERS)
+        accidents.refresh(warehouse, landed(spark, "accident_downloads", files), headers)
+
+    accidents.load_calendar(warehouse, landed(spark, "national_activities"))
+    with stopped_before(schema.PARTIES):
+        refresh(first)
+    refresh(first, second)
+    assert tuples(warehouse.read(schema.ACCIDENTS), "death_count") == [(1,)]
+    assert warehouse.read(schema.PARTIES).count() == 1
+    assert tuples(warehouse.read(schema.REJECTED_ROWS), "position") == [("1:0:2",)]
 
 
 def test_an_empty_backfill_is_refused(spark, warehouse):
@@ -108,14 +224,31 @@ def test_a_refresh_is_the_latest_delivery_and_can_be_repeated(spark, warehouse):
     assert [tuples(warehouse.read(spec)) for spec in schema.STAR[1:]] == before
 
 
-def test_broken_rules_are_counted_and_fail_verification(spark, warehouse):
-    accidents.load_accidents(warehouse, landed(spark, "accident_rows", [party(1, APRIL)]))
-    stored = warehouse.read(schema.ACCIDENTS)
-    warehouse.table(schema.ACCIDENTS).replace(stored.union(stored.replace(0, None, "death_count")))
-    assert tuples(warehouse.integrity_report()) == [
+def test_broken_rules_are_counted_on_the_table_that_holds_them(spark, warehouse):
+    def replace(spec, change):
+        warehouse.table(spec).replace(change(warehouse.read(spec)))
+
+    rows = [party(1), party(2, accident_time="0")]
+    accidents.load_accidents(warehouse, landed(spark, "accident_rows", rows))
+    link_weather(warehouse, as_staged(landed(spark, "weather_hours", [reading(1, NINE)])))
+    load_markets(warehouse, landed(spark, "place_responses", [place(1)]), regions(spark))
+    # There is no calendar, the weather's id is lost, and an accident returns under another id.
+    replace(schema.WEATHER, lambda stored: stored.withColumn("weather_record_id", F.lit(7)))
+    replace(schema.MARKETS, lambda stored: stored.union(stored))
+    twin = {"accident_id": F.lit("twin"), "death_count": F.lit(None)}
+    unlinked = warehouse.read(schema.ACCIDENTS).where("weather_record_id = -1")
+    replace(schema.ACCIDENTS, lambda stored: stored.union(unlinked.withColumns(twin)))
+
+    assert tuples(integrity_report(warehouse)) == [
         ("dim_accident_type", 1, 0, 0, 0),
-        ("dim_day", 0, 0, 0, 2),
-        ("fact_accident", 2, 1, 1, 0),
+        ("dim_day", 0, 0, 0, 0),
+        ("dim_lane_design", 0, 0, 0, 0),
+        ("dim_road_design", 0, 0, 0, 0),
+        ("fact_accident", 3, 1, 1, 4),
+        ("fact_environment", 0, 0, 0, 0),
+        ("fact_hourly_weather", 1, 0, 0, 0),
+        ("fact_night_market", 2, 0, 1, 0),
+        ("fact_party", 0, 0, 0, 0),
     ]
     with pytest.raises(IntegrityError, match="fact_accident"):
         checks.verify_warehouse(warehouse)

@@ -1,5 +1,6 @@
 """Boundary cases of the marts and of the area and market analyses."""
 
+import pyarrow.compute as pc
 import pytest
 
 from lanternway.functions import categories, scoring
@@ -177,12 +178,18 @@ def test_estimates_are_close_to_exact_distinct_counts(spark, data_dir):
 
 def test_every_market_gets_a_report_that_follows_from_its_figures(spark, data_dir):
     reports = market_risk.market_advice_report(spark, data_dir).toArrow()
+    markets = expected_table("market_boxes", data_dir).select(["market_lat", "market_lon"])
+    assert_same_table(reports.select(markets.column_names), markets)
     highlights = expected_table("market_highlights", data_dir)
-    assert_same_table(reports.select(highlights.column_names), highlights)
+    with_accidents = reports.filter(pc.field("pedestrian_rows") > 0)
+    assert_same_table(with_accidents.select(highlights.column_names), highlights)
     for market in reports.to_pylist():
         report = market["report"]
-        assert report.count("\n- **") == 5
-        assert market["market_name"] in report and (market["top_cause"] or "未知") in report
+        assert report.count("\n- **") == 5 and market["market_name"] in report
+        assert ("沒有行人事故紀錄" in report) == (market["pedestrian_rows"] == 0)
+    for market in with_accidents.to_pylist():
+        report = market["report"]
+        assert (market["top_cause"] or "未知") in report
         assert f"geo:{market['risky_lat']},{market['risky_lon']}" in report
         assert ("照明" in report) == (market["dark_pct"] >= 50)
         assert (market["priority"] == "high") == market["has_fatal"]

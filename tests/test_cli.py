@@ -1,11 +1,13 @@
 """The commands as a scheduler would run them, one after the other on one warehouse."""
 
+import pyarrow.compute as pc
 import pytest
 
 from lanternway.cli import main
 from lanternway.jobs import marts
 from lanternway.jobs.markets import RiskTables
 from lanternway.storage.table import Table
+from tests.builders import tuples
 from tests.comparing import assert_same_table, expected_table
 
 
@@ -61,11 +63,39 @@ def test_a_year_without_weather_fails_the_command(small, loaded, tmp_path):
 
 
 def test_sql_takes_bound_parameters(loaded, capsys):
-    statement = "SELECT accident_weekday FROM {dim_day} WHERE accident_date = :day"
+    statement = "SELECT accident_weekday FROM dim_day WHERE accident_date = :day"
     assert main(["sql", statement, *loaded, "--param", "day", "2024-01-01"]) == 0
     assert "星期一" in capsys.readouterr().out
 
 
+def test_a_sliced_analysis_is_the_same_from_landed_and_stored_facts(spark, small, loaded, tmp_path):
+    narrowed = ["--radius", "1000", "--year", "2025", "--slot", "Night"]
+    query = ["query", "market_diagnosis", "--data", small, *narrowed, "--first-day", "2025-01-01"]
+    assert main([*query, "--save", str(tmp_path / "landed")]) == 0
+    assert main([*query, *loaded, "--save", str(tmp_path / "stored")]) == 0
+    assert main(["market-page", *loaded, *narrowed, "--output", str(tmp_path)]) == 0
+
+    def saved(name):
+        return Table(spark, str(tmp_path / name)).read()
+
+    first_request = (pc.field("request_no") == 1) & (pc.field("pedestrian_rows") > 0)
+    expected = expected_table("market_drilldown", small).filter(first_request)
+    assert expected.num_rows
+    for source in ("landed", "stored"):
+        rows = saved(source).where("time_slot = 'all'").drop("time_slot")
+        assert_same_table(rows.toArrow(), expected.select(rows.columns))
+    total = pc.sum(expected["pedestrian_rows"]).as_py()
+    assert saved("map_points").count() == total
+    assert tuples(saved("hours"), "sum(pedestrian_rows)") == [(total,)]
+
+
+@pytest.mark.parametrize(
+    "arguments", [["load_quality", "--year", "2024"], ["hotspots", "--city", "臺甲市"]]
+)
+def test_a_filter_that_a_query_cannot_apply_is_refused(spark, small, arguments):
+    assert main(["query", *arguments, "--data", small]) == 1
+
+
 def test_a_query_result_can_be_saved(spark, small, tmp_path):
     assert main(["query", "hotspots", "--data", small, "--save", str(tmp_path)]) == 0
     assert_same_table(

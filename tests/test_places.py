@@ -111,8 +111,20 @@ def test_crawls_merge_in_any_order_and_renew_only_the_hours(spark, warehouse):
         load_markets(warehouse, landed(spark, "place_responses", crawl), regions(spark), loaded_at)
     columns = ("business_weekday", "market_name", *markets.HOURS, "created_on", "updated_on")
     assert tuples(warehouse.read(schema.MARKETS), *columns) == [
-        ("星期一", "舊名夜市", "18:00:00", "23:59:59", MARCH, APRIL),
+        ("星期一", "舊名夜市", "18:00:00", "23:59:59", FEBRUARY, APRIL),
         ("星期二", "新名夜市", "00:00:00", "01:00:00", FEBRUARY, APRIL),
     ]
     quarantined = tuples(warehouse.read(schema.UNUSABLE_PLACES), "response_id", "reason")
     assert quarantined == [(6, "unreadable_body"), (7, "no_centre")]
+
+
+def test_a_body_with_anything_after_its_value_is_unreadable(spark):
+    *origin, body = place(0)
+    # The endings are corruptions made up for this test.
+    endings = ["", " \n", "]", "] garbage", "}", ",1]", ',"end":0}', " {}"]
+    rows = [(no, *origin[1:], body + ending) for no, ending in enumerate(endings)]
+    responses = landed(spark, "place_responses", rows)
+    assert tuples(places.market_places(responses), "response_id") == [(0,), (1,)]
+    quarantined = tuples(places.unusable_responses(responses), "response_id", "reason")
+    assert quarantined == [(no, "unreadable_body") for no in range(2, 8)]
+    assert tuples(quality.lookup_quality(responses), "transient_errors") == [(6,)]

@@ -41,6 +41,11 @@ def test_accidents_and_parties_of_a_cohort_share_one_pass(plan_of):
     assert "ReusedExchange" in plan
 
 
+def test_weather_is_cut_to_accident_hours_below_its_first_shuffle(plan_of):
+    above_the_scan = plan_of("weather_facts").split("FileScan")[0]
+    assert "BroadcastHashJoin" in above_the_scan.rsplit("Exchange", 1)[1]
+
+
 def test_copies_are_reduced_before_the_shuffle(spark, capsys):
     facts = LandedFacts(landed(spark, "accident_rows", [party(1)] * 20))
     plan = final_plan(facts.accidents("accident_id", "death_count"), capsys)

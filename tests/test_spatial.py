@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from lanternway.operators.components import connected_components
 from lanternway.operators.joins import BROADCAST_BYTES_SETTING
 from lanternway.operators.spatial import EDGES, overlap_links, points_in_boxes, proximity_links
 from lanternway.plans import proximity
@@ -133,3 +134,39 @@ def test_proximity_links_connect_what_short_steps_connect(spark):
     expected = components(points, close)
     assert components(points, [(tuple(a), tuple(b)) for a, b in links]) == expected
     assert 5 < len(set(expected.values())) < 200
+
+
+def test_a_market_near_the_pole_finds_its_points(spark):
+    markets = frame(spark, MARKETS, [(Decimal("89.5"), Decimal(0), "北"), (25, 121, "甲")])
+    points = frame(spark, POINTS, [(Decimal("89.5"), lon) for lon in (-3, 0, 3, 4)])
+    inside = proximity.within_radius(points, markets, 3000)
+    assert tuples(inside, "market_name", "longitude") == [("北", -3), ("北", 0), ("北", 3)]
+
+
+@pytest.mark.parametrize("count", [2_000, 20_000])
+def test_a_diagonal_street_of_boxes_gives_few_links(spark, count):
+    street = [(no, *map(degrees, (7 * no, 7 * no + 4000) * 2)) for no in range(count)]
+    links = overlap_links(frame(spark, BOXES, street), ["box"])
+    assert links.count() < 2 * count
+    assert tuples(connected_components(links).groupBy("root.box").count()) == [(0, count - 1)]
+
+
+@pytest.mark.parametrize("gap, zones", [(0, 1), (1, 2)])
+def test_parallel_diagonal_streets_are_one_zone_only_if_they_touch(spark, gap, zones):
+    corners = [(step, step) for step in range(0, 3000, 10)]
+    corners += [(south + 1000 + gap, west - 1000) for south, west in corners]
+    boxes = [
+        (no, *map(degrees, (south, south + 1000, west, west + 1000)))
+        for no, (south, west) in enumerate(corners)
+    ]
+    links = tuples(overlap_links(frame(spark, BOXES, boxes), ["box"]), "a.box", "b.box")
+    assert len(set(components(range(len(boxes)), links).values())) == zones
+
+
+@pytest.mark.parametrize("count", [2_000, 20_000])
+def test_a_crowded_square_of_points_gives_few_links(spark, count):
+    spots = (divmod(spot, 600) for spot in random.Random(6).sample(range(600**2), count))
+    points = [(degrees(25_000_000 + up), degrees(121_000_000 + across)) for up, across in spots]
+    links = proximity_links(frame(spark, POINTS, points), 50, max_latitude=26)
+    assert links.count() < count + 100
+    assert tuples(connected_components(links).groupBy("root").count(), "count") == [(count - 1,)]

@@ -12,7 +12,7 @@ from lanternway.sources.weather import as_staged
 from lanternway.storage import schema
 from lanternway.streaming import loads
 from lanternway.streaming.runner import run_stream
-from lanternway.streaming.weekly import WeeklyCounts
+from lanternway.streaming.weekly import WEEK_MONTH, WeeklyCounts
 from tests.builders import (
     APRIL,
     FEBRUARY,
@@ -54,6 +54,16 @@ def test_accident_stream(spark, warehouse, tmp_path):
     assert warehouse.table(schema.ACCIDENTS).current().number == 3
 
 
+def test_a_batch_of_one_row_rewrites_one_month(spark, warehouse, tmp_path):
+    year = [party(month, accident_date=f"2024{month:02}01") for month in range(1, 13)]
+    for rows in (year, [party(13, accident_date="20240309")]):
+        land_file(tmp_path, "accident_rows", rows)
+        loads.stream_accidents(warehouse, stream_landed(spark, str(tmp_path), "accident_rows"))
+    for spec in (schema.ACCIDENTS, schema.ENVIRONMENTS, schema.PARTIES):
+        latest = warehouse.table(spec).current().writes[-1]
+        assert latest.partitions == ["accident_year=2024/accident_month=3"]
+
+
 def test_weather_stream(spark, warehouse, tmp_path):
     facts = LandedFacts(landed(spark, "accident_rows", [party(1)]))
     hours = weather.accident_hours(facts.accidents(*weather.CELL_HOUR))
@@ -81,7 +91,7 @@ def test_weekly_stream(spark, tmp_path):
 
     def run():
         weekly.follow(stream_landed(spark, str(tmp_path), "accident_rows", 1), sites)
-        return tuples(weekly.counts.read().drop("market_lon", "week_year"))
+        return tuples(weekly.counts.read().drop("market_lon", *WEEK_MONTH))
 
     monday = date(2024, 1, 1)
     land_file(

@@ -1,8 +1,11 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import DataFrame
 
 from lanternway.errors import JobError
-from lanternway.storage.table import Table
+from lanternway.storage.folder import Folder
+from lanternway.storage.table import Draft, Table
 from tests.builders import frame, tuples
 
 SCHEMA = "v STRING, year INT, month INT"
@@ -65,3 +68,14 @@ def test_the_second_of_two_writers_fails(spark, table):
     with pytest.raises(JobError, match="another run"):
         other.publish()
     assert tuples(table.read(), "v") == [("b",), ("c",), ("x",)]
+
+
+def test_a_change_that_empties_a_partition_drops_it(spark, table):
+    table.draft_change(frame(spark, SCHEMA, [("a", 2023, 1)]), DataFrame.subtract).publish()
+    assert tuples(table.read(), "v") == [("b",), ("c",)]
+
+
+def test_the_latest_of_many_versions_is_found(spark, table):
+    for number in range(2, 20):
+        Draft(Folder(spark, table.location), replace(table.current(), number=number)).publish()
+        assert table.current().number == number
