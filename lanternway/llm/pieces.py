@@ -178,7 +178,7 @@ class PieceDecoder:
 
     def __init__(self, model: PieceModel):
         self._surfaces = pa.array(model.surfaces, pa.binary())
-        self._visible = pc.binary_length(self._surfaces).to_numpy() > 0
+        self._sizes = pc.binary_length(self._surfaces).to_numpy()
         self._adds_space = np.zeros(len(model.surfaces), bool)
         spaced = [number for piece, number in model.ids.items() if piece.startswith(" ")]
         self._adds_space[spaced] = model.leading_space
@@ -186,13 +186,15 @@ class PieceDecoder:
     def decode(self, ids: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(ids).to_numpy()
         joined = pc.binary_join(as_lists(self._surfaces.take(ids.flatten()), lengths), b"")
-        texts = []
-        for row, spelled in zip(ids, joined.to_pylist()):
-            row = row.values.to_numpy()
-            if spelled and self._adds_space[row[self._visible[row].argmax()]]:
-                spelled = spelled[1:]
-            texts.append(_as_text(spelled))
-        return pa.array(texts, pa.string())
+        rows = (row.values.to_numpy() for row in ids)
+        return pa.array(map(self._decode_row, rows, joined.to_pylist()), pa.string())
+
+    def _decode_row(self, ids: np.ndarray, spelled: bytes) -> str:
+        sizes = self._sizes[ids]
+        start = int(bool(spelled) and self._adds_space[ids[(sizes > 0).argmax()]])
+        # A control piece spells nothing, but the bytes of a character can't reach across it.
+        cuts = np.cumsum(sizes)[sizes == 0].clip(min=start).tolist()
+        return "".join(_as_text(spelled[a:b]) for a, b in pairwise([start, *cuts, len(spelled)]))
 
 
 def _as_text(spelled: bytes) -> str:
