@@ -13,6 +13,8 @@ WINDOW = 4
 BOUNDARY = 0
 OUTSIDE = 0
 IMPOSSIBLE = -1e4
+# Where training starts for a change of label that no example has.
+UNSEEN_TRANSITION = -30.0
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ class Crf:
     def _may_be_inside(self, scores: np.ndarray) -> np.ndarray:
         """False where even the best run of other labels through a token would lose to "outside"."""
         moves = self.transitions - self.transitions[OUTSIDE, OUTSIDE]
-        staying = moves[1:, 1:].max(axis=0)
+        staying = moves[:, 1:].max(axis=0)
         in_and_out = (moves[OUTSIDE, 1:] - staying).max() + moves[1:, OUTSIDE].max()
         gain = np.full(len(scores), -np.inf)
         for label, bonus in enumerate(staying, start=1):
@@ -96,7 +98,10 @@ def fit_crf(
     `features[type, feature]` is 1 where a type has a feature.
     """
     weights = np.zeros((2 * WINDOW + 1, features.shape[1], n_labels))
-    transitions = np.zeros((n_labels, n_labels))
+    transitions = np.full((n_labels, n_labels), UNSEEN_TRANSITION)
+    np.fill_diagonal(transitions, 0)
+    for _, labels in sequences:
+        transitions[np.r_[OUTSIDE, labels], np.r_[labels, OUTSIDE]] = 0
     squares = [np.full(weights.shape, 0.01), np.full(transitions.shape, 0.01)]
     ordered = sorted((pair for pair in sequences if len(pair[0])), key=lambda pair: len(pair[0]))
     batches = [_padded(ordered[at : at + batch_size]) for at in range(0, len(ordered), batch_size)]
