@@ -1,4 +1,4 @@
-"""From raw documents to token ids in training order.
+"""From raw documents to token ids, mixed for training.
 
 Every stage takes `(spark, docs, sf_dir)`. All but the last return the columns of `documents`. Each
 result is written as Parquet to the shared folder and read back, so a lost executor costs part of
@@ -55,7 +55,11 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut sources down to the size of an average one, and interleave them evenly."""
+    """Cut sources down to the size of an average one, and interleave them evenly.
+
+    Rows come in the order of the schedule, so every file written from them holds the sources in
+    their target shares.
+    """
     docs = docs.select(*DOCUMENT_COLUMNS)
     mixed = pfair_schedule(docs, capped_weights(docs)).where("in_mix")
     return mixed.orderBy("position").select(*DOCUMENT_COLUMNS)
@@ -86,9 +90,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` in `sf_dir`, and return the last one's result."""
     folder = scratch_location(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    docs = on_all_cores(read_table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
-        stage(spark, on_all_cores(docs), sf_dir).write.parquet(f"{folder}/{name}")
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
