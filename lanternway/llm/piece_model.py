@@ -26,7 +26,6 @@ class PieceModel:
     surfaces: list[bytes]
     begin_id: int
     end_id: int
-    leading_space: bool
 
 
 def load_piece_model(path: str) -> PieceModel:
@@ -61,6 +60,7 @@ def load_piece_model(path: str) -> PieceModel:
         "byte fallback": len(byte_ids) == 256,
         "identity normalization": not normalizer.get(CHARACTER_MAP),
         "preserved white space": not normalizer.get(SQUEEZE_SPACES, True),
+        "a space before each text": normalizer.get(DUMMY_PREFIX, True),
         "pieces that stay within a word": not any(" " in piece.lstrip(" ") for piece in ids),
         "a piece for each character of its pieces": set("".join(ids)) <= ids.keys(),
     }
@@ -73,7 +73,6 @@ def load_piece_model(path: str) -> PieceModel:
         surfaces=surfaces,
         begin_id=controls[trainer.get(BEGIN_PIECE, b"<s>")],
         end_id=controls[trainer.get(END_PIECE, b"</s>")],
-        leading_space=bool(normalizer.get(DUMMY_PREFIX, True)),
     )
 
 

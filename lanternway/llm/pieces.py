@@ -8,11 +8,10 @@ before it. One pass stores that token for every prefix, and the ids are read off
 
 import math
 import re
-from array import array
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,10 +21,10 @@ from pyspark.sql import functions as F
 from lanternway.llm.batches import as_lists, chunks, whole_text, with_results
 from lanternway.llm.piece_model import SPACE_MARK, PieceModel
 
-REMEMBERED = 400_000
-LONGEST_REMEMBERED = 48
+CHUNK_BYTES = 6 * 2**20
+REMEMBERED_PAIRS = 1_000_000
 
-_WORD = re.compile(" +[^ ]*|[^ ]+")
+_FURTHER_SPACE = re.compile(" (?<![^ ] )")
 _BROKEN_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -52,7 +51,7 @@ def encode_pieces(
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, decoder = PrefixTableEncoder(model), PieceDecoder(model)
         for texts in batches:
-            for chunk in chunks(pc.binary_length(texts)):
+            for chunk in chunks(pc.binary_length(texts), CHUNK_BYTES):
                 ids = encoder.encode(texts[chunk].to_pylist(), before, after)
                 fields = [ids, decoder.decode(ids)] if round_trip else [ids]
                 yield pa.StructArray.from_arrays(fields, list(types))
@@ -80,63 +79,101 @@ def decode_pieces(rows: DataFrame, model: PieceModel, *, ids_col: str = "ids") -
 
 
 class _Memo(dict):
-    """A function's results for short arguments. It starts afresh when it is full."""
+    """A function's results, computed when they are first asked for."""
+
+    __slots__ = ("_function",)
 
     def __init__(self, function: Callable):
         self._function = function
 
     def __missing__(self, key):
-        value = self._function(key)
-        if len(key) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[key] = value
+        value = self[key] = self._function(key)
         return value
 
 
 class PrefixTableEncoder:
-    """Encodes word by word, since no piece reaches into the next word."""
+    """Encodes each distinct word of some texts once, since no piece reaches into the next word.
+
+    The automaton's states and the verdicts on pairs are worked out when they are first needed.
+    """
 
     def __init__(self, model: PieceModel):
         self._model = model
-        self._automaton = ahocorasick.Automaton()
-        for piece in model.ids:
-            self._automaton.add_word(piece, (piece, len(piece)))
-        self._automaton.make_automaton()
-        self._histories = _Memo(self._merge_history)
-        self._compatible = _Memo(self._test_pair)
-        self._words = _Memo(self._encode_word)
+        self._beginnings = {piece[:end] for piece in model.ids for end in range(len(piece) + 1)}
+        self._lengths = [0] * len(model.surfaces)
+        self._histories: list[list] = [[]] * len(model.surfaces)
+        self._states = _Memo(self._new_state)
+        self._verdicts: list[_Memo] = []
 
     def encode(self, texts: list[str], before: list[int], after: list[int]) -> pa.ListArray:
-        head, tail = array("i", before).tobytes(), array("i", after).tobytes()
-        packed = []
-        for text in texts:
-            spaced = " " + text if text and self._model.leading_space else text
-            words = _WORD.findall(spaced.replace(SPACE_MARK, " "))
-            packed.append(head + b"".join(map(self._words.__getitem__, words)) + tail)
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return as_lists(ids, [len(each) // ids.itemsize for each in packed])
-
-    def _encode_word(self, word: str) -> bytes:
-        """The word's ids as packed 32-bit integers."""
-        # last[i] ends word[: i + 1]. It stays empty at a character outside the vocabulary, and so
-        # does the spare entry, which serves as last[-1] for the empty prefix.
-        last = [""] * (len(word) + 1)
-        compatible = self._compatible
-        for end, (piece, length) in self._automaton.iter(word):
-            if not last[end] and compatible[last[end - length], piece]:
-                last[end] = piece
-
-        ids, end = array("i"), len(word) - 1
-        while end >= 0:
-            if piece := last[end]:
-                ids.append(self._model.ids[piece])
-                end -= len(piece)
-            else:
-                ids.extend(self._model.byte_ids[byte] for byte in reversed(word[end].encode()))
-                end -= 1
-        ids.reverse()
-        return ids.tobytes()
+        """Each text's ids, between the ids `before` and `after`."""
+        if sum(map(len, self._verdicts)) > REMEMBERED_PAIRS:
+            for verdicts in self._verdicts:
+                verdicts.clear()
+        words = pc.split_pattern(pa.array(map(_single_spaced, texts), pa.string()), " ")
+        coded = words.flatten().dictionary_encode()
+        order = pc.sort_indices(coded.dictionary)
+        encoded = self._encode_words(coded.dictionary.take(order).to_pylist())
+        by_word = encoded.take(np.argsort(order)).take(coded.indices)
+        edges = by_word.offsets.take(words.offsets).to_numpy()
+        around = np.column_stack([edges[:-1], edges[1:]]).repeat([len(before), len(after)], axis=1)
+        ids = np.insert(by_word.flatten().to_numpy(), around.ravel(), (before + after) * len(texts))
+        return as_lists(ids, np.diff(edges) + len(before + after))
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """Each word takes over the table of the prefix that it shares with the word before it."""
+        # Per prefix: its last token, None outside the vocabulary, and the automaton's next steps.
+        last, trail = [None], [self._states[""][0]]
+        ids, ends, previous, lengths = [], [0], "", self._lengths
+        for word in words:
+            word = " " + word.replace(SPACE_MARK, " ")
+            shared = 0
+            for mine, theirs in zip(word, previous):
+                if mine != theirs:
+                    break
+                shared += 1
+            del last[shared + 1 :], trail[shared + 1 :]
+            for character in word[shared:]:
+                steps, matches = trail[-1][character]
+                for token, length, may_follow in matches:
+                    if may_follow[last[-length]]:
+                        break
+                else:
+                    token = None
+                last.append(token)
+                trail.append(steps)
+
+            backwards, end = [], len(word)
+            while end:
+                if (token := last[end]) is None:
+                    end -= 1
+                    backwards += [self._model.byte_ids[byte] for byte in word[end].encode()[::-1]]
+                else:
+                    end -= lengths[token]
+                    backwards.append(token)
+            ids += backwards[::-1]
+            ends.append(len(ids))
+            previous = word
+        return pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32()))
+
+    def _new_state(self, text: str) -> tuple[dict, list]:
+        """The state for having just read `text`: its steps, and the pieces that end in it."""
+
+        def step(character: str) -> tuple[dict, list]:
+            read = text + character
+            while read not in self._beginnings:
+                read = read[1:]
+            return self._states[read]
+
+        if not text:
+            return _Memo(step), []
+        _, shorter = self._states[text[1:]]
+        if text not in self._model.ids or not (history := self._merge_history(text)):
+            return _Memo(step), shorter
+        token = self._model.ids[text]
+        self._lengths[token], self._histories[token] = len(text), history
+        self._verdicts.append(_Memo(partial(self._may_follow, token)))
+        return _Memo(step), [(token, len(text), self._verdicts[-1]), *shorter]
 
     def _merge_history(self, piece: str) -> list[tuple[float, str, str]]:
         """How a piece forms alone: per step, the next merge's score and the two outer symbols.
@@ -154,14 +191,14 @@ class PrefixTableEncoder:
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         return [*history, (-math.inf, piece, piece)]
 
-    def _test_pair(self, pair: tuple[str, str]) -> bool:
+    def _may_follow(self, token: int, previous: int | None) -> bool:
         """Whether two pieces form side by side without a merge across their border winning.
 
         The highest score merges first, and of equal scores the leftmost.
         """
-        left, right = self._histories[pair[0]], self._histories[pair[1]]
-        if not pair[0] or not right:
-            return bool(right)
+        if previous is None:
+            return True
+        left, right = self._histories[previous], self._histories[token]
         i = j = 0
         while True:
             (on_left, _, left_edge), (on_right, right_edge, _) = left[i], right[j]
@@ -173,6 +210,13 @@ class PrefixTableEncoder:
             i, j = (i + 1, j) if on_left >= on_right else (i, j + 1)
 
 
+def _single_spaced(text: str) -> str | None:
+    """Turn each space that belongs to the word after it into a mark. An empty text has no words."""
+    text = text.replace(SPACE_MARK, " ")
+    has_runs = text.startswith(" ") or "  " in text
+    return _FURTHER_SPACE.sub(SPACE_MARK, text) if has_runs else text or None
+
+
 class PieceDecoder:
     """Joins the pieces' bytes, and takes off the space that encoding put in front."""
 
@@ -181,7 +225,7 @@ class PieceDecoder:
         self._sizes = pc.binary_length(self._surfaces).to_numpy()
         self._adds_space = np.zeros(len(model.surfaces), bool)
         spaced = [number for piece, number in model.ids.items() if piece.startswith(" ")]
-        self._adds_space[spaced] = model.leading_space
+        self._adds_space[spaced] = True
 
     def decode(self, ids: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(ids).to_numpy()
