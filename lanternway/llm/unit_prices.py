@@ -124,7 +124,7 @@ def _frequent(table: DataFrame, broadcast_bytes: int) -> pa.RecordBatch:
     fitting = np.cumsum([band.size for band in bands]) <= broadcast_bytes
     taken = [each.band for each, fits in zip(bands, fitting) if fits and each.least >= often]
     chosen = banded.where(F.col("band").isin(taken))
-    fetched = chosen.selectExpr("unit", "trained > 0 AS known", "log_prob").toArrow()
+    fetched = chosen.selectExpr("unit", "trained = 0 AS unknown", "log_prob").toArrow()
     return pa.record_batch([column.combine_chunks() for column in fetched], fetched.column_names)
 
 
@@ -136,19 +136,17 @@ def _price_frequent(texts: pa.Array, cut: Callable, frequent: pa.RecordBatch) ->
     for rows, found in cut(texts):
         coded = found.dictionary_encode()
         codes, distinct = coded.indices.to_numpy().astype(np.intp), coded.dictionary
-        entry = pc.index_in(distinct, frequent["unit"])
-        known, price, missing = (
-            values.to_numpy(zero_copy_only=False)[codes]
-            for values in (
-                frequent["known"].take(entry).fill_null(False),
-                frequent["log_prob"].take(entry).fill_null(0.0),
-                entry.is_null(),
-            )
-        )
-        n_units += per_text(rows)
-        n_known += per_text(rows[known])
-        log_prob += per_text(rows, price)
-        pairs, times = np.unique(rows[missing] * len(distinct) + codes[missing], return_counts=True)
+        # The small side is hashed: each frequent unit is looked up among this chunk's units.
+        code_of = pc.index_in(frequent["unit"], distinct)
+        here, at = frequent.filter(code_of.is_valid()), code_of.drop_null().to_numpy()
+        price, (missing, unknown) = np.zeros(len(distinct)), np.ones((2, len(distinct)), bool)
+        price[at], missing[at], unknown[at] = here["log_prob"], False, here["unknown"]
+        sizes = np.diff(np.searchsorted(rows, range(len(texts) + 1)))
+        n_units += sizes
+        n_known += sizes - per_text(rows[unknown[codes]])
+        log_prob += per_text(rows, price[codes])
+        lacks = np.flatnonzero(missing[codes])
+        pairs, times = np.unique(rows[lacks] * len(distinct) + codes[lacks], return_counts=True)
         n_rare += per_text(pairs // len(distinct))
         left_over = [distinct.take(pairs % len(distinct)), times]
         rare.append(pa.StructArray.from_arrays(left_over, ["unit", "times"]))
