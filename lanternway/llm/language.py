@@ -23,7 +23,7 @@ from lanternway.functions.sql import array_of, derive
 from lanternway.llm.batches import as_bytes, chunks, map_texts, matrix_rows, whole_text
 from lanternway.operators.fetch import collect_small
 from lanternway.operators.joins import lookup_join, splittable_join
-from lanternway.operators.reuse import materialize
+from lanternway.operators.reuse import evaluate_once, materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -169,9 +169,9 @@ def identify_languages(
     weighed = lookup_join(evidence, hosts, ["host"])
     weighed = weighed.join(F.broadcast(declarations), "declared", "left")
     own_prior = _smoothed("host_votes", "votes", "wider", smoothing)
-    weighed = derive(weighed, prior=f"IF(host = '', wider, {own_prior})")
+    weighed = evaluate_once(weighed, prior=f"IF(host = '', wider, {own_prior})")
     log_posterior = "(value, at) -> value + ln(prior[at]) + coalesce(declared_log[at], 0)"
-    weighed = derive(weighed, fused=f"transform(text_log, {log_posterior})")
+    weighed = evaluate_once(weighed, fused=f"transform(text_log, {log_posterior})")
 
     def best(scores: str) -> str:
         name = f"{array_of(classes)}[int(array_position({scores}, array_max({scores}))) - 1]"
