@@ -1,6 +1,7 @@
 """Loading the calendar, the dimensions and the accident, environment and party facts."""
 
 import logging
+import math
 import uuid
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
@@ -95,7 +96,6 @@ def _load_checked(warehouse: Warehouse, checked: DataFrame, landing_order: Seque
         rejected = derive(
             invalid.select(*schema.REJECTED_ROWS.key, "reason", *ACCIDENT_FIELDS).distinct(),
             delivery_year="year(delivered_at)",
-            delivery_month="month(delivered_at)",
         )
         return warehouse.draft_upserts((schema.REJECTED_ROWS, rejected))
 
@@ -141,31 +141,34 @@ def backfill(
         partial(materialize, landed.groupBy("source_file").agg(*named(fingerprint=fingerprint))),
         partial(load_calendar, warehouse, activities, language=language),
     )
-    calendar, batches = warehouse.calendar(), 0
-    while _stage_next_batch(warehouse, landed, files, files_per_batch, calendar):
-        batches += 1
+    (count,) = summarize(_untaken(warehouse, files), "count(*)")
+    batches = math.ceil(count / files_per_batch)
+    for _ in range(batches):
+        batch = _untaken(warehouse, files).orderBy("source_file").limit(files_per_batch)
+        _stage_batch(warehouse, landed, materialize(batch))
     _merge_staged_batches(warehouse)
     verify_warehouse(warehouse)
     return batches
 
 
-def _stage_next_batch(
-    warehouse: Warehouse, landed: DataFrame, files: DataFrame, size: int, calendar: clock.Calendar
-) -> bool:
-    pending = files.join(warehouse.read(schema.LOADED_FILES), files.columns, "left_anti")
-    batch = materialize(pending.orderBy("source_file").limit(size))
-    count, first, last = summarize(batch, "count(*)", "min(source_file)", "max(source_file)")
-    if not count:
-        return False
-    # The range reaches the scan; the join with at most `size` names makes the choice exact.
+def _untaken(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    return files.join(warehouse.read(schema.LOADED_FILES), files.columns, "left_anti")
+
+
+def _stage_batch(warehouse: Warehouse, landed: DataFrame, files: DataFrame) -> None:
+    count, first, last = summarize(files, "count(*)", "min(source_file)", "max(source_file)")
+    # The range reaches the scan; the join with one batch of names makes the choice exact.
     in_range = landed.where(F.col("source_file").between(first, last))
-    rows = in_range.join(F.broadcast(batch), "source_file", "left_semi")
+    rows = in_range.join(F.broadcast(files), "source_file", "left_semi")
     name = f"batches/{uuid.uuid4().hex}"
-    check_rows(rows, calendar).write.parquet(f"{warehouse.progress.location}/{name}")
+    _, taken = concurrently(
+        warehouse.spark,
+        partial(check_rows(rows).write.parquet, f"{warehouse.progress.location}/{name}"),
+        partial(warehouse.draft_upsert, schema.LOADED_FILES, files),
+    )
     warehouse.progress.write_note(f"{name}.staged", {"files": count, "last_file": last})
-    warehouse.upsert(schema.LOADED_FILES, batch)
+    taken.publish()
     log.info("staged %d files, up to %s", count, last)
-    return True
 
 
 def _merge_staged_batches(warehouse: Warehouse) -> None:
@@ -173,7 +176,7 @@ def _merge_staged_batches(warehouse: Warehouse) -> None:
     staged = (note.removesuffix(".staged") for note in progress.find("batches/*.staged"))
     if pending := [name for name in staged if not progress.has(f"{name}.merged")]:
         checked = warehouse.spark.read.parquet(*(f"{progress.location}/{name}" for name in pending))
-        # The calendar may have grown since an earlier run staged its batches.
+        # Dates are judged by the calendar as it is now, whenever the batches were staged.
         checked = derive(checked, in_calendar=warehouse.calendar().covers("accident_at"))
         _load_checked(warehouse, checked, ("row_id",))
     for name in pending:

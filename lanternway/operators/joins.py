@@ -46,14 +46,16 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 class Lookup:
     """A side that can be joined without overloading a task, whatever share of rows one key holds.
 
-    It is computed and measured once. If it is small enough it is broadcast and the rows joined to
-    it aren't shuffled at all; otherwise their hot keys are salted.
+    It is computed and measured once; the `summary` of any further `aggregates` comes with that. If
+    it is small enough it is broadcast and the rows joined to it aren't shuffled at all; otherwise
+    their hot keys are salted.
     """
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, *aggregates: str):
         self._table = materialize(table)
         limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        (size,) = summarize(self._table, "coalesce(sum(octet_length(to_json(struct(*)))), 0)")
+        measure = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
+        size, *self.summary = summarize(self._table, measure, *aggregates)
         self._is_small = size <= int(limit)
 
     def join(self, rows: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

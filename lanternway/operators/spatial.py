@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from lanternway.functions import geo
 from lanternway.functions.sql import array_of, derive, named, struct_of
-from lanternway.operators.fetch import collect_small
+from lanternway.operators.fetch import summarize
 from lanternway.operators.joins import Lookup
 from lanternway.operators.reuse import evaluate_once, materialize, shared
 
@@ -24,6 +24,8 @@ FINEST_CELL = 0.000125
 _CELL = ("_level", "_row", "_column")
 _IS_INSIDE = "latitude BETWEEN south_lat AND north_lat AND longitude BETWEEN west_lon AND east_lon"
 _HOLDS_POINTS = "south_lat <= north_lat AND west_lon <= east_lon"
+_SIZE = "greatest(north_lat - south_lat, east_lon - west_lon)"
+_LEVELS_IN_USE = "sort_array(collect_set(_level))"
 
 
 class BoxGrid:
@@ -35,13 +37,9 @@ class BoxGrid:
     """
 
     def __init__(self, boxes: DataFrame, box_size: float | None = None):
-        boxes = boxes.where(_HOLDS_POINTS)
-        if box_size is None:
-            boxes, self._levels = _with_own_level(boxes)
-        else:
-            self._levels = [max(math.ceil(math.log(box_size / (2 * FINEST_CELL), 4)), 0)]
-            boxes = derive(boxes, _level=f"explode({array_of(self._levels)})")
-        self._cells = Lookup(_per_cell(boxes))
+        leveled = evaluate_once(boxes.where(_HOLDS_POINTS), _level=_level_for(box_size or _SIZE))
+        self._cells = Lookup(_per_cell(leveled), _LEVELS_IN_USE)
+        self._levels = self._cells.summary[0] or [0]
 
     def pair(self, points: DataFrame) -> DataFrame:
         """Every point with each box that holds it. A point is in one cell, so no pair repeats."""
@@ -89,15 +87,14 @@ def overlap_links(boxes: DataFrame, key: Sequence[str]) -> DataFrame:
     )
     outward = dict(zip(EDGES, ("min", "max", "min", "max"), strict=True))
     inward = dict(zip(EDGES, ("max", "min", "max", "min"), strict=True))
-    piles, levels = _with_own_level(
-        anchored.groupBy("_pile").agg(
-            *named(head="min(a)", **{edge: f"{end}({edge})" for edge, end in outward.items()}),
-            *named(common=struct_of(**{edge: f"{end}({edge})" for edge, end in inward.items()})),
-        )
+    piles = anchored.groupBy("_pile").agg(
+        *named(head="min(a)", **{edge: f"{end}({edge})" for edge, end in outward.items()}),
+        *named(common=struct_of(**{edge: f"{end}({edge})" for edge, end in inward.items()})),
     )
+    piles = materialize(derive(piles, _level=_level_for(_SIZE)))
     within_piles = anchored.join(piles.selectExpr("_pile", "head AS b"), "_pile").select("a", "b")
 
-    neighbours = shared(_neighbouring_piles(piles, levels))
+    neighbours = shared(_neighbouring_piles(piles))
     surely_overlap = _overlap("one.common", "other.common")
     settled = neighbours.where(surely_overlap).selectExpr("one.head AS a", "other.head AS b")
     # Outlines are first taken of slices of each pile, so that no task sorts a whole pile.
@@ -112,8 +109,9 @@ def _overlap(one: str, other: str) -> str:
     return " AND ".join(f"{a}.{low} <= {b}.{high}" for a, b in sides for low, high in spans)
 
 
-def _neighbouring_piles(piles: DataFrame, levels: Sequence[int]) -> DataFrame:
+def _neighbouring_piles(piles: DataFrame) -> DataFrame:
     """Each pair `(one, other)` of piles whose bounds meet, from the first cell where they do."""
+    levels = summarize(piles, _LEVELS_IN_USE)[0] or [0]
     residents = _per_cell(derive(piles, other="struct(*)")).select(*_CELL, "other")
     at_coarser_levels = f"explode(filter({array_of(levels)}, level -> level >= _level))"
     visitors = _per_cell(derive(derive(piles, one="struct(*)"), _level=at_coarser_levels))
@@ -219,13 +217,9 @@ def _per_cell(boxes: DataFrame) -> DataFrame:
     return derive(rows, _column=f"explode(sequence({_cell('west_lon')}, {_cell('east_lon')}))")
 
 
-def _with_own_level(boxes: DataFrame) -> tuple[DataFrame, list[int]]:
-    """Give each box the finest level at which it touches at most 3 x 3 cells; list the levels."""
-    size = f"greatest(north_lat - south_lat, east_lon - west_lon, {FINEST_CELL})"
-    level = f"CAST(ceil(log(4, {size} / {2 * FINEST_CELL}D)) AS INT)"
-    boxes = materialize(derive(boxes, _level=level))
-    in_use = collect_small(boxes.select("_level").distinct(), "grid levels")
-    return boxes, sorted(row[0] for row in in_use) or [0]
+def _level_for(size: float | str) -> str:
+    """The finest level at which a box of this size touches at most 3 x 3 cells."""
+    return f"CAST(ceil(log(4, greatest({size}, {FINEST_CELL}) / {2 * FINEST_CELL}D)) AS INT)"
 
 
 def _anchor(low: str, high: str) -> str:

@@ -18,7 +18,7 @@ NO_WEATHER = -1
 class TableSpec:
     """A table and the arguments of `operators.merge.upsert` that it is loaded with.
 
-    `period` names the year and month columns it is partitioned by. `identifier` is the column that
+    `period` names the year and any month column to partition it by. `identifier` is the column that
     other tables refer to, and `references` maps foreign key columns to those tables. Besides the
     identifier, the `natural_key` must be unique; where none is given, the `key` must.
     """
@@ -162,9 +162,9 @@ DOWNLOADS = TableSpec(
 REJECTED_ROWS = TableSpec(
     "quarantine/accident_rows",
     f"""delivered_at TIMESTAMP_NTZ, source_file STRING, position STRING, reason STRING,
-    {ACCIDENT_TEXT_SCHEMA}, delivery_year INT, delivery_month INT""",
+    {ACCIDENT_TEXT_SCHEMA}, delivery_year INT""",
     key=["delivered_at", "source_file", "position"],
-    period=("delivery_year", "delivery_month"),
+    period=["delivery_year"],
 )
 RELEASED_ROWS = replace(REJECTED_ROWS, name="quarantine/released_rows")
 FLAWED_FILES = TableSpec(
