@@ -4,32 +4,29 @@ The model is a trie of byte contexts, most recent byte first, with the counts of
 followed each. A byte is predicted in its longest context; if it never followed that one, the model
 pays for an escape, rules out the bytes that did, and tries the next shorter context.
 
-Counts come from all training texts. The trie is never in one place: its top two levels, at most
-65,536 counts, go to every task, and each branch below them is priced by one task.
+Counts come from all training texts. The trie is never in one place: each of its levels is a table,
+which is joined to the level above. A node has at most 256 bytes and 256 children, so no key is hot.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanternway.functions.sql import derive, named
 from lanternway.llm.batches import as_bytes, whole_text
 from lanternway.llm.unit_prices import BROADCAST_BYTES, PriceList, Units, count_units, sum_prices
-from lanternway.operators.fetch import collect_small, summarize
-from lanternway.operators.parallelism import shuffle_partitions
+from lanternway.operators.fetch import summarize
 from lanternway.operators.reuse import materialize
 
 # UTF-8 never uses this byte. It ends every text, and fills the context before its start.
 BOUNDARY = b"\xff"
 SYMBOLS = 256
 GRAMS_AT_ONCE = 2**20
-GRAMS_PER_GROUP = 200_000
 ADDED_COUNT = 0.1
 
 
@@ -97,22 +94,9 @@ def _words(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
 def byte_prices(corpus: DataFrame, order: int) -> PriceList:
     """The log10 probability of every byte of the corpus after its `order` bytes of context."""
     units = Units("BIGINT", partial(_grams, order))
-    counts = derive(count_units(corpus, units), branch=f"(unit >> {8 * order - 16}) & 65535")
-    top = counts.groupBy(*named(previous="branch >> 8", symbol=f"unit >> {8 * order}"))
-    top = top.agg(*named(trained="sum(trained)", grams="count(*)"))
-    pairs, grams = np.zeros((SYMBOLS, SYMBOLS)), 0
-    for row in collect_small(top, "byte pairs", limit=SYMBOLS**2):
-        pairs[row.previous, row.symbol] = row.trained
-        grams += row.grams
-
-    def price(branches: pa.Table) -> pa.Table:
-        levels = _levels(branches["unit"].to_numpy(), branches["trained"].to_numpy(), pairs, order)
-        priced = branches.select(["unit", "seen", "trained"])
-        return priced.append_column("log_prob", pa.array(_log_probs(levels)))
-
-    groups = max(8 * shuffle_partitions(counts), grams // GRAMS_PER_GROUP)
-    grouped = derive(counts, branch=f"pmod(xxhash64(branch), {groups})").groupBy("branch")
-    table = grouped.applyInArrow(price, "unit BIGINT, seen BIGINT, trained BIGINT, log_prob DOUBLE")
+    level = _trie_level(count_units(corpus, units), order)
+    log_prob = _log_prob("trained", "total", "kinds", "escaped")
+    table = level.selectExpr("unit", "seen", "trained", f"{log_prob} AS log_prob")
     return PriceList(units, materialize(table))
 
 
@@ -128,55 +112,32 @@ def _grams(order: int, texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]
         yield rows, pa.array(grams.view(np.int64))
 
 
-class _Level(NamedTuple):
-    """What the trie holds for each n-gram at one length of context."""
-
-    count: np.ndarray
-    total: np.ndarray
-    kinds: np.ndarray
-    excluded: np.ndarray
+def _trie_level(counts: DataFrame, depth: int) -> DataFrame:
+    """Describe the node of each n-gram that has `depth` bytes of context.
 
+    `total` and `kinds` count the bytes that followed the context. For a byte that never did,
+    `escaped` is its log10 probability in the shorter contexts once those others are excluded.
+    """
+    node = Window.partitionBy(F.expr(f"unit % {SYMBOLS**depth}"))
+    followed = F.col("trained") > 0
+    of_node = {"total": F.sum("trained").over(node), "kinds": F.count_if(followed).over(node)}
+    if depth == 0:
+        return derive(counts.withColumns(of_node), escaped=f"-log10({SYMBOLS} - kinds)")
+
+    shortened = derive(counts, shorter="unit >> 8")
+    above = shortened.groupBy(*named(unit="shorter")).agg(*named(trained="sum(trained)"))
+    parents = _trie_level(above, depth - 1).selectExpr("unit AS shorter", "struct(*) AS parent")
+    excluded = F.sum(F.when(followed, F.col("parent.trained")).otherwise(0)).over(node)
+    level = shortened.join(parents, "shorter", "left").withColumns(of_node | {"excluded": excluded})
+    in_parent = _log_prob(
+        "parent.trained", "(parent.total - excluded)", "(parent.kinds - kinds)", "parent.escaped"
+    )
+    escaped = f"IF(trained = 0, {in_parent}, NULL) AS escaped"
+    return level.selectExpr(*counts.columns, *of_node, escaped)
 
-def _levels(grams: np.ndarray, trained: np.ndarray, pairs: np.ndarray, order: int) -> list[_Level]:
-    """Walk whole branches of the trie from their leaves up to the root.
 
-    Per level: the count of the n-gram's byte, the count and the number of kinds of all bytes in the
-    context, and how much of that count belongs to bytes that the longer context has too.
-    """
-    symbol, context = np.divmod(grams, 1 << 8 * order)
-    previous = context >> 8 * (order - 1)
-    levels = []
-    child, offered = np.zeros(len(grams), np.intp), np.empty(0, np.intp)
-
-    def excluded(count: np.ndarray) -> np.ndarray:
-        return np.bincount(child[offered], count[offered], len(grams))[child]
-
-    for depth in range(order, 1, -1):
-        _, node = np.unique(context >> 8 * (order - depth), return_inverse=True)
-        _, one, edge = np.unique(node * SYMBOLS + symbol, return_index=True, return_inverse=True)
-        count = np.bincount(edge, trained)[edge]
-        present = one[count[one] > 0]
-        kinds = np.bincount(node[present], minlength=len(grams))[node]
-        levels.append(_Level(count, np.bincount(node, trained)[node], kinds, excluded(count)))
-        child, offered = node, present
-
-    count, singles, follows = pairs[previous, symbol], pairs.sum(axis=0), pairs > 0
-    return [
-        *levels,
-        _Level(count, pairs.sum(axis=1)[previous], follows.sum(axis=1)[previous], excluded(count)),
-        _Level(singles[symbol], singles.sum(), (singles > 0).sum(), (follows @ singles)[previous]),
-    ]
-
-
-def _log_probs(levels: list[_Level]) -> np.ndarray:
-    """Escape method C with exclusion: an escape weighs as much as there are kinds of bytes left."""
-    log_prob = np.zeros(len(levels[0].count))
-    escaping, ruled_out = np.ones(len(log_prob), bool), 0
-    for level in levels:
-        kinds = level.kinds - ruled_out
-        pays = escaping & (kinds > 0)
-        weight = np.where(level.count > 0, level.count, kinds)
-        log_prob[pays] += np.log10(weight[pays] / (level.total - level.excluded + kinds)[pays])
-        escaping, ruled_out = level.count == 0, level.kinds
-    log_prob[escaping] -= np.log10(SYMBOLS - ruled_out)
-    return log_prob
+def _log_prob(count: str, total: str, kinds: str, escaped: str) -> str:
+    """Escape method C: an escape weighs as much as the node has kinds of bytes."""
+    return f"""CASE WHEN {count} > 0 THEN log10({count} / ({total} + {kinds}))
+        WHEN {kinds} > 0 THEN log10({kinds} / ({total} + {kinds})) + {escaped}
+        ELSE {escaped} END"""
