@@ -5,7 +5,7 @@
 The text likelihood is naive Bayes over byte trigrams. The other evidence is learned from the corpus
 being labelled, where each text casts one vote, split by its likelihoods. A host's prior is its
 votes smoothed towards its domain's, those towards its address suffix's, and those towards the
-corpus's. Each level leaves out the votes of the one below, so no text vouches for itself.
+corpus's. Suffix and domain leave out the votes of the level below, and the host the text's own.
 """
 
 import string

@@ -94,7 +94,7 @@ class _Memo(dict):
 class PrefixTableEncoder:
     """Encodes each distinct word of some texts once, since no piece reaches into the next word.
 
-    The automaton's states and the verdicts on pairs are worked out when they are first needed.
+    The automaton's states and the tests of pairs are worked out when they are first needed.
     """
 
     def __init__(self, model: PieceModel):
@@ -103,13 +103,13 @@ class PrefixTableEncoder:
         self._lengths = [0] * len(model.surfaces)
         self._histories: list[list] = [[]] * len(model.surfaces)
         self._states = _Memo(self._new_state)
-        self._verdicts: list[_Memo] = []
+        self._tested_pairs: list[_Memo] = []
 
     def encode(self, texts: list[str], before: list[int], after: list[int]) -> pa.ListArray:
         """Each text's ids, between the ids `before` and `after`."""
-        if sum(map(len, self._verdicts)) > REMEMBERED_PAIRS:
-            for verdicts in self._verdicts:
-                verdicts.clear()
+        if sum(map(len, self._tested_pairs)) > REMEMBERED_PAIRS:
+            for tested in self._tested_pairs:
+                tested.clear()
         words = pc.split_pattern(pa.array(map(_single_spaced, texts), pa.string()), " ")
         coded = words.flatten().dictionary_encode()
         order = pc.sort_indices(coded.dictionary)
@@ -172,8 +172,8 @@ class PrefixTableEncoder:
             return _Memo(step), shorter
         token = self._model.ids[text]
         self._lengths[token], self._histories[token] = len(text), history
-        self._verdicts.append(_Memo(partial(self._may_follow, token)))
-        return _Memo(step), [(token, len(text), self._verdicts[-1]), *shorter]
+        self._tested_pairs.append(_Memo(partial(self._may_follow, token)))
+        return _Memo(step), [(token, len(text), self._tested_pairs[-1]), *shorter]
 
     def _merge_history(self, piece: str) -> list[tuple[float, str, str]]:
         """How a piece forms alone: per step, the next merge's score and the two outer symbols.
