@@ -1,5 +1,7 @@
 """The commands as a scheduler would run them, one after the other on one warehouse."""
 
+import shutil
+
 import pyarrow.compute as pc
 import pytest
 
@@ -96,6 +98,20 @@ def test_a_filter_that_a_query_cannot_apply_is_refused(spark, small, arguments):
     assert main(["query", *arguments, "--data", small]) == 1
 
 
+def test_a_new_year_is_opened_published_and_asked_about(spark, small, loaded, tmp_path, capsys):
+    warehouse = ["--warehouse", str(shutil.copytree(loaded[1], tmp_path / "warehouse"))]
+    marts_at, risk_at = ["--marts", f"{tmp_path}/marts"], ["--risk", f"{tmp_path}/risk"]
+    both = ["--data", small, *warehouse]
+    assert main(["extend-calendar", *both, "--end", "2027-12-31"]) == 0
+    assert main(["cycle", *both, *marts_at, *risk_at]) == 0
+    assert main(["area-page", *both, *risk_at, "--output", str(tmp_path), "--region", "北部"]) == 0
+    assert not Table(spark, f"{tmp_path}/trend").read().isEmpty()
+    capsys.readouterr()
+    question = "SELECT max(day_id) FROM dim_day WHERE EXISTS (SELECT * FROM quarterly_deaths)"
+    assert main(["sql", question, *warehouse, *marts_at]) == 0
+    assert "20271231" in capsys.readouterr().out
+
+
 def test_a_query_result_can_be_saved(spark, small, tmp_path):
     assert main(["query", "hotspots", "--data", small, "--save", str(tmp_path)]) == 0
     assert_same_table(
