@@ -13,6 +13,7 @@ All of this is DataFrame and SQL code; no Python runs on the executors.
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import permutations
 
@@ -20,10 +21,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanternway.functions.sql import derive, named, one_of
-from lanternway.operators.joins import splittable_join
+from lanternway.operators.joins import Lookup, splittable_join
 from lanternway.operators.ranking import number_rows
 
 RESTARTS = ("message", "edit", "regenerate", "delete")
+TURNS_PER_PART = 256
+# A conversation with more events than this is rid of the superseded ones before they are gathered.
+LONG_HISTORY = 4_096
+
+_LAST_ROLE = "max(IF(role IS NULL, NULL, struct(seq, role))).role"
 
 
 @dataclass(frozen=True)
@@ -84,7 +90,7 @@ def format_chats(
     template: ChatTemplate = ChatTemplate(),
     *,
     loss_roles: tuple[str, ...] = ("assistant",),
-    turns_per_part: int = 256,
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """Fold a log into final messages and render them.
 
@@ -92,12 +98,12 @@ def format_chats(
     `loss_roles` lie in `formatted`, in code points with the end exclusive. A part holds
     `turns_per_part` turn numbers, so an endless conversation is spread over many rows and tasks;
     its parts joined in order are the whole. Odd rows are treated as in `final_messages`, and texts
-    of any length are kept whole.
+    of any length are kept whole. One shuffle of the texts serves both folding and rendering.
     """
     if turns_per_part < 1:
         raise ValueError("a part needs at least one turn")
-    live = derive(_live_events(events), part=f"floor(turn / {turns_per_part})")
-    messages = _folded(live.repartition("conv_id", "part"), ["conv_id", "part", "turn"])
+    log = derive(_compacted(events), part=f"floor(turn / {turns_per_part})")
+    messages = _folded(log.repartition("conv_id", "part"), ["conv_id", "part", "turn"])
 
     opening = F.lit(template.start), template.escaped(F.col("role")), F.lit(template.separator)
     body = template.escaped(F.col("text"))
@@ -130,51 +136,88 @@ def final_messages(events: DataFrame) -> DataFrame:
     name, or an empty one. A null `conv_id` is one conversation, and a null `turn` one message that
     comes first. An empty log gives no rows, and other columns are ignored.
     """
-    return _folded(_live_events(events), ["conv_id", "turn"])
+    return _folded(_compacted(events), ["conv_id", "turn"])
 
 
 def turns_as_events(turns: DataFrame) -> DataFrame:
     """A log with one event for each finished `(conv_id, turn, role, text)` row.
 
     Every row is a message of its own, even a repeated one. They are numbered anew from 0 in the
-    order of turn, role and text, nulls last.
+    order of turn, role and text, nulls last. Conversations already numbered so aren't shuffled.
     """
+
+    def as_events(rows: DataFrame, turn: str = "turn") -> DataFrame:
+        numbers = named(turn=f"bigint({turn})", seq=f"bigint({turn})")
+        return rows.select("conv_id", *numbers, F.lit("message").alias("kind"), "role", "text")
+
+    def renumbered(rows: DataFrame) -> DataFrame:
+        order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
+        return as_events(number_rows(rows, ["conv_id"], order, "place"), "place - 1")
+
     rows = turns.select("conv_id", "turn", "role", "text")
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    return number_rows(rows, ["conv_id"], order, "place").selectExpr(
-        "conv_id", "place - 1L AS turn", "place - 1L AS seq", "'message' AS kind", "role", "text"
-    )
+    in_order = "count(DISTINCT turn) = count(*) AND min(turn) = 0 AND max(turn) = count(*) - 1"
+    irregular = rows.groupBy("conv_id").agg(*named(in_order=in_order)).where("NOT in_order")
+    return apart(rows, irregular, ["conv_id"], renumbered, as_events)
 
 
-def _live_events(events: DataFrame) -> DataFrame:
-    """Each message's last restart and the deltas after it.
+def apart(
+    rows: DataFrame,
+    chosen: DataFrame,
+    key: list[str],
+    costly: Callable[[DataFrame], DataFrame],
+    cheap: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply `costly` to the rows whose key is `chosen`, and `cheap` to all others.
 
-    The restart is found by an aggregate, so a message that was rewritten endlessly is cut down
-    before its events are brought together.
+    `chosen` is unique by key, and its other columns are handed to `costly`. Null is a key like any
+    other.
+    """
+    packed = F.struct(*key)
+    marks = chosen.withColumns({"_key": packed, "_chosen": F.lit(True)}).drop(*key)
+    lookup = Lookup(marks, "count(*)")
+    if lookup.summary == [0]:
+        return cheap(rows)
+    marked = lookup.join(rows.withColumn("_key", packed), ["_key"], "left")
+    others = marked.where("_chosen IS NULL").select(*rows.columns)
+    return cheap(others).unionByName(costly(marked.where("_chosen").drop("_key", "_chosen")))
+
+
+def _compacted(events: DataFrame) -> DataFrame:
+    """The events of known kinds, with long histories cut down to their last restart and after.
+
+    So a message that was rewritten or redelivered endlessly never lands in one task, and ordinary
+    conversations pay only for a count.
     """
     known = events.where(one_of("kind", [*RESTARTS, "delta"])).selectExpr(
-        "struct(conv_id, bigint(turn) AS turn) AS message",
+        "conv_id",
+        "bigint(turn) AS turn",
         "seq",
         "kind",
         "role",
         "make_valid_utf8(coalesce(text, '')) AS text",
     )
-    latest = known.groupBy("message").agg(
+
+    def still_live(long: DataFrame) -> DataFrame:
+        keyed = derive(long, message="struct(conv_id, turn)")
+        latest = keyed.groupBy("message").agg(
+            *named(since="max(IF(kind = 'delta', NULL, seq))", last_role=_LAST_ROLE)
+        )
+        live = splittable_join(keyed, latest, ["message"]).where("since IS NULL OR seq >= since")
+        return derive(live, role="last_role").select(*known.columns).distinct()
+
+    long = known.groupBy("conv_id").count().where(f"count > {LONG_HISTORY}")
+    return apart(known, long, ["conv_id"], still_live, lambda short: short)
+
+
+def _folded(log: DataFrame, message: list[str]) -> DataFrame:
+    """Each message's last restart, followed by the deltas after it in the order of `seq`."""
+    states = log.groupBy(*message).agg(
         *named(
+            role=f"coalesce({_LAST_ROLE}, '')",
             restart="max(IF(kind = 'delta', NULL, struct(seq, kind, text)))",
-            role="coalesce(max(IF(role IS NULL, NULL, struct(seq, role))).role, '')",
+            deltas="sort_array(collect_set(IF(kind = 'delta', struct(seq, text), NULL)))",
         )
     )
-    latest = latest.where("NOT restart.kind <=> 'delete'")
-    since = latest.selectExpr("message", "restart.seq AS since")
-    deltas = splittable_join(known.where("kind = 'delta'").drop("role"), since, ["message"])
-    later = deltas.where("since IS NULL OR seq >= since")
-    first = latest.selectExpr("message.*", "role", "false AS appended", "restart.text")
-    appended = later.selectExpr("message.*", "true AS appended", "seq", "text")
-    return first.unionByName(appended, allowMissingColumns=True)
-
-
-def _folded(live: DataFrame, message: list[str]) -> DataFrame:
-    in_order = "sort_array(collect_set(struct(appended, seq, text)))"
-    final = named(role="max(role)", text=f"array_join({in_order}.text, '')")
-    return live.groupBy(*message).agg(*final)
+    later = "filter(deltas, each -> restart.seq IS NULL OR each.seq >= restart.seq)"
+    text = f"concat_ws('', restart.text, {later}.text) AS text"
+    return states.where("NOT restart.kind <=> 'delete'").selectExpr(*message, "role", text)

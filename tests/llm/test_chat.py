@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lanternway.llm import chat
 from lanternway.llm.chat import ChatTemplate, final_messages, format_chats, turns_as_events
 from tests.builders import frame, tuples
 from tests.llm.samples import plan_of, with_clashes
@@ -38,7 +39,22 @@ def test_a_streamed_exchange_is_folded_and_rendered(spark, capsys):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(formatted, capsys))
 
 
-def test_a_shuffled_log_with_repeats_folds_like_replaying_it(spark):
+@pytest.fixture(params=[chat.LONG_HISTORY, 3], ids=["gathered", "compacted"])
+def histories(request, monkeypatch):
+    monkeypatch.setattr(chat, "LONG_HISTORY", request.param)
+
+
+def test_texts_of_regular_conversations_are_shuffled_once(spark, capsys):
+    turns = spark.range(30).selectExpr(
+        "id DIV 3 AS conv_id", "id % 3 AS turn", "'user' AS role", "string(id) AS text"
+    )
+    formatted = format_chats(turns_as_events(turns))
+    formatted.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert tuples(formatted, "n_turns") == [(3,)] * 10
+
+
+def test_a_shuffled_log_with_repeats_folds_like_replaying_it(spark, histories):
     chance, log, state, roles = random.Random(0), [], {}, {}
     kinds = ["message", "edit", "regenerate", "delete", "typing", None, *["delta"] * 8]
     for seq in range(3000):
@@ -59,7 +75,7 @@ def test_a_shuffled_log_with_repeats_folds_like_replaying_it(spark):
     assert set(folded) == expected and len(folded) == len(expected)
 
 
-def test_ties_and_missing_sequence_numbers(spark):
+def test_ties_and_missing_sequence_numbers(spark, histories):
     log = [(1, 0, 5, "delta", "user", text) for text in "cb"]
     log += [(1, 0, 5, "edit", None, "a"), (1, 0, None, "delta", None, "too early")]
     log += [(1, 1, None, "message", "user", "x"), (1, 1, None, "delta", None, "y")]
