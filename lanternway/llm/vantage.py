@@ -3,16 +3,21 @@
 Each node splits its points by their distance from one of them (Yianilos, 1993). By the triangle
 inequality, a query need only enter a side whose boundary lies within the search distance.
 
-One tree, grown from a sample, deals all fingerprints into shards. A fingerprint also visits the
-other shards that its search ball overlaps. Each shard grows a tree of its own residents and streams
-its visitors through it. The sample decides only how even the shards are, never what is found.
+Over all 64 bits that bound is weak: a ball of 4 bits crosses two boundaries in three. But the bits
+can be cut into a few spans so that every match differs in at most one bit of some span. So there is
+a tree for each span, which measures distances there, and a ball crosses one boundary in three.
+
+The top of each tree, grown from a sample, deals all fingerprints into shards. A fingerprint also
+visits the other shards that its search ball overlaps. Each shard grows the rest of the tree from
+its residents and streams its visitors through it. The sample decides only how even the shards are,
+never what is found.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -30,10 +35,36 @@ QUERY_BATCH = 65_536
 COMPARED_AT_ONCE = 2_048
 
 
+@dataclass(frozen=True)
+class Span:
+    """Some of the 64 bits, and the `most` of them in which a match may differ."""
+
+    bits: np.uint64
+    most: int
+
+    def distances(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.bitwise_count((left ^ right) & self.bits)
+
+
+ALL_BITS = Span(np.uint64(2**64 - 1), 64)
+
+
+def covering_spans(distance: int) -> list[Span]:
+    """Disjoint spans. Exceeding the `most` of every one takes more than `distance` bits in all."""
+    limits = [min(1, distance - spent) for spent in range(0, distance + 1, 2)]
+    edges = (math.ceil(64 * no / len(limits)) for no in range(len(limits) + 1))
+    masks = (np.uint64(2**stop - 2**start) for start, stop in pairwise(edges))
+    return list(map(Span, masks, limits))
+
+
 @dataclass(frozen=True)
 class _Split:
-    """Points within `radius` of `vantage` are inside. A side is a split or a leaf's number."""
+    """Points within `radius` of `vantage` in the `span` are inside.
+
+    A side is a split or a leaf's number.
+    """
 
+    span: Span
     vantage: np.uint64
     radius: int
     inside: "_Split | int"
@@ -41,24 +72,30 @@ class _Split:
 
 
 class VantageTree:
-    """A tree over distinct unsigned 64-bit points, searched for many queries at once."""
+    """A tree over distinct unsigned 64-bit points, searched for many queries at once.
 
-    def __init__(self, points: np.ndarray, leaf_size: int = LEAF_SIZE):
+    It finds at least the matches that keep to `span`. Points that are equal there are told apart by
+    all their bits, so leaves stay small.
+    """
+
+    def __init__(self, points: np.ndarray, leaf_size: int = LEAF_SIZE, span: Span = ALL_BITS):
         self.leaves: list[np.ndarray] = []
-        self._root = self._grow(np.sort(points), leaf_size)
+        self._root = self._grow(np.sort(points), leaf_size, span)
 
-    def _grow(self, points: np.ndarray, leaf_size: int) -> _Split | int:
+    def _grow(self, points: np.ndarray, leaf_size: int, span: Span) -> _Split | int:
         if len(points) <= leaf_size:
             self.leaves.append(points)
             return len(self.leaves) - 1
+        if not span.distances(points[0], points).any():
+            span = ALL_BITS
         trials = points[:: -(-len(points) // VANTAGE_TRIALS)]
-        tried = np.bitwise_count(trials[:, None] ^ points)
+        tried = span.distances(trials[:, None], points)
         widest = tried.var(axis=1).argmax()
         within = np.cumsum(np.bincount(tried[widest]))
         radius = int(np.abs(2 * within - len(points)).argmin())
         inside = tried[widest] <= radius
-        sides = self._grow(points[inside], leaf_size), self._grow(points[~inside], leaf_size)
-        return _Split(trials[widest], radius, *sides)
+        sides = [self._grow(points[side], leaf_size, span) for side in (inside, ~inside)]
+        return _Split(span, trials[widest], radius, *sides)
 
     def reach(self, queries: np.ndarray, distance: int) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf, with the positions of the queries that may have a match in it."""
@@ -70,12 +107,13 @@ class VantageTree:
             if isinstance(node, int):
                 yield node, at
                 continue
-            away = np.bitwise_count(queries[at] ^ node.vantage)
-            pending.append((node.inside, at.compress(away <= node.radius + distance)))
-            pending.append((node.outside, at.compress(away > node.radius - distance)))
+            away = node.span.distances(queries[at], node.vantage)
+            slack = min(distance, node.span.most)
+            pending.append((node.inside, at.compress(away <= node.radius + slack)))
+            pending.append((node.outside, at.compress(away > node.radius - slack)))
 
     def matches(self, queries: np.ndarray, distance: int) -> Iterator[Pairs]:
-        """Every pair of a query and a point that differ in at most `distance` bits."""
+        """Pairs of a query and a point that differ in at most `distance` of all their bits."""
         for leaf, at in self.reach(queries, distance):
             points = self.leaves[leaf]
             for start in range(0, len(at), COMPARED_AT_ONCE):
@@ -94,13 +132,16 @@ def hamming_links(nodes: DataFrame, distance: int, shards: int | None = None) ->
     total = nodes.count()
     shards = min(shards or math.isqrt(total) // 16 + 1, MAX_SHARDS)
     sample = fetch_sample(nodes.select("node"), "node", shards * SAMPLE_PER_SHARD, total)
-    router = VantageTree(_unsigned(sample["node"]), leaf_size=SAMPLE_PER_SHARD * 3 // 2)
+    spans = covering_spans(distance)
+    leaf_size = SAMPLE_PER_SHARD * 3 // 2
+    routers = [VantageTree(_unsigned(sample["node"]), leaf_size, span) for span in spans]
     packets = nodes.select("node").mapInArrow(
-        partial(_route, router, distance), "shard INT, visiting BOOLEAN, points ARRAY<BIGINT>"
+        partial(_route, routers, distance),
+        "tree INT, shard INT, visiting BOOLEAN, points ARRAY<BIGINT>",
     )
-    by_shard = packets.repartitionById(len(router.leaves), "shard")
-    return by_shard.sortWithinPartitions("shard", "visiting").mapInArrow(
-        partial(_search_shards, distance), "a BIGINT, b BIGINT"
+    by_shard = packets.repartitionById(max(len(router.leaves) for router in routers), "shard")
+    return by_shard.sortWithinPartitions("tree", "shard", "visiting").mapInArrow(
+        partial(_search_shards, spans, distance), "a BIGINT, b BIGINT"
     )
 
 
@@ -109,46 +150,48 @@ def _unsigned(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _route(
-    router: VantageTree, distance: int, batches: Iterator[pa.RecordBatch]
+    routers: list[VantageTree], distance: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Pack each batch's fingerprints by the shard that they live in or visit."""
-    for batch in batches:
-        points = _unsigned(batch["node"])
+    """Pack fingerprints by the shard of each tree that they live in or visit."""
+    for points in _gathered(_unsigned(batch["node"]) for batch in batches):
         home = np.empty(len(points), np.int64)
-        for shard, at in router.reach(points, 0):
-            home[at] = shard
-            yield _packet(shard, False, points[at])
-        for shard, at in router.reach(points, distance):
-            # Either end of a pair would find it, so of two shards only one sends visitors.
-            sends = (home[at] != shard) & ((home[at] < shard) == ((home[at] + shard) % 2 == 0))
-            if sends.any():
-                yield _packet(shard, True, points[at[sends]])
+        for tree, router in enumerate(routers):
+            for shard, at in router.reach(points, 0):
+                home[at] = shard
+                yield _packet(tree, shard, False, points[at])
+            for shard, at in router.reach(points, distance):
+                # Either end of a pair would find it, so of two shards only one sends visitors.
+                sends = (home[at] != shard) & ((home[at] < shard) == ((home[at] + shard) % 2 == 0))
+                if sends.any():
+                    yield _packet(tree, shard, True, points[at[sends]])
 
 
-def _packet(shard: int, visiting: bool, points: np.ndarray) -> pa.RecordBatch:
-    packed = as_lists(points.view(np.int64), [len(points)])
-    return pa.record_batch({"shard": np.int32([shard]), "visiting": [visiting], "points": packed})
+def _packet(tree: int, shard: int, visiting: bool, points: np.ndarray) -> pa.RecordBatch:
+    address = {"tree": np.int32([tree]), "shard": np.int32([shard]), "visiting": [visiting]}
+    return pa.record_batch(address | {"points": as_lists(points.view(np.int64), [len(points)])})
 
 
-def _search_shards(distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_shards(
+    spans: list[Span], distance: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     packets = (
-        (shard.as_py(), visiting.as_py(), _unsigned(points.values))
+        ((tree.as_py(), shard.as_py()), visiting.as_py(), _unsigned(points.values))
         for batch in batches
-        for shard, visiting, points in zip(*batch.columns)
+        for tree, shard, visiting, points in zip(*batch.columns)
     )
-    for _, of_shard in groupby(packets, itemgetter(0)):
-        a, b = condense(_shard_matches(of_shard, distance), np.uint64)
+    for (tree, _), of_shard in groupby(packets, itemgetter(0)):
+        a, b = condense(_shard_matches(of_shard, spans[tree], distance), np.uint64)
         yield pa.record_batch({"a": a.view(np.int64), "b": b.view(np.int64)})
 
 
-def _shard_matches(packets: Iterable[tuple], distance: int) -> Iterator[Pairs]:
+def _shard_matches(packets: Iterable[tuple], span: Span, distance: int) -> Iterator[Pairs]:
     """Match a shard's residents, which come first, with each other and with its visitors."""
     tree = VantageTree(np.empty(0, np.uint64))
     for visiting, alike in groupby(packets, itemgetter(1)):
         arrivals = map(itemgetter(2), alike)
         if not visiting:
             arrivals = list(arrivals)
-            tree = VantageTree(np.concatenate(arrivals))
+            tree = VantageTree(np.concatenate(arrivals), span=span)
         for queries in _gathered(arrivals):
             yield from tree.matches(queries, distance)
 

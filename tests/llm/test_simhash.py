@@ -5,7 +5,7 @@ import pytest
 
 from lanternway.llm.grouping import spanning_links
 from lanternway.llm.simhash import simhash_groups
-from lanternway.llm.vantage import VantageTree, hamming_links
+from lanternway.llm.vantage import VantageTree, covering_spans, hamming_links
 from tests.builders import frame, tuples
 from tests.comparing import lowest_connected
 from tests.llm import plain
@@ -41,6 +41,31 @@ def test_the_tree_prunes_most_comparisons():
     assert compared < 0.3 * len(points) ** 2
 
 
+@pytest.mark.parametrize("distance", [0, 1, 2, 3, 4, 5, 9, 64])
+def test_the_trees_of_all_spans_find_exactly_the_close_pairs(distance):
+    points = wandering_points(random.Random(distance), 3000 if distance < 64 else 100)
+    trees = (VantageTree(points, leaf_size=4, span=span) for span in covering_spans(distance))
+    found = (pairs for tree in trees for pairs in tree.matches(points, distance))
+    pairs = {pair for a, b in found for pair in zip(a.tolist(), b.tolist())}
+    assert pairs == close_pairs(points, distance)
+
+
+def test_comparisons_per_query_grow_slower_than_the_root_of_the_points():
+    def compared(count):
+        points = np.random.default_rng(0).integers(0, 2**64, count, np.uint64)
+        trees = [VantageTree(points, span=span) for span in covering_spans(4)]
+        reached = ((tree, *found) for tree in trees for found in tree.reach(points[:500], 4))
+        return sum(len(tree.leaves[leaf]) * len(at) for tree, leaf, at in reached)
+
+    assert compared(2**18) < 4 * compared(2**14)
+
+
+def test_points_that_are_equal_in_the_span_still_get_small_leaves():
+    points = np.unique(np.random.default_rng(0).integers(0, 2**32, 5000, np.uint64)) << 32
+    tree = VantageTree(points, leaf_size=16, span=covering_spans(4)[0])
+    assert max(map(len, tree.leaves)) <= 16
+
+
 def test_spanning_links_keep_components_with_one_link_per_node():
     left, right = np.random.default_rng(0).integers(0, 900, (2, 700))
     expected = lowest_connected(zip(left.tolist(), right.tolist()))
