@@ -16,6 +16,7 @@ from lanternway.llm.pii import mask_personal_data, starter_tagger
 from lanternway.llm.queries import piece_model, read_table
 from lanternway.llm.simhash import simhash_groups
 from lanternway.operators.joins import lookup_join
+from lanternway.operators.reuse import materialize
 from lanternway.session import scratch_location
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -58,10 +59,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut sources down to the size of an average one, and interleave them evenly.
 
     Rows come in the order of the schedule, so every file written from them holds the sources in
-    their target shares.
+    their target shares. Only keys are scheduled; the texts join them afterwards.
     """
-    docs = docs.select(*DOCUMENT_COLUMNS)
-    mixed = pfair_schedule(docs, capped_weights(docs)).where("in_mix")
+    keyed = _keyed(docs)
+    keys = materialize(keyed.select("key", "doc_id", "source"))
+    places = pfair_schedule(keys, capped_weights(keys)).where("in_mix").select("key", "position")
+    mixed = keyed.dropDuplicates(["key"]).join(places, "key")
     return mixed.orderBy("position").select(*DOCUMENT_COLUMNS)
 
 
