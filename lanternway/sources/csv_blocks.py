@@ -7,13 +7,16 @@ import re
 from collections.abc import Iterator
 from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.csv as arrow_csv
 
 BLOCK_BYTES = 4 * 2**20
 
 # A record runs to a line break outside quotes. Quotes count only at the start of a field.
 _RECORD = re.compile(rb'(?:[^"\r\n]++|(?<![^,\r\n])"(?:[^"]++|"")*+"?|")++')
+_QUOTED = '(^|,)"(?:[^"]|"")*"?'
 
 
 def record_blocks(stream: BinaryIO, footers: int = 0, size: int = BLOCK_BYTES) -> Iterator[list]:
@@ -39,17 +42,31 @@ def fields_of(record: bytes) -> list[str]:
 
 def columns_of(records: list[bytes], width: int) -> list[pa.Array]:
     """The first `width` fields of the records. Those that a short record lacks are empty."""
-    names = [str(position) for position in range(width)]
-    text = b"\n" + b"\n".join(records) + b"\n"
     try:
-        table = arrow_csv.read_csv(
-            io.BytesIO(text),
-            arrow_csv.ReadOptions(column_names=names, block_size=len(text), use_threads=False),
-            arrow_csv.ParseOptions(newlines_in_values=True),
-            arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string())),
-        )
+        table = _table_of(records, width, width)
     except pa.ArrowInvalid:
-        # Arrow takes only records of equal width, so a block with a ragged one goes the slow way.
-        rows = ((fields_of(record) + [""] * width)[:width] for record in records)
-        return [pa.array(values, pa.string()) for values in zip(*rows)]
+        table = _ragged_table_of(pa.array(records, pa.binary()), width)
     return [column.combine_chunks() for column in table.columns]
+
+
+def _ragged_table_of(records: pa.Array, width: int) -> pa.Table:
+    """Arrow takes only records of equal width, so those of each width are read together."""
+    unquoted = pc.replace_substring_regex(records, _QUOTED, r"\1")
+    widths = pc.count_substring(unquoted, ",").to_numpy() + 1
+    groups = {found: np.flatnonzero(widths == found) for found in np.unique(widths)}
+    tables = [_table_of(records.take(at).to_pylist(), found, width) for found, at in groups.items()]
+    return pa.concat_tables(tables).take(np.argsort(np.concatenate(list(groups.values()))))
+
+
+def _table_of(records: list[bytes], found: int, width: int) -> pa.Table:
+    """Records of `found` fields each, padded or cut to `width`."""
+    names = [str(position) for position in range(max(found, width))]
+    end = b"," * (width - found) + b"\n"
+    text = b"\n" + end.join(records) + end
+    types = dict.fromkeys(names[:width], pa.string())
+    return arrow_csv.read_csv(
+        io.BytesIO(text),
+        arrow_csv.ReadOptions(column_names=names, block_size=len(text), use_threads=False),
+        arrow_csv.ParseOptions(newlines_in_values=True),
+        arrow_csv.ConvertOptions(column_types=types, include_columns=list(types)),
+    )
