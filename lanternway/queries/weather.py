@@ -59,8 +59,8 @@ def weather_stage_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One weather record per cell and hour that had an accident."""
     staged = inputs.staged_weather(spark, data_dir)
-    records = weather.weather_records(staged, _accident_hours(spark, data_dir))
-    return records.selectExpr(*weather.RECORD_COLUMNS)
+    hours = inputs.landed_facts(spark, data_dir).rows(*weather.CELL_HOUR).distinct()
+    return weather.weather_records(staged, hours).selectExpr(*weather.RECORD_COLUMNS)
 
 
 def weather_link(spark: SparkSession, data_dir: str) -> DataFrame:
