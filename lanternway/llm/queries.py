@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from lanternway.functions.sql import named
 from lanternway.llm.batches import on_all_cores
+from lanternway.llm.collocations import collocations
 from lanternway.llm.impact_search import top_k_by_inner_product
+from lanternway.llm.infill import fill_in_middle, restore_texts
 from lanternway.llm.language import identify_languages, train_text_model, with_page_evidence
 from lanternway.llm.mixing import capped_weights, pfair_schedule
+from lanternway.llm.packing import Capacity, pack_pieces
 from lanternway.llm.piece_model import PieceModel, load_piece_model
 from lanternway.llm.pieces import encode_pieces
 from lanternway.llm.pii import find_personal_data, starter_tagger
@@ -18,8 +21,10 @@ from lanternway.llm.pivots import embedding_groups
 from lanternway.llm.ppm import ppm_scores
 from lanternway.llm.quality import quality_scores
 from lanternway.llm.simhash import simhash_groups
+from lanternway.llm.token_pieces import WordEncoder, token_pieces
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
+WORD_MODEL_FILE = "word_bpe_49k.json"
 
 NEAREST_VECTORS_SQL = """
 WITH whole AS (
@@ -39,6 +44,71 @@ FROM scored
 QUALIFY rank <= 10
 """
 
+INFILL_EXAMPLES_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS tokens, len(tokens) AS n,
+        [('0x' || substr(sha256('1:' || doc_id), start, 8))::BIGINT
+            FOR start IN [1, 9, 17, 25]] AS lots
+    FROM documents
+), cut AS (
+    SELECT doc_id, whole, n,
+        least(lots[1] % (n + 1), lots[2] % (n + 1)) AS low,
+        greatest(lots[1] % (n + 1), lots[2] % (n + 1)) AS high,
+        coalesce(array_to_string(tokens[1:low], ''), '') AS prefix,
+        coalesce(array_to_string(tokens[low + 1:high], ''), '') AS middle,
+        coalesce(array_to_string(tokens[high + 1:], ''), '') AS suffix,
+        CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR lots[3] % 100 >= 90 THEN 'plain'
+            WHEN lots[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+    IF(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+    IF(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+        ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+COMMON_PHRASES_SQL = r"""
+WITH clauses AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS clause
+    FROM documents
+), split AS (
+    SELECT lang, regexp_extract_all(clause, '[^\x20\x09]+') AS words FROM clauses
+), counts AS (
+    SELECT lang, words, count(*) AS times
+    FROM (
+        SELECT lang, unnest(flatten([
+            [words[start:start + size - 1] FOR start IN range(1, len(words) - size + 2)]
+            FOR size IN range(1, 5)])) AS words
+        FROM split)
+    GROUP BY ALL HAVING times >= 30
+), holders AS (
+    SELECT lang, words[start:stop] AS words, max(times) AS longer
+    FROM counts, range(1, 4) AS starts(start), range(2, 5) AS stops(stop)
+    WHERE start < stop AND stop <= len(counts.words) AND stop - start + 1 < len(counts.words)
+    GROUP BY ALL
+), cuts AS (
+    SELECT whole.lang, array_to_string(whole.words, ' ') AS phrase, whole.times AS a,
+        head.times AS l, tail.times AS r, (2000000 * a::HUGEINT // (l + r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts) AS whole
+    JOIN counts AS head ON head.lang = whole.lang AND head.words = whole.words[1:k]
+    JOIN counts AS tail ON tail.lang = whole.lang AND tail.words = whole.words[k + 1:]
+    LEFT JOIN holders ON holders.lang = whole.lang AND holders.words = whole.words
+    WHERE 100 * coalesce(longer, 0) < 80 * whole.times
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM cuts JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM split GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`<data_dir>/<name>.parquet`, which may be one file or a folder of files."""
@@ -51,6 +121,11 @@ def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
     return load_piece_model(os.path.join(folder, PIECE_MODEL_FILE))
 
 
+def word_encoder(tokenizer_dir: str | None = None) -> WordEncoder:
+    """The 49,408-id vocabulary in `tokenizer_dir`, by default the folder `$TOKENIZER_DIR`."""
+    return WordEncoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_MODEL_FILE))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "documents"))
 
@@ -151,3 +226,29 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         declared_col="declared",
     )
     return labelled.select("ids.*", *labelled.columns[1:])
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into few sequences of 2,048 tokens; give each piece's place and checksum."""
+    capacity = Capacity(tokens=2048)
+    pieces = token_pieces(_documents(spark, data_dir), word_encoder(), capacity.longest_piece())
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move a random middle of most documents to the end; give digests of that and of its undoing."""
+    examples = fill_in_middle(_documents(spark, data_dir).select("doc_id", "text"))
+    return restore_texts(examples).selectExpr(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        "sha2(output, 256) AS output_sha256",
+        "sha2(restored, 256) AS restored_sha256",
+    )
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2,000 strongest collocations of two to four words."""
+    return collocations(_documents(spark, data_dir), min_count=30, max_words=4, top=2000)
