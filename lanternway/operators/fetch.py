@@ -1,4 +1,4 @@
-"""The only way in which the library brings rows out of the cluster."""
+"""Bringing lookup tables and summaries out of the cluster, within a bound that is checked."""
 
 from pyspark.sql import DataFrame, Row
 

@@ -14,6 +14,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # A key is cut into slices of about 1/SLICES of all rows, so fewer than SLICES keys can be hot.
 SLICES = 4096
+# A stream's hot keys can't be known beforehand, so all its keys are spread over this many tasks.
+STREAM_SALTS = 16
 # 134 million bits, in 16 MiB.
 BITMAP_WORDS = 2**21
 
@@ -43,6 +45,22 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return probed.where(f"(_bits & {bit}) <> 0").selectExpr(*rows.columns)
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows whose key is a row of `keys`, whose columns must be of fixed width.
+
+    Few keys are broadcast. With many, only the rows that pass their Bloom filter are shuffled.
+    """
+    keys = materialize(keys)
+    if keys.count() * 16 * len(keys.columns) <= _broadcast_bytes(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    likely = possible_matches(rows, keys, ", ".join(keys.columns))
+    return likely.join(keys.hint("merge"), keys.columns, "left_semi")
+
+
+def _broadcast_bytes(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 class Lookup:
     """A side that can be joined without overloading a task, whatever share of rows one key holds.
 
@@ -53,14 +71,17 @@ class Lookup:
 
     def __init__(self, table: DataFrame, *aggregates: str):
         self._table = materialize(table)
-        limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
         measure = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
         size, *self.summary = summarize(self._table, measure, *aggregates)
-        self._is_small = size <= int(limit)
+        self._is_small = size <= _broadcast_bytes(table)
 
     def join(self, rows: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
         if self._is_small:
             return rows.join(F.broadcast(self._table), list(key), how)
+        if rows.isStreaming:
+            spread = derive(rows, _salt=f"pmod(hash(*), {STREAM_SALTS})")
+            repeated = derive(self._table, _salt=f"explode(sequence(0, {STREAM_SALTS - 1}))")
+            return spread.join(repeated.hint("merge"), [*key, "_salt"], how).drop("_salt")
         return salted_join(rows, self._table, key, how)
 
 

@@ -12,7 +12,11 @@ from lanternway.operators.reuse import materialize, shared
 
 
 def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    name: str,
+    kind: str = "INT",
 ) -> DataFrame:
     """Number each group's rows from 1 by an `order` that has no ties.
 
@@ -26,7 +30,7 @@ def number_rows(
     offsets = sliced.groupBy("_slice").count().select("_slice", before.alias("_before"))
     within = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
     numbered = sliced.withColumn("_within", within).join(offsets, "_slice")
-    return numbered.selectExpr(*rows.columns, f"CAST(_before + _within AS INT) AS {name}")
+    return numbered.selectExpr(*rows.columns, f"CAST(_before + _within AS {kind}) AS {name}")
 
 
 def rank_rows(rows: DataFrame, group: Sequence[str], value: str, key: str, name: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The Spark session, the shared scratch space and concurrent actions."""
 
+import re
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -8,6 +9,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from lanternway.errors import JobError
+
 T = TypeVar("T")
 
 SETTINGS = {
@@ -18,6 +21,11 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Without this, a long stream would fill the shared folder with checkpoints.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Reports may come years late, so streams never drop state, and it must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -30,20 +38,27 @@ def build_session(app_name: str = "lanternway") -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Where that is unset, a folder in the session's SQL warehouse, which is shared too, stands in.
+    Where that is unset, a folder in the session's SQL warehouse stands in, unless that is on one
+    machine's disk while the executors run on others.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     root = (
         spark.conf.get("spark.checkpoint.dir", None)
         or in_use
-        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/lanternway-checkpoints"
+        or stand_in_root(spark.conf.get("spark.sql.warehouse.dir"), context.master)
     )
     if not in_use:
         context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def stand_in_root(sql_warehouse: str, master: str) -> str:
+    if sql_warehouse.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", master):
+        raise JobError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{sql_warehouse.rstrip('/')}/lanternway-checkpoints"
+
+
 def scratch_location(spark: SparkSession, purpose: str) -> str:
     """A location in the shared folder that nothing has used before."""
     return f"{shared_root(spark)}/lanternway/{purpose}-{uuid.uuid4().hex}"

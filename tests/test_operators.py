@@ -8,9 +8,10 @@ from lanternway.errors import JobError
 from lanternway.functions.sql import literal
 from lanternway.operators.components import connected_components
 from lanternway.operators.fetch import collect_small
-from lanternway.operators.joins import possible_matches, salted_join
+from lanternway.operators.joins import possible_matches, rows_with_keys, salted_join
 from lanternway.operators.merge import first, last, one_per_key, update_by_key, upsert
 from lanternway.operators.ranking import number_rows, rank_rows, sample_per_group, sample_rows
+from lanternway.session import stand_in_root
 from tests.builders import frame, tuples
 from tests.comparing import lowest_connected, settings
 
@@ -134,3 +135,19 @@ def test_no_links_give_no_components(spark):
 def test_collecting_more_than_a_small_table_fails(spark):
     with pytest.raises(JobError, match="at most 10 rows"):
         collect_small(spark.range(11), "numbers", limit=10)
+
+
+def test_a_folder_on_one_machine_never_stands_in_on_a_cluster():
+    assert stand_in_root("file:/w", "local[8]").startswith("file:/w/")
+    assert stand_in_root("hdfs://names/w/", "yarn").startswith("hdfs://names/w/")
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(JobError, match="spark.checkpoint.dir"):
+            stand_in_root("file:/w", master)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_rows_with_keys_are_exact_whether_or_not_the_keys_are_broadcast(spark, broadcast_bytes):
+    rows = spark.range(3000).selectExpr("id % 1000 AS id", "id AS value")
+    with settings(spark, {"spark.lanternway.broadcastBytes": broadcast_bytes}):
+        found = rows_with_keys(rows, spark.range(0, 2000, 7))
+    assert tuples(found, "value") == [(no,) for no in range(3000) if no % 1000 % 7 == 0]
