@@ -11,7 +11,7 @@ from lanternway.llm.collocations import collocations
 from lanternway.llm.impact_search import top_k_by_inner_product
 from lanternway.llm.infill import fill_in_middle, restore_texts
 from lanternway.llm.language import identify_languages, train_text_model, with_page_evidence
-from lanternway.llm.mixing import capped_weights, pfair_schedule
+from lanternway.llm.mixing import pfair_schedule, target_weights
 from lanternway.llm.packing import Capacity, pack_pieces
 from lanternway.llm.piece_model import PieceModel, load_piece_model
 from lanternway.llm.pieces import encode_pieces
@@ -25,6 +25,8 @@ from lanternway.llm.token_pieces import WordEncoder, token_pieces
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 WORD_MODEL_FILE = "word_bpe_49k.json"
+# The shares of the mix that are fixed. All other sources divide the rest by their sizes.
+SOURCE_SHARES = {"src0": 0.25, "src1": 0.10, "src2": 0.08}
 
 NEAREST_VECTORS_SQL = """
 WITH whole AS (
@@ -169,9 +171,9 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schedule all documents so that no source weighs more than an average one."""
+    """Schedule all documents into one mix with the target shares, repeating sources that run out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
-    return pfair_schedule(docs, capped_weights(docs))
+    return pfair_schedule(docs, target_weights(docs, SOURCE_SHARES))
 
 
 def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +213,8 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identify the language of each document and each web page; a row has one of the two ids.
 
-    The text model is learned from the documents' labels. A document's source serves as its host.
+    The text model is learned from the labels of the documents that aren't `held_out`, which are
+    nine in ten. A document's source serves as its host.
     """
     docs = _documents(spark, data_dir)
     pages = with_page_evidence(read_table(spark, data_dir, "pages"))
@@ -220,12 +223,13 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = of_docs.unionByName(of_pages, allowMissingColumns=True)
     labelled = identify_languages(
         texts.withColumn("ids", F.struct("doc_id", "page_id")),
-        train_text_model(docs),
+        train_text_model(docs.where(_fold(10) != 0)),
         id_col="ids",
         address_col="address",
         declared_col="declared",
     )
-    return labelled.select("ids.*", *labelled.columns[1:])
+    found = labelled.select("ids.*", *labelled.columns[1:])
+    return found.withColumn("held_out", F.coalesce(_fold(10) == 0, F.lit(True)))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

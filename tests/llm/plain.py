@@ -88,3 +88,14 @@ class Unigrams:
         scale = self.total + 0.1 * (len(self.counts) + 1)
         score = sum(math.log10((count + 0.1) / scale) for count in counts)
         return len(counts), sum(count > 0 for count in counts), score
+
+
+def greatest_deviation(sources, weights):
+    """How far any source gets from its share, just before or after one of its turns."""
+    total, taken, worst = sum(weights.values()), Counter(), 0
+    for slot, source in enumerate(sources):
+        lead = taken[source] - slot * weights[source] / total
+        worst = max(worst, -lead, lead + 1 - weights[source] / total)
+        taken[source] += 1
+    behind = (len(sources) * weight / total - taken[name] for name, weight in weights.items())
+    return max(worst, *behind)
