@@ -8,6 +8,8 @@ votes smoothed towards its domain's, those towards its address suffix's, and tho
 corpus's. Suffix and domain leave out the votes of the level below, and the host the text's own.
 """
 
+import html
+import re
 import string
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -26,7 +28,8 @@ from lanternway.operators.joins import lookup_join, splittable_join
 from lanternway.operators.reuse import evaluate_once, materialize
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
+# A task hands its counts on when it has met more languages than this.
+LANGUAGES_AT_ONCE = 64
 BUCKET_BITS = 16
 BUCKETS = 2**BUCKET_BITS
 # The share of a language's trigrams that are taken to be arbitrary, such as names and quotations.
@@ -37,8 +40,12 @@ DECLARED_TRUST = 0.9
 _LETTERS = string.ascii_letters.encode() + bytes(range(128, 256))
 _FOLD = bytes(byte if byte in _LETTERS else ord(" ") for byte in range(256)).lower()
 
-_NOT_CONTENT = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)"
-_MARKUP = r"<[^<>]*+>|&#?\w++;"
+# As in a browser, an unclosed comment, script or style hides the rest; an unclosed menu doesn't.
+_HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^<>]*+>|\z)"
+_MENUS = r"(?i)<(nav|footer)(?=[\s/>])(?:[^<]++|<(?!/?\1[\s/>]))*+</\1\s*>"
+_TAG = r"<[A-Za-z/!?][^<>]*+>"
+_ENTITY = re.compile(r"&#?\w{1,32};?")
+_LANGUAGE_TAG = r"^\s*([a-z]{2,3})(?:[\s_-]|$)"
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]+)""",
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?\s*([a-z]+)""",
@@ -49,10 +56,10 @@ _SUFFIX = r"(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]++)$"
 
 @dataclass(frozen=True)
 class TextModel:
-    """Per language and trigram bucket, the log of its odds against arbitrary text."""
+    """Per language: the trigram buckets seen in it, and their log odds against arbitrary text."""
 
     languages: list[str]
-    log_ratios: np.ndarray
+    log_ratios: list[tuple[np.ndarray, np.ndarray]]
 
     def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A column per language and a last one for none of them; and which texts have letters."""
@@ -60,7 +67,9 @@ class TextModel:
         lettered = counts > 0
         starts = (np.cumsum(counts) - counts)[lettered]
         sums = np.zeros((len(texts), len(self.languages) + 1))
-        for column, ratios in enumerate(self.log_ratios):
+        for column, (seen, of_seen) in enumerate(self.log_ratios):
+            ratios = np.full(BUCKETS, np.log(FOREIGN_SHARE), np.float32)
+            ratios[seen] = of_seen
             sums[lettered, column] = np.add.reduceat(ratios[buckets], starts, dtype=float)
         # Every byte is part of three trigrams, but is evidence only once.
         return sums / 3, lettered
@@ -79,27 +88,34 @@ def _trigrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def train_text_model(
     labelled: DataFrame, *, text_col: str = "text", language_col: str = "lang"
 ) -> TextModel:
-    """Count the trigrams of all rows that name their language, of at most `MAX_LANGUAGES`.
+    """Count the trigrams of all rows that name their language, however many languages those are.
 
-    A tag such as `pt-BR` counts as `pt`. Rows without a language or without letters are ignored.
+    A tag such as `pt-BR` counts as `pt`. Rows without letters, or without a tag that starts with a
+    code of two or three letters, are ignored.
     """
-    columns = _primary_tag(language_col).alias("tag"), whole_text(text_col).alias("text")
+    columns = primary_tag(language_col).alias("tag"), whole_text(text_col).alias("text")
     rows = labelled.select(*columns).where(F.col("tag") != UNDETERMINED)
-    tags = collect_small(rows.select("tag").distinct(), "languages", MAX_LANGUAGES)
-    languages = sorted(row.tag for row in tags)
     counted = rows.mapInArrow(_count_trigrams, "tag STRING, bucket BIGINT, times BIGINT")
-    table = counted.groupBy("tag", "bucket").agg(F.sum("times").alias("times")).toArrow()
-    counts = np.zeros((len(languages), BUCKETS))
-    language_nos = pc.index_in(table["tag"], pa.array(languages, table["tag"].type))
-    counts[language_nos.to_numpy(), table["bucket"].to_numpy()] = table["times"]
-    learned = counts.any(axis=1)
-    shares = counts[learned] / counts[learned].sum(axis=1, keepdims=True)
-    log_ratios = np.log((1 - FOREIGN_SHARE) * BUCKETS * shares + FOREIGN_SHARE).astype(np.float32)
-    return TextModel([tag for tag, has in zip(languages, learned) if has], log_ratios)
+    totals = counted.groupBy("tag", "bucket").agg(F.sum("times").alias("times")).toArrow()
+    languages, log_ratios = [], []
+    for tag, counts in totals.to_pandas(strings_to_categorical=True).groupby("tag", observed=True):
+        shares = counts.times.to_numpy() / counts.times.sum()
+        ratios = np.log((1 - FOREIGN_SHARE) * BUCKETS * shares + FOREIGN_SHARE)
+        languages.append(tag)
+        log_ratios.append((counts.bucket.to_numpy(np.uint16), ratios.astype(np.float32)))
+    return TextModel(sorted(languages), [log_ratios[at] for at in np.argsort(languages)])
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = defaultdict(lambda: np.zeros(BUCKETS, np.int64))
+
+    def handed_on() -> Iterator[pa.RecordBatch]:
+        while counts:
+            tag, times = counts.popitem()
+            used = np.flatnonzero(times)
+            tags = pa.repeat(tag, len(used))
+            yield pa.record_batch({"tag": tags, "bucket": used, "times": times[used]})
+
     for batch in batches:
         for chunk in chunks(pc.binary_length(batch["text"])):
             by_tag = defaultdict(list)
@@ -107,23 +123,33 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 by_tag[tag].append(text)
             for tag, texts in by_tag.items():
                 counts[tag] += np.bincount(_trigrams(texts)[0], minlength=BUCKETS)
-    for tag, times in counts.items():
-        used = np.flatnonzero(times)
-        tags = pa.repeat(tag, len(used))
-        yield pa.record_batch({"tag": tags, "bucket": used, "times": times[used]})
+                if len(counts) > LANGUAGES_AT_ONCE:
+                    yield from handed_on()
+    yield from handed_on()
 
 
-def _primary_tag(column: str) -> Column:
-    tag = F.regexp_extract(F.lower(F.col(column).cast("string")), r"^\s*([^\s_-]*)", 1)
+def primary_tag(column: str) -> Column:
+    """The language's code in a tag such as `pt-BR`; null if the tag doesn't start with one."""
+    tag = F.regexp_extract(F.lower(F.col(column).cast("string")), _LANGUAGE_TAG, 1)
     return F.nullif(tag, F.lit(""))
 
 
 def with_page_evidence(pages: DataFrame, *, html_col: str = "html") -> DataFrame:
-    """Add each page's visible `text`, less menus and footers, and any `declared` language."""
-    html = F.col(html_col)
-    tags = (F.nullif(F.regexp_extract(html, pattern, 1), F.lit("")) for pattern in _DECLARATIONS)
-    text = F.regexp_replace(F.regexp_replace(html, _NOT_CONTENT, " "), _MARKUP, " ")
-    return pages.withColumns({"text": text, "declared": F.coalesce(*tags)})
+    """Add each page's visible `text`, less menus and footers, and any `declared` language.
+
+    Character references such as `&eacute;` are decoded. A null page has an empty text.
+    """
+
+    def decoded(texts: pa.Array) -> pa.Array:
+        plain = (_ENTITY.sub(lambda found: html.unescape(found[0]), text) for text in texts.to_pylist())
+        return pa.array(plain, pa.string())
+
+    text = page = F.col(html_col)
+    tags = (F.nullif(F.regexp_extract(page, pattern, 1), F.lit("")) for pattern in _DECLARATIONS)
+    for markup in (_HIDDEN, _MENUS, _TAG):
+        text = F.regexp_replace(text, markup, " ")
+    stripped = pages.withColumns({"text": text, "declared": F.coalesce(*tags)})
+    return stripped.withColumn("text", map_texts("text", decoded, "STRING"))
 
 
 def identify_languages(
@@ -151,7 +177,7 @@ def identify_languages(
     """
     classes = [*model.languages, UNDETERMINED]
     address = F.lower(F.col(address_col).cast("string")) if address_col else F.lit("")
-    tag = _primary_tag(declared_col) if declared_col else F.lit(None).cast("string")
+    tag = primary_tag(declared_col) if declared_col else F.lit(None).cast("string")
     evidence = docs.select(
         F.col(id_col).alias("id"),
         F.coalesce(F.regexp_extract(address, _HOST, 1), F.lit("")).alias("host"),
@@ -161,7 +187,8 @@ def identify_languages(
     evidence = materialize(evidence.select("id", "host", "declared", "found.*"))
 
     by_tag = _sum_votes(evidence, "declared", len(classes), "votes")
-    tag_votes = {row.declared: np.array(row.votes) for row in collect_small(by_tag, "declarations")}
+    declared = collect_small(by_tag, "declarations", limit=len(classes) + 1)
+    tag_votes = {row.declared: np.array(row.votes) for row in declared}
     overall = sum(tag_votes.values(), np.ones(len(classes)))
     hosts = _host_priors(evidence, overall / overall.sum(), smoothing)
     declarations = docs.sparkSession.createDataFrame(_declarations(tag_votes, classes, smoothing))

@@ -1,7 +1,11 @@
 """Language identification. All hosts and pages are made up."""
 
 import random
+import string
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -102,13 +106,56 @@ def test_pages_give_their_text_and_declared_language(spark):
     ]
     read = with_page_evidence(frame(spark, "no INT, html STRING", enumerate(pages)))
     assert tuples(read, "no", "declared", "trim(text)") == [
-        (0, "de", "Hallo du"), (1, "fr", "Salut"), (2, None, "plain"), (3, None, None)
+        (0, "de", "Hallo&du"), (1, "fr", "Salut"), (2, None, "plain"), (3, None, "")
     ]
 
 
+def test_no_visible_text_is_lost(spark):
+    pages = {
+        "<nav-bar>eins</nav-bar><style-guide>zwei<footer>drei<p>vier": "eins zwei drei vier",
+        "&#20013;&#x6587; caf&eacute; &uuml;ber &lt;b&gt; 1 < 2 > 0": "中文 café über <b> 1 < 2 > 0",
+        "<nav>x" * 50_000 + "<nav>" + "<a>menu</a>" * 50_000 + "</nav>": " ".join("x" * 50_000),
+    }
+    read = with_page_evidence(frame(spark, "no INT, html STRING", enumerate(pages)))
+    assert [" ".join(text.split()) for _, text in tuples(read, "no", "text")] == [*pages.values()]
+
+
+def test_hundreds_of_languages_are_learned_and_junk_tags_are_not(spark):
+    tags = ["".join(pair) for pair in product(string.ascii_lowercase, repeat=2)][:300]
+    rows = [(tag, f"{tag}z " * 9) for tag in tags] + [(f"junk{no}", "word") for no in range(300)]
+    many = train_text_model(frame(spark, "lang STRING, text STRING", rows).coalesce(1))
+    assert many.languages == tags
+    found = identify_languages(documents(spark, ["kqz kqz kqz"]), many)
+    assert tuples(found, "language", "accepted") == [("kq", True)]
+
+
+def test_posteriors_equal_a_plain_fusion(spark, model):
+    chance, classes = random.Random(5), [*model.languages, "und"]
+    places = [(chance.choice("abc"), chance.choice("xy"), chance.choice("pq")) for _ in range(90)]
+    texts = [chance.choice([NEUTRAL, *chance.choice([*SYLLABLES.values()])[:3]]) for _ in places]
+    tags = [chance.choice([None, *model.languages]) for _ in places]
+    likelihoods = np.exp(model.log_likelihoods(pa.array(texts))[0])
+    votes = likelihoods / likelihoods.sum(axis=1, keepdims=True)
+    declaring = np.array([votes[[each == tag for each in tags]].sum(axis=0) for tag in classes])
+    declaring += 10 * (0.9 * np.eye(4) + 0.1 / 4)
+
+    rows = zip(texts, map(".".join, places), tags)
+    for no, found in enumerate(identified(spark, model, rows)):
+        prior = (1 + votes.sum(axis=0)) / (4 + len(votes))
+        circles = [[place[at:] == places[no][at:] for place in places] for at in (2, 1, 0)]
+        for wider, inner in zip(circles, [*circles[1:], [no]]):
+            prior = votes[wider].sum(axis=0) - votes[inner].sum(axis=0) + 10 * prior
+            prior /= prior.sum()
+        posterior = likelihoods[no] * prior
+        if tags[no]:
+            posterior *= declaring[classes.index(tags[no])] / declaring.sum(axis=0)
+        assert found.language == classes[posterior.argmax()]
+        assert found.confidence == pytest.approx(posterior.max() / posterior.sum())
+
+
 def test_the_query_covers_documents_and_pages(spark, data_dir):
     found = corpus_languages(spark, data_dir).toArrow().to_pandas()
     docs, pages = (pq.read_table(f"{data_dir}/{name}.parquet") for name in ("documents", "pages"))
     assert (found.doc_id.count(), found.page_id.count()) == (len(docs), len(pages))
-    labelled = found.merge(docs.drop_null().to_pandas())
+    labelled = found[found.held_out].merge(docs.drop_null().to_pandas())
     assert (labelled.accepted & (labelled.language == labelled.lang)).mean() > 0.99
