@@ -4,6 +4,10 @@ A vector is described by its nearest pivots, in order, and is posted in the inve
 first few. Two vectors that meet in a list and share enough pivots are a candidate pair, and their
 cosine is then computed in double precision.
 
+Embeddings often share a direction, which would make the same few pivots nearest to all. Nearness is
+therefore measured from the centre of the sample. Links are looser when seen from there, so trial
+links in the sample decide how many lists a vector needs to be in.
+
 No pair leaves a task: lists are cut into tiles of bounded size, and a tile reports only counts and
 spanning links. Equal vectors are indexed once. Vectors within half the linking angle of one pivot,
 its core, all link by the triangle inequality, so a huge group of near copies is counted without
@@ -12,7 +16,7 @@ being compared with itself.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,7 @@ from lanternway.operators.reuse import materialize
 
 SIGNED_AT_ONCE = 256
 NO_CORE = -1
+TRIAL_LINKS = 1_024
 
 
 @dataclass(frozen=True)
@@ -36,7 +41,8 @@ class PivotIndex:
     """How vectors are indexed. Recall rises with `posted` and falls with `min_shared`.
 
     Pivots are a sample of `pivots_per_root` times the root of the number of vectors, and at most
-    `max_pivots`. A task compares about `block_size` vectors with as many others at a time.
+    `max_pivots`. A task compares about `block_size` vectors with as many others at a time. Where
+    trial links at the threshold are found less often than `recall`, both settings are loosened.
     """
 
     signature: int = 24
@@ -45,6 +51,57 @@ class PivotIndex:
     pivots_per_root: float = 4.0
     max_pivots: int = 16_384
     block_size: int = 1_024
+    recall: float = 0.97
+
+
+# With one pivot all vectors meet, tile by tile. No link is missed, but the work is quadratic.
+EXACT = PivotIndex(max_pivots=1)
+
+
+class Pivots:
+    """Reference points drawn from a sample of unit vectors, and the centre that they are seen from.
+
+    Near copies are thinned to one. Otherwise a crowd of them would pull the centre away and be many
+    pivots, of which its members would share none.
+    """
+
+    def __init__(self, sample: np.ndarray, threshold: float):
+        unlinked = sample[_are_apart(sample, threshold)]
+        # A few more points at the origin keep the centre of a tiny sample off the sample itself.
+        self.centre = unlinked.sum(axis=0) / (len(unlinked) + 4)
+        directions = _unit_rows(unlinked - self.centre)
+        apart = _are_apart(directions, math.cos(min(2 * math.acos(threshold), math.pi / 3)))
+        self.units, self._directions = unlinked[apart], directions[apart]
+
+    def nearest(self, units: np.ndarray, count: int) -> np.ndarray:
+        """The start of each vector's permutation of the pivots."""
+        nearness, count = (units - self.centre) @ self._directions.T, min(count, len(self.units))
+        top = np.argpartition(-nearness, count - 1)[:, :count]
+        order = np.argsort(-np.take_along_axis(nearness, top, axis=1))
+        return np.take_along_axis(top, order, axis=1).astype(np.int32)
+
+    def suited(self, index: PivotIndex, trials: np.ndarray, threshold: float) -> PivotIndex:
+        """Loosen an index until it finds the partners that are made here for some unit vectors.
+
+        A partner is the vector turned about the centre, so far that the two only just link.
+        """
+        if len(trials) < 2 or trials.shape[1] < 3:
+            return index
+        arms = trials - self.centre
+        lengths = np.linalg.norm(arms, axis=1, keepdims=True)
+        noise = np.random.default_rng(0).normal(size=arms.shape) * arms.std(axis=0).clip(1e-9)
+        across = _unit_rows(noise - (noise * arms).sum(axis=1, keepdims=True) * arms / lengths**2)
+        turn = (1 - (1 - threshold) / lengths**2).clip(0, 1)
+        partners = self.centre + turn * arms + np.sqrt(1 - turn**2) * lengths * across
+        own, other = (self.nearest(side, index.signature) for side in (trials, partners))
+        same = own[:, :, None] == other[:, None, :]
+
+        allowed = (1 - index.recall) / 2
+        shared = int(np.quantile(same.sum(axis=(1, 2)), allowed))
+        posted = index.posted
+        while posted < index.signature and same[:, :posted, :posted].any((1, 2)).mean() < 1 - allowed:
+            posted += 1
+        return replace(index, posted=posted, min_shared=max(1, min(index.min_shared, shared)))
 
 
 def embedding_groups(
@@ -59,7 +116,7 @@ def embedding_groups(
 
     Returns one row per input row: the id, `n_links` (other rows linked directly), `component_id`
     (the group's lowest id) and `kept` (whether the row has that id). No link is false; one close to
-    the threshold may, rarely, be missed.
+    the threshold may, rarely, be missed, unless the `index` is `EXACT`.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing.
     Short vectors count as padded with zeros. Repeated rows link with each other and get the same
@@ -76,8 +133,10 @@ def embedding_groups(
     )
     total, width = summarize(distinct, "count(*)", "coalesce(max(size(vector)), 1)")
     wanted = min(index.max_pivots, math.ceil(index.pivots_per_root * math.sqrt(total)))
-    sample = fetch_sample(distinct.select("node", "vector"), "node", wanted, total)
-    pivots = _spread_out(_units(sample["vector"], width), threshold)
+    sample = fetch_sample(distinct.select("node", "vector"), "node", wanted + TRIAL_LINKS, total)
+    units = _units(sample["vector"], width)
+    pivots = Pivots(units[:wanted], threshold)
+    index = pivots.suited(index, units[wanted:], threshold)
     signed = materialize(_signed(distinct.drop("id"), pivots, threshold, index))
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -106,39 +165,34 @@ def _scaled(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _units(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = _scaled(vectors, width)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    return _unit_rows(_scaled(vectors, width))
+
 
+def _unit_rows(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
-def _spread_out(sample: np.ndarray, threshold: float) -> np.ndarray:
-    """Drop sampled vectors within twice the linking angle of an earlier one.
 
-    Otherwise a crowd of near copies would be many pivots, and its members would share none.
-    """
-    limit = math.cos(min(2 * math.acos(threshold), math.pi / 3))
-    apart = np.ones(len(sample), bool)
-    for start in range(0, len(sample), SIGNED_AT_ONCE):
+def _are_apart(units: np.ndarray, limit: float) -> np.ndarray:
+    """Which vectors have a cosine below `limit` with every earlier one."""
+    apart = np.ones(len(units), bool)
+    for start in range(0, len(units), SIGNED_AT_ONCE):
         stop = start + SIGNED_AT_ONCE
-        close = sample[start:stop] @ sample[:stop].T >= limit
+        close = units[start:stop] @ units[:stop].T >= limit
         apart[start:stop] = ~np.tril(close, start - 1).any(axis=1)
-    return sample[apart]
+    return apart
 
 
-def _signed(
-    distinct: DataFrame, pivots: np.ndarray, threshold: float, index: PivotIndex
-) -> DataFrame:
+def _signed(distinct: DataFrame, pivots: Pivots, threshold: float, index: PivotIndex) -> DataFrame:
     """Add each vector's `nearest` pivots in order, and the `core` that it belongs to, if any."""
-    length = min(index.signature, len(pivots))
     core_limit = math.cos(math.acos(threshold) / 2) + 1e-9
 
     @F.arrow_udf("nearest ARRAY<INT>, core INT")
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in row_blocks(batches, SIGNED_AT_ONCE):
-            cosines = _units(vectors, pivots.shape[1]) @ pivots.T
-            top = np.argpartition(-cosines, length - 1)[:, :length]
-            order = np.argsort(-np.take_along_axis(cosines, top, axis=1))
-            nearest = np.take_along_axis(top, order, axis=1).astype(np.int32)
-            core = np.where(cosines.max(axis=1) >= core_limit, nearest[:, 0], NO_CORE)
+            units = _units(vectors, len(pivots.centre))
+            nearest = pivots.nearest(units, index.signature)
+            cosines = (units * pivots.units[nearest[:, 0]]).sum(axis=1)
+            core = np.where(cosines >= core_limit, nearest[:, 0], NO_CORE)
             yield pa.StructArray.from_arrays([matrix_rows(nearest), core], ["nearest", "core"])
 
     return distinct.withColumn("signature", sign("vector")).select(*distinct.columns, "signature.*")

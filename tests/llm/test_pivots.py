@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from lanternway.llm.pivots import PivotIndex, embedding_groups
+from lanternway.llm import pivots
+from lanternway.llm.pivots import EXACT, PivotIndex, embedding_groups
 from tests.builders import frame, tuples
 from tests.comparing import lowest_connected
 from tests.llm.samples import with_clashes
@@ -37,6 +38,31 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark, dimension
     assert (component[3000:4000][found] == np.flatnonzero(found)).all()
 
 
+@pytest.mark.parametrize("background, count", [(0.5, 10_000), (0.6, 40_000), (0.7, 10_000)])
+def test_a_common_direction_costs_neither_recall_nor_many_copies(
+    spark, monkeypatch, background, count
+):
+    random, copies, tiles_of = np.random.default_rng(count), [], pivots._tiles
+    own = unit(random.normal(size=(count - 1000, 63)))
+    own = np.vstack([own, at_cosine(random, own[:1000], (0.9001 - background) / (1 - background))])
+    vectors = np.column_stack([np.full(count, background**0.5), (1 - background) ** 0.5 * own])
+
+    def counted_tiles(signed, index):
+        copies.append(tiles_of(signed, index).count() / count)
+        return tiles_of(signed, index)
+
+    monkeypatch.setattr(pivots, "_tiles", counted_tiles)
+    _, _, component, _ = grouped(spark, vectors)
+    assert (component[-1000:] == component[:1000]).mean() >= 0.9
+    assert copies[0] <= 16
+
+
+def test_the_exact_index_misses_no_link_however_loose(spark):
+    vectors = unit(np.random.default_rng(2).normal(size=(1500, 64)))
+    _, n_links, _, _ = grouped(spark, vectors, threshold=0.4, index=EXACT)
+    assert n_links.tolist() == ((vectors @ vectors.T >= 0.4).sum(axis=1) - 1).tolist()
+
+
 def test_crowds_chains_and_copies_equal_brute_force_across_tiles(spark):
     random = np.random.default_rng(1)
     base = unit(random.normal(size=(300, 32)))
