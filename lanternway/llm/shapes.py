@@ -76,12 +76,12 @@ class Shaper:
         self.features = np.array([np.isin(names, has) for has in types], float)
 
         keyed = sorted(
-            (int.from_bytes(word.encode("latin-1")[:CUE_LETTERS], "little"), number)
+            (int.from_bytes(word[:CUE_LETTERS], "little"), number, word)
             for number, listed in enumerate(CUES.values())
-            for word in listed.split()
+            for word in listed.encode("latin-1").split()
         )
-        self._cue_keys = np.array([key for key, _ in keyed], np.uint64)
-        self._cue_numbers = np.array([number for _, number in keyed])
+        keys, numbers, self._cue_words = zip(*keyed)
+        self._cue_keys, self._cue_numbers = np.array(keys, np.uint64), np.array(numbers)
 
     def tokens(self, texts: list[str]) -> Tokens:
         """Offsets count code points within each text, the end exclusive."""
@@ -109,7 +109,7 @@ class Shaper:
         return Tokens(stream, at, text_no, start - origins[text_no], end - origins[text_no])
 
     def _find_cues(self, joined: str, start: np.ndarray, length: np.ndarray) -> tuple:
-        """Which tokens are cue words, and of what kind. Words are known by their first letters."""
+        """Which tokens are cue words, and of what kind. Their first letters are tested first."""
         folded = joined.encode("latin-1", "replace").lower()
         letters = np.ndarray(len(folded) - CUE_LETTERS + 1, "<u8", folded, strides=(1,))
         masks = np.array([256**kept - 1 for kept in range(CUE_LETTERS + 1)], np.uint64)
@@ -118,6 +118,10 @@ class Shaper:
         maybe = np.flatnonzero(begins_a_cue[keys.astype(np.uint16)])
         entry = np.searchsorted(self._cue_keys[:-1], keys[maybe])
         found = self._cue_keys[entry] == keys[maybe]
+        for at in np.flatnonzero(found & (length[maybe] >= CUE_LETTERS)):
+            token = maybe[at]
+            whole = folded[start[token] : start[token] + length[token]]
+            found[at] = whole == self._cue_words[entry[at]]
         return maybe[found], self._cue_numbers[entry[found]]
 
 

@@ -13,6 +13,7 @@ from lanternway.llm.pii import find_personal_data, mask_personal_data, starter_t
 from lanternway.llm.pii_examples import example_table
 from lanternway.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 from lanternway.llm.queries import personal_data
+from lanternway.llm.shapes import Shaper
 from tests.builders import frame, tuples
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, SYLLABLES, documents, prose
@@ -119,3 +120,10 @@ def test_the_query_keeps_every_pattern_span(spark, data_dir):
         assert set(listed) <= set(row.spans.split(","))
         assert not row.spans or any(map(str.isdigit, doc["text"]))
     assert not found
+
+
+def test_only_whole_words_are_cues():
+    words = [" copyrighted", " passports", " telephon", " copyright", " passport"]
+    tokens = Shaper().tokens([*words, *(word[:4] + "z" + word[5:] for word in words)])
+    given, misspelled = tokens.stream[tokens.at].reshape(2, -1)
+    assert (given != misspelled).tolist() == [False, False, False, True, True]

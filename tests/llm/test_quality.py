@@ -6,7 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from lanternway.llm.batches import matrix_rows
-from lanternway.llm.quality import FourierFeatures, isotonic_curve, quality_scores
+from lanternway.llm.quality import (
+    SCORE_STEP,
+    STATISTICS,
+    FourierFeatures,
+    fit_quality,
+    isotonic_curve,
+    quality_scores,
+)
 from lanternway.llm.queries import document_quality
 from tests.builders import frame, tuples
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashes
@@ -37,6 +44,25 @@ def test_isotonic_regression_pools_what_falls():
     assert (knots.tolist(), levels.tolist()) == ([0, 1.5, 3], [0, 0.5, 1])
 
 
+def test_the_fit_equals_dense_ridge_regression_with_each_row_left_out_in_turn(spark):
+    random_numbers = np.random.default_rng(1)
+    points = random_numbers.normal(size=(120, len(STATISTICS)))
+    labels = 1.0 * (points[:, :3].sum(axis=1) + random_numbers.normal(size=120) > 0)
+    rows = frame(spark, "statistics ARRAY<DOUBLE>, label DOUBLE", zip(points.tolist(), labels))
+    model = fit_quality(rows.repartition(5), frequencies=16, penalty=0.3)
+    angles = (points - points.mean(axis=0)) / points.std(axis=0) @ model.features.frequencies
+    mapped = np.hstack([np.cos(angles), np.sin(angles)]) / 4
+
+    def ridge(kept):
+        x, y = mapped[kept], labels[kept]
+        return np.linalg.solve(x.T @ x + 0.3 * np.eye(32), x.T @ y)
+
+    steps = np.rint([mapped[no] @ ridge(np.arange(120) != no) / SCORE_STEP for no in range(120)])
+    pooled = [(at * SCORE_STEP, labels[steps == at].sum(), sum(steps == at)) for at in np.unique(steps)]
+    expected = np.interp(mapped @ ridge(slice(None)), *isotonic_curve(pooled))
+    assert model.probabilities(matrix_rows(points)) == pytest.approx(expected, abs=1e-6)
+
+
 def test_scores_are_calibrated_against_noisy_labels(spark):
     texts, truth = zip(*labelled_texts(1500))
     chance = random.Random(1)
