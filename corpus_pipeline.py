@@ -5,74 +5,121 @@ result is written as Parquet to the shared folder and read back, so a lost execu
 one stage at most.
 """
 
+import logging
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanternway.llm.batches import on_all_cores
-from lanternway.llm.language import identify_languages, train_text_model
-from lanternway.llm.mixing import capped_weights, pfair_schedule
+from lanternway.llm.language import identify_languages, primary_tag, train_text_model
+from lanternway.llm.mixing import mix_report, pfair_schedule, target_weights
+from lanternway.llm.ordering import in_order, with_positions
 from lanternway.llm.pieces import encode_pieces
 from lanternway.llm.pii import mask_personal_data, starter_tagger
-from lanternway.llm.queries import piece_model, read_table
+from lanternway.llm.queries import SOURCE_SHARES, piece_model, read_table
 from lanternway.llm.simhash import simhash_groups
-from lanternway.operators.joins import lookup_join
+from lanternway.operators.fetch import summarize
+from lanternway.operators.joins import Lookup, lookup_join
 from lanternway.operators.reuse import materialize
 from lanternway.session import scratch_location
 
+log = logging.getLogger(__name__)
+
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that aren't confidently in a language of the labelled corpus in `sf_dir`.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: Sequence[str] | None = None
+) -> DataFrame:
+    """Drop documents that aren't confidently in a `wanted` language, and put `lang` right.
+
+    Languages are learned from the labelled corpus in `sf_dir`, and by default all are wanted. If it
+    names none there is nothing to judge by, and all documents stay.
 
-    Null and empty texts go too. A missing `lang` is set to the language found.
-    If the corpus names no language there is nothing to judge by, and all documents stay.
+    Null and empty texts go, and long ones are judged in full. A `lang` that is missing or names
+    another language becomes the one found. Repeated rows share their fate. An empty table stays
+    empty, and extra columns are dropped.
     """
     keyed = _keyed(docs)
     model = train_text_model(read_table(spark, sf_dir, "documents"))
     if not model.languages:
         return keyed.drop("key")
-    labelled = keyed.withColumn("label", F.struct("key", "lang"))
-    found = identify_languages(labelled, model, id_col="label", address_col="source")
-    changes = found.where("NOT accepted OR label.lang IS NULL")
+    labelled = keyed.withColumn("label", F.struct("key", primary_tag("lang").alias("lang")))
+    found = identify_languages(labelled, model, id_col="label", address_col="source", wanted=wanted)
+    changes = found.where("NOT (accepted AND language <=> label.lang)")
     changes = changes.select("label.key", "language", "accepted").dropDuplicates(["key"])
     kept = lookup_join(keyed, changes, ["key"], "left").where("coalesce(accepted, true)")
-    return kept.withColumn("lang", F.coalesce("lang", "language")).select(*DOCUMENT_COLUMNS)
+    return kept.withColumn("lang", F.coalesce("language", "lang")).select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each SimHash group: that with the lowest id, a missing id last."""
+    """Keep one document of each SimHash group: that with the lowest id, a missing id last.
+
+    Null and empty texts form one group, and long texts count in full. Of repeated rows one stays.
+    An empty table stays empty, and extra columns are dropped.
+    """
     keyed = _keyed(docs)
     groups = simhash_groups(keyed, id_col="key", shingle_words=4, max_distance=4)
-    winners = groups.where("kept").select("key").distinct()
-    return keyed.dropDuplicates(["key"]).join(winners, "key", "left_semi").drop("key")
+    fates = groups.groupBy("key", "kept").count().where("NOT kept OR count > 1")
+    exceptions = Lookup(fates.drop("count"), "count_if(kept)")
+    marked = exceptions.join(keyed, ["key"], "left")
+    kept = marked.where("kept IS NULL")
+    if exceptions.summary[0]:
+        kept = kept.unionByName(marked.where("kept").dropDuplicates(["key"]))
+    return kept.select(*DOCUMENT_COLUMNS)
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and recount `n_chars` of the documents that changed."""
+    """Replace personal data by marks, and recount `n_chars` of the documents that changed.
+
+    Every row stays, repeated ones too. Null and empty texts stay as they are, and long ones are
+    searched in full. An empty table stays empty, and extra columns are dropped.
+    """
     masked = mask_personal_data(docs.select(*DOCUMENT_COLUMNS), starter_tagger(spark))
     n_chars = F.expr("IF(n_masked > 0, length(text), n_chars)")
     return masked.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut sources down to the size of an average one, and interleave them evenly.
+def mix_sources(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    shares: Mapping[str, float] = SOURCE_SHARES,
+    exponent: float = 0.7,
+    until: str | int = "all_placed",
+) -> DataFrame:
+    """Interleave the sources to target weights, and give the rows in that order.
+
+    `shares` and `exponent` set the weights, as in `target_weights`. By default every document
+    comes, and those of a source that is too small for its weight come several times; `until` may
+    also be 'first_spent' or a budget of rows. The log tells where to find a table of the documents
+    kept and left out per source. Only keys are scheduled; the texts join them afterwards.
 
-    Rows come in the order of the schedule, so every file written from them holds the sources in
-    their target shares. Only keys are scheduled; the texts join them afterwards.
+    Null, empty and long texts are passed on, and a null source is a source. Rows that are equal in
+    every column are one document. An empty table stays empty, and extra columns are dropped.
     """
     keyed = _keyed(docs)
-    keys = materialize(keyed.select("key", "doc_id", "source"))
-    places = pfair_schedule(keys, capped_weights(keys)).where("in_mix").select("key", "position")
-    mixed = keyed.dropDuplicates(["key"]).join(places, "key")
-    return mixed.orderBy("position").select(*DOCUMENT_COLUMNS)
+    keys = materialize(keyed.select("key", "source").distinct())
+    weights = target_weights(keys, shares, exponent=exponent)
+    scheduled = materialize(pfair_schedule(keys, weights, id_col="key", until=until))
+    mix_report(scheduled).write.parquet(report := scratch_location(spark, "mix-report"))
+    length, left_out = summarize(scheduled, "count_if(in_mix)", "count_if(NOT in_mix)")
+    log.info("the mix has %d rows and leaves out %d documents; see %s", length, left_out, report)
+    places = scheduled.where("in_mix").select("key", "position")
+    return in_order(keyed.dropDuplicates(["key"]).join(places, "key"), length)[DOCUMENT_COLUMNS]
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's token `ids`, and tell whether they decode to its text again."""
-    encoded = encode_pieces(docs.select(*DOCUMENT_COLUMNS), piece_model(), round_trip=True)
-    return encoded.selectExpr(
+    """Give each row's `position` in the mix, its token `ids`, and whether they decode to its text.
+
+    A null or empty text is the end id alone, and long texts are encoded in full. Repeated rows are
+    each encoded. An empty table gives no rows, and extra columns are dropped.
+    """
+    ordered = with_positions(docs.select(*DOCUMENT_COLUMNS))
+    return encode_pieces(ordered, piece_model(), round_trip=True).selectExpr(
         "doc_id",
+        "position",
         "lang",
         "source",
         "ids",

@@ -10,6 +10,7 @@ from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
 from lanternway.llm.pieces import decode_pieces
 from lanternway.llm.queries import piece_model
 from tests.builders import frame, tuples
+from tests.llm.plain import greatest_deviation
 from tests.llm.samples import SYLLABLES, prose, with_clashes
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
@@ -46,12 +47,23 @@ def corpus_dir(spark, tmp_path_factory):
 def test_each_stage_takes_effect_in_the_whole_run(spark, corpus_dir):
     result = decode_pieces(corpus_pipeline.run(spark, corpus_dir), piece_model()).collect()
     texts = {row.doc_id: row.decoded for row in result}
-    assert Counter(row.source for row in result) == {"a": 7, "b": 6, "hot": 15}
+    sizes = Counter({row.doc_id: row.source for row in result}.values())
+    assert sizes == {"a": 7, "b": 6, "hot": 30}
+    positions, sources = zip(*sorted((row.position, row.source) for row in result))
+    assert positions == tuple(range(len(result))) and len(result) > sizes.total()
+    assert greatest_deviation(sources, {name: size**0.7 for name, size in sizes.items()}) < 1
     assert texts.pop(104).endswith(". [EMAIL]")
     assert all(text == CLEAN[doc_id][1] for doc_id, text in texts.items())
     assert all(row.lossless and row.lang and row.ids[-1] == 2 for row in result)
 
 
+def test_wrong_labels_are_corrected_and_unwanted_languages_go(spark, corpus_dir):
+    labels = ["en-GB", "en", "en", "no such"]
+    docs = frame(spark, SCHEMA, [(*row[:2], lang, *row[3:]) for row, lang in zip(CLEAN, labels)])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, corpus_dir, wanted=["de", "en"])
+    assert tuples(kept, "doc_id", "lang") == [(0, "en-GB"), (1, "de"), (3, "en")]
+
+
 def test_mixing_interleaves_the_sources(spark, corpus_dir):
     mixed = corpus_pipeline.mix_sources(spark, frame(spark, SCHEMA, CLEAN[:12]), corpus_dir)
     assert [row.source for row in mixed.collect()] == ["a", "b"] * 6
@@ -74,7 +86,7 @@ def test_stages_on_odd_rows(spark, corpus_dir, name, shown, expected):
 def test_mixing_odd_rows(spark, corpus_dir):
     mixed = corpus_pipeline.mix_sources(spark, with_clashes(frame(spark, SCHEMA, ODD)), corpus_dir)
     rows = tuples(mixed)
-    assert set(rows) <= set(ODD) and Counter(row[3] for row in rows) == {"a": 3, None: 2, "b": 1}
+    assert set(rows) == set(ODD) and len(rows) == 7
 
 
 def test_an_empty_table_passes_every_stage_with_the_right_columns(spark, corpus_dir):
