@@ -3,8 +3,8 @@
 Ids are held as bytes, four little-endian ones each, which is how training loaders map them.
 """
 
-from collections.abc import Iterator
-from itertools import chain, filterfalse, islice, pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import filterfalse, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,17 +12,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from lanternway.llm.batches import as_bytes, chunks, whole_text
 
 ID_TYPE = np.dtype("<u4")
-WORDS_PER_CALL = 200
+STEMS_PER_CALL = 200
+CLOSING_MARKS = b".,;:!?"
 _PIECE_SCHEMA = "piece INT, start BIGINT, length BIGINT, ids BINARY"
 
 
 class TextEncoder:
-    """A `tokenizers` file, applied to whole texts. It adds no special tokens and never truncates."""
+    """A `tokenizers` file, applied to whole texts without adding special tokens or truncating."""
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
@@ -38,34 +39,68 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """The same ids much sooner, for a tokenizer that ends tokens at white space and drops it.
+    """The same ids much sooner, for a BPE tokenizer that puts text in lower case, drops white
+    space, parts letters from punctuation and marks the last token of each word.
 
-    Only words that it hasn't met go to the tokenizer. Beyond `max_words` it forgets all but the
-    first half of that number, among which are the common ones.
+    Only new words go to the tokenizer, and "Word," needn't if "word" is known. Beyond `max_words`
+    it forgets all but the first half of that number, among which are the common ones.
     """
 
-    def __init__(self, path: str, max_words: int = 1_300_000):
+    def __init__(self, path: str, max_words: int = 1_500_000):
         super().__init__(path)
-        # No word holds a space, so a token for it shows where each word's ids end.
-        self._tokenizer.add_tokens([AddedToken(" ", normalized=False)])
+        if not (suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None)):
+            raise ValueError(f"{path} doesn't mark the ends of words; use a TextEncoder")
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._ends_word = np.array([token.endswith(suffix) for token in tokens])
         self._max_words = max_words
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if len(self._known) > self._max_words:
             self._known = dict(islice(self._known.items(), self._max_words // 2))
-        split = [text.split() for text in texts]
-        fresh = list(set(filterfalse(self._known.__contains__, chain.from_iterable(split))))
-        for at in range(0, len(fresh), WORDS_PER_CALL):
-            self._learn(fresh[at : at + WORDS_PER_CALL])
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _learn(self, words: list[bytes]) -> None:
-        ids = self._ids(b" ".join([b"", *words, b""]))
-        spaces = np.flatnonzero(ids == self._tokenizer.token_to_id(" ")) * ID_TYPE.itemsize
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        coded = split.flatten().view(pa.binary()).dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._known.get, words), object, len(words))
+        unknown = np.equal(ids, None)
+        ids[unknown] = np.fromiter(self._learn(words[unknown]), object)
+        in_order = pa.array(ids, pa.binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"").to_pylist()
+
+    def _unknown(self, words: Iterable[bytes]) -> list[bytes]:
+        return list(set(filterfalse(self._known.__contains__, words)))
+
+    def _learn(self, words: Sequence[bytes]) -> Iterator[bytes]:
+        stems = list(map(_stem, words))
+        rests = [word[len(stem) :] for word, stem in zip(words, stems)]
+        new_stems = self._unknown(filter(None, stems))
+        for at in range(0, len(new_stems), STEMS_PER_CALL):
+            self._learn_stems(new_stems[at : at + STEMS_PER_CALL])
+        self._learn_singly(self._unknown([b"", *rests]))
+        for word, stem, rest in zip(words, stems, rests):
+            yield self._known.setdefault(word, self._known[stem] + self._known[rest])
+
+    def _learn_stems(self, stems: list[bytes]) -> None:
+        """Each stem ends a word. If no more words end than that, the ends tell the stems apart."""
+        ids = self._ids(b" ".join(stems))
+        ends = (np.flatnonzero(self._ends_word[ids]) + 1) * ID_TYPE.itemsize
+        if len(ends) != len(stems):
+            return self._learn_singly(stems)
         content = ids.tobytes()
-        between = (content[a + ID_TYPE.itemsize : b] for a, b in pairwise(spaces.tolist()))
-        self._known.update(zip(words, between, strict=True))
+        self._known.update(zip(stems, (content[a:b] for a, b in pairwise([0, *ends.tolist()]))))
+
+    def _learn_singly(self, words: list[bytes]) -> None:
+        self._known.update(zip(words, super().encode(words)))
+
+
+def _stem(word: bytes) -> bytes:
+    """A word's letters with A-Z in lower case, if only closing marks follow them; else nothing.
+
+    Letters of over two bytes don't count, because versions of Unicode disagree on which there are.
+    """
+    stem = word.rstrip(CLOSING_MARKS)
+    is_letters = stem.isalpha() or (stem.decode().lower().isalpha() and max(stem) < 0xE0)
+    return stem.lower() if is_letters else b""
 
 
 def token_pieces(
