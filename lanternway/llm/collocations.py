@@ -31,14 +31,14 @@ def collocations(
 
     A-Z is put in lower case, clauses end at `.,;:!?` and line breaks, and words at spaces and tabs.
     A phrase occurs `a` times within clauses, overlaps included. Cut in two, its parts occur `l` and
-    `r` times, and `score` is 2a / (l + r) in millionths, rounded down. The cut with the lowest score
-    counts, and of equal ones the first. A phrase is left out if one longer frequent phrase holds it
-    and has `covered_percent` of its count. `n` is the number of words in the language.
+    `r` times, and `score` is 2a / (l + r) in millionths, rounded down. The cut with the lowest
+    score counts, and of equal ones the first. A phrase is left out if one longer frequent phrase
+    holds it and has `covered_percent` of its count. `n` is the number of words in the language.
 
-    Returns `lang`, `rank`, `phrase`, `a`, `l`, `r`, `n` and `score`, all exact. Equal scores rank by
-    count, then by the phrase's bytes. A null language is `und`. Null and empty texts add nothing,
-    long texts count in full and repeated rows each time. An empty table gives no rows, and other
-    columns are ignored.
+    Returns `lang`, `rank`, `phrase`, `a`, `l`, `r`, `n` and `score`, all exact. Equal scores rank
+    by count, then by the phrase's bytes. A null language is `und`. Null and empty texts add
+    nothing, long texts count in full and repeated rows each time. An empty table gives no rows,
+    and other columns are ignored.
     """
     if min_count < 1 or max_words < 2:
         raise ValueError("a phrase needs two words, and must occur")
@@ -66,7 +66,7 @@ def _standing_alone(candidates: DataFrame, covered_percent: int) -> DataFrame:
     inner = """flatten(transform(sequence(2, size(words) - 1), length ->
         transform(sequence(1, size(words) - length + 1), start ->
             array_join(slice(words, start, length), ' '))))"""
-    held = candidates.where("size(words) > 2").selectExpr("scope", f"explode({inner}) AS phrase", "a")
+    held = derive(candidates.where("size(words) > 2"), phrase=f"explode({inner})")
     holders = held.groupBy(*_PHRASE).agg(*named(longer="max(a)"))
     is_covered = f"100 * {_wide('longer')} >= {covered_percent} * {_wide('a')}"
     return candidates.join(holders, _PHRASE, "left").where(f"({is_covered}) IS NOT TRUE")

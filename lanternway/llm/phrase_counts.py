@@ -26,17 +26,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanternway.functions.sql import named
+from lanternway.functions.sql import derive, named
 from lanternway.llm.batches import as_bytes, chunks
+from lanternway.operators.parallelism import shuffle_partitions
 from lanternway.operators.reuse import materialize
 
 log = logging.getLogger(__name__)
 
 # No phrase reaches across one of these.
 CLAUSE_ENDS = b".,;:!?\n\x0b\x0c\r"
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2 * 2**20
 
-_TO_FULL_STOPS = bytes.maketrans(CLAUSE_ENDS, b"." * len(CLAUSE_ENDS))
+_FOLD = bytes.maketrans(CLAUSE_ENDS, b"." * len(CLAUSE_ENDS)).lower()
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # A key's top bits choose a 64-bit cell of the filter, and three groups of its low ones a bit each.
 _BIT_SHIFTS = (0, 6, 12)
@@ -89,7 +90,7 @@ def frequent_phrases(
             texts = materialize(texts.mapInArrow(keep, "scope STRING, text STRING"))
         newest = _count(texts, earlier, proposed, min_count, max_words)
         found = found.union(newest)
-    return found.drop("on_border")
+    return found.select("scope", "phrase", "times")
 
 
 class _Clauses:
@@ -105,9 +106,9 @@ class _Clauses:
         self.scope = scopes.indices.to_numpy()[self.clause]
         self.goes_on = self.clause[:-1] == self.clause[1:]
 
-        of_words, key = _hashes(self.words), _hashes(scopes)[self.clause]
-        self.keys = []
-        for skipped in range(max_words - 1):
+        self.of_scope = key = _hashes(scopes)[self.clause]
+        self.keys, of_words = [], _hashes(self.words)
+        for skipped in range(max_words):
             last_words = of_words[skipped:]
             key = (key[: len(last_words)] + last_words) * _MIXER
             key ^= key >> 32
@@ -116,7 +117,7 @@ class _Clauses:
     def covered(self, cells: np.ndarray | None) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Where proposals or border phrases start, and where proposals do. None proposes all."""
         covered, proposed = [np.ones(len(self.words), bool)], []
-        for keys in self.keys:
+        for keys in self.keys[:-1]:
             passes = covered[-1].copy()
             if cells is not None:
                 passes[passes] = _passes(cells, keys[passes])
@@ -125,17 +126,23 @@ class _Clauses:
         # The longest phrases are never extended, so none of them can fail.
         return covered, [*proposed, covered[-1]]
 
-    def counts(self, length: int, wanted: np.ndarray, proposed: np.ndarray) -> pa.Table:
+    def counts(self, length: int, wanted: np.ndarray, proposed: np.ndarray, tasks: int) -> pa.Table:
+        """Most phrases occur once or twice here. Those that occur equally often and are summed by
+        the same task share one row, with full stops between them."""
         at, codes = np.flatnonzero(wanted), self.words.indices.to_numpy()
         words = {f"word{no}": codes[at + no] for no in range(length)}
-        tally = _tally(scope=self.scope[at], on_border=~proposed[at], **words)
+        task = np.int32((self.keys[length - 1] if length else self.of_scope)[at] % tasks)
+        shared = {"scope": self.scope[at], "task": task, "on_border": ~proposed[at]}
+        tally = _tally(**shared, **words)
         spelled = [self.words.dictionary.take(tally[name]) for name in words]
+        phrases = pc.binary_join_element_wise(*spelled or [pa.repeat("", len(tally))], " ")
+        tally = tally.append_column("phrase", phrases)
+        rows = tally.group_by([*shared, "times"], use_threads=False).aggregate([("phrase", "list")])
         return pa.table(
             {
-                "scope": self.scopes.dictionary.take(tally["scope"]),
-                "phrase": pc.binary_join_element_wise(*spelled or [pa.repeat("", len(tally))], " "),
-                "on_border": tally["on_border"],
-                "times": tally["times"],
+                "scope": self.scopes.dictionary.take(rows["scope"]),
+                **{name: rows[name] for name in ("task", "on_border", "times")},
+                "phrases": pc.binary_join(rows["phrase_list"], "."),
             }
         )
 
@@ -144,7 +151,7 @@ def _read_clauses(batches: Batches, max_words: int) -> Iterator[_Clauses]:
     """Clauses in lower case, a bounded amount at a time even if they come from one long text."""
     for batch in batches:
         for chunk in chunks(pc.binary_length(batch["text"]), CHUNK_BYTES):
-            texts = [text.lower().translate(_TO_FULL_STOPS) for text in as_bytes(batch["text"][chunk])]
+            texts = [text.translate(_FOLD) for text in as_bytes(batch["text"][chunk])]
             split = pc.split_pattern(pa.array(texts, pa.binary()).view(pa.string()), ".")
             scopes = batch["scope"][chunk].dictionary_encode().take(split.value_parent_indices())
             clauses = split.flatten()
@@ -171,7 +178,7 @@ def _filter_of(texts: DataFrame, min_count: int, max_words: int, bits: int) -> n
     """The cells of a Bloom filter of the phrases that the texts hold at least `min_count` times."""
 
     def count_keys(batches: Batches) -> Batches:
-        for clauses in _read_clauses(batches, max_words + 1):
+        for clauses in _read_clauses(batches, max_words):
             for keys, is_phrase in zip(clauses.keys, clauses.covered(None)[0]):
                 yield from _tally(key=keys[is_phrase].view(np.int64)).to_batches()
 
@@ -184,7 +191,7 @@ def _filter_of(texts: DataFrame, min_count: int, max_words: int, bits: int) -> n
     keys = counts.agg(*named(times="sum(times)")).where(F.col("times") >= min_count)
     marks = " | ".join(f"shiftleft(1L, int(key >> {shift} & 63))" for shift in _BIT_SHIFTS)
     filled = keys.groupBy(*named(cell=f"key >>> {64 - bits}")).agg(*named(bits=f"bit_or({marks})"))
-    by_segment = filled.withColumn("segment", F.expr(f"cell DIV {_SEGMENT_CELLS}")).groupBy("segment")
+    by_segment = derive(filled, segment=f"cell DIV {_SEGMENT_CELLS}").groupBy("segment")
     segments = by_segment.applyInArrow(as_segment, "segment BIGINT, cells BINARY").toArrow()
 
     cells = np.zeros((-(-(2**bits) // _SEGMENT_CELLS), _SEGMENT_CELLS), np.uint64)
@@ -197,19 +204,23 @@ def _count(
     texts: DataFrame, earlier: Broadcast | None, proposed: Broadcast, min_count: int, max_words: int
 ) -> DataFrame:
     """The frequent ones of the proposals and their border, less those that `earlier` covered."""
+    tasks = shuffle_partitions(texts)
 
     def count_covered(batches: Batches) -> Batches:
         for clauses in _read_clauses(batches, max_words):
             wanted, proposals = clauses.covered(proposed.value)
             if earlier is None:
-                yield from clauses.counts(0, wanted[0], wanted[0]).to_batches()
+                yield from clauses.counts(0, wanted[0], wanted[0], tasks).to_batches()
             else:
-                wanted = [now & ~then for now, then in zip(wanted, clauses.covered(earlier.value)[0])]
+                counted, _ = clauses.covered(earlier.value)
+                wanted = [now & ~then for now, then in zip(wanted, counted)]
             for length, starts in enumerate(zip(wanted, proposals), start=1):
-                yield from clauses.counts(length, *starts).to_batches()
+                yield from clauses.counts(length, *starts, tasks).to_batches()
 
-    schema = "scope STRING, phrase STRING, on_border BOOLEAN, times BIGINT"
-    counts = texts.mapInArrow(count_covered, schema).groupBy("scope", "phrase", "on_border")
+    schema = "scope STRING, task INT, on_border BOOLEAN, times BIGINT, phrases STRING"
+    dealt = texts.mapInArrow(count_covered, schema).repartitionById(tasks, "task")
+    listed = derive(dealt, phrase=r"explode(split(phrases, '\\.'))")
+    counts = listed.groupBy("phrase", "scope", "on_border", "task")
     return materialize(counts.agg(*named(times="sum(times)")).where(F.col("times") >= min_count))
 
 

@@ -64,7 +64,7 @@ def test_the_ranking_equals_brute_force_whatever_the_sample_proposes(spark, rows
 
 
 @pytest.mark.parametrize("fraction, expansions", [(0, 3), (1, 0)])
-def test_failures_on_the_border_are_expanded_until_closed(spark, rows, caplog, fraction, expansions):
+def test_border_failures_are_expanded_until_closed(spark, rows, caplog, fraction, expansions):
     rows = [row for row in rows if None not in row]
     texts = frame(spark, "scope STRING, text STRING", rows)
     with caplog.at_level(logging.INFO, "lanternway"):
