@@ -14,6 +14,7 @@ import string
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -141,8 +142,8 @@ def with_page_evidence(pages: DataFrame, *, html_col: str = "html") -> DataFrame
     """
 
     def decoded(texts: pa.Array) -> pa.Array:
-        plain = (_ENTITY.sub(lambda found: html.unescape(found[0]), text) for text in texts.to_pylist())
-        return pa.array(plain, pa.string())
+        decode = partial(_ENTITY.sub, lambda found: html.unescape(found[0]))
+        return pa.array(map(decode, texts.to_pylist()), pa.string())
 
     text = page = F.col(html_col)
     tags = (F.nullif(F.regexp_extract(page, pattern, 1), F.lit("")) for pattern in _DECLARATIONS)

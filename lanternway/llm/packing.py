@@ -60,7 +60,8 @@ class Fit:
             raise ValueError(f"a fit needs a rule of {FIT_RULES} and three weights, none negative")
 
     def slack(self, room: np.ndarray, demand: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        terms = np.square(room - demand, dtype=float) if self.rule == "norm" else room * (1.0 * demand)
+        need = demand.astype(float)
+        terms = np.square(room - need) if self.rule == "norm" else room * need
         return (terms * (self.weights / np.square(limits, dtype=float))).sum(axis=1)
 
 

@@ -98,9 +98,9 @@ class Pivots:
 
         allowed = (1 - index.recall) / 2
         shared = int(np.quantile(same.sum(axis=(1, 2)), allowed))
-        posted = index.posted
-        while posted < index.signature and same[:, :posted, :posted].any((1, 2)).mean() < 1 - allowed:
-            posted += 1
+        for posted in range(index.posted, max(index.posted, index.signature) + 1):
+            if same[:, :posted, :posted].any(axis=(1, 2)).mean() >= 1 - allowed:
+                break
         return replace(index, posted=posted, min_shared=max(1, min(index.min_shared, shared)))
 
 

@@ -171,7 +171,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schedule all documents into one mix with the target shares, repeating sources that run out."""
+    """Schedule all documents into a mix with the target shares, repeating sources that run out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
     return pfair_schedule(docs, target_weights(docs, SOURCE_SHARES))
 
@@ -233,14 +233,14 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into few sequences of 2,048 tokens; give each piece's place and checksum."""
+    """Pack all documents into few sequences of 2,048 tokens; give each piece's place and CRC."""
     capacity = Capacity(tokens=2048)
     pieces = token_pieces(_documents(spark, data_dir), word_encoder(), capacity.longest_piece())
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
 def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move a random middle of most documents to the end; give digests of that and of its undoing."""
+    """Move a random middle of most documents to the end; give digests of that and its undoing."""
     examples = fill_in_middle(_documents(spark, data_dir).select("doc_id", "text"))
     return restore_texts(examples).selectExpr(
         "doc_id",

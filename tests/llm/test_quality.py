@@ -58,7 +58,8 @@ def test_the_fit_equals_dense_ridge_regression_with_each_row_left_out_in_turn(sp
         return np.linalg.solve(x.T @ x + 0.3 * np.eye(32), x.T @ y)
 
     steps = np.rint([mapped[no] @ ridge(np.arange(120) != no) / SCORE_STEP for no in range(120)])
-    pooled = [(at * SCORE_STEP, labels[steps == at].sum(), sum(steps == at)) for at in np.unique(steps)]
+    levels = np.unique(steps)
+    pooled = [(at * SCORE_STEP, labels[steps == at].sum(), sum(steps == at)) for at in levels]
     expected = np.interp(mapped @ ridge(slice(None)), *isotonic_curve(pooled))
     assert model.probabilities(matrix_rows(points)) == pytest.approx(expected, abs=1e-6)
 
