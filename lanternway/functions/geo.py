@@ -1,9 +1,10 @@
-"""Coordinates: national bounds, regions, distances and the weather grid."""
+"""Coordinates: national bounds, regions, boxes, distances, projections and the weather grid."""
 
 import math
-from decimal import Decimal
+from dataclasses import dataclass
+from decimal import ROUND_CEILING, ROUND_FLOOR, ROUND_HALF_UP, Decimal
 
-from lanternway.functions.sql import first_match
+from lanternway.functions.sql import array_of, first_match
 
 COORDINATE = "DECIMAL(10,6)"
 CELL_COORDINATE = "DECIMAL(6,2)"
@@ -18,6 +19,58 @@ WEATHER_GRID_STEP = Decimal("0.05")
 SOUTH, NORTH = Decimal("21.755"), Decimal("25.93916")
 WEST, EAST = Decimal("119.30083"), Decimal("124.56916")
 
+# So many halvings of 360 degrees leave squares of about 40 m.
+HILBERT_LEVELS = 20
+# For each of the Hilbert curve's four orientations, and in it for the south-west, north-west,
+# south-east and north-east quarter: when the curve visits it, and in which orientation.
+_HILBERT_STEPS = (
+    ((0, 1), (1, 0), (3, 3), (2, 0)),
+    ((0, 0), (3, 2), (1, 1), (2, 1)),
+    ((2, 2), (3, 1), (1, 2), (0, 3)),
+    ((2, 3), (1, 3), (3, 0), (0, 2)),
+)
+
+Degrees = Decimal | float | str
+
+
+@dataclass(frozen=True)
+class Box:
+    """An area between two latitudes and two longitudes, edges included."""
+
+    south: Degrees
+    north: Degrees
+    west: Degrees
+    east: Degrees
+
+    def __post_init__(self) -> None:
+        if _exact(self.south) > _exact(self.north) or _exact(self.west) > _exact(self.east):
+            raise ValueError(f"the edges of {self} are the wrong way round")
+
+    @classmethod
+    def around(cls, latitude: Degrees, longitude: Degrees, radius_km: Degrees = "0.5") -> "Box":
+        """The box that reaches `radius_km` / 111 degrees from a point, rounded to four decimals."""
+        lat, lon = (_rounded(value, 4, ROUND_HALF_UP) for value in (latitude, longitude))
+        reach = _exact(radius_km) * 1000 / BOX_METRES_PER_DEGREE
+        return cls(lat - reach, lat + reach, lon - reach, lon + reach)
+
+    def holds(self) -> str:
+        """Edges are cut to the six decimals of a coordinate, so that the test reaches the scan."""
+        spans = {"latitude": (self.south, self.north), "longitude": (self.west, self.east)}
+        return " AND ".join(
+            f"{axis} BETWEEN {_rounded(low, 6, ROUND_CEILING)} AND {_rounded(high, 6, ROUND_FLOOR)}"
+            for axis, (low, high) in spans.items()
+        )
+
+
+def _exact(value: Degrees) -> Decimal:
+    if not math.isfinite(float(value)):
+        raise ValueError(f"{value} is no coordinate or distance")
+    return Decimal(str(value))
+
+
+def _rounded(value: Degrees, decimals: int, rounding: str) -> Decimal:
+    return _exact(value).quantize(Decimal(1).scaleb(-decimals), rounding)
+
 
 def in_country(lat: str = "latitude", lon: str = "longitude") -> str:
     return f"({lat} BETWEEN {SOUTH} AND {NORTH} AND {lon} BETWEEN {WEST} AND {EAST})"
@@ -59,6 +112,27 @@ def haversine_m(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     return f"(2 * {EARTH_RADIUS_M} * asin(least(sqrt({half_chord}), 1D)))"
 
 
+def web_mercator(side: int, lat: str = "latitude", lon: str = "longitude") -> tuple[str, str]:
+    """A point's column from the west and row from the north, on a world map of `side` squares."""
+    return (
+        f"floor({side}D * (double({lon}) + 180) / 360)",
+        f"floor({side}D * (1 - asinh(tan(radians(double({lat})))) / pi()) / 2)",
+    )
+
+
+def hilbert_key(lat: str = "latitude", lon: str = "longitude") -> str:
+    """A point's place along a Hilbert curve. Any stretch of that curve covers a compact area.
+
+    The walk's `path` is the place so far, followed by two bits for the orientation.
+    """
+    x, y = (f"floor((double({axis}) + 180) / 360 * {2**HILBERT_LEVELS})" for axis in (lon, lat))
+    steps = array_of(4 * turn + facing for quarters in _HILBERT_STEPS for turn, facing in quarters)
+    step = f"{steps}[int(path % 4 * 4 + getbit(point.x, level) * 2 + getbit(point.y, level))]"
+    levels = array_of(reversed(range(HILBERT_LEVELS)))
+    walk = f"aggregate({levels}, 0L, (path, level) -> path DIV 4 * 16 + {step})"
+    return f"transform(array(struct({x} AS x, {y} AS y)), point -> {walk} DIV 4)[0]"
+
+
 def grid_index(degrees: str) -> str:
     """The number of the nearest weather grid line, ties to even, as a double."""
     return f"rint(CAST({degrees} AS DOUBLE) / {WEATHER_GRID_STEP}D)"

@@ -96,9 +96,12 @@ class Facts(ABC):
         parties = facts._parties([name for name in needed if name in self.party_columns])
         if of_accident:
             accidents = facts._accidents(of_accident).selectExpr(*self.accident_key, *of_accident)
-            parties = splittable_join(parties, accidents.hint("merge"), self.accident_key)
+            parties = self._with_accidents(parties, accidents)
         return self._selected(parties.where(cohort.sql) if cohort else parties, columns)
 
+    def _with_accidents(self, parties: DataFrame, accidents: DataFrame) -> DataFrame:
+        return splittable_join(parties, accidents.hint("merge"), self.accident_key)
+
     def _inputs_of(self, columns: Sequence[str]) -> list[str]:
         return inputs_of([*columns, *self._times.columns()], self.precomputed)
 

@@ -53,6 +53,20 @@ class Slice:
         tests = [f"{column} {test}" for column, test in self._tests()]
         return rows.where(" AND ".join(tests)) if tests else rows
 
+    def month_test(self) -> str:
+        """What the filters say about `accident_year` and `accident_month`, to prune partitions."""
+        parts = {"accident_quarter": "(accident_month + 2) DIV 3"}
+        tests = [
+            f"{parts.get(column, column)} {test}"
+            for column, test in self._tests()
+            if column in ("accident_year", "accident_quarter", "accident_month")
+        ]
+        for name, comparison in _BOUNDS.items():
+            if (day := getattr(self, name)) is not None:
+                month = f"{as_date(day, name):%Y%m}"
+                tests.append(f"accident_year * 100 + accident_month {comparison} {month}")
+        return " AND ".join(tests) or "true"
+
     def _tests(self) -> list[tuple[str, str]]:
         return [
             ("accident_date", f"{_BOUNDS[name]} DATE'{as_date(value, name)}'")

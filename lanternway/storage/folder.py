@@ -17,6 +17,10 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_location(self) -> str:
+        """The location as an absolute one with its file system, however it was given."""
+        return self._files.makeQualified(self._hadoop_path(self.location)).toString()
+
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern, sorted."""
         depth = pattern.count("/") + 1

@@ -113,7 +113,8 @@ PARTIES = TableSpec(
     required=["party_sequence", "is_primary_party_sequence", "hit_and_run"],
     references={"accident_id": ACCIDENTS.name},
 )
-STAR = (DAYS, ACCIDENT_TYPES, ROAD_DESIGNS, LANE_DESIGNS, ACCIDENTS, ENVIRONMENTS, PARTIES)
+ACCIDENT_FACTS = (ACCIDENTS, ENVIRONMENTS, PARTIES)
+STAR = (DAYS, ACCIDENT_TYPES, ROAD_DESIGNS, LANE_DESIGNS, *ACCIDENT_FACTS)
 
 WEATHER = TableSpec(
     "fact_hourly_weather",
@@ -158,6 +159,13 @@ DOWNLOADS = TableSpec(
     "file_name STRING, landed_at TIMESTAMP_NTZ, checksum BIGINT, delivered_at TIMESTAMP_NTZ",
     key=["file_name", "landed_at", "checksum"],
 )
+BATCH_COUNTS = TableSpec(
+    "progress/batch_counts",
+    """stream_name STRING, batch_id BIGINT, input_name STRING, read_rows BIGINT, valid_rows BIGINT,
+    rejected_rows BIGINT""",
+    key=["stream_name", "batch_id", "input_name"],
+    updated=["read_rows", "valid_rows", "rejected_rows"],
+)
 # Rejected rows are kept whole, so that they can be loaded once the calendar has their date.
 REJECTED_ROWS = TableSpec(
     "quarantine/accident_rows",
@@ -185,4 +193,4 @@ SKIPPED_READINGS = TableSpec(
     updated=["skipped_rows"],
 )
 QUARANTINES = (REJECTED_ROWS, RELEASED_ROWS, FLAWED_FILES, UNUSABLE_PLACES, SKIPPED_READINGS)
-ALL_TABLES = (*DIMENSIONS_AND_FACTS, *QUARANTINES, LOADED_FILES, DOWNLOADS)
+ALL_TABLES = (*DIMENSIONS_AND_FACTS, *QUARANTINES, LOADED_FILES, DOWNLOADS, BATCH_COUNTS)

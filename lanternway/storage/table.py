@@ -11,8 +11,9 @@ readers that still use them. There is one writer at a time.
 import hashlib
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,6 +22,7 @@ from lanternway.errors import JobError
 from lanternway.operators.fetch import collect_small
 from lanternway.operators.reuse import materialize
 from lanternway.storage.folder import Folder
+from lanternway.storage.layout import Layout
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -41,17 +43,22 @@ class Write:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. Number 0 stands for a table that doesn't exist yet."""
+    """One state of a table, with its writer's `memo`. Number 0 is a table yet to be created."""
 
     number: int
     columns: dict[str, str]
     partition_by: Sequence[str]
     writes: Sequence[Write] = ()
+    buckets: int = 0
+    memo: Mapping[str, Any] = field(default_factory=dict)
 
     def mark(self) -> str:
         """A name that changes whenever a partition is written, added or dropped."""
-        folders = sorted(f"{w.folder}/{part}" for w in self.writes for part in w.partitions)
-        return hashlib.sha256(" ".join(folders).encode()).hexdigest()[:32]
+        return hashlib.sha256(" ".join(sorted(self.folders().values())).encode()).hexdigest()[:32]
+
+    def folders(self) -> dict[str, str]:
+        """Where each partition's files are."""
+        return {part: f"{w.folder}/{part}" for w in self.writes for part in w.partitions}
 
     def partitions(self) -> set[str]:
         return {partition for write in self.writes for partition in write.partitions}
@@ -83,10 +90,10 @@ def publish_in_order(drafts: Iterable[Draft]) -> None:
 
 
 class Table:
-    """A table at a location. `schema` and `partition_by` apply until it first exists.
+    """A table at a location. Partition columns are integers, such as year and month.
 
-    Partition columns are integers, such as year and month. Rows are written grouped and sorted by
-    `cluster_by`, so that readers who filter on it skip most of them.
+    `schema` applies until the table first exists. Its partition columns and its number of buckets
+    stay as they are, whatever is given here, until it is replaced whole.
     """
 
     def __init__(
@@ -95,17 +102,19 @@ class Table:
         location: str,
         schema: str | None = None,
         partition_by: Sequence[str] = (),
-        cluster_by: Sequence[str] = (),
+        layout: Layout = Layout(),
     ):
         self.spark = spark
         self.location = location.rstrip("/")
         self._folder = Folder(spark, self.location)
         self._schema = schema
         self._partition_by = list(partition_by)
-        self._cluster_by = list(cluster_by)
+        self._layout = layout
 
     def current(self) -> Version:
-        number = self._latest_number()
+        return self.version(self._latest_number())
+
+    def version(self, number: int) -> Version:
         if not number:
             columns = _columns(StructType.fromDDL(self._schema)) if self._schema else {}
             return Version(0, columns, self._partition_by)
@@ -118,9 +127,17 @@ class Table:
         if version.number == 0:
             Draft(self._folder, replace(version, number=1)).publish()
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later changes to the table don't affect the result."""
-        return self._read(self.current())
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the current one. Later changes don't affect them."""
+        return self._read(version or self.current())
+
+    def read_buckets(self, version: Version) -> DataFrame:
+        """Like `read`, but joins and aggregates by the bucket column, if any, need no shuffle."""
+        if not (version.buckets and version.writes):
+            return self._read(version)
+        shape = version.columns, version.partition_by, version.folders()
+        layout = replace(self._layout, buckets=version.buckets)
+        return layout.read_buckets(self.spark, self._folder.full_location(), *shape)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions that `rows` fall in."""
@@ -134,11 +151,12 @@ class Table:
         """Write `rows` to take the place of the whole table."""
         version = self.current()
         columns = version.columns if self._schema else _columns(rows.schema)
-        return self._draft(rows, replace(version, columns=columns, writes=()))
+        return self._draft(rows, Version(version.number, columns, self._partition_by))
 
-    def draft_partitions(self, rows: DataFrame) -> Draft:
-        """Write `rows` to take the place of the partitions that they fall in."""
-        return self._draft(rows, self.current())
+    def draft_partitions(self, rows: DataFrame, emptied: Collection[str] = ()) -> Draft:
+        """Write `rows` to take the place of the partitions that they fall in, and of `emptied`."""
+        version = self.current()
+        return self._draft(rows, version.only(version.partitions().difference(emptied)))
 
     def draft_change(self, changes: DataFrame, combine: Combine) -> Draft:
         """Write `combine(stored, changes)` for just the partitions that `changes` fall in."""
@@ -187,17 +205,18 @@ class Table:
 
     def _draft(self, rows: DataFrame, base: Version) -> Draft:
         folder = f"write={uuid.uuid4().hex}"
-        rows = _conform(rows, base)
-        if layout := [*base.partition_by, *self._cluster_by]:
-            # Rebalancing makes files of a sensible size, splitting large partitions among tasks.
-            rows = rows.hint("rebalance", *layout).sortWithinPartitions(*layout)
-        rows.write.partitionBy(*base.partition_by).parquet(f"{self.location}/{folder}")
+        # Files with and without buckets can't be mixed, nor those of different numbers of them.
+        buckets = base.buckets or (0 if base.writes else self._layout.buckets)
+        replace(self._layout, buckets=buckets).write(
+            _conform(rows, base), f"{self._folder.full_location()}/{folder}", base.partition_by
+        )
 
         written = [path.partition("/")[2] for path in self._find_partitions(folder, base)]
         writes = list(base.only(base.partitions().difference(written)).writes)
         if written:
             writes.append(Write(folder, written))
-        return Draft(self._folder, replace(base, number=base.number + 1, writes=writes))
+        version = Version(base.number + 1, base.columns, base.partition_by, writes, buckets)
+        return Draft(self._folder, version)
 
     def _find_partitions(self, folder: str, version: Version) -> list[str]:
         levels = [f"{name}=*" for name in version.partition_by]

@@ -1,7 +1,10 @@
 """The star schema at one location."""
 
+import hashlib
+import math
 import re
-from collections.abc import Mapping, Sequence
+import threading
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 from typing import Any
 
@@ -9,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lanternway.errors import JobError
+from lanternway.functions import geo
 from lanternway.functions.clock import Calendar
 from lanternway.operators.fetch import collect_small
 from lanternway.operators.merge import upsert
@@ -17,10 +21,16 @@ from lanternway.plans.facts import Facts
 from lanternway.session import concurrently
 from lanternway.storage import schema
 from lanternway.storage.folder import Folder
+from lanternway.storage.layout import Layout
 from lanternway.storage.schema import TableSpec
-from lanternway.storage.table import Draft, Table
+from lanternway.storage.table import Draft, Table, Version, publish_in_order
 
 MAX_CALENDAR_DAYS = 200_000
+ROWS_IN_ONE_BUCKET = 250_000
+CORES_PER_BUCKET = 8
+# Files grow with the number of buckets, and the pages of accidents with them, up to a limit.
+PAGE_ROWS_PER_BUCKET = 32
+MAX_PAGE_ROWS = 4096
 
 
 class Warehouse:
@@ -28,17 +38,53 @@ class Warehouse:
 
     A load rewrites only the partitions it touches. New fact tables are partitioned by month, or
     without `by_month` by year, which suits a warehouse whose years each fill just a few files.
+
+    Accidents, environments and parties share their `buckets` by accident id, and so are joined
+    without a shuffle. By default the first load chooses how many; 0 turns them off. Within a file,
+    accidents are sorted along a Hilbert curve, so a search of a small area skips most of them.
     """
 
-    def __init__(self, spark: SparkSession, location: str, by_month: bool = True):
+    def __init__(
+        self, spark: SparkSession, location: str, by_month: bool = True, buckets: int | None = None
+    ):
         self.spark = spark
         self.location = location.rstrip("/")
         self.progress = Folder(spark, f"{self.location}/progress")
         self._partition_depth = 2 if by_month else 1
+        self._buckets = buckets
 
     def table(self, spec: TableSpec) -> Table:
-        partition_by = spec.period[: self._partition_depth]
-        return Table(self.spark, f"{self.location}/{spec.name}", spec.schema, partition_by)
+        buckets = self.buckets() if spec in schema.ACCIDENT_FACTS else 0
+        return self._table(spec, spec.period[: self._partition_depth], buckets)
+
+    def buckets(self) -> int:
+        """How many buckets the facts have or, while there are no accidents, will get."""
+        stored = Table(self.spark, f"{self.location}/{schema.ACCIDENTS.name}").current()
+        if stored.writes:
+            return stored.buckets
+        self.expect(rows=0)
+        return self._buckets
+
+    def expect(self, rows: int) -> None:
+        """Size the buckets of a new warehouse for so many landed rows, unless that is settled."""
+        if self._buckets is None:
+            self._buckets = self._buckets_for(rows)
+
+    def rebucket(self, buckets: int | None = None) -> int:
+        """Rewrite the facts in `buckets`, by default as many as suit them now; return how many.
+
+        Readers stay right throughout: tables that differ in their buckets are joined by a shuffle.
+        """
+        if buckets is None:
+            buckets = self._buckets_for(self.read(schema.PARTIES).count())
+
+        def rewrite(spec: TableSpec) -> Draft:
+            partition_by = self.table(spec).current().partition_by
+            return self._table(spec, partition_by, buckets).draft_replacement(self.read(spec))
+
+        steps = (partial(rewrite, spec) for spec in schema.ACCIDENT_FACTS)
+        publish_in_order(concurrently(self.spark, *steps))
+        return buckets
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
@@ -75,7 +121,9 @@ class Warehouse:
         self.draft_upsert(spec, rows).publish()
 
     def facts(self) -> "StoredFacts":
-        return StoredFacts(self)
+        """The facts as they are now. Accidents are looked up last, so no party lacks its own."""
+        versions = {spec.name: self.table(spec).current() for spec in schema.ACCIDENT_FACTS[::-1]}
+        return StoredFacts(self, versions)
 
     def sql(
         self,
@@ -100,23 +148,57 @@ class Warehouse:
         except AnalysisException as error:
             raise JobError(f"the query was refused: {error.getMessage()}") from error
 
+    def _buckets_for(self, rows: int) -> int:
+        """More buckets make shorter tasks but smaller files, so they grow as the rows' root."""
+        for_cores = self.spark.sparkContext.defaultParallelism // CORES_PER_BUCKET
+        return max(1, for_cores, math.ceil(math.sqrt(rows / ROWS_IN_ONE_BUCKET)))
+
+    def _table(self, spec: TableSpec, partition_by: Sequence[str], buckets: int) -> Table:
+        layout = Layout(bucket_by="accident_id", buckets=buckets)
+        if spec is schema.ACCIDENTS:
+            page_rows = min(PAGE_ROWS_PER_BUCKET * buckets or MAX_PAGE_ROWS, MAX_PAGE_ROWS)
+            layout = Layout([geo.hilbert_key()], page_rows, layout.bucket_by, buckets)
+        return Table(self.spark, f"{self.location}/{spec.name}", spec.schema, partition_by, layout)
+
 
 class StoredFacts(Facts):
-    """Facts read from the warehouse, joining only the tables that the wanted columns are in."""
+    """Some versions of the fact tables. Only those that the wanted columns are in are joined."""
 
-    # With the month in the key, a filter on it prunes the partitions of both sides of a join.
-    accident_key = ("accident_id", *schema.ACCIDENTS.period)
-    party_columns = (*accident_key, *PARTY_RECORD)
+    # Any further column in the key would make Spark shuffle the tables in spite of their buckets.
+    accident_key = ("accident_id",)
+    party_columns = (*accident_key, *schema.ACCIDENTS.period, *PARTY_RECORD)
     precomputed = party_columns
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, versions: Mapping[str, Version]):
         self._warehouse = warehouse
+        self._versions = versions
         self._tables: dict[str, DataFrame] = {}
+        self._opening = threading.Lock()
+
+    def month_marks(self) -> dict[str, str]:
+        """For each month that may have facts, a mark that changes whenever they are written."""
+        marks = {}
+        for name in sorted(self._versions):
+            for partition, folder in self._versions[name].folders().items():
+                for month in _months_in(partition):
+                    marks.setdefault(month, hashlib.sha256()).update(folder.encode())
+        return {month: mark.hexdigest()[:16] for month, mark in marks.items()}
+
+    def in_months(self, months: Collection[str] | None) -> "StoredFacts":
+        """Facts that know only the files of some months of `month_marks`; None stands for all."""
+        if months is None:
+            return self
+        versions = {
+            name: version.only({p for p in version.partitions() if _months_in(p) & set(months)})
+            for name, version in self._versions.items()
+        }
+        return StoredFacts(self._warehouse, versions).during(self._times)
 
     def _accidents(self, columns: Sequence[str]) -> DataFrame:
-        accidents = self._read(schema.ACCIDENTS)
+        accidents = self._facts(schema.ACCIDENTS)
         if not set(columns).isdisjoint((*ENVIRONMENT, *FIRST_REPORT)):
-            environments = self._read(schema.ENVIRONMENTS).drop(*LAST_REPORT).hint("merge")
+            repeated = (*LAST_REPORT, *schema.ENVIRONMENTS.period)
+            environments = self._facts(schema.ENVIRONMENTS).drop(*repeated).hint("merge")
             accidents = accidents.join(environments, list(self.accident_key))
         for dimension in (schema.ACCIDENT_TYPES, schema.ROAD_DESIGNS, schema.LANE_DESIGNS):
             if not set(columns).isdisjoint(dimension.key):
@@ -124,10 +206,27 @@ class StoredFacts(Facts):
         return accidents
 
     def _parties(self, columns: Sequence[str]) -> DataFrame:
-        return self._read(schema.PARTIES)
+        return self._facts(schema.PARTIES)
+
+    def _with_accidents(self, parties: DataFrame, accidents: DataFrame) -> DataFrame:
+        if not self._versions[schema.PARTIES.name].buckets:
+            return super()._with_accidents(parties, accidents)
+        return parties.join(accidents.hint("merge"), list(self.accident_key))
+
+    def _facts(self, spec: TableSpec) -> DataFrame:
+        return self._read(spec).where(self._times.month_test())
 
     def _read(self, spec: TableSpec) -> DataFrame:
-        """A table as it was when these facts first used it."""
-        if spec.name not in self._tables:
-            self._tables.setdefault(spec.name, self._warehouse.read(spec))
-        return self._tables[spec.name]
+        """Dimensions only ever gain rows, so their latest version suits facts of any."""
+        with self._opening:
+            if spec.name not in self._tables:
+                table = self._warehouse.table(spec)
+                version = self._versions.get(spec.name) or table.current()
+                self._tables[spec.name] = table.read_buckets(version)
+            return self._tables[spec.name]
+
+
+def _months_in(partition: str) -> set[str]:
+    if "/" in partition:
+        return {partition}
+    return {f"{partition}/accident_month={month}" for month in range(1, 13)}

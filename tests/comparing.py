@@ -7,7 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lanternway.queries.statements import statement
 from lanternway.sources.landing import SCHEMAS
@@ -57,6 +57,26 @@ def lowest_connected(links: Iterable[tuple]) -> dict:
     return label
 
 
+def plan_nodes(rows: DataFrame) -> Iterator:
+    """Run a query, and give the operators of its final plan with their metrics."""
+    rows.collect()
+    pending = [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        yield node
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += [node.children().apply(at) for at in range(node.children().size())]
+
+
+def scanned(rows: DataFrame) -> int:
+    """How many rows a query reads from Parquet files."""
+    scans = (node for node in plan_nodes(rows) if node.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a block."""
