@@ -85,10 +85,13 @@ def load_rows(
     All tables are written at once but published in order, so no reader meets a dangling key.
     """
     checked = materialize(check_rows(landed, warehouse.calendar()))
-    _load_checked(warehouse, checked, landing_order)
+    load_checked(warehouse, checked, landing_order)
 
 
-def _load_checked(warehouse: Warehouse, checked: DataFrame, landing_order: Sequence[str]) -> None:
+def load_checked(
+    warehouse: Warehouse, checked: DataFrame, landing_order: Sequence[str] = ("row_id",)
+) -> None:
+    """Like `load_rows`, for stored or checkpointed rows that `check_rows` has judged already."""
     facts = ValidFacts(checked.where(IS_VALID), landing_order)
 
     def quarantine() -> list[Draft]:
@@ -136,11 +139,13 @@ def backfill(
         raise ValueError("files_per_batch must be at least 1")
     require_rows(landed, "accident rows")
     fingerprint = "xxhash64(count(*), min(row_id), max(row_id), max(delivered_at))"
-    files, _ = concurrently(
+    rows, files, _ = concurrently(
         warehouse.spark,
+        landed.count,
         partial(materialize, landed.groupBy("source_file").agg(*named(fingerprint=fingerprint))),
         partial(load_calendar, warehouse, activities, language=language),
     )
+    warehouse.expect(rows)
     (count,) = summarize(_untaken(warehouse, files), "count(*)")
     batches = math.ceil(count / files_per_batch)
     for _ in range(batches):
@@ -178,7 +183,7 @@ def _merge_staged_batches(warehouse: Warehouse) -> None:
         checked = warehouse.spark.read.parquet(*(f"{progress.location}/{name}" for name in pending))
         # Dates are judged by the calendar as it is now, whenever the batches were staged.
         checked = derive(checked, in_calendar=warehouse.calendar().covers("accident_at"))
-        _load_checked(warehouse, checked, ("row_id",))
+        load_checked(warehouse, checked, ("row_id",))
     for name in pending:
         progress.write_note(f"{name}.merged", True)
 
@@ -213,7 +218,7 @@ def extend_calendar(
     def without(stored: DataFrame, gone: DataFrame) -> DataFrame:
         return stored.join(gone, schema.REJECTED_ROWS.key, "left_anti")
 
-    _load_checked(warehouse, freed, _DOWNLOAD_ORDER)
+    load_checked(warehouse, freed, _DOWNLOAD_ORDER)
     verify_warehouse(warehouse, _years_of(freed))
     warehouse.upsert(schema.RELEASED_ROWS, freed)
     quarantine.draft_change(freed, without).publish()
@@ -226,7 +231,7 @@ def refresh(warehouse: Warehouse, landed: DataFrame, csv_headers: DataFrame) ->
     one still corrects an earlier one. A delivery whose load was stopped is finished first.
     """
     key = list(schema.DOWNLOADS.key)
-    landed = derive(require_rows(landed, "downloads"), checksum="xxhash64(payload)")
+    landed = downloads.with_checksum(require_rows(landed, "downloads"))
     given = materialize(landed.select(*key).distinct())
     _open_delivery(warehouse, given.join(warehouse.read(schema.DOWNLOADS), key, "left_anti"))
 
@@ -267,7 +272,7 @@ def _load_delivery(
         warehouse.spark,
         partial(_years_of, rows),
         partial(warehouse.upsert, schema.FLAWED_FILES, flawed),
-        partial(_load_checked, warehouse, rows, _DOWNLOAD_ORDER),
+        partial(load_checked, warehouse, rows, _DOWNLOAD_ORDER),
     )
     verify_warehouse(warehouse, years)
 

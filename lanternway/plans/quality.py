@@ -182,3 +182,17 @@ def directory_lookup_coverage(directory: DataFrame, responses: DataFrame) -> Dat
     )
     outcome = first_match({"found": "hits > 0", "failed": "lookups > 0"}, "never_asked")
     return derive(names.where("listings > 0"), outcome=outcome)
+
+
+def file_inventory(parsed: DataFrame) -> DataFrame:
+    """Per file of `parse_downloads`: its records, the valid ones, and their first and last day."""
+    day = f"IF({accident_rows.IS_VALID}, date(accident_at), NULL)"
+    records = accident_rows.check_rows(parsed)
+    return records.groupBy("download_id", "member_no", "source_file", "problem").agg(
+        *named(
+            records="count_if(record_no > 0)",
+            valid_records=f"count({day})",
+            first_day=f"min({day})",
+            last_day=f"max({day})",
+        )
+    )

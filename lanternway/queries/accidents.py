@@ -42,6 +42,14 @@ def accident_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.file_report(downloads.parse_downloads(landed, headers, headers_only=True))
 
 
+def accident_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each downloaded file would bring: its records, the valid ones and the days they span."""
+    landed = read_landed(spark, data_dir, "accident_downloads")
+    headers = read_landed(spark, data_dir, "csv_headers")
+    by_member = downloads.Splitting(payload_bytes=0)
+    return quality.file_inventory(downloads.parse_downloads(landed, headers, splitting=by_member))
+
+
 def clean_accident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid landed row once, typed and with its stable accident id."""
     landed = read_landed(spark, data_dir, "accident_rows")

@@ -19,8 +19,13 @@ _RECORD = re.compile(rb'(?:[^"\r\n]++|(?<![^,\r\n])"(?:[^"]++|"")*+"?|")++')
 _QUOTED = '(^|,)"(?:[^"]|"")*"?'
 
 
-def record_blocks(stream: BinaryIO, footers: int = 0, size: int = BLOCK_BYTES) -> Iterator[list]:
-    """Lists of whole records as bytes, without blank lines and without the last `footers`."""
+def record_blocks(
+    stream: BinaryIO, footers: int = 0, size: int = BLOCK_BYTES, keep_first: bool = False
+) -> Iterator[list]:
+    """Lists of whole records as bytes, without blank lines and without the last `footers`.
+
+    With `keep_first`, the very first record is never taken for a footer.
+    """
     rest = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
     while more := stream.read(max(size, len(rest))):
         text = rest + more
@@ -30,9 +35,10 @@ def record_blocks(stream: BinaryIO, footers: int = 0, size: int = BLOCK_BYTES) -
         rest = b"\n".join(held if held and text.endswith(held[-1]) else [*held, b""])
         if ready:
             yield ready
+            keep_first = False
     records = _RECORD.findall(rest)
-    if len(records) > footers:
-        yield records[: len(records) - footers]
+    if last := records[: max(len(records) - footers, keep_first)]:
+        yield last
 
 
 def fields_of(record: bytes) -> list[str]:

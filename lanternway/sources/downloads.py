@@ -1,96 +1,86 @@
 """Accident files as downloaded: CSV files, and ZIP archives that hold some among other files.
 
-Spark reads neither ZIP archives nor CSV text held in a column, so downloads are spread over the
-tasks and opened there. Members are streamed, once to check them and once to hand them on in blocks.
+A table of downloads gives each either as a `path` or as a `payload`. Files are read member by
+member through `MemberSource`. A payload is opened in the task that scans it, unless it is a large
+archive: that is written to the shared folder, and then read like a file.
 """
 
-import codecs
-import hashlib
 import io
-import lzma
-import zipfile
-import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+import json
+import uuid
+from collections.abc import Iterable, Iterator
+from dataclasses import asdict, dataclass, replace
 from functools import partial
-from itertools import chain
-from typing import BinaryIO
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lanternway.functions import text
-from lanternway.functions.sql import literal
+from lanternway.functions.sql import derive, literal, named
 from lanternway.operators.fetch import collect_small
+from lanternway.operators.joins import lookup_join
 from lanternway.operators.parallelism import full_width
 from lanternway.operators.ranking import number_rows
-from lanternway.sources.csv_blocks import BLOCK_BYTES, columns_of, fields_of, record_blocks
-from lanternway.sources.landing import ACCIDENT_FIELDS, ACCIDENT_TEXT_SCHEMA
-
-# Marks in the names of the files of fatal and of injury accidents.
-SEVERITY_MARKS = ("A1", "A2")
-FOOTER_RECORDS = 2
-HEADER_BLOCK_BYTES = 8192
-
-_FILE_SCHEMA = "download_id BIGINT, member_no INT, source_file STRING, problem STRING"
-_FILE_TYPES = (pa.int64(), pa.int32(), pa.string(), pa.string())
-_PART_SCHEMA = "size_bytes BIGINT, content_sha256 STRING, part_no BIGINT, content BINARY"
-
-_UTF8_NAME_FLAG = 0x800
-_ARCHIVE_ERRORS = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    EOFError,
-    OSError,
-    RuntimeError,
-    ValueError,
+from lanternway.operators.reuse import materialize
+from lanternway.session import scratch_location
+from lanternway.sources.accident_files import (
+    UNREADABLE,
+    UNSUPPORTED,
+    AccidentFile,
+    BrokenArchive,
+    Reading,
 )
+from lanternway.sources.landing import ACCIDENT_FIELDS
+from lanternway.sources.member_source import TASK_BYTES, Download, MemberSource, locate
+from lanternway.storage.folder import Folder
 
 
 @dataclass(frozen=True)
-class _File:
-    """An accident file, or with a `problem` a download that yields none."""
+class Splitting:
+    """How archives are shared out, by their inflated sizes. It never changes a result.
 
-    download_id: int
-    member_no: int
-    name: str
-    problem: str | None = None
-    open: Callable[[], BinaryIO] = io.BytesIO
+    A payload of over `payload_bytes` is split by member; None suits a shared folder that pyarrow
+    can't open. Members are read together up to `task_bytes`.
+    """
 
-    def batch(self, columns: Sequence[pa.Array], problem: str | None = None) -> pa.RecordBatch:
-        values = self.download_id, self.member_no, self.name, problem or self.problem
-        own = (pa.repeat(pa.scalar(*typed), len(columns[0])) for typed in zip(values, _FILE_TYPES))
-        return pa.record_batch({f"_{no}": column for no, column in enumerate([*own, *columns])})
+    payload_bytes: int | None = 4 * TASK_BYTES
+    task_bytes: int = TASK_BYTES
 
 
 def downloads_in(spark: SparkSession, location: str) -> DataFrame:
-    """The files in a folder as a table of downloads, numbered in the order they were written."""
-    files = spark.read.format("binaryFile").load(location)
-    listing = files.select("modificationTime", "path")
-    numbered = number_rows(listing, [], listing.columns, "file_no").drop("modificationTime")
-    return files.join(numbered, "path").selectExpr(
+    """The files in a folder, unopened, as downloads numbered in the order they were written."""
+    files = spark.read.format("binaryFile").load(location).drop("content")
+    return number_rows(files, [], ["modificationTime", "path"], "file_no").selectExpr(
         "CAST(file_no AS BIGINT) AS download_id",
         "CAST(modificationTime AS TIMESTAMP_NTZ) AS landed_at",
         "substring_index(path, '/', -1) AS file_name",
         "substring_index(path, '.', -1) AS file_type",
-        "content AS payload",
+        "path",
+        "length AS size_bytes",
     )
 
 
-def unpack_archives(downloads: DataFrame) -> DataFrame:
-    """The accident files in ZIP downloads with size and SHA-256, a row per part of their `content`.
+def with_checksum(downloads: DataFrame) -> DataFrame:
+    """Add what tells apart downloads of the same name and time: the content, or a file's size."""
+    known = "payload" if "payload" in downloads.columns else "size_bytes"
+    return derive(downloads, checksum=f"xxhash64({known})")
+
+
+def unpack_archives(downloads: DataFrame, splitting: Splitting = Splitting()) -> DataFrame:
+    """The accident files in ZIP downloads, a row per part of their `content`.
 
-    Parts are numbered from 0 and have a bounded size. An archive that can't be read in full gives
-    a single row that names the `problem` instead.
+    Parts are numbered from 0 and have a bounded size; part 0 has the file's size and SHA-256. An
+    archive that can't be read in full gives a single row that names the `problem` instead.
     """
-    parts = _map_files(downloads.where("lower(file_type) = 'zip'"), _parts, _PART_SCHEMA)
+    parts = _read_files(downloads.where("lower(file_type) = 'zip'"), Reading(), splitting)
     return parts.withColumnRenamed("source_file", "member_name")
 
 
 def parse_downloads(
-    downloads: DataFrame, csv_headers: DataFrame, headers_only: bool = False
+    downloads: DataFrame,
+    csv_headers: DataFrame,
+    headers_only: bool = False,
+    splitting: Splitting = Splitting(),
 ) -> DataFrame:
     """Parse every accident file, matching fields by header text because their positions drift.
 
@@ -98,8 +88,7 @@ def parse_downloads(
     row per data record. `data_records` and `file_report` take the two kinds apart.
     """
     lookup = collect_small(csv_headers.select("header_text", "field_name"), "CSV headers")
-    parse = partial(_parsed, field_of=dict(lookup), headers_only=headers_only)
-    return _map_files(downloads, parse, f"record_no BIGINT, {ACCIDENT_TEXT_SCHEMA}")
+    return _read_files(downloads, Reading(dict(lookup), headers_only), splitting)
 
 
 def data_records(parsed: DataFrame) -> DataFrame:
@@ -121,101 +110,70 @@ def file_report(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _map_files(
-    downloads: DataFrame, read: Callable[[_File], Iterator[pa.RecordBatch]], schema: str
-) -> DataFrame:
-    """Read every accident file. Opening a payload costs far more than moving it to an idle core."""
+def _read_files(downloads: DataFrame, reading: Reading, splitting: Splitting) -> DataFrame:
+    """The files are read now, and once, however often the result is used."""
+    if "payload" not in downloads.columns:
+        return _read_by_member(downloads, reading, splitting)
+    spark = downloads.sparkSession
+    landing = Folder(spark, scratch_location(spark, "archives"))
+    files_of = partial(_payload_files, landing.full_location(), splitting.payload_bytes)
 
     def read_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for download in zip(*batch.columns):
-                for file in _accident_files(*(value.as_py() for value in download)):
-                    yield from read(file)
+                for file in files_of(*(value.as_py() for value in download)):
+                    yield from reading.rows(file)
 
     payloads = downloads.selectExpr("download_id", "file_name", "lower(file_type)", "payload")
-    return full_width(payloads, "download_id").mapInArrow(read_all, f"{_FILE_SCHEMA}, {schema}")
-
-
-def _accident_files(download_id: int, name: str, file_type: str, payload: bytes) -> list[_File]:
+    if len(downloads.inputFiles()) < spark.sparkContext.defaultParallelism:
+        # So few files would leave cores idle, and opening a payload costs far more than moving it.
+        payloads = full_width(payloads, "download_id")
+    rows = materialize(payloads.mapInArrow(read_all, reading.schema()))
+    opened = rows.where("path IS NULL").drop("path")
+    if not landing.has("."):
+        return opened
+    landed = rows.where("path IS NOT NULL").selectExpr(
+        "download_id", "source_file AS file_name", "'zip' AS file_type", "path"
+    )
+    return opened.unionByName(_read_by_member(landed, reading, splitting))
+
+
+def _read_by_member(downloads: DataFrame, reading: Reading, splitting: Splitting) -> DataFrame:
+    """A fault takes the place of its file's rows or, if it is an archive's, of all its rows."""
+    spark = downloads.sparkSession
+    listing = Folder(spark, scratch_location(spark, "downloads")).full_location()
+    downloads.select(*Download._fields).write.parquet(listing)
+    spark.dataSource.register(MemberSource)
+    options = {"reading": json.dumps(asdict(reading)), "task_bytes": splitting.task_bytes}
+    rows = materialize(spark.read.load(listing, MemberSource.name(), **options).drop("path"))
+
+    problems = rows.where("problem IS NOT NULL")
+    faults = problems.groupBy("download_id").agg(*named(faulty="collect_set(member_no)"))
+    marked = lookup_join(rows, faults, ["download_id"], "left")
+    standing = marked.where("member_no = 0 OR array_contains(faulty, 0) IS NOT TRUE")
+    sound = standing.where("array_contains(faulty, member_no) IS NOT TRUE")
+    return sound.union(standing.where("problem IS NOT NULL").distinct()).select(*rows.columns)
+
+
+def _payload_files(
+    landing: str, max_bytes: int | None, download_id: int, name: str, file_type: str, payload: bytes
+) -> list[AccidentFile]:
+    """The accident files of a payload, all checked before any is read."""
+    whole = AccidentFile(download_id, 0, name)
     if file_type == "csv":
-        return [_File(download_id, 0, name, open=partial(io.BytesIO, payload))]
+        return [replace(whole, open=partial(io.BytesIO, payload)).checked()]
     if file_type != "zip":
-        return [_File(download_id, 0, name, "unsupported_file_type")]
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(payload))
-        for entry in archive.infolist():
-            # Reading a member to its end verifies its checksum.
-            sum(map(len, _blocks(archive.open(entry))))
-    except _ARCHIVE_ERRORS:
-        return [_File(download_id, 0, name, "unreadable_archive")]
-    members = (
-        _File(download_id, member_no, _member_name(entry), open=partial(archive.open, entry))
-        for member_no, entry in enumerate(archive.infolist(), start=1)
-    )
-    return [
-        member
-        for member in members
-        if member.name.endswith(".csv") and any(mark in member.name for mark in SEVERITY_MARKS)
-    ]
-
-
-def _blocks(stream: BinaryIO) -> Iterator[bytes]:
-    """A stream's content in blocks, of which even an empty stream has one."""
-    with stream:
-        yield stream.read(BLOCK_BYTES)
-        yield from iter(partial(stream.read, BLOCK_BYTES), b"")
-
-
-def _member_name(entry: zipfile.ZipInfo) -> str:
-    """Names not marked as UTF-8 come out as cp437, though most are really UTF-8 or cp950."""
-    if not entry.flag_bits & _UTF8_NAME_FLAG:
-        for encoding in ("utf-8", "cp950"):
-            try:
-                return entry.orig_filename.encode("cp437").decode(encoding)
-            except UnicodeDecodeError:
-                continue
-    return entry.orig_filename
-
-
-def _parts(file: _File) -> Iterator[pa.RecordBatch]:
-    digest, size = hashlib.sha256(), 0
-    for block in _blocks(file.open()):
-        digest.update(block)
-        size += len(block)
-    for part in enumerate(_blocks(file.open())):
-        yield file.batch([pa.array([value]) for value in (size, digest.hexdigest(), *part)])
-
-
-def _parsed(file: _File, field_of: dict[str, str], headers_only: bool) -> Iterator[pa.RecordBatch]:
-    if problem := file.problem or _encoding_problem(file):
-        yield file.batch(_aligned([], [], range(1)), problem)
-        return
-    with file.open() as stream:
-        first = next(chain.from_iterable(record_blocks(stream, size=HEADER_BLOCK_BYTES)), b"")
-    titles = fields_of(first)
-    fields = [field_of.get(title) for title in titles]
-    yield file.batch(_aligned([pa.array([title]) for title in titles], fields, range(1)))
-    if headers_only:
-        return
-    with file.open() as stream:
-        done = 0
-        for records in record_blocks(stream, FOOTER_RECORDS):
-            numbers = range(done, done + len(records))
-            block = file.batch(_aligned(columns_of(records, len(fields)), fields, numbers))
-            yield block if done else block.slice(1)
-            done = numbers.stop
-
-
-def _encoding_problem(file: _File) -> str | None:
+        return [replace(whole, problem=UNSUPPORTED)]
     try:
-        sum(map(len, codecs.iterdecode(_blocks(file.open()), "utf-8")))
-    except UnicodeDecodeError:
-        return "not_utf8"
-    return None
-
-
-def _aligned(columns: list[pa.Array], fields: list[str | None], numbers: range) -> list[pa.Array]:
-    """The record numbers, and the columns in the order of the known fields, null if absent."""
-    absent = pa.nulls(len(numbers), pa.string())
-    known = (columns[fields.index(name)] if name in fields else absent for name in ACCIDENT_FIELDS)
-    return [pa.array(np.arange(numbers.start, numbers.stop)), *known]
+        members = whole.members(io.BytesIO(payload))
+        if max_bytes is None or sum(member.size for member in members) <= max_bytes:
+            return [member for member in map(AccidentFile.checked, members) if member.is_wanted()]
+    except BrokenArchive:
+        return [replace(whole, problem=UNREADABLE)]
+    # Every attempt of a task writes its own copy, so none meets a file that another left half done.
+    copy = f"{uuid.uuid4().hex}.zip"
+    files, folder = locate(landing)
+    files.create_dir(folder)
+    with files.open_output_stream(f"{folder}/{copy}") as stream:
+        stream.write(payload)
+    return [replace(whole, path=f"{landing}/{copy}")]

@@ -7,17 +7,22 @@ import os
 import random
 import tracemalloc
 import zipfile
+from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
 from lanternway.errors import EmptyInputError
 from lanternway.jobs import extracts
 from lanternway.queries import accidents
+from lanternway.sources import member_source
 from lanternway.sources.csv_blocks import BLOCK_BYTES, columns_of, record_blocks
-from lanternway.sources.downloads import downloads_in, parse_downloads, unpack_archives
+from lanternway.sources.downloads import Splitting, downloads_in, parse_downloads, unpack_archives
 from lanternway.sources.landing import ACCIDENT_FIELDS
+from lanternway.sources.member_source import Download, MemberSource, StorageFailure
 from lanternway.storage.table import Table
 from tests.builders import HEADERS, csv_file, download, landed, tuples, zip_file
+from tests.comparing import plan_nodes
 from tests.plain_reading import plainly_read, plainly_unpacked
 
 
@@ -90,13 +95,70 @@ def test_a_folder_of_files_reads_as_downloads_in_written_order(spark, tmp_path):
         (tmp_path / name).write_text(name)
         os.utime(tmp_path / name, (written, written))
     found = downloads_in(spark, str(tmp_path))
-    assert found.dtypes == landed(spark, "accident_downloads").dtypes
-    assert tuples(found, "download_id", "file_name", "file_type", "string(payload)") == [
-        (1, "b.ZIP", "ZIP", "b.ZIP"),
-        (2, "a.csv", "csv", "a.csv"),
+    assert tuples(found, "download_id", "file_name", "file_type", "path") == [
+        (1, "b.ZIP", "ZIP", f"file:{tmp_path}/b.ZIP"),
+        (2, "a.csv", "csv", f"file:{tmp_path}/a.csv"),
     ]
 
 
+def test_one_archive_is_read_by_many_tasks_without_a_shuffle(spark, tmp_path):
+    members = {f"A1_{no:02}.csv".encode(): bytes([no]) * 100 for no in range(1, 13)}
+    (tmp_path / "year.zip").write_bytes(zip_file(members))
+    listed = downloads_in(spark, f"{tmp_path}/*.zip").select(*Download._fields)
+    listed.write.parquet(listing := f"file:{tmp_path}/listing")
+    spark.dataSource.register(MemberSource)
+    for task_bytes, per_task in ((0, 1), (300, 3)):
+        parts = spark.read.load(listing, "accident_files", task_bytes=task_bytes)
+        assert tuples(parts, "content", "spark_partition_id()") == [
+            (content, no // per_task) for no, content in enumerate(members.values())
+        ]
+    assert "Exchange" not in [node.nodeName() for node in plan_nodes(parts)]
+
+
+def test_files_split_by_member_give_what_payloads_opened_whole_give(spark, tmp_path):
+    good = csv_file([{"age": no} for no in range(3)])
+    long = csv_file([{"age": no, "gender": "事" * 999} for no in range(1500)], ["age", "gender"])
+    mixed = {b"A1.csv": good, b"y.txt": b"intact", b"A2.csv": long + b"\xff", b"z.txt": b"intact"}
+    files = {
+        "事故 1%.zip": zip_file(mixed),
+        "b.zip": zip_file(mixed).replace(b"intact", b"broken"),
+        "c.ZIP": zip_file(mixed)[:-30],
+        "d.zip": b"PK",
+        "e.csv": good,
+        "f.csv": long + b"\xe4",
+        "g.json": b"{}",
+        "h.zip": zip_file({}),
+    }
+    for written, (name, content) in enumerate(files.items(), start=1):
+        (tmp_path / name).write_bytes(content)
+        os.utime(tmp_path / name, (written, written))
+    rows = [(no, None, name, name.split(".")[1], files[name]) for no, name in enumerate(files, 1)]
+    payloads = landed(spark, "accident_downloads", rows)
+    headers = landed(spark, "csv_headers", HEADERS)
+
+    whole = tuples(parse_downloads(payloads, headers, splitting=Splitting(payload_bytes=None)))
+    assert Counter((row[0], row[1], row[3]) for row in whole) == {
+        (1, 1, None): 4,
+        (1, 3, "not_utf8"): 1,
+        **{(no, 0, "unreadable_archive"): 1 for no in (2, 3, 4)},
+        (5, 0, None): 4,
+        (6, 0, "not_utf8"): 1,
+        (7, 0, "unsupported_file_type"): 1,
+    }
+    finest = Splitting(payload_bytes=0, task_bytes=0)
+    for downloads in (payloads, downloads_in(spark, str(tmp_path))):
+        assert tuples(parse_downloads(downloads, headers, splitting=finest)) == whole
+    assert tuples(unpack_archives(payloads, finest)) == tuples(unpack_archives(payloads))
+
+
+def test_a_failing_file_system_is_not_taken_for_a_broken_archive(monkeypatch):
+    stored = Mock(wraps=io.BytesIO(zip_file({b"A1.csv": b""})), read=Mock(side_effect=OSError))
+    files = Mock(open_input_file=lambda _: stored)
+    monkeypatch.setattr(member_source, "locate", lambda path: (files, path))
+    with pytest.raises(StorageFailure):
+        Download(1, "a.zip", "zip", "a.zip").files()
+
+
 def test_blocks_of_any_size_read_like_the_standard_library():
     chance = random.Random(1)
     for _ in range(1500):
@@ -163,3 +225,11 @@ def test_the_file_report_covers_every_landed_file(spark, data_dir):
     files = report.where("problem IS NULL OR problem = 'not_utf8'")
     expected = sorted(file[:2] for file in plainly_unpacked(data_dir))
     assert tuples(files, "download_id", "member_no") == expected
+
+
+def test_the_inventory_counts_the_records_of_every_landed_file(spark, data_dir):
+    inventory = accidents.accident_file_inventory(spark, data_dir).where("records > 0").collect()
+    expected = Counter(record[:2] for record in plainly_read(data_dir))
+    assert {row[:2]: row.records for row in inventory} == expected
+    assert all(row.first_day <= row.last_day for row in inventory if row.valid_records)
+    assert 0 < sum(row.valid_records for row in inventory) < expected.total()
