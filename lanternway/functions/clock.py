@@ -35,6 +35,10 @@ class Calendar:
         ends = sorted(day for day in days if day == date.max or day + step not in days)
         return cls(tuple(zip(starts, ends, strict=True))) if days else cls()
 
+    def years(self) -> list[int]:
+        spanned = (range(start.year, end.year + 1) for start, end in self.spans)
+        return sorted(set().union(*spanned))
+
     def covers(self, moment: str) -> str:
         tests = (
             f"{moment} BETWEEN TIMESTAMP_NTZ'{start}' AND TIMESTAMP_NTZ'{end} 23:59:59'"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from lanternway.functions import geo
 from lanternway.functions.sql import array_of, derive, literal, named, struct_of
+from lanternway.operators.circles import CircleGrid
 from lanternway.operators.joins import lookup_join
 from lanternway.operators.merge import first, one_per_key
 from lanternway.operators.parallelism import full_width
@@ -80,8 +81,7 @@ def within_radius(points: DataFrame, markets: DataFrame, radius_m: float = 500)
 
     A latitude beyond a pole, as swapped coordinates give, is nowhere and has no circle.
     """
-    if not RADII_M[0] <= radius_m <= MAX_RADIUS_M:
-        raise ValueError(f"the radius must be {RADII_M[0]} to {MAX_RADIUS_M} m, not {radius_m}")
+    _check_radius(radius_m)
     on_globe = markets.where("abs(market_lat) <= 90").select(*MARKET, "market_name")
     boxes = boxes_around(on_globe, *MARKET, *geo.circle_reach(radius_m, "market_lat"))
     candidates = points_in_boxes(points, boxes).drop(*EDGES)
@@ -89,6 +89,17 @@ def within_radius(points: DataFrame, markets: DataFrame, radius_m: float = 500)
     return measured.where(f"distance_m <= {radius_m}")
 
 
+def market_circles(markets: DataFrame, radius_m: float = 500) -> CircleGrid:
+    """The circles of `within_radius`, for figures that need only sums and not the single rows."""
+    _check_radius(radius_m)
+    return CircleGrid(markets.select(*MARKET, "market_name"), MARKET, radius_m)
+
+
+def _check_radius(radius_m: float) -> None:
+    if not RADII_M[0] <= radius_m <= MAX_RADIUS_M:
+        raise ValueError(f"the radius must be {RADII_M[0]} to {MAX_RADIUS_M} m, not {radius_m}")
+
+
 def nearby_box(walkers: DataFrame, markets: DataFrame) -> DataFrame:
     """Each market's pedestrians in the 3 km box. `walkers` need the `NEARBY_COLUMNS`."""
     return in_box(walkers, markets).selectExpr(*MARKET, *NEARBY_COLUMNS)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanternway.jobs.markets import RiskTables, precompute_risk
 from lanternway.models.profiles import risk_profiles
+from lanternway.operators.circles import CircleGrid
 from lanternway.operators.reuse import materialize
 from lanternway.plans import advice, diagnosis, markets, open_hours, proximity, zones
 from lanternway.plans.pedestrians import pedestrians
@@ -89,20 +90,17 @@ def market_open_hours_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_diagnosis(spark: SparkSession, data_dir: str, scope: Scope = ALL) -> DataFrame:
     """Each market's casualties, danger score and shares of rain, darkness and wet roads."""
-    rows = _near_markets(spark, data_dir, scope, *diagnosis.DIAGNOSIS_INPUTS)
-    return diagnosis.market_diagnosis(rows)
+    return diagnosis.diagnosis_around(*_around(spark, data_dir, scope, *diagnosis.DIAGNOSIS_INPUTS))
 
 
 def market_hour_histogram(spark: SparkSession, data_dir: str, scope: Scope = ALL) -> DataFrame:
     """At which hours pedestrians get hurt around each market."""
-    rows = _near_markets(spark, data_dir, scope, "accident_hour")
-    return diagnosis.hour_histogram(rows)
+    return diagnosis.hours_around(*_around(spark, data_dir, scope, "accident_hour"))
 
 
 def market_cause_breakdown(spark: SparkSession, data_dir: str, scope: Scope = ALL) -> DataFrame:
     """Each market's five main causes and the rest."""
-    rows = _near_markets(spark, data_dir, scope, diagnosis.CAUSE)
-    return diagnosis.cause_breakdown(rows)
+    return diagnosis.causes_around(*_around(spark, data_dir, scope, diagnosis.CAUSE))
 
 
 def market_highlights(spark: SparkSession, data_dir: str, scope: Scope = ALL) -> DataFrame:
@@ -142,3 +140,11 @@ def _near_markets(spark: SparkSession, data_dir: str, scope: Scope, *columns: st
     walkers = pedestrians(inputs.facts(spark, data_dir, scope), *columns)
     sites = inputs.market_sites(spark, data_dir, scope)
     return proximity.within_radius(walkers, sites, scope.radius_m)
+
+
+def _around(
+    spark: SparkSession, data_dir: str, scope: Scope, *columns: str
+) -> tuple[DataFrame, CircleGrid]:
+    walkers = pedestrians(inputs.facts(spark, data_dir, scope), *columns)
+    sites = inputs.market_sites(spark, data_dir, scope)
+    return walkers, proximity.market_circles(sites, scope.radius_m)
