@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lanternway.functions.sql import derive
 from lanternway.jobs.checks import require_rows
 from lanternway.jobs.extracts import publish
+from lanternway.operators.changes import row_digest
+from lanternway.operators.fetch import summarize
 from lanternway.operators.reuse import materialize
 from lanternway.plans import areas, markets, proximity
 from lanternway.plans.pedestrians import pedestrians
@@ -16,7 +18,8 @@ from lanternway.session import concurrently
 from lanternway.sources import places
 from lanternway.sources.regions import CityRegions
 from lanternway.storage import schema
-from lanternway.storage.table import Table, publish_in_order
+from lanternway.storage.derived import MONTH, MonthlyTable, Revision, stale_months
+from lanternway.storage.layout import Layout
 from lanternway.storage.warehouse import Warehouse
 
 
@@ -41,11 +44,19 @@ class RiskTables:
     """The precomputed tables that dashboards read, at one location."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.nearby = Table(
-            spark, f"{location}/nearby", cluster_by=[*markets.MARKET, "accident_year"]
-        )
-        self.master = Table(spark, f"{location}/national_master")
-        self.statistics = Table(spark, f"{location}/audit_statistics")
+        match, area = (*markets.MARKET, "row_hash"), ("area_level", "area", *MONTH, "time_slot")
+        by_market = Layout(markets.MARKET, page_rows=4096)
+        self.nearby = MonthlyTable(spark, f"{location}/nearby", match, "accident_date", by_market)
+        self.master = MonthlyTable(spark, f"{location}/national_master", match)
+        self.statistics = MonthlyTable(spark, f"{location}/audit_statistics", area)
+
+    def by_name(self) -> dict[str, MonthlyTable]:
+        """The tables by the names of the queries whose rows they hold."""
+        return {
+            "nearby_box": self.nearby,
+            "national_master": self.master,
+            "market_risk_precompute": self.statistics,
+        }
 
     def nearby_set(
         self,
@@ -72,26 +83,55 @@ def precompute_risk(
     An empty master means that markets or accidents are missing; then nothing is replaced.
     """
     tables = RiskTables(warehouse.spark, location)
-    wanted = (*proximity.NEARBY_COLUMNS, *proximity.MASTER_INPUTS)
-    sites, walkers = concurrently(
-        warehouse.spark,
-        lambda: materialize(markets.market_boxes(warehouse.read(schema.MARKETS))),
-        lambda: materialize(pedestrians(warehouse.facts(), *wanted)),
-    )
-    master = materialize(proximity.national_master(walkers, sites))
-    require_rows(master, "pedestrian accidents in any market's viewport")
-    nearby = proximity.with_smallest_box(proximity.nearby_box(walkers, sites))
-    statistics = derive(proximity.audit_statistics(master), updated_at=_timestamp(updated_at))
-    drafts = concurrently(
-        warehouse.spark,
-        partial(tables.nearby.draft_replacement, nearby),
-        partial(tables.master.draft_replacement, master),
-        partial(tables.statistics.draft_replacement, statistics),
-    )
-    publish_in_order(drafts)
+    revisions = revise_risk(warehouse, tables, whole=True, updated_at=updated_at)
+    require_master(revisions["national_master"].rows())
+    for revision in revisions.values():
+        revision.publish()
     return tables
 
 
+def require_master(master: DataFrame) -> None:
+    require_rows(master, "pedestrian accidents in any market's viewport")
+
+
+def revise_risk(
+    warehouse: Warehouse,
+    tables: RiskTables,
+    whole: bool = False,
+    updated_at: datetime | None = None,
+) -> dict[str, Revision]:
+    """Write, but don't publish, what brings the dashboard tables up to date; nothing if they are.
+
+    Only the facts of stale months are read. A new or altered market makes every month stale.
+    """
+    stored, sites = warehouse.facts(), markets.market_boxes(warehouse.read(schema.MARKETS))
+    sites = materialize(sites)
+    (of_markets,) = summarize(sites, f"bit_xor({row_digest(sites.columns)})")
+    marks = {month: f"{mark} {of_markets}" for month, mark in stored.month_marks().items()}
+    months = None if whole else stale_months(tables.by_name().values(), marks)
+    if months == set():
+        return {}
+    wanted = (*proximity.NEARBY_COLUMNS, *proximity.MASTER_INPUTS)
+    walkers = materialize(pedestrians(stored.in_months(months), *wanted))
+
+    def write_nearby() -> Revision:
+        nearby = proximity.with_smallest_box(proximity.nearby_box(walkers, sites))
+        return tables.nearby.revise(nearby, months)
+
+    def write_master_and_statistics() -> list[Revision]:
+        master = materialize(proximity.national_master(walkers, sites))
+        statistics = derive(proximity.audit_statistics(master), updated_at=_timestamp(updated_at))
+        return concurrently(
+            warehouse.spark,
+            partial(tables.master.revise, master, months),
+            partial(tables.statistics.revise, statistics, months),
+        )
+
+    nearby, others = concurrently(warehouse.spark, write_nearby, write_master_and_statistics)
+    revisions = zip(tables.by_name(), (nearby, *others), strict=True)
+    return {name: revision.noting(inputs=marks) for name, revision in revisions}
+
+
 def publish_scorecard(accidents: DataFrame, location: str) -> DataFrame:
     """Publish the city `scorecard` and its sideways `league` table; return the scorecard."""
     scorecard = publish(areas.city_scorecard(accidents), f"{location}/scorecard")

@@ -1,14 +1,10 @@
 """The regular cycle from new downloads to everything that is published."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from lanternway.jobs.accidents import refresh
-from lanternway.jobs.markets import RiskTables, precompute_risk
-from lanternway.jobs.marts import rebuild_marts
+from lanternway.jobs.maintenance import PublishedData
 from lanternway.plans.proximity import master_changes
-from lanternway.session import concurrently
 from lanternway.storage.warehouse import Warehouse
 
 
@@ -21,15 +17,12 @@ def run_cycle(
 ) -> DataFrame:
     """Refresh the warehouse, republish marts and dashboard data, and tell how each city moved.
 
-    Every stage can be repeated, and one that fails leaves what it published last in place.
+    Only the months that have changed are republished. Every stage can be repeated, and one that
+    fails leaves what it published last in place.
     """
-    master = RiskTables(warehouse.spark, risk_location).master
+    published = PublishedData(warehouse.spark, marts_location, risk_location)
+    master = published.risk.master
     before = master.read() if master.current().number else None
-    refresh(warehouse, downloads, csv_headers)
-    concurrently(
-        warehouse.spark,
-        partial(rebuild_marts, warehouse, marts_location),
-        partial(precompute_risk, warehouse, risk_location),
-    )
+    published.refresh(warehouse, refresh(warehouse, downloads, csv_headers), allow_empty=False)
     after = master.read()
     return master_changes(after.limit(0) if before is None else before, after)

@@ -88,12 +88,16 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_location(spark, "warehouse"))
 
 
-def loaded_warehouse(spark: SparkSession, data_dir: str, with_markets: bool = False) -> Warehouse:
-    """A new warehouse with the calendar, all landed accident rows and perhaps the markets in it."""
+def loaded_warehouse(
+    spark: SparkSession, data_dir: str, with_markets: bool = False, rows: DataFrame | None = None
+) -> Warehouse:
+    """A new warehouse with the calendar, some or all landed accident `rows` and perhaps markets."""
+    rows = read_landed(spark, data_dir, "accident_rows") if rows is None else rows
     warehouse = new_warehouse(spark)
+    warehouse.expect(rows.count())
     loads = [
         partial(warehouse.upsert, schema.DAYS, calendar(spark, data_dir)),
-        partial(load_rows, warehouse, read_landed(spark, data_dir, "accident_rows")),
+        partial(load_rows, warehouse, rows),
     ]
     if with_markets:
         responses = read_landed(spark, data_dir, "place_responses")

@@ -1,7 +1,8 @@
 """DuckDB statements that say, independently of the Spark code, what the queries return.
 
 `sql/<name>.sql` holds one SELECT over the landed tables. A first line like `-- uses: a, b` names
-other files, which the statement may then use as tables.
+other files, which the statement may then use as tables. With `c as d`, file c stands in for d
+throughout.
 """
 
 from pathlib import Path
@@ -22,9 +23,10 @@ def statement(name: str) -> str:
     return f"WITH {tables}\nSELECT * FROM {name}"
 
 
-def _gather(name: str, parts: dict[str, str]) -> None:
-    sql = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+def _gather(use: str, parts: dict[str, str]) -> None:
+    file, _, name = use.partition(" as ")
+    sql = (_FOLDER / f"{file}.sql").read_text(encoding="utf-8")
     if sql.startswith(_USES):
         for used in sql.splitlines()[0].removeprefix(_USES).split(","):
             _gather(used.strip(), parts)
-    parts.setdefault(name, sql)
+    parts.setdefault(name or file, sql)
