@@ -13,6 +13,7 @@ from lanternway.operators.fetch import collect_small
 from lanternway.operators.merge import update_by_key
 from lanternway.operators.reuse import materialize
 from lanternway.plans import weather
+from lanternway.plans.columns import select_columns
 from lanternway.plans.weather import CELL_HOUR
 from lanternway.session import concurrently
 from lanternway.sources.weather import STAGE_MONTH
@@ -46,6 +47,21 @@ def store_links(warehouse: Warehouse, records: DataFrame, links: DataFrame) -> N
     publish_in_order(drafts)
 
 
+def link_stored_weather(warehouse: Warehouse, hours: DataFrame) -> None:
+    """Refer the unlinked accidents in the months around each `weather_hour` to stored records."""
+    # The last half hour of a month belongs to the next month's first hour.
+    around = derive(hours, moment="explode(array(weather_hour, weather_hour - INTERVAL 1 MINUTE))")
+    months = materialize(around.selectExpr("year(moment)", "month(moment)").distinct())
+    accidents, records = (
+        warehouse.table(spec).read_partitions_of(months.toDF(*spec.period))
+        for spec in (schema.ACCIDENTS, schema.WEATHER)
+    )
+    unlinked = accidents.where(f"{_RECORD} = {schema.NO_WEATHER}")
+    located = select_columns(unlinked, "accident_id", *schema.ACCIDENTS.period, *CELL_HOUR)
+    links = _links(derive(located, weather_record_id=weather.record_id()), records)
+    warehouse.table(schema.ACCIDENTS).draft_change(links, _set_reference).publish()
+
+
 def write_fetch_plans(
     warehouse: Warehouse, stage: WeatherStage, years: Sequence[int], today: date
 ) -> None:

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 
 from lanternway.functions import categories, clock, geo, text
 from lanternway.functions.sql import array_of, derive, first_match, named, one_of
-from lanternway.operators.joins import possible_matches
+from lanternway.operators.joins import rows_with_keys
 from lanternway.operators.merge import last, one_per_key
 from lanternway.operators.ranking import number_rows
-from lanternway.operators.reuse import evaluate_once, materialize
+from lanternway.operators.reuse import evaluate_once
 from lanternway.plans.columns import CASUALTIES
 from lanternway.plans.facts import Facts
 from lanternway.sources.weather import (
@@ -38,6 +38,8 @@ STORED_MEASURES = {
 RECORD_COLUMNS = ("hash_value", "observation_datetime", *CELL, *STORED_MEASURES)
 
 IS_OBSERVATION = f"weather_hour IS NOT NULL AND {HAS_CELL}"
+# A reading with a time and coordinates, however far from any cell those are.
+IS_READABLE = f"weather_hour IS NOT NULL AND ({HAS_CELL} OR far_cell IS NOT NULL)"
 CELL_HOUR_KEY = ", ".join(CELL_HOUR)
 _PLACE_HOUR = (*CELL_HOUR, "far_cell")
 _TIME_FORMAT = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}"
@@ -56,11 +58,9 @@ def observations(staged: DataFrame, *columns: str) -> DataFrame:
 
 
 def _placed_readings(staged: DataFrame) -> DataFrame:
-    """The readings that have a time and coordinates, however far from any cell those are."""
     if "far_cell" not in staged.columns:
         staged = derive(staged, far_cell="string(NULL)")
-    is_placed = f"({HAS_CELL} OR far_cell IS NOT NULL)"
-    return with_weather_hour(staged).where(f"weather_hour IS NOT NULL AND {is_placed}")
+    return with_weather_hour(staged).where(IS_READABLE)
 
 
 def accident_hours(accidents: DataFrame) -> DataFrame:
@@ -73,16 +73,19 @@ def weather_records(staged: DataFrame, hours: DataFrame) -> DataFrame:
 
     Few readings had an accident, so nearly all the others are dropped before the shuffle.
     """
-    hours = materialize(hours.select(*CELL_HOUR))
     readings = with_weather_hour(staged).where(IS_OBSERVATION)
+    return latest_records(rows_with_keys(readings, hours.select(*CELL_HOUR)))
+
+
+def latest_records(readings: DataFrame) -> DataFrame:
+    """Rows of the weather table: the latest of some readings for each cell and hour."""
     latest = last([*STORED_MEASURES.values(), *READING_ORDER], by=READING_ORDER)
-    winners = one_per_key(possible_matches(readings, hours, CELL_HOUR_KEY), CELL_HOUR, latest)
     measures = [
         f"try_cast({source} AS {'INT' if name == 'weather_code' else 'DECIMAL(6,2)'}) AS {name}"
         for name, source in STORED_MEASURES.items()
     ]
     printed = ("weather_hour", "CAST(cell_lon AS DOUBLE)", "CAST(cell_lat AS DOUBLE)")
-    return winners.join(hours.hint("merge"), list(CELL_HOUR)).selectExpr(
+    return one_per_key(readings, CELL_HOUR, latest).selectExpr(
         f"{text.digest(*printed, length=32)} AS hash_value",
         "weather_hour AS observation_datetime",
         *CELL,

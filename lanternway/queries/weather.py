@@ -18,10 +18,13 @@ from lanternway.sources.weather import CELL, as_staged
 from lanternway.storage import schema
 from lanternway.storage.stage import WeatherStage
 from lanternway.storage.warehouse import Warehouse
+from lanternway.streaming.figures import stream_totals
+from lanternway.streaming.links import stream_links
 from lanternway.streaming.loads import stream_weather
 
 # The day on which the latest data landed.
 AS_OF = date(2026, 8, 5)
+_LINK = ("is_linked", "hash_value", "temperature_degree", "rain_within_hour_mm", "weather_code")
 
 
 def accident_cell_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +81,7 @@ def weather_refresh(spark: SparkSession, data_dir: str, today: date = AS_OF) ->
     warehouse, _ = _load_years(spark, data_dir, [today.year], today)
     located = ("accident_id", *CELL, "weather_hour")
     accidents = reconciliation.accidents_with_weather(warehouse, *located, "accident_year")
-    return accidents.where(f"accident_year = {today.year}").select(
-        *located,
-        "is_linked",
-        "hash_value",
-        "temperature_degree",
-        "rain_within_hour_mm",
-        "weather_code",
-    )
+    return accidents.where(f"accident_year = {today.year}").select(*located, *_LINK)
 
 
 def weather_backfill(spark: SparkSession, data_dir: str, today: date = AS_OF) -> DataFrame:
@@ -104,6 +100,18 @@ def weather_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.selectExpr(*weather.RECORD_COLUMNS, "accidents")
 
 
+def weather_link_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream accidents and weather into a new warehouse; return each accident with its weather."""
+    described = ("accident_id", *CASUALTIES, *CELL, "weather_hour")
+    warehouse = _streamed_warehouse(spark, data_dir)
+    return reconciliation.accidents_with_weather(warehouse, *described).select(*described, *_LINK)
+
+
+def stream_input_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a stream read, accepted and rejected per input, as counted in passing."""
+    return stream_totals(_streamed_warehouse(spark, data_dir)).drop("stream_name")
+
+
 def rain_accident_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How rain changes the accident rate, with all observed hours as exposure."""
     staged = inputs.staged_weather(spark, data_dir)
@@ -126,6 +134,13 @@ def _accident_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def _streamed_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = inputs.new_warehouse(spark)
+    staged = as_staged(stream_landed(spark, data_dir, "weather_hours"))
+    stream_links(warehouse, stream_landed(spark, data_dir, "accident_rows"), staged)
+    return warehouse
+
+
 def _load_years(
     spark: SparkSession, data_dir: str, years: list[int], today: date
 ) -> tuple[Warehouse, dict[int, bool]]:

@@ -1,6 +1,6 @@
 """Loads that follow a folder as files arrive.
 
-Corrections may come years late, so no watermark could ever close a window. State is therefore kept
-in the stored tables: each batch is merged into them by rules that ignore order and repeats, which
-also makes a replayed batch harmless.
+Corrections may come years late, so no watermark could ever close a window, and none is used. What a
+stream must remember stays in Spark's state store or in the stored tables. Batches are merged into
+those by rules that ignore order and repeats, which also makes a replayed batch harmless.
 """

@@ -1,10 +1,18 @@
-"""Live weekly counts of pedestrian accidents in every market's viewport."""
+"""Live weekly counts of pedestrian accidents in every market's viewport.
+
+A hit states up to three things about its market and week: that an accident happened, that it was
+fatal, and that there was a report in a certain delivery. Spark's state store lets each statement
+through once, and keeps running figures of those it has let through. A batch thus costs only its own
+rows, and gives out only the weeks that it changed.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lanternway.functions.geo import COORDINATE
 from lanternway.functions.sql import derive, named
-from lanternway.operators.reuse import materialize
+from lanternway.operators.merge import upsert
 from lanternway.operators.spatial import EDGES, POINT, BoxGrid
 from lanternway.plans.columns import ON_FOOT
 from lanternway.plans.facts import LandedFacts
@@ -13,64 +21,46 @@ from lanternway.storage.table import Table
 from lanternway.streaming.runner import run_stream
 
 WEEK_MONTH = ("week_year", "week_month")
-_WEEK = (*MARKET, "week_start", *WEEK_MONTH)
-_WEEK_SCHEMA = f"market_lat {COORDINATE}, market_lon {COORDINATE}, week_start DATE"
-_REPORTED_SCHEMA = "first_reported_at TIMESTAMP_NTZ, week_year INT, week_month INT"
+_WEEK = (*MARKET, "week_start")
+_SCHEMA = f"""
+    market_lat {COORDINATE}, market_lon {COORDINATE}, week_start DATE, accidents BIGINT,
+    fatal_accidents BIGINT, first_reported_at TIMESTAMP_NTZ, week_year INT, week_month INT"""
+_STATEMENTS = """stack(3,
+    'accident', accident_id, NULL,
+    IF(death_count > 0, 'fatal', NULL), accident_id, NULL,
+    'report', NULL, delivered_at) AS (topic, about, delivered)"""
 
 
 class WeeklyCounts:
-    """The weekly `counts`, and the `hits` per market and accident that keep them exact."""
+    """The stored `counts` per market and week, at one location with the stream's state."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
-        self.hits = Table(
-            spark,
-            f"{self.location}/hits",
-            f"{_WEEK_SCHEMA}, accident_id STRING, is_fatal BOOLEAN, {_REPORTED_SCHEMA}",
-            partition_by=WEEK_MONTH,
-        )
-        self.counts = Table(
-            spark,
-            f"{self.location}/counts",
-            f"{_WEEK_SCHEMA}, accidents BIGINT, fatal_accidents BIGINT, {_REPORTED_SCHEMA}",
-            partition_by=WEEK_MONTH,
-        )
+        self.counts = Table(spark, f"{self.location}/counts", _SCHEMA, partition_by=WEEK_MONTH)
 
     def follow(self, landed: DataFrame, markets: DataFrame, every: str | None = None) -> None:
         """Count a stream of accident rows against a fixed set of markets."""
-        viewports = BoxGrid(markets.select(*MARKET, *EDGES))
-        reported = ("accident_id", "accident_date", *POINT, "death_count", "delivered_at")
-        on_foot = LandedFacts(landed).rows(*reported, *ON_FOOT.inputs).where(ON_FOOT.sql)
-        reports = on_foot.selectExpr(
-            "accident_id",
-            *POINT,
-            "date_sub(accident_date, weekday(accident_date)) AS week_start",
-            "death_count > 0 AS is_fatal",
-            "delivered_at AS first_reported_at",
-        )
-        run_stream(
-            derive(reports, week_year="year(week_start)", week_month="month(week_start)"),
-            lambda batch, _batch_id: self._merge(batch, viewports),
-            f"{self.location}/progress",
-            every,
-        )
+        weeks, checkpoint = weekly_counts(landed, markets), f"{self.location}/stream"
+        run_stream(weeks, self._store, checkpoint, every, output_mode="update")
 
-    def _merge(self, reports: DataFrame, viewports: BoxGrid) -> None:
-        hits = materialize(viewports.pair(_pooled(reports)))
-        self.hits.draft_merge(hits, lambda stored, new: _pooled(stored.union(new))).publish()
-        weeks = self.hits.read_partitions_of(hits).groupBy(*_WEEK)
-        counts = weeks.agg(
-            *named(
-                accidents="count(*)",
-                fatal_accidents="count_if(is_fatal)",
-                first_reported_at="min(first_reported_at)",
-            )
-        )
-        self.counts.draft_partitions(counts).publish()
+    def _store(self, changed: DataFrame, _batch_id: int) -> None:
+        """Whole figures replace the stored ones, so a replayed batch changes nothing."""
+        figures = [name for name in changed.columns if name not in _WEEK]
+        dated = derive(changed, week_year="year(week_start)", week_month="month(week_start)")
+        self.counts.draft_merge(dated, partial(upsert, key=_WEEK, update_columns=figures)).publish()
 
 
-def _pooled(reports: DataFrame) -> DataFrame:
-    """Pool the reports of an accident: fatal if any says so, and as early as the earliest."""
-    pooled = {"is_fatal": "any(is_fatal)", "first_reported_at": "min(first_reported_at)"}
-    key = [name for name in reports.columns if name not in pooled]
-    return reports.groupBy(*key).agg(*named(**pooled))
+def weekly_counts(landed: DataFrame, markets: DataFrame) -> DataFrame:
+    """The figures per market and week of some accident rows, which may be a stream."""
+    reported = ("accident_id", "accident_date", *POINT, "death_count", "delivered_at")
+    on_foot = LandedFacts(landed).rows(*reported, *ON_FOOT.inputs).where(ON_FOOT.sql)
+    hits = BoxGrid(markets.select(*MARKET, *EDGES)).pair(on_foot)
+    monday = "date_sub(accident_date, weekday(accident_date)) AS week_start"
+    news = hits.selectExpr(*MARKET, monday, _STATEMENTS).where("topic IS NOT NULL").dropDuplicates()
+    return news.groupBy(*_WEEK).agg(
+        *named(
+            accidents="count_if(topic = 'accident')",
+            fatal_accidents="count_if(topic = 'fatal')",
+            first_reported_at="min(delivered)",
+        )
+    )

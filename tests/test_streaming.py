@@ -4,15 +4,22 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from queue import Queue
 
+import pytest
+
+from lanternway.jobs.accidents import load_accidents
+from lanternway.jobs.reconciliation import accidents_with_weather
+from lanternway.jobs.weather import link_weather
+from lanternway.operators.joins import BROADCAST_BYTES_SETTING
 from lanternway.plans import markets, weather
 from lanternway.plans.facts import LandedFacts
 from lanternway.sources.landing import stream_landed
 from lanternway.sources.places import market_places
 from lanternway.sources.weather import as_staged
 from lanternway.storage import schema
-from lanternway.streaming import loads
+from lanternway.storage.warehouse import Warehouse
+from lanternway.streaming import links, loads
 from lanternway.streaming.runner import run_stream
-from lanternway.streaming.weekly import WEEK_MONTH, WeeklyCounts
+from lanternway.streaming.weekly import WEEK_MONTH, WeeklyCounts, weekly_counts
 from tests.builders import (
     APRIL,
     FEBRUARY,
@@ -25,6 +32,7 @@ from tests.builders import (
     reading,
     tuples,
 )
+from tests.comparing import settings
 from tests.deliveries import ROWS, assert_holds
 
 
@@ -52,6 +60,8 @@ def test_accident_stream(spark, warehouse, tmp_path):
 
     run()
     assert warehouse.table(schema.ACCIDENTS).current().number == 3
+    counts = warehouse.read(schema.BATCH_COUNTS).drop("stream_name", "input_name")
+    assert tuples(counts) == [(0, 2, 1, 1), (1, 4, 4, 0)]
 
 
 def test_a_batch_of_one_row_rewrites_one_month(spark, warehouse, tmp_path):
@@ -84,6 +94,73 @@ def test_weather_stream(spark, warehouse, tmp_path):
     assert tuples(skipped, "reason", "skipped_rows") == [("unreadable_time", 1)]
 
 
+def test_links_whichever_side_comes_first(spark, warehouse, tmp_path, monkeypatch):
+    arrived = {"accident_rows": [], "weather_hours": []}
+
+    def run(**files):
+        for table, rows in files.items():
+            land_file(tmp_path, table, rows)
+            arrived[table] += rows
+        rows, hours = (stream_landed(spark, str(tmp_path), table, 1) for table in arrived)
+        with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+            links.stream_links(warehouse, rows, as_staged(hours))
+        return tuples(accidents_with_weather(warehouse, "row_id"), "row_id", "reading_id")
+
+    nine, ten, new_year = "2024-01-01T09:00", "2024-01-01T10:00", "2024-01-01T00:00"
+    last_night = party(2, accident_date="20231231", accident_time="234500")
+    assert run(
+        accident_rows=[party(1), last_night, party(3, latitude="north")],
+        weather_hours=[reading(7, ten), reading(8, "NaT"), reading(9, "2024-01-01T11:00")],
+    ) == [(1, None), (2, None)]
+
+    with monkeypatch.context() as stopping, pytest.raises(Exception, match="ZeroDivisionError"):
+        stopping.setattr(links, "link_stored_weather", lambda *_: 1 / 0)
+        run(
+            accident_rows=[party(4, accident_time="100000")],
+            weather_hours=[reading(5, nine), reading(6, new_year)],
+        )
+    assert run() == [(1, 5), (2, 6), (4, 7)]
+
+    assert run(
+        accident_rows=[party(5, accident_time="91000"), party(6, MARCH, accident_time="100000")],
+        weather_hours=[reading(10, nine, rain_mm=None), reading(1, ten, rain_mm=9.0)],
+    ) == [(1, 10), (2, 6), (5, 10), (6, 7)]
+
+    at_once = Warehouse(spark, str(tmp_path / "at_once"))
+    rows, hours = (landed(spark, *each) for each in arrived.items())
+    load_accidents(at_once, rows)
+    link_weather(at_once, as_staged(hours))
+    for spec in (schema.ACCIDENTS, schema.WEATHER):
+        assert tuples(warehouse.read(spec)) == tuples(at_once.read(spec))
+    assert tuples(warehouse.read(schema.REJECTED_ROWS), "reason") == [("bad_latitude",)]
+    assert tuples(warehouse.read(schema.BATCH_COUNTS).drop("stream_name")) == [
+        (0, "accident_rows", 3, 2, 1),
+        (0, "weather_hours", 3, 2, 1),
+        (1, "accident_rows", 1, 1, 0),
+        (1, "weather_hours", 2, 2, 0),
+        (2, "accident_rows", 2, 2, 0),
+        (2, "weather_hours", 2, 2, 0),
+    ]
+
+
+def test_a_batch_gives_out_only_the_weeks_that_it_changes(spark, tmp_path):
+    responses = landed(spark, "place_responses", [place(1)])
+    sites = markets.market_sites(markets.market_listings(market_places(responses)))
+    month = [party(day, accident_date=f"202401{day:02}", **WALKER) for day in (1, 8, 15, 22)]
+    late = party(30, APRIL, accident_date="20240109", casualties_count="死亡1;受傷0", **WALKER)
+    batches = []
+
+    def note_batch(changed, _batch_id):
+        batches.append(tuples(changed, "day(week_start)", "accidents", "fatal_accidents"))
+
+    with settings(spark, {BROADCAST_BYTES_SETTING: "0", "spark.sql.shuffle.partitions": "2"}):
+        for rows in (month, [late, late, month[0]], month):
+            land_file(tmp_path, "accident_rows", rows)
+            weeks = weekly_counts(stream_landed(spark, str(tmp_path), "accident_rows"), sites)
+            run_stream(weeks, note_batch, f"{tmp_path}/progress", output_mode="update")
+    assert batches == [[(day, 1, 0) for day in (1, 8, 15, 22)], [(8, 2, 1)], []]
+
+
 def test_weekly_stream(spark, tmp_path):
     responses = landed(spark, "place_responses", [place(1), place(2, centre=(24, 121), reach=2)])
     sites = markets.market_sites(markets.market_listings(market_places(responses)))
