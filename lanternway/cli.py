@@ -6,14 +6,17 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanternway.errors import JobError
 from lanternway.functions import clock
+from lanternway.functions.geo import Box
 from lanternway.jobs import accidents, checks, extracts, markets, marts, pages, reconciliation
+from lanternway.jobs.heatmap import HeatMap
+from lanternway.jobs.maintenance import PublishedData, latest_deliveries, merge_delivery
 from lanternway.jobs.publication import run_cycle
 from lanternway.jobs.weather import load_weather
 from lanternway.models import fatality
@@ -31,6 +34,7 @@ from lanternway.storage import schema
 from lanternway.storage.stage import WeatherStage
 from lanternway.storage.warehouse import Warehouse
 from lanternway.streaming import loads
+from lanternway.streaming.links import stream_links
 from lanternway.streaming.weekly import WeeklyCounts
 
 log = logging.getLogger(__name__)
@@ -42,6 +46,7 @@ OPTIONS = {
     "--data": dict(required=True, help="folder with the landed <table>.parquet inputs"),
     "--warehouse": dict(required=True, help="location of the star schema"),
     "--by-year": dict(action="store_true", help="partition new fact tables by year, not by month"),
+    "--buckets": dict(type=int, help="of the fact tables, 0 for none; by default to suit the data"),
     "--stage": dict(required=True, help="location of the weather stage"),
     "--output": dict(required=True, help="location to publish to"),
     "--marts": dict(required=True, help="location of the marts"),
@@ -69,12 +74,24 @@ OPTIONS = {
     "--city": dict(),
     "--first-day": dict(type=date.fromisoformat),
     "--last-day": dict(type=date.fromisoformat),
+    "--delivery": dict(type=datetime.fromisoformat, help="its delivered_at; by default the latest"),
+    "--since": dict(type=int, required=True, help="the version of the table that was read last"),
+    "--weather-data": dict(help="folder with weather_hours.parquet, if not that of --data"),
+    "--point": dict(type=float, nargs=2, metavar=("LAT", "LON")),
+    "--radius-km": dict(type=float, default=0.5, help="how far the box reaches from the point"),
+    "--box": dict(type=float, nargs=4, metavar=("SOUTH", "NORTH", "WEST", "EAST")),
+    "--min-accidents": dict(type=int, default=3, help="how many make a hotspot"),
+    "--zooms": dict(type=int, nargs=2, default=(8, 16), metavar=("MIN", "MAX")),
+    "--tile": dict(type=int, nargs=3, required=True, metavar=("ZOOM", "X", "Y")),
+    "--map": dict(required=True, help="location of the heat map"),
+    "table": dict(help="a mart, nearby_box, national_master or market_risk_precompute"),
     "name": dict(choices=all_queries(), metavar="name", help="see the `list` command"),
     "statement": dict(help="e.g. 'SELECT * FROM fact_accident WHERE day_id = :day'"),
 }
-_LOAD = ("--data", "--warehouse", "--by-year")
+_LOAD = ("--data", "--warehouse", "--by-year", "--buckets")
 _TIMES = ("--year", "--quarter", "--month", "--weekday", "--slot")
 _AREA = ("--region", "--city")
+_PLACE = ("--point", "--radius-km", "--box")
 _SCOPE = ("[--warehouse]", "--radius", *_TIMES, *_AREA, "--first-day", "--last-day")
 
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -170,6 +187,33 @@ def _cycle(spark: SparkSession, args: Namespace) -> DataFrame:
     return changes.orderBy(F.expr("new_accidents + corrected_accidents").desc())
 
 
+@command("merge-delivery", *_LOAD, "--delivery", "--marts", "--risk", "--save")
+def _merge_delivery(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load one delivery of accident rows, and republish just the months that it touches."""
+    landed = checks.require_rows(read_landed(spark, args.data, "accident_rows"), "accident rows")
+    delivered_at = args.delivery or latest_deliveries(landed, 1)[0]
+    delivery = landed.where(f"delivered_at = TIMESTAMP_NTZ'{delivered_at}'")
+    return merge_delivery(_warehouse(spark, args), delivery, args.marts, args.risk)
+
+
+@command("republish", "--warehouse", "--marts", "--risk")
+def _republish(spark: SparkSession, args: Namespace) -> None:
+    """Update marts and dashboard data for the months that any loads or streams have changed."""
+    PublishedData(spark, args.marts, args.risk).refresh(_warehouse(spark, args))
+
+
+@command("changes", "table", "--since", "--marts", "--risk", "--save")
+def _changes(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the keys inserted, updated and deleted in a published table since a version."""
+    return PublishedData(spark, args.marts, args.risk).changed_keys(args.table, args.since)
+
+
+@command("rebucket", "--warehouse", "--buckets")
+def _rebucket(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the fact tables in another number of buckets, once they have outgrown theirs."""
+    log.info("the facts have %d buckets", _warehouse(spark, args).rebucket(args.buckets))
+
+
 @command("market-page", "--warehouse", "--output", "--radius", *_TIMES)
 def _market_page(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish every market's summary, hours, causes and map points for a radius and a time."""
@@ -185,6 +229,36 @@ def _area_page(spark: SparkSession, args: Namespace) -> DataFrame:
     return _publish_page(page, args.output)["ranking"]
 
 
+@command("national-page", "--data", "--warehouse", "--risk", "--output", *_TIMES, "--region")
+def _national_page(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the city matrix over all years, and the city league of a time."""
+    published, regions = markets.RiskTables(spark, args.risk), inputs.regions(spark, args.data)
+    of_master = pages.AreaPages(_warehouse(spark, args), published, regions)
+    return _publish_page(of_master.national_page(_selection(args)), args.output)["matrix"]
+
+
+@command("point-page", "--warehouse", "--marts", "--output", *_PLACE, "--min-accidents")
+def _point_page(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the monthly trend and the hotspots around a point, or in a box."""
+    if bool(args.point) == bool(args.box):
+        raise ValueError("give either --point or --box")
+    box = Box(*args.box) if args.box else Box.around(*args.point, args.radius_km)
+    page = pages.PointPages(_warehouse(spark, args), args.marts).page(box, args.min_accidents)
+    return _publish_page(page, args.output)["trend"].orderBy("accident_yearmonth")
+
+
+@command("heatmap", "--warehouse", "--output", "--zooms")
+def _heatmap(spark: SparkSession, args: Namespace) -> None:
+    """Publish a heat map of all accidents, in the tiles of a range of zooms."""
+    HeatMap(spark, args.output).publish(_warehouse(spark, args), *args.zooms)
+
+
+@command("tile", "--map", "--tile", "--save")
+def _tile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read the bins of one tile of a published heat map."""
+    return HeatMap(spark, args.map).tile(*args.tile)
+
+
 @command("stream-accidents", *_LOAD, "--files-per-batch", "--every")
 def _stream_accidents(spark: SparkSession, args: Namespace) -> None:
     """Keep the star schema current as files of accident rows arrive."""
@@ -201,6 +275,15 @@ def _stream_weather(spark: SparkSession, args: Namespace) -> None:
     loads.stream_weather(warehouse, staged, hours, args.every)
 
 
+@command("stream-links", *_LOAD, "--weather-data", "--files-per-batch", "--every")
+def _stream_links(spark: SparkSession, args: Namespace) -> None:
+    """Load accidents and weather as both arrive, and link them whichever comes first."""
+    landed = stream_landed(spark, args.data, "accident_rows", args.files_per_batch)
+    weather_data = args.weather_data or args.data
+    hours = stream_landed(spark, weather_data, "weather_hours", args.files_per_batch)
+    stream_links(_warehouse(spark, args), landed, as_staged(hours), args.every)
+
+
 @command("stream-weekly", "--data", "--warehouse", "--output", "--files-per-batch", "--every")
 def _stream_weekly(spark: SparkSession, args: Namespace) -> None:
     """Keep weekly counts of pedestrian accidents per stored market current."""
@@ -250,7 +333,8 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, by_month=not getattr(args, "by_year", False))
+    by_month, buckets = not getattr(args, "by_year", False), getattr(args, "buckets", None)
+    return Warehouse(spark, args.warehouse, by_month, buckets)
 
 
 def _downloads(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
@@ -265,7 +349,7 @@ def _selection(args: Namespace) -> Slice:
     return Slice(**{field.name: getattr(args, field.name, None) for field in fields(Slice)})
 
 
-def _publish_page(page: pages.MarketPage | pages.AreaPage, output: str) -> dict[str, DataFrame]:
+def _publish_page(page: pages.Page, output: str) -> dict[str, DataFrame]:
     return {name: extracts.publish(rows, f"{output}/{name}") for name, rows in vars(page).items()}
 
 

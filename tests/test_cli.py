@@ -1,6 +1,7 @@
 """The commands as a scheduler would run them, one after the other on one warehouse."""
 
 import shutil
+from dataclasses import replace
 
 import pyarrow.compute as pc
 import pytest
@@ -34,8 +35,9 @@ def test_published_marts_are_right_and_outlast_a_failed_rebuild(
     assert main(rebuild) == 0
 
     failing = spark.range(1).selectExpr("int(raise_error('stopped')) AS parties")
-    monkeypatch.setitem(marts.SUMMARIES, "quarterly_deaths", lambda facts: spark.range(1))
-    monkeypatch.setitem(marts.SUMMARIES, "top_causes", lambda facts: failing)
+    for name, rows in {"quarterly_deaths": spark.range(1), "top_causes": failing}.items():
+        altered = replace(marts.SUMMARIES[name], finish=lambda _, rows=rows: rows)
+        monkeypatch.setitem(marts.SUMMARIES, name, altered)
     with pytest.raises(Exception, match="stopped"):
         main(rebuild)
 
@@ -112,6 +114,33 @@ def test_a_new_year_is_opened_published_and_asked_about(spark, small, loaded, tm
     assert "20271231" in capsys.readouterr().out
 
 
+def test_a_known_delivery_changes_nothing_and_the_pages_follow(spark, small, loaded, tmp_path):
+    warehouse = ["--warehouse", str(shutil.copytree(loaded[1], tmp_path / "warehouse"))]
+    marts_at, risk_at = ["--marts", f"{tmp_path}/marts"], ["--risk", f"{tmp_path}/risk"]
+    both, page = ["--data", small, *warehouse], ["--output", str(tmp_path)]
+
+    def saved(*arguments):
+        assert main([*arguments, "--save", f"{tmp_path}/saved"]) == 0
+        return Table(spark, f"{tmp_path}/saved").read()
+
+    assert main(["rebucket", *warehouse, "--buckets", "2"]) == 0
+    assert main(["republish", *warehouse, *marts_at, *risk_at]) == 0
+    report = saved("merge-delivery", *both, *marts_at, *risk_at)
+    assert tuples(report, "inserted_rows + updated_rows + deleted_rows") == [(0,)] * 11
+    keys = saved("changes", "pedestrian_involved", "--since", "0", *marts_at, *risk_at)
+    expected = expected_table("pedestrian_involved", small).select(["row_hash"])
+    assert_same_table(keys.select("row_hash").toArrow(), expected)
+
+    assert main(["national-page", *both, *risk_at, *page, "--year", "2025"]) == 0
+    assert main(["point-page", *warehouse, *marts_at, *page]) == 1
+    whole_country = ["--box", "21.755", "25.93916", "119.30083", "124.56916"]
+    assert main(["point-page", *warehouse, *marts_at, *page, *whole_country]) == 0
+    spots = Table(spark, f"{tmp_path}/hotspots").read()
+    assert_same_table(spots.toArrow(), expected_table("hotspots", small))
+    assert main(["heatmap", *warehouse, "--output", f"{tmp_path}/map", "--zooms", "0", "1"]) == 0
+    assert not saved("tile", "--map", f"{tmp_path}/map", "--tile", "1", "1", "0").isEmpty()
+
+
 def test_a_query_result_can_be_saved(spark, small, tmp_path):
     assert main(["query", "hotspots", "--data", small, "--save", str(tmp_path)]) == 0
     assert_same_table(
