@@ -3,8 +3,9 @@
 Ids are held as bytes, four little-endian ones each, which is how training loaders map them.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import filterfalse, islice, pairwise
+import string
+from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from lanternway.llm.batches import as_bytes, chunks, whole_text
+from lanternway.llm.batches import chunks, whole_text
 
 ID_TYPE = np.dtype("<u4")
 STEMS_PER_CALL = 200
-CLOSING_MARKS = b".,;:!?"
+# Only letters of up to two bytes, because versions of Unicode disagree on which others there are.
+LETTERS = "".join(letter for letter in map(chr, range(0x800)) if letter.lower().isalpha())
+
 _PIECE_SCHEMA = "piece INT, start BIGINT, length BIGINT, ids BINARY"
+# One remembered word, padded with spaces, fills a cache line together with its ids.
+_KEY_BYTES, _KEPT_IDS = 24, 9
+_ENTRY = np.dtype([("key", "<u8", _KEY_BYTES // 8), ("count", "<i4"), ("ids", ID_TYPE, _KEPT_IDS)])
+_MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
 class TextEncoder:
@@ -30,11 +37,11 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        return [self._ids(text).tobytes() for text in texts]
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
+        return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.binary())
 
-    def _ids(self, text: bytes) -> np.ndarray:
-        (encoded,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+    def _ids(self, text: str) -> np.ndarray:
+        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoded.ids, ID_TYPE)
 
 
@@ -42,65 +49,82 @@ class WordEncoder(TextEncoder):
     """The same ids much sooner, for a BPE tokenizer that puts text in lower case, drops white
     space, parts letters from punctuation and marks the last token of each word.
 
-    Only new words go to the tokenizer, and "Word," needn't if "word" is known. Beyond `max_words`
-    it forgets all but the first half of that number, among which are the common ones.
+    "Word," is taken as the stem "word" and the rest ",". Only the stems and rests that aren't in a
+    table of 2^`table_bits` entries go to the tokenizer, and then displace whatever has their place.
     """
 
-    def __init__(self, path: str, max_words: int = 1_500_000):
+    def __init__(self, path: str, table_bits: int = 21):
         super().__init__(path)
         if not (suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None)):
             raise ValueError(f"{path} doesn't mark the ends of words; use a TextEncoder")
         tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
         self._ends_word = np.array([token.endswith(suffix) for token in tokens])
-        self._max_words = max_words
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        if len(self._known) > self._max_words:
-            self._known = dict(islice(self._known.items(), self._max_words // 2))
-        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
-        coded = split.flatten().view(pa.binary()).dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._known.get, words), object, len(words))
-        unknown = np.equal(ids, None)
-        ids[unknown] = np.fromiter(self._learn(words[unknown]), object)
-        in_order = pa.array(ids, pa.binary()).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"").to_pylist()
-
-    def _unknown(self, words: Iterable[bytes]) -> list[bytes]:
-        return list(set(filterfalse(self._known.__contains__, words)))
-
-    def _learn(self, words: Sequence[bytes]) -> Iterator[bytes]:
-        stems = list(map(_stem, words))
-        rests = [word[len(stem) :] for word, stem in zip(words, stems)]
-        new_stems = self._unknown(filter(None, stems))
-        for at in range(0, len(new_stems), STEMS_PER_CALL):
-            self._learn_stems(new_stems[at : at + STEMS_PER_CALL])
-        self._learn_singly(self._unknown([b"", *rests]))
-        for word, stem, rest in zip(words, stems, rests):
-            yield self._known.setdefault(word, self._known[stem] + self._known[rest])
-
-    def _learn_stems(self, stems: list[bytes]) -> None:
+        self._table_bits = table_bits
+
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary
+        stems, marks = pc.ascii_rtrim(words, string.punctuation), pc.utf8_ltrim(words, LETTERS)
+        has_stem = _sizes(stems) + _sizes(marks) == _sizes(words)
+        of_stems = self._recalled(pc.if_else(has_stem, pc.ascii_lower(stems), ""), self._of_stems)
+        of_rests = self._recalled(pc.if_else(has_stem, marks, words), super().encode)
+        in_order = pc.binary_join_element_wise(of_stems, of_rests, b"").take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"")
+
+    @cached_property
+    def _table(self) -> np.ndarray:
+        return np.zeros(2**self._table_bits, _ENTRY)
+
+    def _recalled(self, parts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.BinaryArray:
+        coded = parts.dictionary_encode()
+        padded = pc.ascii_rpad(coded.dictionary, _KEY_BYTES).view(pa.binary())
+        keys = _content(pc.binary_slice(padded, 0, _KEY_BYTES), "<u8").reshape(-1, len(_MIXERS))
+        places = ((keys ^ keys >> 29) @ _MIXERS >> 64 - self._table_bits).astype(np.intp)
+        entries, is_short = self._table.take(places), _sizes(coded.dictionary) <= _KEY_BYTES
+        is_new = ~(is_short & (entries["key"] == keys).all(axis=1))
+        used = np.arange(_KEPT_IDS) < entries["count"][:, None]
+        known = _as_binary(entries["ids"][used], entries["count"])
+
+        fresh = encode(coded.dictionary.filter(is_new))
+        is_kept = is_short[is_new] & (_sizes(fresh) <= _KEPT_IDS * ID_TYPE.itemsize)
+        kept = np.flatnonzero(is_new)[is_kept]
+        self._table.put(places[kept], _entries(keys[kept], fresh.filter(is_kept)))
+        return pc.replace_with_mask(known, is_new, fresh).take(coded.indices)
+
+    def _of_stems(self, stems: pa.Array) -> pa.BinaryArray:
         """Each stem ends a word. If no more words end than that, the ends tell the stems apart."""
-        ids = self._ids(b" ".join(stems))
-        ends = (np.flatnonzero(self._ends_word[ids]) + 1) * ID_TYPE.itemsize
-        if len(ends) != len(stems):
-            return self._learn_singly(stems)
-        content = ids.tobytes()
-        self._known.update(zip(stems, (content[a:b] for a, b in pairwise([0, *ends.tolist()]))))
+        listed, is_word = stems.to_numpy(zero_copy_only=False), _sizes(stems) > 0
+        starts = range(0, len(listed) + 1, STEMS_PER_CALL)
+        lines = (" ".join(listed[at : at + STEMS_PER_CALL]) for at in starts)
+        ids = np.concatenate([self._ids(line) for line in lines])
+        ends, counts = np.flatnonzero(self._ends_word[ids]), np.zeros(len(stems), np.int32)
+        if len(ends) != is_word.sum():
+            return super().encode(stems)
+        counts[is_word] = np.diff(ends, prepend=-1)
+        return _as_binary(ids, counts)
 
-    def _learn_singly(self, words: list[bytes]) -> None:
-        self._known.update(zip(words, super().encode(words)))
 
+def _sizes(values: pa.Array) -> np.ndarray:
+    return pc.binary_length(values).to_numpy()
 
-def _stem(word: bytes) -> bytes:
-    """A word's letters with A-Z in lower case, if only closing marks follow them; else nothing.
 
-    Letters of over two bytes don't count, because versions of Unicode disagree on which there are.
-    """
-    stem = word.rstrip(CLOSING_MARKS)
-    is_letters = stem.isalpha() or (stem.decode().lower().isalpha() and max(stem) < 0xE0)
-    return stem.lower() if is_letters else b""
+def _content(values: pa.Array, kind: np.dtype | str) -> np.ndarray:
+    """All the bytes of a new array, end to end."""
+    return np.frombuffer(values.buffers()[2], np.uint8, _sizes(values).sum()).view(kind)
+
+
+def _as_binary(ids: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
+    offsets = np.cumulative_sum(counts * ID_TYPE.itemsize, dtype=np.int32, include_initial=True)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
+
+
+def _entries(keys: np.ndarray, ids: pa.BinaryArray) -> np.ndarray:
+    entries = np.zeros(len(keys), _ENTRY)
+    entries["key"], entries["count"] = keys, _sizes(ids) // ID_TYPE.itemsize
+    entries["ids"][np.arange(_KEPT_IDS) < entries["count"][:, None]] = _content(ids, ID_TYPE)
+    return entries
 
 
 def token_pieces(
@@ -130,7 +154,7 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(pc.binary_length(batch["text"])):
-                encoded = [ids + end for ids in shared.value.encode(as_bytes(batch["text"][chunk]))]
+                encoded = (ids.as_py() + end for ids in shared.value.encode(batch["text"][chunk]))
                 pieces = (
                     (row, start, ids[start * width : (start + max_length) * width])
                     for row, ids in enumerate(encoded, start=chunk.start)
