@@ -90,23 +90,23 @@ def market_open_hours_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_diagnosis(spark: SparkSession, data_dir: str, scope: Scope = ALL) -> DataFrame:
     """Each market's casualties, danger score and shares of rain, darkness and wet roads."""
-    return diagnosis.diagnosis_around(*_around(spark, data_dir, scope, *diagnosis.DIAGNOSIS_INPUTS))
+    return diagnosis.market_diagnosis(*_around(spark, data_dir, scope, *diagnosis.DIAGNOSIS_INPUTS))
 
 
 def market_hour_histogram(spark: SparkSession, data_dir: str, scope: Scope = ALL) -> DataFrame:
     """At which hours pedestrians get hurt around each market."""
-    return diagnosis.hours_around(*_around(spark, data_dir, scope, "accident_hour"))
+    return diagnosis.hour_histogram(*_around(spark, data_dir, scope, "accident_hour"))
 
 
 def market_cause_breakdown(spark: SparkSession, data_dir: str, scope: Scope = ALL) -> DataFrame:
     """Each market's five main causes and the rest."""
-    return diagnosis.causes_around(*_around(spark, data_dir, scope, diagnosis.CAUSE))
+    return diagnosis.cause_breakdown(*_around(spark, data_dir, scope, diagnosis.CAUSE))
 
 
 def market_highlights(spark: SparkSession, data_dir: str, scope: Scope = ALL) -> DataFrame:
     """Each market's leading cause, peak hour and riskiest spot."""
-    rows = _near_markets(spark, data_dir, scope, *diagnosis.HIGHLIGHT_INPUTS)
-    return diagnosis.market_highlights(rows)
+    walkers, circles = _around(spark, data_dir, scope, *diagnosis.HIGHLIGHT_INPUTS)
+    return diagnosis.market_highlights(walkers, circles)
 
 
 def market_map_sample(spark: SparkSession, data_dir: str, scope: Scope = ALL) -> DataFrame:
@@ -119,8 +119,8 @@ def market_advice_report(spark: SparkSession, data_dir: str, scope: Scope = ALL)
     """A safety report with protective advice for every market."""
     sites = materialize(inputs.market_sites(spark, data_dir, scope))
     walkers = pedestrians(inputs.facts(spark, data_dir, scope), *diagnosis.SUMMARY_INPUTS)
-    rows = proximity.within_radius(walkers, sites, scope.radius_m)
-    return advice.market_advice(diagnosis.market_summary(rows, sites))
+    circles = proximity.market_circles(sites, scope.radius_m)
+    return advice.market_advice(diagnosis.market_summary(walkers, circles, sites))
 
 
 def market_risk_profiles(spark: SparkSession, data_dir: str, scope: Scope = ALL) -> DataFrame:

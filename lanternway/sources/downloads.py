@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -125,8 +126,7 @@ def _read_files(downloads: DataFrame, reading: Reading, splitting: Splitting) ->
                     yield from reading.rows(file)
 
     payloads = downloads.selectExpr("download_id", "file_name", "lower(file_type)", "payload")
-    if len(downloads.inputFiles()) < spark.sparkContext.defaultParallelism:
-        # So few files would leave cores idle, and opening a payload costs far more than moving it.
+    if _leaves_cores_idle(downloads):
         payloads = full_width(payloads, "download_id")
     rows = materialize(payloads.mapInArrow(read_all, reading.schema()))
     opened = rows.where("path IS NULL").drop("path")
@@ -138,6 +138,14 @@ def _read_files(downloads: DataFrame, reading: Reading, splitting: Splitting) ->
     return opened.unionByName(_read_by_member(landed, reading, splitting))
 
 
+def _leaves_cores_idle(downloads: DataFrame) -> bool:
+    """Only then are payloads shuffled, since opening one costs far more than moving it."""
+    spark, files = downloads.sparkSession, downloads.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    sizes = (Folder(spark, unquote(file)).size() for file in files)
+    return len(files) < cores and sum(sizes) < cores * TASK_BYTES
+
+
 def _read_by_member(downloads: DataFrame, reading: Reading, splitting: Splitting) -> DataFrame:
     """A fault takes the place of its file's rows or, if it is an archive's, of all its rows."""
     spark = downloads.sparkSession

@@ -27,6 +27,10 @@ class Folder:
         found = self._files.globStatus(self._path(pattern)) or ()
         return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
 
+    def size(self) -> int:
+        """The bytes at the location, which may also be a single file."""
+        return self._files.getContentSummary(self._hadoop_path(self.location)).getLength()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
