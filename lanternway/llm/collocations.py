@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from lanternway.functions.sql import derive, named
 from lanternway.llm.batches import whole_text
 from lanternway.llm.phrase_counts import Sampling, frequent_phrases
-from lanternway.operators.joins import splittable_join
+from lanternway.operators.joins import lookup_join, splittable_join
 from lanternway.operators.merge import first, one_per_key
 from lanternway.operators.parallelism import shuffle_partitions
-from lanternway.operators.ranking import top_per_group
+from lanternway.operators.ranking import number_rows, top_per_group
 
 FULL_SCORE = 1_000_000
 NO_LANGUAGE = "und"
@@ -48,13 +48,15 @@ def collocations(
     candidates = counts.where("contains(phrase, ' ')").selectExpr(
         *_PHRASE, "times AS a", "split(phrase, ' ') AS words"
     )
-    ranked = _weakest_cuts(_standing_alone(candidates, covered_percent), counts)
-    # A language's leaders are first drawn in shards, so that no task sorts all its phrases.
-    for peers in (["scope", f"pmod(hash(phrase), {shuffle_partitions(docs)})"], ["scope"]):
-        ranked = top_per_group(ranked, peers, "score DESC, a DESC, phrase", top, "rank")
+    scored = _weakest_cuts(_standing_alone(candidates, covered_percent), counts)
+    # A language's leaders are drawn in shards and ranked in slices, so no task gets all of either.
+    shards = ["scope", f"pmod(hash(phrase), {shuffle_partitions(docs)})"]
+    leaders = top_per_group(scored, shards, "score DESC, a DESC, phrase", top, "rank").drop("rank")
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    ranked = number_rows(leaders, ["scope"], order, "rank", "BIGINT").where(F.col("rank") <= top)
     sizes = counts.where("phrase = ''").selectExpr("scope", "times AS n")
-    return ranked.join(sizes, "scope").selectExpr(
-        "scope AS lang", "bigint(rank) AS rank", "phrase", "a", "l", "r", "n", "score"
+    return lookup_join(ranked, sizes, ["scope"]).selectExpr(
+        "scope AS lang", "rank", "phrase", "a", "l", "r", "n", "score"
     )
 
 

@@ -36,12 +36,14 @@ log = logging.getLogger(__name__)
 # No phrase reaches across one of these.
 CLAUSE_ENDS = b".,;:!?\n\x0b\x0c\r"
 CHUNK_BYTES = 2 * 2**20
+SUMMED_BYTES = 128 * 2**20
 
 _FOLD = bytes.maketrans(CLAUSE_ENDS, b"." * len(CLAUSE_ENDS)).lower()
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # A key's top bits choose a 64-bit cell of the filter, and three groups of its low ones a bit each.
 _BIT_SHIFTS = (0, 6, 12)
 _SEGMENT_CELLS = 2**14
+_COUNTED = ["scope", "phrase", "on_border"]
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -219,11 +221,38 @@ def _count(
 
     schema = "scope STRING, task INT, on_border BOOLEAN, times BIGINT, phrases STRING"
     dealt = texts.mapInArrow(count_covered, schema).repartitionById(tasks, "task")
-    listed = derive(dealt, phrase=r"explode(split(phrases, '\\.'))")
-    counts = listed.groupBy("phrase", "scope", "on_border", "task")
+    sums = dealt.mapInArrow(
+        partial(_sum_up, min_count=min_count, max_bytes=SUMMED_BYTES),
+        "scope STRING, phrase STRING, on_border BOOLEAN, times BIGINT",
+    )
+    counts = sums.groupBy(*_COUNTED)
     return materialize(counts.agg(*named(times="sum(times)")).where(F.col("times") >= min_count))
 
 
+def _sum_up(batches: Batches, min_count: int, max_bytes: int) -> Batches:
+    """A task gets all the counts of its phrases, and so can drop the rare ones, which are most.
+
+    If they don't fit in `max_bytes` it drops none, and hands on partial sums for Spark to finish.
+    """
+    held, size = [], 0
+
+    def summed(at_least: int) -> Batches:
+        counts = pa.concat_tables(held).group_by(_COUNTED, use_threads=False)
+        sums = counts.aggregate([("times", "sum")]).rename_columns({"times_sum": "times"})
+        held.clear()
+        yield from sums.filter(pc.greater_equal(sums["times"], at_least)).to_batches()
+
+    for batch in batches:
+        phrases = pc.split_pattern(batch["phrases"], ".")
+        rows = batch.drop_columns(["task", "phrases"]).take(phrases.value_parent_indices())
+        held.append(pa.table(rows.append_column("phrase", phrases.flatten())))
+        if (size := size + held[-1].nbytes) > max_bytes:
+            size, min_count = 0, 1
+            yield from summed(min_count)
+    if held:
+        yield from summed(min_count)
+
+
 def _excerpts(batches: Batches, earlier: Broadcast, proposed: Broadcast, max_words: int) -> Batches:
     """The clauses that hold a phrase which is proposed now and wasn't `earlier`."""
     for clauses in _read_clauses(batches, max_words):

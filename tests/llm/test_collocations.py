@@ -6,9 +6,11 @@ from collections import Counter, defaultdict
 import pytest
 
 from lanternway.llm import collocations as ranking
+from lanternway.llm import phrase_counts
 from lanternway.llm.collocations import collocations
 from lanternway.llm.phrase_counts import Sampling, frequent_phrases
 from tests.builders import frame, tuples
+from tests.comparing import settings
 from tests.llm.samples import ODD_TEXTS, with_clashes
 
 SCHEMA = "lang STRING, text STRING"
@@ -54,9 +56,7 @@ def rows():
     return [*made, *odd, ("long", "one clause without an end " * 50_000), ("few", "a b")]
 
 
-@pytest.mark.parametrize(
-    "sampling", [Sampling(), Sampling(fraction=1), Sampling(slack=6), Sampling(filter_bits=3)]
-)
+@pytest.mark.parametrize("sampling", [Sampling(), Sampling(slack=6), Sampling(filter_bits=3)])
 def test_the_ranking_equals_brute_force_whatever_the_sample_proposes(spark, rows, sampling):
     docs = with_clashes(frame(spark, SCHEMA, rows))
     ranked = collocations(docs, min_count=5, top=150, sampling=sampling)
@@ -64,10 +64,14 @@ def test_the_ranking_equals_brute_force_whatever_the_sample_proposes(spark, rows
 
 
 @pytest.mark.parametrize("fraction, expansions", [(0, 3), (1, 0)])
-def test_border_failures_are_expanded_until_closed(spark, rows, caplog, fraction, expansions):
+def test_border_failures_are_expanded_until_closed_even_without_room_to_sum(
+    spark, rows, caplog, monkeypatch, fraction, expansions
+):
+    monkeypatch.setattr(phrase_counts, "SUMMED_BYTES", 500)
     rows = [row for row in rows if None not in row]
     texts = frame(spark, "scope STRING, text STRING", rows)
-    with caplog.at_level(logging.INFO, "lanternway"):
+    small_batches = settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "2000"})
+    with small_batches, caplog.at_level(logging.INFO, "lanternway"):
         counts = frequent_phrases(texts, 5, 4, Sampling(fraction=fraction))
     assert len(caplog.records) == expansions
     assert tuples(counts) == sorted(
