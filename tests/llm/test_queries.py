@@ -1,10 +1,25 @@
 """The ready-made corpus jobs, on whole tables."""
 
+import os
+import zlib
+from itertools import combinations
+
 import duckdb
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from lanternway.llm import queries
-from tests.comparing import assert_same_table
+from tests.builders import tuples
+from tests.comparing import assert_same_table, lowest_connected
+from tests.llm import plain
+
+
+@pytest.fixture(scope="module")
+def texts(data_dir):
+    table = pq.read_table(f"{data_dir}/documents.parquet").sort_by("doc_id")
+    return {row["doc_id"]: row["text"] or "" for row in table.to_pylist()}
 
 
 @pytest.mark.parametrize(
@@ -21,3 +36,44 @@ def test_a_query_agrees_with_its_statement(spark, data_dir, query, statement):
         expected = connection.sql(statement).to_arrow_table()
     assert expected.num_rows > 0
     assert_same_table(query(spark, data_dir).toArrow(), expected)
+
+
+def test_packed_pieces_have_the_library_s_ids_and_waste_little(spark, data_dir, texts):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], queries.WORD_MODEL_FILE)
+    encoded = Tokenizer.from_file(path).encode_batch([*texts.values()], add_special_tokens=False)
+    expected = [
+        (doc_id, no, 2048 * no, len(piece), zlib.crc32(piece))
+        for doc_id, ids in zip(texts, (np.array([*each.ids, 0], "<u4") for each in encoded))
+        for no, piece in enumerate(np.split(ids, range(2048, len(ids), 2048)))
+    ]
+    rows = tuples(queries.packed_sequences(spark, data_dir))
+    assert [row[:5] for row in rows] == expected
+    filled = {}
+    for *_, length, _, sequence_id, offset in sorted(rows, key=lambda row: row[-1]):
+        assert offset == filled.get(sequence_id, 0) and offset + length <= 2048
+        filled[sequence_id] = offset + length
+    assert len(filled) < 1.01 * sum(filled.values()) / 2048 + 1
+
+
+def test_the_mix_holds_every_document_in_the_stated_shares(spark, data_dir, texts):
+    mix = queries.source_mix(spark, data_dir)
+    _, sources, weights, ids = zip(*tuples(mix, "position", "source", "target_weight", "doc_id"))
+    targets = dict(zip(sources, weights))
+    assert set(ids) == texts.keys() and plain.greatest_deviation(sources, targets) < 1
+    assert targets == pytest.approx(targets | queries.SOURCE_SHARES)
+
+
+def test_text_duplicates_equal_all_pairs(spark, data_dir, texts):
+    prints = {doc_id: plain.fingerprint(text) for doc_id, text in texts.items()}
+    close = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 4]
+    lowest = lowest_connected(close)
+    found = queries.text_duplicates(spark, data_dir).select("doc_id", "fingerprint", "component_id")
+    assert tuples(found) == [(no, f"{prints[no]:016x}", lowest.get(no, no)) for no in prints]
+
+
+def test_embedding_duplicates_equal_all_pairs(spark, data_dir):
+    table = pq.read_table(f"{data_dir}/embeddings.parquet").sort_by("vec_id")
+    vectors = np.array(table["embedding"].to_pylist())
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = zip(table["vec_id"].to_pylist(), (units @ units.T >= 0.9).sum(axis=1) - 1)
+    assert tuples(queries.embedding_duplicates(spark, data_dir), "vec_id", "n_links") == [*expected]
