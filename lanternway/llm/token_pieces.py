@@ -3,13 +3,14 @@
 Ids are held as bytes, four little-endian ones each, which is how training loaders map them.
 """
 
+import pickle
 import string
 from collections.abc import Callable, Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -59,9 +60,11 @@ class WordEncoder(TextEncoder):
             raise ValueError(f"{path} doesn't mark the ends of words; use a TextEncoder")
         tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
         self._ends_word = np.array([token.endswith(suffix) for token in tokens])
-        self._table_bits = table_bits
+        self._table_bits, self._table = table_bits, None
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
+        if self._table is None:
+            self._table = np.zeros(2**self._table_bits, _ENTRY)
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary
@@ -72,10 +75,6 @@ class WordEncoder(TextEncoder):
         in_order = pc.binary_join_element_wise(of_stems, of_rests, b"").take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"")
 
-    @cached_property
-    def _table(self) -> np.ndarray:
-        return np.zeros(2**self._table_bits, _ENTRY)
-
     def _recalled(self, parts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.BinaryArray:
         coded = parts.dictionary_encode()
         padded = pc.ascii_rpad(coded.dictionary, _KEY_BYTES).view(pa.binary())
@@ -105,6 +104,16 @@ class WordEncoder(TextEncoder):
         return _as_binary(ids, counts)
 
 
+class _WithItsCode:
+    """Spark pickles a broadcast without its class, which executors would then need installed."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def _sizes(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).to_numpy()
 
@@ -148,7 +157,7 @@ def token_pieces(
     if max_length < 1:
         raise ValueError("a piece must hold a token")
     # As a broadcast, the encoder is loaded once per worker and keeps what it learns between tasks.
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = docs.sparkSession.sparkContext.broadcast(_WithItsCode(encoder))
     end, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
