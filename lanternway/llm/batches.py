@@ -91,6 +91,15 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
+def length_bands(lists: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, int]]:
+    """The rows of each band of lists, and a width that pads none to over twice its length."""
+    lengths = pc.list_value_length(lists).to_numpy().clip(min=1)
+    bands = np.frexp(lengths)[1]
+    for band in np.unique(bands):
+        rows = np.flatnonzero(bands == band)
+        yield rows, int(lengths[rows].max())
+
+
 def with_results(
     frame: DataFrame, costly: Column, columns: Callable[[Column], dict[str, Column]]
 ) -> DataFrame:

@@ -8,14 +8,17 @@ Vectors are dealt into shards and queries into blocks, both of bounded size, and
 one shard for one block. Neither side is broadcast, since both grow with the data.
 """
 
+from functools import cached_property
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanternway.functions.sql import derive
-from lanternway.llm.batches import as_matrix, is_finite
-from lanternway.operators.fetch import summarize
+from lanternway.llm.batches import as_matrix, is_finite, length_bands
 from lanternway.operators.parallelism import shuffle_partitions
 from lanternway.operators.ranking import top_per_group
 from lanternway.operators.reuse import materialize
@@ -46,27 +49,26 @@ def top_k_by_inner_product(
     scores beyond 64 bits saturate. Ties go to the lower id; ids are integers.
 
     On either side, rows take no part if they have no id or their vector is null or holds a null or
-    non-finite value. Short and empty vectors count as padded with zeros. Rows that repeat an id are
-    one row, with the greatest of their vectors. An empty table gives no rows, and other columns are
-    ignored.
+    non-finite value. Short and empty vectors count as padded with zeros; a very long one counts in
+    full, and makes no other longer. Rows that repeat an id are one row, with the greatest of their
+    vectors. An empty table gives no rows, and other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, vectors = (_quantised(side, id_col, vector_col, scale) for side in (queries, vectors))
-    sizes = "count(*)", "coalesce(max(size(vector)), 0)"
-    n_queries, query_width = summarize(queries, *sizes)
-    n_vectors, vector_width = summarize(vectors, *sizes)
-    width = max(query_width, vector_width, 1)
+    n_queries, n_vectors = queries.count(), vectors.count()
     shards = n_vectors // shard_size + 1
     partitions = shuffle_partitions(vectors)
     blocks = max(n_queries // block_size, min(n_queries // 32, (partitions - 1) // shards)) + 1
 
     def search(asking: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(asking, shard, width, k, skip_own_id)
+        return _search_shard(asking, shard, k, skip_own_id)
 
     def dealt(side: DataFrame, first_task: str, step: int, count: int):
         tasks = f"explode(sequence({first_task}, {first_task} + {step * (count - 1)}, {step}))"
-        return derive(side, task=tasks).repartition(partitions, "task").groupBy("task")
+        # Tasks take the partitions in turn. Hashing so few numbers would leave many of those empty.
+        placed = derive(derive(side, task=tasks), slot=f"int(task % {partitions})")
+        return placed.repartitionById(partitions, "slot").groupBy("slot", "task")
 
     by_block = dealt(queries, f"pmod(xxhash64(id), {blocks})", blocks, shards)
     by_shard = dealt(vectors, f"pmod(xxhash64(id), {shards}) * {blocks}", 1, blocks)
@@ -82,37 +84,53 @@ def _quantised(rows: DataFrame, id_col: str, vector_col: str, scale: int) -> Dat
     return materialize(rows.groupBy("id").agg(whole.alias("vector")))
 
 
-def _search_shard(
-    asking: pa.Table, shard: pa.Table, width: int, k: int, skip_own: bool
-) -> pa.Table:
+def _search_shard(asking: pa.Table, shard: pa.Table, k: int, skip_own: bool) -> pa.Table:
+    """Each query's best in each band of lengths. Past the shorter side, every product is zero."""
+
+    def cut(side: pa.Table, rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        band = side.take(rows)
+        return band["id"].to_numpy(), as_matrix(pc.list_slice(band["vector"], 0, width), width)
+
     found = [np.empty((3, 0), np.int64)]
-    if len(asking) and len(shard):
-        index = ImpactIndex(shard["id"].to_numpy(), as_matrix(shard["vector"], width))
-        for query_id, query in zip(asking["id"].to_numpy(), as_matrix(asking["vector"], width)):
+    bands = product(length_bands(asking["vector"]), length_bands(shard["vector"]))
+    for (queries, query_width), (members, member_width) in bands:
+        width = min(query_width, member_width)
+        index = ImpactIndex(*cut(shard, members, width))
+        for query_id, query in zip(*cut(asking, queries, width)):
             ids, scores = index.search(query, k, query_id if skip_own else None)
             found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
     return pa.table(list(np.hstack(found)), names=["query_id", "id", "score"])
 
 
-class ImpactIndex:
-    """The posting segments of some integer vectors."""
+class PostingLists:
+    """Every dimension's segments, each with its size and its lowest and highest value."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self._ids, self._vectors = ids, vectors
-        self._segments: list[np.ndarray] = []
+    def __init__(self, vectors: np.ndarray):
+        self.segments: list[np.ndarray] = []
         described = []
         for dimension, values in enumerate(vectors.T.astype(float, order="C")):
             step = max(1.0, np.ptp(values) / (LEVELS - 1))
             levels = ((values - values.min()) / step).astype(np.uint8)
             postings = np.argsort(levels, kind="stable")
             starts = np.flatnonzero(np.diff(levels[postings].astype(int), prepend=-1))
-            self._segments += np.split(postings, starts[1:])
+            self.segments += np.split(postings, starts[1:])
             extremes = (end.reduceat(values[postings], starts) for end in (np.minimum, np.maximum))
             sizes = np.diff(starts, append=len(values))
             described.append((np.full(len(starts), dimension), sizes, *extremes))
-        self._dimension, self._sizes, self._low, self._high = map(np.concatenate, zip(*described))
-        self._list_starts = np.flatnonzero(np.diff(self._dimension, prepend=-1))
-        self._magnitude = np.maximum.reduceat(np.maximum(-self._low, self._high), self._list_starts)
+        self.dimension, self.sizes, self.low, self.high = map(np.concatenate, zip(*described))
+        self.starts = np.flatnonzero(np.diff(self.dimension, prepend=-1))
+
+
+class ImpactIndex:
+    """Some integer vectors, whose posting lists are made once a search has any to rule out."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        self._ids, self._vectors = ids, vectors
+        self._magnitude = np.abs(vectors, dtype=float).max(axis=0)
+
+    @cached_property
+    def _lists(self) -> PostingLists:
+        return PostingLists(self._vectors)
 
     def search(self, query: np.ndarray, k: int, skip_id: int | None) -> tuple[np.ndarray, ...]:
         """The ids and the scores of the `k` best vectors, best first."""
@@ -127,21 +145,22 @@ class ImpactIndex:
         count = len(self._ids)
         if count <= k:
             return np.arange(count)
-        weight = query[self._dimension]
-        at_low, at_high = weight * self._low, weight * self._high
+        lists = self._lists
+        weight = query[lists.dimension]
+        at_low, at_high = weight * lists.low, weight * lists.high
         most = np.maximum(at_low, at_high)
         order = np.argsort(-np.maximum(np.abs(at_low), np.abs(at_high)))
-        progress = np.cumsum(self._sizes[order]) / self._sizes.sum()
+        progress = np.cumsum(lists.sizes[order]) / lists.sizes.sum()
         rounding = 1e-9 * np.abs(query * self._magnitude).sum()
 
         bounds, unread = np.zeros(count), most.clip(min=0)
         for segments in np.split(order, np.searchsorted(progress, CHECKS[:-1])):
             if not len(segments):
                 continue
-            postings = np.concatenate([self._segments[at] for at in segments.tolist()])
-            bounds += np.bincount(postings, most[segments].repeat(self._sizes[segments]), count)
+            postings = np.concatenate([lists.segments[at] for at in segments.tolist()])
+            bounds += np.bincount(postings, most[segments].repeat(lists.sizes[segments]), count)
             unread[segments] = 0
-            still_to_gain = np.maximum.reduceat(unread, self._list_starts).sum() + rounding
+            still_to_gain = np.maximum.reduceat(unread, lists.starts).sum() + rounding
             leaders = np.argpartition(-bounds, min(4 * k, count - 1))[: 4 * k]
             to_beat = np.sort(self._exact(leaders, query))[-k]
             members = np.flatnonzero(np.maximum(bounds + still_to_gain, -LARGEST) >= to_beat)
