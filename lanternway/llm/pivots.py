@@ -17,14 +17,23 @@ being compared with itself.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanternway.functions.sql import derive, named
-from lanternway.llm.batches import as_matrix, fetch_sample, is_finite, matrix_rows, row_blocks
+from lanternway.llm.batches import (
+    as_matrix,
+    fetch_sample,
+    is_finite,
+    length_bands,
+    matrix_rows,
+    row_blocks,
+)
 from lanternway.llm.grouping import spanning_links, with_component_ids
 from lanternway.operators.fetch import summarize
 from lanternway.operators.joins import splittable_join
@@ -34,6 +43,8 @@ from lanternway.operators.reuse import materialize
 SIGNED_AT_ONCE = 256
 NO_CORE = -1
 TRIAL_LINKS = 1_024
+# Folding vectors to this many dimensions moves a cosine of 0.9 by about 0.01.
+LEAST_FOLDED_WIDTH = 256
 
 
 @dataclass(frozen=True)
@@ -119,7 +130,8 @@ def embedding_groups(
     the threshold may, rarely, be missed, unless the `index` is `EXACT`.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing.
-    Short vectors count as padded with zeros. Repeated rows link with each other and get the same
+    Short vectors count as padded with zeros. A very long one makes no other longer: it is folded to
+    find its pivots, and verified in full. Repeated rows link with each other and get the same
     answer each; a row without an id links but is never kept. An empty table gives no rows, and
     other columns are ignored.
     """
@@ -131,7 +143,8 @@ def embedding_groups(
     distinct = materialize(
         keyed.groupBy("node").agg(*named(id="min(id)", copies="count(*)", vector="first(vector)"))
     )
-    total, width = summarize(distinct, "count(*)", "coalesce(max(size(vector)), 1)")
+    roomy = f"greatest(ceil(2 * avg(size(vector))), {LEAST_FOLDED_WIDTH})"
+    total, width = summarize(distinct, "count(*)", f"least(ifnull(max(size(vector)), 1), {roomy})")
     wanted = min(index.max_pivots, math.ceil(index.pivots_per_root * math.sqrt(total)))
     sample = fetch_sample(distinct.select("node", "vector"), "node", wanted + TRIAL_LINKS, total)
     units = _units(sample["vector"], width)
@@ -140,7 +153,7 @@ def embedding_groups(
     signed = materialize(_signed(distinct.drop("id"), pivots, threshold, index))
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _tile_findings(tile, width, threshold, index)
+        return _tile_findings(tile, threshold, index)
 
     tile = ("pivot", "row_block", "column_block")
     tiles = _tiles(signed, index).repartition(shuffle_partitions(signed), *tile).groupBy(*tile)
@@ -165,7 +178,24 @@ def _scaled(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _units(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    return _unit_rows(_scaled(vectors, width))
+    """Unit vectors of the given width. Only those that fit it keep their angles exactly."""
+    fits, matrix = _fit(vectors, width), np.empty((len(vectors), width))
+    matrix[fits] = _scaled(vectors.filter(fits), width)
+    for row in np.flatnonzero(~fits):
+        matrix[row] = _folded(_scaled(vectors.slice(row, 1), len(vectors[row]))[0], width)
+    return _unit_rows(matrix)
+
+
+def _fit(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return pc.list_value_length(vectors).to_numpy() <= width
+
+
+def _folded(values: np.ndarray, width: int) -> np.ndarray:
+    """Values past `width` are added to the earlier ones, with signs that all vectors share."""
+    places = np.arange(len(values))
+    is_flipped = (np.random.default_rng(0).random(len(values)) < 0.5) & (places >= width)
+    folded = np.bincount(places % width, np.where(is_flipped, -values, values))
+    return folded / np.abs(folded).max() if folded.any() else np.ones(width)
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -192,7 +222,8 @@ def _signed(distinct: DataFrame, pivots: Pivots, threshold: float, index: PivotI
             units = _units(vectors, len(pivots.centre))
             nearest = pivots.nearest(units, index.signature)
             cosines = (units * pivots.units[nearest[:, 0]]).sum(axis=1)
-            core = np.where(cosines >= core_limit, nearest[:, 0], NO_CORE)
+            in_core = (cosines >= core_limit) & _fit(vectors, len(pivots.centre))
+            core = np.where(in_core, nearest[:, 0], NO_CORE)
             yield pa.StructArray.from_arrays([matrix_rows(nearest), core], ["nearest", "core"])
 
     return distinct.withColumn("signature", sign("vector")).select(*distinct.columns, "signature.*")
@@ -241,7 +272,7 @@ def _tiles(signed: DataFrame, index: PivotIndex) -> DataFrame:
     )
 
 
-def _tile_findings(tile: pa.Table, width: int, threshold: float, index: PivotIndex) -> pa.Table:
+def _tile_findings(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
     """For each linked vector of a tile: how many rows it links with, and a node that it joins."""
     rows, columns = (np.flatnonzero(tile[side]) for side in ("is_row", "is_column"))
     nearest = as_matrix(tile["nearest"], len(tile["nearest"][0]))
@@ -258,13 +289,10 @@ def _tile_findings(tile: pa.Table, width: int, threshold: float, index: PivotInd
         candidates = np.triu(candidates, 1)
 
     asked, offered = candidates.any(axis=1), candidates.any(axis=0)
-    rows, columns, vectors = rows[asked], columns[offered], _scaled(tile["vector"], width)
-    squares = (vectors * vectors).sum(axis=1)
-    at_row, at_column = np.nonzero(candidates[asked][:, offered])
+    rows, columns = rows[asked], columns[offered]
+    sides = (tile["vector"].take(side) for side in (rows, columns))
+    at_row, at_column = _verified(*sides, candidates[asked][:, offered], threshold)
     a, b = rows[at_row], columns[at_column]
-    products = (vectors[rows] @ vectors[columns].T)[at_row, at_column]
-    close = products / np.sqrt(squares[a] * squares[b]) >= threshold
-    a, b = a[close], b[close]
 
     copies = tile["copies"].to_numpy()
     n_links = np.bincount(np.r_[a, b], copies[np.r_[b, a]], len(tile)).astype(np.int64)
@@ -275,6 +303,27 @@ def _tile_findings(tile: pa.Table, width: int, threshold: float, index: PivotInd
     return pa.table(findings).filter(n_links > 0)
 
 
+def _verified(
+    rows: pa.ChunkedArray, columns: pa.ChunkedArray, candidates: np.ndarray, threshold: float
+) -> np.ndarray:
+    """The row and the column of each candidate that links. Bands of like length meet in turn."""
+
+    def banded(vectors: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return ((at, _scaled(vectors.take(at), width)) for at, width in length_bands(vectors))
+
+    linked = [np.empty((2, 0), np.intp)]
+    for (at_rows, left), (at_columns, right) in product(banded(rows), banded(columns)):
+        a, b = np.nonzero(candidates[at_rows][:, at_columns])
+        squares = (left * left).sum(axis=1)[a] * (right * right).sum(axis=1)[b]
+        width = min(left.shape[1], right.shape[1])
+        left, right = left[:, :width], right[:, :width]
+        are_few = len(a) * width <= len(left) * len(right)
+        products = (left[a] * right[b]).sum(axis=1) if are_few else (left @ right.T)[a, b]
+        close = products / np.sqrt(squares) >= threshold
+        linked.append([at_rows[a[close]], at_columns[b[close]]])
+    return np.hstack(linked)
+
+
 def _shared_pivots(
     nearest: np.ndarray, counted: np.ndarray | bool, rows: np.ndarray, columns: np.ndarray
 ) -> np.ndarray:

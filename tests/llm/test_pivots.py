@@ -98,3 +98,32 @@ def test_odd_vectors_and_odd_ids(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_table_without_usable_vectors(spark, rows):
     assert tuples(embedding_groups(frame(spark, SCHEMA, rows))) == [(1, 0, 1, True)] * len(rows)
+
+
+def test_huge_vectors_are_verified_in_full_and_pad_no_others(spark):
+    numbers = np.random.default_rng(11)
+    ordinary, (huge, noise) = numbers.normal(size=(5000, 48)), numbers.normal(size=(2, 300_000))
+    odd = [
+        huge,
+        huge + 0.2 * noise,
+        np.r_[huge[:100_000], noise[100_000:]],
+        np.r_[ordinary[3], 1e-3 * noise],
+        np.r_[ordinary[4], -noise],
+    ]
+    vectors = enumerate(each.tolist() for each in [*ordinary, *odd])
+    found = embedding_groups(frame(spark, "vec_id BIGINT, embedding ARRAY<DOUBLE>", vectors))
+    linked = tuples(found.where("n_links > 0"), "vec_id", "n_links", "component_id")
+    assert linked == [(3, 1, 3), (5000, 1, 5000), (5001, 1, 5000), (5003, 1, 3)]
+
+
+def test_links_between_folded_vectors_are_found_at_the_threshold(spark):
+    numbers, pairs, cosine = np.random.default_rng(12), 200, 0.9001
+    vectors = list(numbers.normal(size=(5000, 48)))
+    for _ in range(pairs):
+        one, across = np.linalg.qr(numbers.normal(size=(900, 2)))[0].T
+        vectors += [one, cosine * one + (1 - cosine**2) ** 0.5 * across]
+    rows = enumerate(each.tolist() for each in vectors)
+    found = embedding_groups(frame(spark, "vec_id BIGINT, embedding ARRAY<DOUBLE>", rows))
+    joined = tuples(found.where("NOT kept"), "vec_id", "component_id")
+    assert all(no == root + 1 and root % 2 == 0 and root >= 5000 for no, root in joined)
+    assert len(joined) >= 0.9 * pairs
