@@ -28,6 +28,8 @@ RESTARTS = ("message", "edit", "regenerate", "delete")
 TURNS_PER_PART = 256
 # A conversation with more events than this is rid of the superseded ones before they are gathered.
 LONG_HISTORY = 4_096
+# Its deltas are also joined beforehand, this many at a time.
+DELTAS_PER_RUN = 4_096
 
 _LAST_ROLE = "max(IF(role IS NULL, NULL, struct(seq, role))).role"
 
@@ -185,8 +187,9 @@ def apart(
 def _compacted(events: DataFrame) -> DataFrame:
     """The events of known kinds, with long histories cut down to their last restart and after.
 
-    So a message that was rewritten or redelivered endlessly never lands in one task, and ordinary
-    conversations pay only for a count.
+    Their deltas are joined in numbered runs, each of which stands for all its events. So the events
+    of a message that was rewritten, redelivered or streamed endlessly never land in one task, and
+    ordinary conversations pay only for a count.
     """
     known = events.where(one_of("kind", [*RESTARTS, "delta"])).selectExpr(
         "conv_id",
@@ -203,10 +206,20 @@ def _compacted(events: DataFrame) -> DataFrame:
             *named(since="max(IF(kind = 'delta', NULL, seq))", last_role=_LAST_ROLE)
         )
         live = splittable_join(keyed, latest, ["message"]).where("since IS NULL OR seq >= since")
-        return derive(live, role="last_role").select(*known.columns).distinct()
+        return _in_runs(derive(live, role="last_role").select(*known.columns).distinct())
 
     long = known.groupBy("conv_id").count().where(f"count > {LONG_HISTORY}")
-    return apart(known, long, ["conv_id"], still_live, lambda short: short)
+    return apart(known, long, ["conv_id"], still_live, lambda short: derive(short, run="0L"))
+
+
+def _in_runs(live: DataFrame) -> DataFrame:
+    """Runs are cut by count, so they are even however `seq` jumps or repeats."""
+    numbered = number_rows(live, ["conv_id", "turn"], ["seq", "text", "kind"], "place", "BIGINT")
+    events = derive(numbered, run=f"place DIV {DELTAS_PER_RUN}")
+    deltas = events.where("kind = 'delta'").groupBy("conv_id", "turn", "kind", "role", "run")
+    in_order = "array_join(sort_array(collect_list(struct(place, text))).text, '')"
+    runs = deltas.agg(*named(seq="min(seq)", text=in_order))
+    return runs.unionByName(events.where("kind <> 'delta'").drop("place"))
 
 
 def _folded(log: DataFrame, message: list[str]) -> DataFrame:
@@ -215,7 +228,7 @@ def _folded(log: DataFrame, message: list[str]) -> DataFrame:
         *named(
             role=f"coalesce({_LAST_ROLE}, '')",
             restart="max(IF(kind = 'delta', NULL, struct(seq, kind, text)))",
-            deltas="sort_array(collect_set(IF(kind = 'delta', struct(seq, text), NULL)))",
+            deltas="sort_array(collect_set(IF(kind = 'delta', struct(seq, run, text), NULL)))",
         )
     )
     later = "filter(deltas, each -> restart.seq IS NULL OR each.seq >= restart.seq)"

@@ -42,6 +42,7 @@ def test_a_streamed_exchange_is_folded_and_rendered(spark, capsys):
 @pytest.fixture(params=[chat.LONG_HISTORY, 3], ids=["gathered", "compacted"])
 def histories(request, monkeypatch):
     monkeypatch.setattr(chat, "LONG_HISTORY", request.param)
+    monkeypatch.setattr(chat, "DELTAS_PER_RUN", request.param)
 
 
 def test_texts_of_regular_conversations_are_shuffled_once(spark, capsys):
@@ -82,6 +83,26 @@ def test_ties_and_missing_sequence_numbers(spark, histories):
     assert tuples(final_messages(frame(spark, EVENTS, log)), "text") == [("abc",), ("xy",)]
 
 
+def test_runs_keep_their_order_when_all_deltas_tie(spark, histories):
+    texts = sorted({"a" * length + tail for length in range(6) for tail in ("", "b", "ab", "ba")})
+    log = [(1, *place, "delta", "user", text) for place in ((0, 7), (1, None)) for text in texts]
+    assert tuples(final_messages(frame(spark, EVENTS, log)), "text") == [("".join(texts),)] * 2
+
+
+def test_a_message_of_a_million_deltas_is_gathered_as_few_rows(spark):
+    log = spark.range(1_000_000).selectExpr(
+        "1L AS conv_id",
+        "0L AS turn",
+        "id * id AS seq",
+        "IF(id = 5, 'regenerate', 'delta') AS kind",
+        "'assistant' AS role",
+        "string(id % 997) AS text",
+    )
+    assert chat._compacted(log).count() < 300
+    whole = "".join(str(no % 997) for no in range(5, 1_000_000))
+    assert tuples(final_messages(log)) == [(1, 0, "assistant", whole)]
+
+
 @pytest.mark.parametrize(
     "template", [ChatTemplate(), ChatTemplate("[INST]", "[/INST]", "</s>", ("$$",), escape="\\")]
 )
