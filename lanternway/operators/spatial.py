@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from lanternway.functions import geo
 from lanternway.functions.sql import array_of, derive, named, struct_of
 from lanternway.operators.fetch import summarize
-from lanternway.operators.joins import Lookup
+from lanternway.operators.intervals import interval_links
+from lanternway.operators.joins import Lookup, splittable_join
 from lanternway.operators.reuse import evaluate_once, materialize, shared
 
 EDGES = ("south_lat", "north_lat", "west_lon", "east_lon")
@@ -75,75 +76,39 @@ def overlap_links(boxes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Links `(a, b)` between box keys that connect exactly what chains of overlaps connect.
 
     Boxes of like size that hold the same anchor point form a pile, and are linked to its lowest
-    member. No box is compared with another: two piles whose bounds meet are decided as wholes, and
-    give one link at most. Unless boxes are very slender, a pile has few neighbours of its size.
+    member. Piles are then connected by sweeping slabs of longitude from south to north. No pair of
+    boxes is ever formed, so whatever their shapes, a box costs only a few rows for each doubling of
+    the greatest width. Edges have six decimals.
     """
-    anchored = materialize(
-        boxes.where(_HOLDS_POINTS).selectExpr(
-            f"struct({', '.join(key)}) AS a",
-            *EDGES,
-            struct_of(lat=_anchor(*EDGES[:2]), lon=_anchor(*EDGES[2:])) + " AS _pile",
-        )
-    )
-    outward = dict(zip(EDGES, ("min", "max", "min", "max"), strict=True))
-    inward = dict(zip(EDGES, ("max", "min", "max", "min"), strict=True))
-    piles = anchored.groupBy("_pile").agg(
-        *named(head="min(a)", **{edge: f"{end}({edge})" for edge, end in outward.items()}),
-        *named(common=struct_of(**{edge: f"{end}({edge})" for edge, end in inward.items()})),
+    exact = boxes.where(_HOLDS_POINTS).selectExpr(
+        f"struct({', '.join(key)}) AS a", *(f"bigint({edge} * 1000000) AS {edge}" for edge in EDGES)
     )
-    piles = materialize(derive(piles, _level=_level_for(_SIZE)))
-    within_piles = anchored.join(piles.selectExpr("_pile", "head AS b"), "_pile").select("a", "b")
-
-    neighbours = shared(_neighbouring_piles(piles))
-    surely_overlap = _overlap("one.common", "other.common")
-    settled = neighbours.where(surely_overlap).selectExpr("one.head AS a", "other.head AS b")
-    # Outlines are first taken of slices of each pile, so that no task sorts a whole pile.
-    outlines = _outline(_outline(anchored, "_pile, pmod(hash(a), 1024)"), "_pile")
-    swept = _overlapping_piles(neighbours.where(f"NOT ({surely_overlap})"), outlines)
-    return within_piles.unionByName(settled).unionByName(swept)
-
-
-def _overlap(one: str, other: str) -> str:
-    sides = ((one, other), (other, one))
-    spans = (EDGES[:2], EDGES[2:])
-    return " AND ".join(f"{a}.{low} <= {b}.{high}" for a, b in sides for low, high in spans)
-
-
-def _neighbouring_piles(piles: DataFrame) -> DataFrame:
-    """Each pair `(one, other)` of piles whose bounds meet, from the first cell where they do."""
-    levels = summarize(piles, _LEVELS_IN_USE)[0] or [0]
-    residents = _per_cell(derive(piles, other="struct(*)")).select(*_CELL, "other")
-    at_coarser_levels = f"explode(filter({array_of(levels)}, level -> level >= _level))"
-    visitors = _per_cell(derive(derive(piles, one="struct(*)"), _level=at_coarser_levels))
-    pairs = visitors.select(*_CELL, "one").join(residents, list(_CELL))
-    return pairs.where(
-        f"""(one._level < other._level OR one._pile < other._pile) AND {_overlap("one", "other")}
-        AND _row = {_cell("greatest(one.south_lat, other.south_lat)")}
-        AND _column = {_cell("greatest(one.west_lon, other.west_lon)")}"""
-    ).select("one", "other")
-
-
-def _overlapping_piles(neighbours: DataFrame, outlines: DataFrame) -> DataFrame:
-    """A link between the heads of those neighbouring piles in which some two boxes overlap.
-
-    Measured from one anchor towards the other, two boxes overlap if the first one's far corner
-    passes the second one's near corner on both axes. A sweep along x keeps the farthest y so far.
+    anchor = struct_of(lat=_anchor(*EDGES[:2]), lon=_anchor(*EDGES[2:]))
+    anchored = materialize(derive(exact, _pile=anchor))
+    heads = anchored.groupBy("_pile").agg(*named(b="min(a)"))
+    piled = materialize(splittable_join(anchored, heads, ["_pile"]).drop("_pile"))
+    return piled.select("a", "b").unionByName(interval_links(_in_slabs(piled)))
+
+
+def _in_slabs(piled: DataFrame) -> DataFrame:
+    """Each box's span of latitude, in the slabs of a segment tree over longitude.
+
+    A box is a hub in the few slabs that together make up its width, and visits every slab that its
+    west edge lies in. Two boxes share a longitude exactly if one visits a slab of the other.
     """
-    sides = neighbours.selectExpr(
-        "one.head AS a",
-        "other.head AS b",
-        "one._pile.lon <= other._pile.lon AS eastward",
-        "one._pile.lat <= other._pile.lat AS northward",
-        "stack(2, true, one._pile, false, other._pile) AS (is_first, _pile)",
-    )
-    corners = derive(
-        sides.join(outlines.drop("a"), "_pile"),
-        x="IF(is_first = eastward, east_lon, west_lon) * IF(eastward, 1, -1)",
-        y="IF(is_first = northward, north_lat, south_lat) * IF(northward, 1, -1)",
+    (top,) = summarize(piled, "coalesce(length(bin(max(east_lon - west_lon + 1))) - 1, 0)")
+    levels = derive(
+        derive(piled, level=f"explode(sequence(0, {top}))"),
+        start="shiftright(west_lon - 1, level) + 1",
+        stop="shiftright(east_lon + 1, level)",
     )
-    farthest = "max(IF(is_first, y, NULL)) OVER (PARTITION BY a, b ORDER BY x DESC)"
-    swept = derive(corners, is_passed=f"NOT is_first AND {farthest} >= y")
-    return swept.groupBy("a", "b").agg(*named(meet="any(is_passed)")).where("meet").drop("meet")
+    # Of the slabs within a box's width, all but an odd one at either end lie in a wider such slab.
+    slabs = """stack(3,
+        IF(start < stop AND start % 2 <> 0, start, NULL), true,
+        IF(start < stop AND stop % 2 <> 0, stop - 1, NULL), true,
+        shiftright(west_lon, level), false) AS (slab, is_hub)"""
+    placed = levels.selectExpr("*", slabs).where("slab IS NOT NULL")
+    return derive(placed, track="struct(level, slab)", low="south_lat", high="north_lat", node="b")
 
 
 def proximity_links(points: DataFrame, metres: float, max_latitude: float) -> DataFrame:
@@ -223,23 +188,6 @@ def _level_for(size: float | str) -> str:
 
 
 def _anchor(low: str, high: str) -> str:
-    """A coarse lattice point within a span, in millionths of a degree. Similar spans share it."""
-    start, end = (f"CAST({edge} * 1000000 AS BIGINT)" for edge in (low, high))
-    bits = f"length(bin({end} - {start} + 1)) - 1"
-    return f"shiftleft(shiftright({end}, {bits}), {bits})"
-
-
-def _outline(boxes: DataFrame, pile: str) -> DataFrame:
-    """Drop the boxes that, towards each of the four corners, another box of the pile reaches past.
-
-    All boxes of a pile hold its anchor, so whatever a dropped box overlaps, a kept one does too.
-    """
-    stands_out = []
-    for order in ("north_lat DESC", "south_lat"):
-        earlier = (
-            f"OVER (PARTITION BY {pile} ORDER BY {order}, hash(a), a"
-            " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        )
-        stands_out += [f"east_lon > max(east_lon) {earlier}", f"west_lon < min(west_lon) {earlier}"]
-    marked = derive(boxes, _stands_out=f"coalesce({' OR '.join(stands_out)}, true)")
-    return marked.where("_stands_out").drop("_stands_out")
+    """A coarse lattice point within a span of whole numbers. Similar spans share it."""
+    bits = f"length(bin({high} - {low} + 1)) - 1"
+    return f"shiftleft(shiftright({high}, {bits}), {bits})"

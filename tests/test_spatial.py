@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from lanternway.operators.components import connected_components
+from lanternway.operators.intervals import interval_links
 from lanternway.operators.joins import BROADCAST_BYTES_SETTING
 from lanternway.operators.spatial import EDGES, overlap_links, points_in_boxes, proximity_links
 from lanternway.plans import proximity
@@ -170,3 +171,54 @@ def test_a_crowded_square_of_points_gives_few_links(spark, count):
     links = proximity_links(frame(spark, POINTS, points), 50, max_latitude=26)
     assert links.count() < count + 100
     assert tuples(connected_components(links).groupBy("root").count(), "count") == [(count - 1,)]
+
+
+def test_crossing_strips_give_few_links(spark):
+    spans = [((10 * no, 10 * no + 3), (0, 10_000)) for no in range(1000)]
+    edges = [one + other for pair in spans for one, other in (pair, pair[::-1])]
+    strips = [(no, *map(degrees, each)) for no, each in enumerate(edges)]
+    links = tuples(overlap_links(frame(spark, BOXES, strips), ["box"]), "a.box", "b.box")
+    assert set(components(range(2000), links).values()) == {0}
+    assert len(links) < 3 * len(strips)
+
+
+def test_slender_boxes_link_only_if_they_touch_to_the_millionth(spark):
+    chance, edges = random.Random(7), []
+    for _ in range(900):
+        south, west = chance.randrange(-150, 150), chance.randrange(-150, 150)
+        height, width = chance.sample([chance.randrange(2), chance.randrange(40)], 2)
+        edges.append((south, south + height, west, west + width))
+    overlaps = [
+        (one, other)
+        for (one, a), (other, b) in combinations(enumerate(edges), 2)
+        if max(a[0], b[0]) <= min(a[1], b[1]) and max(a[2], b[2]) <= min(a[3], b[3])
+    ]
+    boxes = [(no, *map(degrees, each)) for no, each in enumerate(edges)]
+    boxes += [*boxes[:50], (900, None, *boxes[0][2:])]
+    links = tuples(overlap_links(frame(spark, BOXES, boxes), ["box"]), "a.box", "b.box")
+    expected = components(range(901), overlaps)
+    assert components(range(901), links) == expected
+    assert 20 < len(set(expected.values())) < 500
+    assert overlap_links(frame(spark, BOXES, []), ["box"]).isEmpty()
+
+
+def test_a_crowded_track_is_swept_across_its_slices(spark):
+    chance, intervals = random.Random(8), []
+    for node in range(700):
+        low, length = chance.randrange(-1500, 1500), chance.choice([*[0, 1, 4, 9] * 15, 250])
+        intervals.append((chance.choice([0, 0, 0, 1]), low, low + length, node, node % 3 == 0))
+    intervals += [(0, 7, 7, node, False) for node in range(700, 1000)]
+    overlaps = [
+        (a[3], b[3])
+        for a, b in combinations(intervals, 2)
+        if a[0] == b[0] and max(a[1], b[1]) <= min(a[2], b[2]) and (a[4] or b[4])
+    ]
+    given = frame(spark, "track INT, low INT, high INT, node INT, is_hub BOOLEAN", intervals)
+    thin_slices = {
+        "spark.sql.shuffle.partitions": "40",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, thin_slices):
+        links = tuples(interval_links(given))
+    assert components(range(1000), links) == components(range(1000), overlaps)
+    assert len(links) <= 2 * len(intervals)
