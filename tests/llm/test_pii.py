@@ -17,6 +17,7 @@ from lanternway.llm.shapes import Shaper
 from tests.builders import frame, tuples
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, SYLLABLES, documents, prose
+from tests.llm.written_sentences import HARMLESS, PERSONAL, marked_span
 
 EXAMPLES = "text STRING, spans ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"
 
@@ -67,6 +68,16 @@ def test_held_out_spans_are_found_exactly(tagger):
     assert len(found & wanted) > 0.96 * max(len(found), len(wanted))
 
 
+def test_accuracy_on_sentences_that_follow_no_template(tagger):
+    texts, starts, ends = zip(*map(marked_span, PERSONAL))
+    covered = [
+        any(first <= start and end <= last for _, first, last in spans)
+        for spans, start, end in zip(tagger.spans(list(texts)), starts, ends)
+    ]
+    assert sum(covered) >= 0.65 * len(PERSONAL)
+    assert sum(map(bool, tagger.spans(list(HARMLESS)))) <= 0.25 * len(HARMLESS)
+
+
 def test_clean_texts_are_left_alone(tagger):
     chance = random.Random(1)
     texts = [prose(chance, 2000, tag) for tag in SYLLABLES]
