@@ -47,21 +47,31 @@ def store_links(warehouse: Warehouse, records: DataFrame, links: DataFrame) -> N
     publish_in_order(drafts)
 
 
+def record_observations(warehouse: Warehouse, hours: DataFrame) -> None:
+    """Upsert the kept observations that have an accident, in the months around some `hours`."""
+    accidents, observed = _around(warehouse, hours, schema.ACCIDENTS, schema.OBSERVATIONS)
+    needed = select_columns(accidents, *CELL_HOUR).distinct().hint("merge")
+    matches = observed.join(needed, list(CELL_HOUR), "left_semi")
+    warehouse.upsert(schema.WEATHER, weather.latest_records(matches))
+
+
 def link_stored_weather(warehouse: Warehouse, hours: DataFrame) -> None:
     """Refer the unlinked accidents in the months around each `weather_hour` to stored records."""
-    # The last half hour of a month belongs to the next month's first hour.
-    around = derive(hours, moment="explode(array(weather_hour, weather_hour - INTERVAL 1 MINUTE))")
-    months = materialize(around.selectExpr("year(moment)", "month(moment)").distinct())
-    accidents, records = (
-        warehouse.table(spec).read_partitions_of(months.toDF(*spec.period))
-        for spec in (schema.ACCIDENTS, schema.WEATHER)
-    )
+    accidents, records = _around(warehouse, hours, schema.ACCIDENTS, schema.WEATHER)
     unlinked = accidents.where(f"{_RECORD} = {schema.NO_WEATHER}")
     located = select_columns(unlinked, "accident_id", *schema.ACCIDENTS.period, *CELL_HOUR)
     links = _links(derive(located, weather_record_id=weather.record_id()), records)
     warehouse.table(schema.ACCIDENTS).draft_change(links, _set_reference).publish()
 
 
+def _around(warehouse: Warehouse, hours: DataFrame, *specs: schema.TableSpec) -> list[DataFrame]:
+    """The rows of some tables in the months around each `weather_hour`."""
+    # The last half hour of a month belongs to the next month's first hour.
+    around = derive(hours, moment="explode(array(weather_hour, weather_hour - INTERVAL 1 MINUTE))")
+    months = materialize(around.selectExpr("year(moment)", "month(moment)").distinct())
+    return [warehouse.table(spec).read_partitions_of(months.toDF(*spec.period)) for spec in specs]
+
+
 def write_fetch_plans(
     warehouse: Warehouse, stage: WeatherStage, years: Sequence[int], today: date
 ) -> None:

@@ -1,9 +1,8 @@
 """Linking accidents to their weather while both keep arriving.
 
-A stream-stream join pairs the cells and hours that have had an accident with the readings for them.
-Either may come years before the other, so there is no watermark, and Spark's state store keeps both
-sides. An hour enters the join once, however many accidents it has; those that come after its
-weather find that in the stored table.
+Either may come years before the other, so nothing can ever be forgotten. The latest observation of
+every cell and hour therefore waits in a table instead of Spark's state store, and a batch joins
+just the stored accidents and observations of the months that it touches.
 """
 
 from functools import partial
@@ -11,11 +10,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from lanternway.jobs.accidents import load_checked
-from lanternway.jobs.weather import link_stored_weather
+from lanternway.jobs.weather import link_stored_weather, record_observations
 from lanternway.operators.fetch import summarize
-from lanternway.operators.reuse import materialize
+from lanternway.operators.merge import last, one_per_key
+from lanternway.operators.reuse import materialize, set_aside
 from lanternway.plans import weather
-from lanternway.plans.facts import LandedFacts, ValidFacts
+from lanternway.plans.facts import ValidFacts
 from lanternway.session import concurrently
 from lanternway.sources.accident_rows import IS_VALID, check_rows
 from lanternway.sources.weather import READING_ORDER
@@ -25,6 +25,7 @@ from lanternway.streaming.figures import counted, store_counts
 from lanternway.streaming.runner import run_stream
 
 STREAM_NAME = "link_stream"
+_OBSERVED = (*weather.CELL_HOUR, *schema.OBSERVATIONS.updated)
 
 
 def stream_links(
@@ -34,25 +35,18 @@ def stream_links(
 
     `landed` is a stream of accident rows and `staged` one of weather readings. Invalid accident
     rows are quarantined, by the calendar as it is at the start, and both inputs are counted per
-    batch. Accidents that other jobs load don't pass the join; `jobs.weather` finds their weather.
+    batch. Accidents that other jobs load are linked only once a batch touches their month.
     """
     calendar = warehouse.calendar()
     reports = counted(check_rows(landed, calendar), "accident_rows", IS_VALID)
     readings = counted(weather.with_weather_hour(staged), "weather_hours", weather.IS_READABLE)
 
-    hours = LandedFacts(landed, calendar=calendar).rows(*weather.CELL_HOUR).dropDuplicates()
-    observations = readings.where(weather.IS_OBSERVATION).select(
-        *weather.CELL_HOUR, *weather.STORED_MEASURES.values(), *READING_ORDER
-    )
-    matches = observations.join(hours, list(weather.CELL_HOUR))
+    observations = readings.where(weather.IS_OBSERVATION).select(*_OBSERVED)
     # One query carries both, so that a batch's accidents and weather are committed together.
-    both = reports.selectExpr("struct(*) AS report").unionByName(
-        matches.selectExpr("struct(*) AS reading"), allowMissingColumns=True
-    )
     run_stream(
-        both,
-        lambda batch, _batch_id: _merge_batch(warehouse, materialize(batch)),
-        f"{warehouse.progress.location}/{STREAM_NAME}",
+        reports.unionByName(observations, allowMissingColumns=True),
+        lambda batch, _batch_id: _merge_batch(warehouse, set_aside(batch, warehouse.spark)),
+        f"{warehouse.progress.location}/{STREAM_NAME}_files",
         every,
         partial(store_counts, warehouse, STREAM_NAME),
     )
@@ -60,15 +54,23 @@ def stream_links(
 
 def _merge_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     """Each step ignores order and repeats, so a batch that was stopped halfway can be replayed."""
-    reports, readings = (
-        batch.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("report", "reading")
-    )
+    reports = batch.where("weather_hour IS NULL").drop(*_OBSERVED)
+    readings = batch.where("weather_hour IS NOT NULL").select(*_OBSERVED)
     loads = (
         partial(load_checked, warehouse, reports),
-        partial(warehouse.upsert, schema.WEATHER, weather.latest_records(readings)),
+        partial(_keep_observations, warehouse, readings),
     )
-    sizes = summarize(batch, "count(report)", "count(reading)")
+    sizes = summarize(batch, "count_if(weather_hour IS NULL)", "count(weather_hour)")
     warehouse.expect(sizes[0])
     concurrently(warehouse.spark, *(load for load, rows in zip(loads, sizes) if rows))
     of_accidents = ValidFacts(reports.where(IS_VALID)).rows("weather_hour")
-    link_stored_weather(warehouse, of_accidents.union(readings.select("weather_hour")))
+    hours = materialize(of_accidents.union(readings.select("weather_hour")).distinct())
+    record_observations(warehouse, hours)
+    link_stored_weather(warehouse, hours)
+
+
+def _keep_observations(warehouse: Warehouse, readings: DataFrame) -> None:
+    spec = schema.OBSERVATIONS
+    latest = one_per_key(readings, spec.key, last(spec.updated, by=READING_ORDER))
+    month = ("year(weather_hour) AS observation_year", "month(weather_hour) AS observation_month")
+    warehouse.upsert(spec, latest.selectExpr("*", *month))

@@ -143,6 +143,20 @@ def test_links_whichever_side_comes_first(spark, warehouse, tmp_path, monkeypatc
     ]
 
 
+def test_the_link_stream_writes_a_file_a_month_and_holds_no_state(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), buckets=1)
+    hours = range(1, 24)
+    land_file(tmp_path, "accident_rows", [party(no, accident_time=f"{no}0000") for no in hours])
+    land_file(tmp_path, "weather_hours", [reading(no, f"2024-01-01T{no:02}:00") for no in hours])
+    staged = as_staged(stream_landed(spark, str(tmp_path), "weather_hours"))
+    links.stream_links(warehouse, stream_landed(spark, str(tmp_path), "accident_rows"), staged)
+    linked = accidents_with_weather(warehouse, "row_id")
+    assert tuples(linked, "row_id", "reading_id") == [(no, no) for no in hours]
+    for spec in (*schema.ACCIDENT_FACTS, schema.WEATHER):
+        assert len(warehouse.read(spec).inputFiles()) == 1
+    assert not list(tmp_path.glob("warehouse/progress/*/state/*"))
+
+
 def test_a_batch_gives_out_only_the_weeks_that_it_changes(spark, tmp_path):
     responses = landed(spark, "place_responses", [place(1)])
     sites = markets.market_sites(markets.market_listings(market_places(responses)))
