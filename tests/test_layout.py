@@ -15,6 +15,7 @@ from lanternway.plans.hotspots import hotspots
 from lanternway.plans.pedestrians import pedestrians
 from lanternway.plans.slices import Slice
 from lanternway.storage import schema
+from lanternway.storage.layout import Layout
 from lanternway.storage.warehouse import Warehouse
 from tests.builders import MARCH, WALKER, landed, party, tuples
 from tests.comparing import plan_nodes, scanned, settings
@@ -58,6 +59,14 @@ def test_facts_stay_together_across_upserts_sessions_and_new_buckets(spark, tmp_
     assert_holds(warehouse, HISTORY + LATER)
 
 
+@pytest.mark.parametrize("buckets", [0, 1])
+def test_a_month_is_one_file_without_adaptive_execution_too(spark, tmp_path, buckets):
+    rows = spark.range(0, 300, 1, 6).selectExpr("id", "int(id % 3) AS month")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        Layout(bucket_by="id", buckets=buckets).write(rows, f"{tmp_path}/rows", ["month"])
+    assert len(list(tmp_path.glob("rows/month=*/*.parquet"))) == 3
+
+
 def test_buckets_grow_as_the_root_of_the_rows(warehouse):
     warehouse.expect(rows=4 * 10**12)
     warehouse.expect(rows=1)
