@@ -4,10 +4,6 @@ Block j, counted from 0, of a source with weight w is released in slot floor(j /
 placed before slot ceil((j + 1) / w). Each slot goes to the released block with the earliest
 deadline. After any number of slots, every source is then less than one block from its share.
 
-More than `MAX_ENTRANTS` sources are scheduled as teams whose weights lie within 2% of each other,
-of which there can't be that many. A team's slots go to its blocks in the order of their ideal times
-(j + 1/2) / w. That keeps every source, of any number, less than 1.01 blocks from its share.
-
 The slots are dealt out in parallel by `timetable`, and each document is joined to its block's. All
 of this is DataFrame and SQL code; no Python runs on the executors.
 """
@@ -22,12 +18,9 @@ from lanternway.functions.sql import derive, named
 from lanternway.llm.timetable import deadline, release, timetable
 from lanternway.operators.fetch import summarize
 from lanternway.operators.joins import lookup_join
-from lanternway.operators.parallelism import full_width, shuffle_partitions
-from lanternway.operators.ranking import number_rows
+from lanternway.operators.parallelism import shuffle_partitions
 from lanternway.operators.reuse import materialize
 
-MAX_ENTRANTS = 2_000
-TEAM_RATIO = 1.02
 WEIGHT_DIGITS = 14
 # A mix this many times as long as its corpus comes from a mistake in the weights.
 MAX_GROWTH = 1_000
@@ -42,7 +35,6 @@ SCHEDULE_COLUMNS = (
     "position",
     "in_mix",
 )
-_BLOCKS_PER_ROW = 2**16
 
 
 def given_weights(spark: SparkSession, weights: Mapping[str | None, float]) -> DataFrame:
@@ -123,10 +115,7 @@ def pfair_schedule(
     shares = _shares(buckets, weights)
     n_sources, period = summarize(shares, "count(*)", "coalesce(sum(share), 1)")
     slots = _length_of_mix(shares, period, block_size, until)
-    if n_sources <= MAX_ENTRANTS:
-        turns = timetable(shares, period, slots, max(frame_size, n_sources))
-    else:
-        turns = _timetable_of_teams(shares, period, slots, frame_size)
+    turns = timetable(shares, n_sources, period, slots, frame_size)
 
     seats = derive(
         lookup_join(turns, shares.select("source", "size"), ["source"]),
@@ -171,22 +160,6 @@ def _length_of_mix(shares: DataFrame, period: int, block_size: int, until: str |
     return slots
 
 
-def _timetable_of_teams(shares: DataFrame, period: int, slots: int, frame_size: int) -> DataFrame:
-    members = derive(shares, team=f"floor(log({TEAM_RATIO}D, share))")
-    teams = materialize(members.groupBy(*named(source="team")).agg(*named(share="sum(share)")))
-    of_teams = timetable(teams, period, slots, max(frame_size, teams.count()))
-
-    due = derive(members, last=f"floor(share / {period} * {slots}) + 2")
-    stretches = derive(due, first=f"explode(sequence(0L, last, {_BLOCKS_PER_ROW}L))")
-    blocks = derive(
-        full_width(stretches, "source", "first"),
-        block=f"explode(sequence(first, least(first + {_BLOCKS_PER_ROW - 1}, last)))",
-    ).selectExpr("team", "source", "block", "(block + 0.5D) / share AS ideal")
-    queued = number_rows(blocks, ["team"], ["ideal", "source"], "turn", kind="BIGINT")
-    turns = of_teams.selectExpr("source AS team", "block + 1 AS turn", "slot")
-    return queued.join(turns, ["team", "turn"]).select("source", "block", "slot")
-
-
 def _numbered(rows: DataFrame, buckets: DataFrame, shares: DataFrame) -> DataFrame:
     """Number each source's rows from 0 by lot. A large source is spread over ranges of lots."""
     before = F.sum("count").over(Window.partitionBy("source").orderBy("bucket")) - F.col("count")

@@ -9,15 +9,16 @@ so far. Blocks due after the frame's start, at most one per source, stand at the
 and have left it only where it became too short to hold them all.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanternway.functions.sql import derive, named
-from lanternway.operators.parallelism import shuffle_partitions
+from lanternway.functions.sql import derive
+from lanternway.operators.parallelism import full_width, shuffle_partitions
 from lanternway.operators.reuse import materialize
 
 # The releases and deadlines of a source with next to no weight stop here instead of overflowing.
 LAST_SLOT = 2**62
+_FRAMES_PER_ROW = 2**12
 
 
 def release(block: str, period: int) -> str:
@@ -30,17 +31,21 @@ def deadline(block: str, period: int) -> str:
     return _slot(f"{_product(f'{block} + 1', period)} + share - 1")
 
 
-def timetable(shares: DataFrame, period: int, slots: int, frame_size: int) -> DataFrame:
+def timetable(
+    shares: DataFrame, n_sources: int, period: int, slots: int, frame_size: int
+) -> DataFrame:
     """The `source` and `block` of each `slot` below `slots`. Equal deadlines go by source.
 
-    `shares` holds `(source, share)`, whole numbers that add up to `period`. A frame must have at
-    least as many slots as there are sources; a task then holds two frames' blocks at most.
+    `shares` holds `n_sources` rows of `(source, share)`, whole numbers that add up to `period`. A
+    frame gets at least as many slots as there are sources, and so under twice as many blocks.
     """
+    frame_size = max(frame_size, n_sources)
     frames = -(-slots // frame_size)
     arrivals = materialize(_arrivals(shares, period, frames, frame_size))
     fresh = arrivals.selectExpr("frame", "job", f"int(release % {frame_size}) AS ready")
-    carried = derive(_carried_over(arrivals, frames, frame_size), ready="0")
-    turns = _earliest_deadline_first(fresh.unionByName(carried), frame_size)
+    carried = derive(_carried_over(arrivals, n_sources, frames, frame_size), ready="0")
+    turns = _take_turns(fresh.unionByName(carried), F.asc("job"), frame_size + n_sources)
+    turns = turns.where(F.col("turn") < frame_size)
     placed = turns.selectExpr("job.source", "job.block", f"frame * {frame_size} + turn AS slot")
     return placed.where(F.col("slot") < slots)
 
@@ -66,14 +71,15 @@ def _arrivals(shares: DataFrame, period: int, frames: int, frame_size: int) -> D
     def released_before(frame: str, share: str) -> str:
         return f"(({_product(f'({frame}) * {frame_size}', share)} + {period - 1}) DIV {period})"
 
-    sources = shares.agg(F.collect_list(F.struct("source", "share"))).scalar()
-    starts = shares.sparkSession.range(frames).toDF("frame").withColumn("sources", sources)
-    earlier = f"aggregate(sources.share, 0L, (n, each) -> n + {released_before('frame', 'each')})"
+    frame, last = Window.partitionBy("frame"), max(frames - 1, 0)
+    stretches = derive(shares, first=f"explode(sequence(0L, {last}L, {_FRAMES_PER_ROW}L))")
+    stretch = f"explode(sequence(first, least(first + {_FRAMES_PER_ROW - 1}, {last}L))) AS frame"
+    starts = full_width(stretches, "source", "first").selectExpr("source", "share", stretch)
     spans = derive(
-        derive(starts, earlier=earlier).selectExpr("frame", "earlier", "inline(sources)"),
+        _by_frame(starts),
         low=released_before("frame", "share"),
         high=f"{released_before('frame + 1', 'share')} - 1",
-    )
+    ).withColumn("earlier", F.sum("low").over(frame))
     jobs = derive(spans.where("low <= high"), block="explode(sequence(low, high))").selectExpr(
         "frame",
         "earlier",
@@ -81,9 +87,8 @@ def _arrivals(shares: DataFrame, period: int, frames: int, frame_size: int) -> D
         f"struct({deadline('block', period)} AS deadline, source, block) AS job",
     )
 
-    frame = Window.partitionBy("frame")
     backwards = frame.orderBy(F.desc("release"), F.desc("job"))
-    counted = _by_frame(jobs).withColumns(
+    counted = jobs.withColumns(
         {"released": F.col("earlier") + F.count("*").over(frame), "back": F.rank().over(backwards)}
     )
     queued = derive(derive(counted, arrival="released - back"), found="arrival - release")
@@ -94,7 +99,7 @@ def _arrivals(shares: DataFrame, period: int, frames: int, frame_size: int) -> D
     )
 
 
-def _carried_over(arrivals: DataFrame, frames: int, frame_size: int) -> DataFrame:
+def _carried_over(arrivals: DataFrame, n_sources: int, frames: int, frame_size: int) -> DataFrame:
     """Each `frame` with every `job` that is waiting when it starts."""
     lows = arrivals.where("is_first").selectExpr("frame AS passed", "least(found, room) AS low")
     last_passed = f"least((job.deadline - 1) DIV {frame_size}, {frames - 1}) - 1"
@@ -103,29 +108,38 @@ def _carried_over(arrivals: DataFrame, frames: int, frame_size: int) -> DataFram
     )
     since_arrival = Window.partitionBy("arrival").orderBy("passed")
     room = F.min(F.expr("int(IF(passed = frame, room, low))")).over(since_arrival)
-    candidates = spanning.join(lows, "passed").withColumn("room", room).groupBy("passed")
-    listed = candidates.agg(*named(open="sort_array(collect_list(struct(arrival, room, job)))"))
-    waiting = """aggregate(open, slice(open.job, 1, 0),
-        (queue, each) -> slice(sort_array(array_append(queue, each.job), false), 1, each.room))"""
-    return listed.selectExpr("passed + 1 AS frame", f"explode({waiting}) AS job")
-
-
-def _earliest_deadline_first(jobs: DataFrame, frame_size: int) -> DataFrame:
-    """Give each `turn` of a frame to the most urgent `job` that is `ready` by then."""
-    urgency = F.row_number().over(Window.partitionBy("frame").orderBy("job")) - 1
-    frames = _by_frame(jobs).withColumn("urgency", urgency).groupBy("frame")
-    listed = frames.agg(
-        *named(
-            jobs="sort_array(collect_list(job))",
-            arrivals="sort_array(collect_list(struct(ready, urgency)))",
-        )
+    candidates = spanning.join(lows, "passed").withColumn("room", room)
+    # Turns below 0 stand for the places in the queue, which the least urgent jobs are left with.
+    claims = candidates.selectExpr("passed + 1 AS frame", "job", "-room AS ready")
+    return _take_turns(claims, F.desc("job"), n_sources).where("turn < 0").select("frame", "job")
+
+
+def _take_turns(jobs: DataFrame, order: Column, most_jobs: int) -> DataFrame:
+    """Give each `turn` of a frame to the first `job` by `order` that is `ready` by then.
+
+    Which turns the foremost jobs use up depends neither on their order nor on the other jobs. So
+    jobs and turns are halved together until each `part` has one of each. That takes a sort for each
+    bit of `most_jobs`, which no frame may exceed, and no frame has to fit in memory.
+    """
+    frame = Window.partitionBy("frame")
+    queue = frame.orderBy("ready", "rank").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = _by_frame(jobs).withColumn("rank", F.row_number().over(frame.orderBy(order)) - 1)
+    used = F.col("place") + F.max(F.col("ready") - F.col("place")).over(queue)
+    served = ranked.withColumn("place", F.row_number().over(queue)).withColumn("used", used)
+    events = served.selectExpr(
+        "frame",
+        "0 AS part",
+        "stack(2, ready, false, rank, job, used, true, NULL, NULL) AS (time, is_turn, rank, job)",
     )
-    nothing, free = "CAST(array() AS ARRAY<INT>)", "each.ready - size(state.served)"
-    left = f"slice(state.queue, 1 + {free}, size(state.queue))"
-    served = f"""aggregate(arrivals, struct({nothing} AS served, {nothing} AS queue),
-        (state, each) -> struct(
-            concat(state.served, slice(state.queue, 1, {free})) AS served,
-            sort_array(array_append({left}, each.urgency)) AS queue),
-        state -> slice(concat(state.served, state.queue), 1, {frame_size}))"""
-    turns = f"posexplode(transform({served}, urgency -> jobs[urgency])) AS (turn, job)"
-    return listed.selectExpr("frame", turns)
+
+    part = Window.partitionBy("frame", "part").orderBy("time", "is_turn")
+    so_far, before = (part.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    for bit in reversed(range(max(most_jobs - 1, 0).bit_length())):
+        half = f"(shiftright(rank, {bit}) & 1)"
+        backlog = F.sum(F.expr(f"IF(is_turn, -1, 1 - {half})")).over(so_far)
+        # A turn that takes the backlog to a new low finds no job of the first half waiting.
+        is_spare = F.col("backlog") < F.least(F.min("backlog").over(before), F.lit(0))
+        marked = events.withColumn("backlog", backlog).withColumn("is_spare", is_spare)
+        events = derive(marked, part=f"2 * part + IF(is_turn, int(is_spare), {half})")
+    paired = events.withColumn("turn", F.lead("time").over(part))
+    return paired.where("NOT is_turn").select("frame", "job", "turn")

@@ -1,3 +1,4 @@
+import heapq
 import math
 import random
 import re
@@ -116,6 +117,23 @@ def test_thousands_of_sources_keep_to_their_shares(spark):
     assert greatest_deviation(sources, weights) < 1.01
 
 
+def test_thousands_of_sources_go_by_earliest_deadline_too(spark):
+    weights = {f"host{no}": 1 + no % 3 for no in range(2100)} | {"hot": 997, "warm": 991}
+    period, due, expected = sum(weights.values()), [], []
+    coming = sorted(
+        (-(block * period // weight), -(-(block + 1) * period // weight), name, block)
+        for name, weight in weights.items()
+        for block in range(weight)
+    )
+    for slot in range(period):
+        while coming and -coming[-1][0] <= slot:
+            heapq.heappush(due, coming.pop()[1:])
+        expected.append((slot, *heapq.heappop(due)))
+    table = frame(spark, "source STRING, weight DOUBLE", weights.items())
+    scheduled = pfair_schedule(corpus(spark, weights), table)
+    assert tuples(scheduled, "slot", "deadline", "source", "block") == expected
+
+
 def test_the_order_follows_the_seed_and_not_the_partitions(spark, capsys):
     docs, weights = corpus(spark, {"a": 200, "b": 100}), given_weights(spark, {"a": 2, "b": 1})
     scheduled = pfair_schedule(docs, weights)
