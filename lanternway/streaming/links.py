@@ -67,6 +67,7 @@ def _merge_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     hours = materialize(of_accidents.union(readings.select("weather_hour")).distinct())
     record_observations(warehouse, hours)
     link_stored_weather(warehouse, hours)
+    warehouse.grow_buckets()
 
 
 def _keep_observations(warehouse: Warehouse, readings: DataFrame) -> None:

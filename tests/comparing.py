@@ -77,6 +77,12 @@ def scanned(rows: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def shuffled(rows: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
+    """How many rows, or how much of another metric, a query sends through shuffles."""
+    exchanges = (node for node in plan_nodes(rows) if node.nodeName() == "Exchange")
+    return sum(exchange.metrics().apply(metric).value() for exchange in exchanges)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a block."""

@@ -64,6 +64,17 @@ def test_accident_stream(spark, warehouse, tmp_path):
     assert tuples(counts) == [(0, 2, 1, 1), (1, 4, 4, 0)]
 
 
+def test_a_stream_sizes_the_buckets_and_lets_them_grow(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("lanternway.storage.warehouse.ROWS_IN_ONE_BUCKET", 1)
+    monkeypatch.setattr("lanternway.storage.warehouse.CORES_PER_BUCKET", 10**6)
+    rows = [party(no, accident_time=str(no)) for no in range(16)]
+    for batch, buckets in ((rows[:4], 2), (rows[4:], 4)):
+        land_file(tmp_path, "accident_rows", batch)
+        loads.stream_accidents(warehouse, stream_landed(spark, str(tmp_path), "accident_rows"))
+        assert warehouse.buckets() == buckets
+    assert_holds(warehouse, rows)
+
+
 def test_a_batch_of_one_row_rewrites_one_month(spark, warehouse, tmp_path):
     year = [party(month, accident_date=f"2024{month:02}01") for month in range(1, 13)]
     for rows in (year, [party(13, accident_date="20240309")]):
