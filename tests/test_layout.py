@@ -14,11 +14,13 @@ from lanternway.jobs.heatmap import HeatMap
 from lanternway.plans.hotspots import hotspots
 from lanternway.plans.pedestrians import pedestrians
 from lanternway.plans.slices import Slice
+from lanternway.sources.accident_rows import IS_VALID, check_rows
 from lanternway.storage import schema
+from lanternway.storage.dealing import facts_to_load
 from lanternway.storage.layout import Layout
 from lanternway.storage.warehouse import Warehouse
 from tests.builders import MARCH, WALKER, landed, party, tuples
-from tests.comparing import plan_nodes, scanned, settings
+from tests.comparing import plan_nodes, scanned, settings, shuffled
 from tests.deliveries import assert_holds
 
 ACCIDENTS = 60_000
@@ -67,6 +69,26 @@ def test_a_month_is_one_file_without_adaptive_execution_too(spark, tmp_path, buc
     assert len(list(tmp_path.glob("rows/month=*/*.parquet"))) == 3
 
 
+def test_a_first_load_shuffles_its_rows_once(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), buckets=2)
+    rows = [
+        party(no, accident_date=f"2024{no % 3 * 2 + 1:02}01", latitude=f"25.{no % 4500:04}")
+        for no in range(6000)
+    ]
+    valid = check_rows(landed(spark, "accident_rows", rows)).where(IS_VALID)
+    records = facts_to_load(warehouse, valid, ["row_id"]).parties("accident_id", "hit_and_run")
+    assert shuffled(records) == len(rows) and records.rdd.getNumPartitions() > 1
+    load_rows(warehouse, landed(spark, "accident_rows", rows))
+    assert_holds(warehouse, rows)
+    for spec in schema.ACCIDENT_FACTS:
+        assert len(warehouse.read(spec).inputFiles()) == 3 * 2
+
+
+def test_a_first_load_reduces_a_flood_of_copies_before_it_shuffles(spark, warehouse):
+    valid = check_rows(landed(spark, "accident_rows", [party(1)] * 5000)).where(IS_VALID)
+    assert shuffled(facts_to_load(warehouse, valid, ["row_id"]).parties("hit_and_run")) < 500
+
+
 def test_buckets_grow_as_the_root_of_the_rows(warehouse):
     warehouse.expect(rows=4 * 10**12)
     warehouse.expect(rows=1)
