@@ -35,7 +35,7 @@ from tests.builders import (
     tuples,
     zip_file,
 )
-from tests.comparing import assert_same_table, expected_table
+from tests.comparing import assert_same_table, expected_table, shuffled
 from tests.deliveries import ROWS, assert_holds
 from tests.plain_reading import plainly_read
 
@@ -224,6 +224,19 @@ def test_a_refresh_is_the_latest_delivery_and_can_be_repeated(spark, warehouse):
     assert [tuples(warehouse.read(spec)) for spec in schema.STAR[1:]] == before
 
 
+def test_references_to_accidents_are_checked_without_a_shuffle(spark, warehouse):
+    rows = [party(no, latitude=f"25.{no:04}") for no in range(2000)]
+    accidents.load_rows(warehouse, landed(spark, "accident_rows", rows))
+    warehouse.table(schema.ACCIDENTS).replace(warehouse.read(schema.ACCIDENTS).where("row_id > 2"))
+    report = integrity_report(warehouse)
+    assert shuffled(report) < 200
+    assert [row for row in tuples(report) if row[-1]] == [
+        ("fact_accident", 1997, 0, 0, 1997),
+        ("fact_environment", 2000, 0, 0, 3),
+        ("fact_party", 2000, 0, 0, 3),
+    ]
+
+
 def test_broken_rules_are_counted_on_the_table_that_holds_them(spark, warehouse):
     def replace(spec, change):
         warehouse.table(spec).replace(change(warehouse.read(spec)))
