@@ -42,3 +42,14 @@ def test_pairs_are_formed_in_small_tasks_of_their_month(markets, walkers, monkey
     tasks = nearby.groupBy(F.spark_partition_id(), "accident_date").count()
     numbers, _, sizes = zip(*tuples(tasks))
     assert max(sizes) < 10_000 and len(numbers) <= len(set(numbers)) + 1
+
+
+def test_sets_are_sized_without_shuffling_lone_pedestrians(markets, walkers):
+    banded = proximity.with_smallest_box(proximity.in_box(walkers.coalesce(1), markets))
+    sizes = proximity.nearby_set_sizes(banded)
+    assert shuffled(sizes) < banded.count() / 5
+    for radius in (500, 3000):
+        sets = banded.where(f"min_radius_m <= {radius}").groupBy(*MARKET)
+        expected = sets.agg(F.count("*"), F.count_distinct("accident_id"))
+        found = sizes.where(f"radius_m = {radius} AND year_target = '2024'")
+        assert tuples(found, *MARKET, "pedestrian_rows", "accidents") == tuples(expected)
