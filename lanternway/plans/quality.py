@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from lanternway.functions import text
 from lanternway.functions.clock import Calendar
 from lanternway.functions.sql import array_of, derive, first_match, named, one_of
+from lanternway.operators.joins import possible_matches
 from lanternway.plans.columns import CASUALTIES, OCCURRENCE, PARTY_IDENTITY, select_columns
 from lanternway.plans.facts import LandedFacts, typed_rows
 from lanternway.sources import accident_rows
@@ -82,14 +83,23 @@ def load_quality(landed: DataFrame) -> DataFrame:
 
 
 def column_conformance(landed: DataFrame, csv_headers: DataFrame) -> DataFrame:
-    """Per field: missing values, padded values and text too long for the warehouse."""
-    rows = landed.selectExpr("row_id", f"array({', '.join(ACCIDENT_FIELDS)}) AS fields").distinct()
+    """Per field: missing values, padded values and text too long for the warehouse.
+
+    All rows are counted where they lie. Only those of repeated ids are shuffled, to take their
+    copies off again.
+    """
+    rows = landed.selectExpr("row_id", f"array({', '.join(ACCIDENT_FIELDS)}) AS fields")
+    repeated = landed.groupBy("row_id").count().where("count > 1")
+    alike = possible_matches(rows, repeated, "row_id").groupBy("row_id", "fields")
+    copies = alike.agg(*named(times="1 - count(*)")).where("times < 0")
     histogram = (
-        rows.selectExpr("posexplode(fields) AS (position, value)")
+        derive(rows, times="1L")
+        .unionByName(copies)
+        .selectExpr("times", "posexplode(fields) AS (position, value)")
         .groupBy(
             "position", *named(length=f"length({text.strip('value')})", landed="length(value)")
         )
-        .agg(*named(occurrences="count(*)"))
+        .agg(*named(occurrences="sum(times)"))
         .selectExpr("*", f"{array_of(ACCIDENT_FIELDS)}[position] AS field_name")
     )
     fields = csv_headers.select("field_name", "max_length").distinct()
