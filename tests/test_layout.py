@@ -89,6 +89,13 @@ def test_a_first_load_reduces_a_flood_of_copies_before_it_shuffles(spark, wareho
     assert shuffled(facts_to_load(warehouse, valid, ["row_id"]).parties("hit_and_run")) < 500
 
 
+@pytest.mark.parametrize("buckets", [0, 1])
+def test_a_stored_hash_takes_little_more_than_its_bits(spark, tmp_path, buckets):
+    rows = spark.range(10_000).selectExpr("md5(string(id)) AS id", "1 AS month")
+    Layout(bucket_by="id", buckets=buckets).write(rows, f"{tmp_path}/rows", ["month"])
+    assert sum(file.stat().st_size for file in tmp_path.glob("rows/*/*.parquet")) < 22 * 10_000
+
+
 def test_buckets_grow_as_the_root_of_the_rows(warehouse):
     warehouse.expect(rows=4 * 10**12)
     warehouse.expect(rows=1)
