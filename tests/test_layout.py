@@ -9,7 +9,7 @@ import pytest
 from lanternway.functions import geo
 from lanternway.functions.geo import Box
 from lanternway.jobs import heatmap
-from lanternway.jobs.accidents import load_rows
+from lanternway.jobs.accidents import load_accidents, load_rows
 from lanternway.jobs.heatmap import HeatMap
 from lanternway.plans.hotspots import hotspots
 from lanternway.plans.pedestrians import pedestrians
@@ -102,6 +102,14 @@ def test_buckets_grow_as_the_root_of_the_rows(warehouse):
     assert warehouse.buckets() == 4000
 
 
+def test_a_load_of_accidents_alone_sizes_the_buckets(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("lanternway.storage.warehouse.ROWS_IN_ONE_BUCKET", 1)
+    monkeypatch.setattr("lanternway.storage.warehouse.CORES_PER_BUCKET", 10**6)
+    warehouse.create_tables()
+    load_accidents(warehouse, landed(spark, "accident_rows", HISTORY[:9]))
+    assert warehouse.buckets() == 3
+
+
 def test_the_hilbert_curve_visits_every_square_by_single_steps(spark):
     side = 360 / 2**geo.HILBERT_LEVELS
     squares = spark.range(32 * 32).selectExpr("id % 32 AS x", "id DIV 32 AS y")
