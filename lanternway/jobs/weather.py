@@ -38,11 +38,16 @@ def link_weather(warehouse: Warehouse, staged: DataFrame) -> None:
 
 
 def store_links(warehouse: Warehouse, records: DataFrame, links: DataFrame) -> None:
-    """Upsert weather records, and then give the linked accidents their `weather_record_id`."""
+    """Upsert weather records, and then give the linked accidents their `weather_record_id`.
+
+    Accidents that have buckets are updated and written in those, so only the links are shuffled.
+    """
+    in_buckets = warehouse.buckets() > 0
+    accidents = warehouse.table(schema.ACCIDENTS, is_dealt=in_buckets)
     drafts = concurrently(
         warehouse.spark,
         partial(warehouse.draft_upsert, schema.WEATHER, records),
-        partial(warehouse.table(schema.ACCIDENTS).draft_change, links, _set_reference),
+        partial(accidents.draft_change, links, _set_reference, in_buckets),
     )
     publish_in_order(drafts)
 
