@@ -9,6 +9,7 @@ before it. One pass stores that token for every prefix, and the ids are read off
 import math
 import re
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from functools import partial
 from itertools import pairwise
 
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from lanternway.llm.batches import as_lists, chunks, whole_text, with_results
 from lanternway.llm.piece_model import SPACE_MARK, PieceModel
 
-CHUNK_BYTES = 6 * 2**20
 REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_WORD_BYTES = 4 * 2**20
 
 _FURTHER_SPACE = re.compile(" (?<![^ ] )")
 _BROKEN_BYTE = re.compile("[\udc80-\udcff]")
@@ -49,12 +50,15 @@ def encode_pieces(
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in types.items()))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, decoder = PrefixTableEncoder(model), PieceDecoder(model)
-        for texts in batches:
-            for chunk in chunks(pc.binary_length(texts), CHUNK_BYTES):
-                ids = encoder.encode(texts[chunk].to_pylist(), before, after)
-                fields = [ids, decoder.decode(ids)] if round_trip else [ids]
-                yield pa.StructArray.from_arrays(fields, list(types))
+        decoder = PieceDecoder(model)
+        with closing(PrefixTableEncoder(model)) as encoder:
+            for texts in batches:
+                for chunk in chunks(pc.binary_length(texts)):
+                    ids = encoder.encode(texts[chunk].to_pylist(), before, after)
+                    fields = [ids, decoder.decode(ids)] if round_trip else [ids]
+                    yield pa.StructArray.from_arrays(fields, list(types))
+        # Arrow keeps freed memory, and the worker lives on through later jobs.
+        pa.default_memory_pool().release_unused()
 
     encoded = encode(whole_text(text_col))
     return with_results(docs, encoded, lambda result: {name: result[name] for name in types})
@@ -94,7 +98,8 @@ class _Memo(dict):
 class PrefixTableEncoder:
     """Encodes each distinct word of some texts once, since no piece reaches into the next word.
 
-    The automaton's states and the tests of pairs are worked out when they are first needed.
+    The automaton's states and the tests of pairs are worked out when they are first needed. Recent
+    words keep their ids from call to call, so texts can come a few at a time.
     """
 
     def __init__(self, model: PieceModel):
@@ -104,6 +109,14 @@ class PrefixTableEncoder:
         self._histories: list[list] = [[]] * len(model.surfaces)
         self._states = _Memo(self._new_state)
         self._tested_pairs: list[_Memo] = []
+        self._forget_words()
+
+    def close(self) -> None:
+        """Free the tables now. They refer to each other, so they would pile up in a worker."""
+        for steps, _ in self._states.values():
+            steps.clear()
+        del self._states, self._tested_pairs
+        self._forget_words()
 
     def encode(self, texts: list[str], before: list[int], after: list[int]) -> pa.ListArray:
         """Each text's ids, between the ids `before` and `after`."""
@@ -112,14 +125,26 @@ class PrefixTableEncoder:
                 tested.clear()
         words = pc.split_pattern(pa.array(map(_single_spaced, texts), pa.string()), " ")
         coded = words.flatten().dictionary_encode()
-        order = pc.sort_indices(coded.dictionary)
-        encoded = self._encode_words(coded.dictionary.take(order).to_pylist())
-        by_word = encoded.take(np.argsort(order)).take(coded.indices)
+        by_word = self._ids_of(coded.dictionary).take(coded.indices)
         edges = by_word.offsets.take(words.offsets).to_numpy()
         around = np.column_stack([edges[:-1], edges[1:]]).repeat([len(before), len(after)], axis=1)
         ids = np.insert(by_word.flatten().to_numpy(), around.ravel(), (before + after) * len(texts))
         return as_lists(ids, np.diff(edges) + len(before + after))
 
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of some distinct words, of which only the new ones are encoded."""
+        if self._words.nbytes + self._word_ids.nbytes > REMEMBERED_WORD_BYTES:
+            self._forget_words()
+        at = np.flatnonzero(pc.is_in(self._words, words))
+        new = words.filter(pc.invert(pc.is_in(words, self._words.take(at)))).sort()
+        at = np.concatenate([at, len(self._words) + np.arange(len(new))])
+        self._words = pa.concat_arrays([self._words, new])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(new.to_pylist())])
+        return self._word_ids.take(at).take(pc.index_in(words, self._words.take(at)))
+
+    def _forget_words(self) -> None:
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         """Each word takes over the table of the prefix that it shares with the word before it."""
         # Per prefix: its last token, None outside the vocabulary, and the automaton's next steps.
